@@ -1,0 +1,18 @@
+"""Answering scoreboard requests as they arrive."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from hashmark.lake.tables import Table
+from hashmark.models.boosting import BoostedClassifier
+from hashmark.models.prediction_log import log_new_requests
+from hashmark.streaming.sinks import for_each_batch
+
+
+def log_requests(log: Table, model: BoostedClassifier, states: DataFrame, progress_dir: str) -> DataStreamWriter:
+    """Score and log each request exactly once.
+
+    The log itself is the memory of what has been answered. That covers repeated deliveries and repeated batches
+    alike, and needs no streaming state that would grow for ever.
+    """
+    return for_each_batch(states, progress_dir, lambda requests, _: log_new_requests(log, requests, model))
