@@ -33,10 +33,9 @@ def replacement_levels(projections: DataFrame, places: Mapping[str, int] = REPLA
     return levels.withColumnRenamed("points", "replacement_points")
 
 
-def with_position_values(projections: DataFrame, places: Mapping[str, int] = REPLACEMENT_PLACES) -> DataFrame:
-    """Add ``vorp``, the points above the position's replacement level, and ``position_rank``."""
-    ranked = with_average_rank(projections, ["position"], "points", "position_rank")
-    leveled = lookup_join(ranked, replacement_levels(projections, places), ["position"])
+def with_vorp(projections: DataFrame, places: Mapping[str, int] = REPLACEMENT_PLACES) -> DataFrame:
+    """Add ``vorp``, the points above the position's replacement level."""
+    leveled = lookup_join(projections, replacement_levels(projections, places), ["position"])
     return leveled.withColumn("vorp", F.col("points") - F.col("replacement_points")).drop("replacement_points")
 
 
@@ -46,13 +45,12 @@ def listed_players(projections: DataFrame) -> DataFrame:
     return projections.groupBy("player").agg(*first_line)
 
 
-def team_rosters(picks: DataFrame) -> DataFrame:
-    """Each team's distinct picks. A pick without a name stays, as it shows that the team took part."""
-    return picks.select("draft_id", "team", "player").distinct()
+def best_teams(picks: DataFrame, projections: DataFrame) -> DataFrame:
+    """Each draft's team with the most projected points, the lowest seat on ties.
 
-
-def best_teams(rosters: DataFrame, projections: DataFrame) -> DataFrame:
-    """Each draft's team with the most projected points, the lowest seat on ties. Unlisted players are worth 0."""
+    A pick that was logged twice counts once, and unlisted players are worth 0.
+    """
+    rosters = picks.select("draft_id", "team", "player").distinct()
     teams = (
         lookup_join(rosters, listed_players(projections), ["player"])
         .groupBy("draft_id", "team")
@@ -66,24 +64,24 @@ def best_teams(rosters: DataFrame, projections: DataFrame) -> DataFrame:
     return drafts.select("draft_id", "best.*", "n_teams")
 
 
-def winning_picks(rosters: DataFrame, projections: DataFrame) -> DataFrame:
-    """The picks of each draft's best team."""
-    winners = best_teams(rosters, projections).select("draft_id", "team")
-    return lookup_join(rosters, winners, ["draft_id", "team"], "left_semi")
+def winning_picks(picks: DataFrame, projections: DataFrame) -> DataFrame:
+    """One row per draft and player of its best team."""
+    winners = best_teams(picks, projections).select("draft_id", "team")
+    return lookup_join(picks, winners, winners.columns, "left_semi").select("draft_id", "player").distinct()
 
 
 def _count_for_players(players: DataFrame, picks: DataFrame, count: Column, name: str) -> DataFrame:
     return players.join(picks.groupBy("player").agg(count.alias(name)), "player", "left").fillna(0, name)
 
 
-def player_wins(rosters: DataFrame, projections: DataFrame) -> DataFrame:
+def player_wins(picks: DataFrame, projections: DataFrame) -> DataFrame:
     """Every listed player, with ``wins``: the number of drafts whose best team has the player."""
-    return _count_for_players(listed_players(projections), winning_picks(rosters, projections), F.count("*"), "wins")
+    return _count_for_players(listed_players(projections), winning_picks(picks, projections), F.count("*"), "wins")
 
 
-def appearances(rosters: DataFrame, projections: DataFrame) -> DataFrame:
+def appearances(picks: DataFrame, projections: DataFrame) -> DataFrame:
     """How often each listed player was drafted, and how often onto the best team."""
-    counted = _count_for_players(player_wins(rosters, projections), rosters, F.countDistinct("draft_id"), "drafts")
+    counted = _count_for_players(player_wins(picks, projections), picks, F.countDistinct("draft_id"), "drafts")
     return counted.select("player", "drafts", "wins", F.try_divide("wins", "drafts").alias("win_rate"))
 
 
@@ -92,9 +90,27 @@ def overall_ranks(wins: DataFrame) -> DataFrame:
     return number_rows(wins, [F.desc("wins"), "input_order"], "overall_rank").select("player", "wins", "overall_rank")
 
 
-def rankings(rosters: DataFrame, projections: DataFrame) -> DataFrame:
+def rankings(picks: DataFrame, projections: DataFrame) -> DataFrame:
     """Every line of the sheet with its value over replacement, overall rank and position rank."""
-    ranks = overall_ranks(player_wins(rosters, projections))
-    return lookup_join(with_position_values(projections), ranks, ["player"]).select(
+    ranks = overall_ranks(player_wins(picks, projections))
+    valued = with_average_rank(with_vorp(projections), ["position"], "points", "position_rank")
+    return lookup_join(valued, ranks, ["player"]).select(
         "input_order", "player", "position", "points", "vorp", "overall_rank", "position_rank"
     )
+
+
+def draft_positions(picks: DataFrame, projections: DataFrame) -> DataFrame:
+    """Per listed player who was ever drafted, the value over replacement and the mean and range of the pick."""
+    taken = (
+        picks.groupBy("player", "draft_id")
+        .agg(F.min("pick_no").alias("pick"))
+        .groupBy("player")
+        .agg(
+            F.count("*").alias("drafts"),
+            F.avg("pick").alias("mean_pick"),
+            F.min("pick").alias("earliest_pick"),
+            F.max("pick").alias("latest_pick"),
+        )
+    )
+    first_lines = with_vorp(projections).join(listed_players(projections), "input_order", "left_semi")
+    return first_lines.select("player", "position", "vorp").join(taken, "player")

@@ -129,10 +129,10 @@ def possession_view(states: DataFrame) -> DataFrame:
 
 
 def with_state_features(states: DataFrame) -> DataFrame:
-    """One row per scoreboard request, with all features. What cannot be read from the request is null."""
+    """Drop repeated deliveries of scoreboard requests and add all features. What cannot be read is null."""
     qtr = F.col("qtr")
     return nan_to_null(
-        possession_view(states.dropDuplicates(["state_id"]))
+        possession_view(states.distinct())
         .withColumn("game_seconds_remaining", clock.game_seconds_remaining(qtr, F.col("clock_time")))
         .withColumn("half_seconds_remaining", clock.half_seconds_remaining(qtr, F.col("game_seconds_remaining")))
         .withColumns(_spread_features())

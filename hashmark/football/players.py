@@ -84,6 +84,12 @@ def weekly_variance(
     return keyed.groupBy(*keys).agg(weeks.alias("n_weeks"), (weeks > more_than).alias("is_qualified"), *figures)
 
 
+def with_qualified_counts(weekly: DataFrame, keys: Sequence[str], qualified_only: bool = False) -> DataFrame:
+    """Add ``n_weeks`` to the weekly rows of qualified keys. The other rows get null, or drop out."""
+    counts = weekly_variance(weekly, keys, stats=[]).where("is_qualified").drop("is_qualified")
+    return lookup_join(weekly, counts, keys, "inner" if qualified_only else "left")
+
+
 def team_shares(weekly: DataFrame) -> DataFrame:
     """Per player and regular season, shares of what the team produced in the weeks that the player was in it."""
     team_week = ["recent_team", "season", "week"]

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from hashmark.functions import situation, spread
 from hashmark.functions.basic import flag
 from hashmark.operators.ordering import greatest_per_key
+from hashmark.sources.schemas import PLAY_KEY
 
 CLOCK_KEY = ("game_id", "season", "game_seconds_remaining")
+CATEGORY_COLUMNS = ("down_str", "location", "surface", "roof")
 GAME_CONTEXT = ("away_team", "home_team", "away_score", "home_score", "posteam")
 
 
@@ -35,6 +37,11 @@ def with_outcome_flags(plays: DataFrame) -> DataFrame:
     )
 
 
+def play_categories(plays: DataFrame) -> DataFrame:
+    """The play key and the ``CATEGORY_COLUMNS``, among which the down counts as a category."""
+    return plays.withColumn("down_str", situation.down_category(F.col("down"))).select(*PLAY_KEY, *CATEGORY_COLUMNS)
+
+
 def feed_win_probabilities(plays: DataFrame) -> DataFrame:
     """The plays on which the feed's own win estimate can be judged, as ``probability`` and ``label`` (offense won)."""
     side = F.col("posteam_type")
@@ -61,7 +68,8 @@ def join_context(rows: DataFrame, plays: DataFrame, keys: Sequence[str] = CLOCK_
     Rows that know their play should pass the play key instead.
     """
     context = plays.select(*keys, F.col("play_id").alias("context_play_id"), *GAME_CONTEXT)
-    return rows.join(context, list(keys), "left")
+    # Plays compress so well that their file size would tempt Spark to broadcast millions of them.
+    return rows.join(context.hint("merge"), list(keys), "left")
 
 
 def live_games(plays: DataFrame) -> DataFrame:

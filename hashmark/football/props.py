@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hashmark.football.players import QUALIFYING_WEEKS
 from hashmark.football.plays import regular_season
-from hashmark.functions import text
+from hashmark.functions import betting, text
 from hashmark.functions.basic import flag, sample_std
 from hashmark.operators.markup import Selector, card_contents, texts_within
 from hashmark.operators.ordering import greatest_per_key
@@ -127,6 +127,25 @@ def wide_quotes(quotes: DataFrame, stats: Sequence[str] = tuple(PROP_STATS)) ->
     return newest.select("player_name", *(column for stat in stats for column in columns_of(stat)))
 
 
+def fair_odds(quotes: DataFrame) -> DataFrame:
+    """From numeric quotes, what each prop's newest pair of prices on one line implies.
+
+    The two break-even chances add up to more than 1. The excess is the ``margin``, and ``over_prob`` is the chance
+    of the over without it.
+    """
+    over, under = (betting.implied_probability(F.col(odds)) for odds in ("over_odds", "under_odds"))
+    two_sided = quotes.where((F.col("over_line") == F.col("under_line")) & over.isNotNull() & under.isNotNull())
+    return latest_quotes(two_sided).select(
+        *PROP_KEY,
+        "captured_at",
+        F.col("over_line").alias("line"),
+        "over_odds",
+        "under_odds",
+        (over / (over + under)).alias("over_prob"),
+        (over + under - 1).alias("margin"),
+    )
+
+
 def _closing_lines(quotes: DataFrame, period: str, period_of_capture: Column) -> DataFrame:
     priced = quotes.where(F.isnotnull("over_line")).withColumn(period, period_of_capture)
     closing = latest_quotes(priced, [period], ["over_line"])
@@ -165,14 +184,8 @@ def settle(lines: DataFrame, weekly: DataFrame) -> DataFrame:
         {stat: [F.zeroifnull(F.sum(column)).cast("double").alias("total")] for stat, column in PROP_STATS.items()},
         F.countDistinct("player_id").alias("n_players"),
     )
-    n_players, total, line = F.zeroifnull("n_players"), F.col("total"), F.col("line")
-    outcome = (
-        F.when(n_players == 0, "unmatched")
-        .when(n_players > 1, "ambiguous")
-        .when(total > line, "over")
-        .when(total < line, "under")
-        .otherwise("push")
-    )
+    n_players, total = F.zeroifnull("n_players"), F.col("total")
+    outcome = F.when(n_players > 1, "ambiguous").otherwise(betting.over_under_outcome(total, F.col("line")))
     return lines.join(totals, [*PROP_KEY, "season"], "left").select(
         *lines.columns,
         n_players.alias("n_players"),

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hashmark.football.plays import finished, regular_season
 from hashmark.football.ratings import solve_strengths
+from hashmark.functions.betting import over_under_outcome
 from hashmark.functions.situation import is_rain
 from hashmark.functions.text import parse_decimal
 from hashmark.operators.joins import lookup_join
@@ -16,8 +18,7 @@ AVERAGE_RATING = 100
 
 def finished_games(plays: DataFrame, *details: str) -> DataFrame:
     """The distinct games that have a result. Versions that differ in it, or in ``details``, count separately."""
-    finished = plays.where(F.col("result").isNotNull())
-    return finished.select("game_id", "season", "home_team", "away_team", "result", *details).distinct()
+    return finished(plays).select("game_id", "season", "home_team", "away_team", "result", *details).distinct()
 
 
 def per_side(games: DataFrame, home_margin: Column) -> DataFrame:
@@ -57,6 +58,21 @@ def preseason_win_totals(win_totals: DataFrame) -> DataFrame:
     return win_totals.groupBy("season", "team").agg(F.max("line").alias("preseason_win_total"))
 
 
+def settle_win_totals(win_totals: DataFrame, plays: DataFrame) -> DataFrame:
+    """Per team and season with a line, its finished regular-season games and wins, and how the bet came out."""
+    records = (
+        per_side(finished_games(regular_season(plays)), F.col("result"))
+        .groupBy("season", "team")
+        .agg(F.count("*").alias("games"), F.count_if(F.col("margin") > 0).alias("wins"))
+    )
+    return (
+        preseason_win_totals(win_totals.where(F.isnotnull("line")))
+        .join(records, ["season", "team"], "left")
+        .withColumn("outcome", over_under_outcome(F.col("wins"), F.col("preseason_win_total")))
+        .fillna(0, ["games", "wins"])
+    )
+
+
 def records_before(plays: DataFrame) -> DataFrame:
     """Wins, losses and ties in a season's earlier weeks, for every week in which a team played or had the ball."""
     outcomes = ("wins", "losses", "ties")

@@ -18,7 +18,7 @@ from hashmark.operators.harmonize import harmonize_types
 from hashmark.seasons import SeasonRequest, resolve_seasons, season_on
 from hashmark.session import use_all_cores
 from hashmark.sources.formats import check_format
-from hashmark.sources.landing import read_dataset
+from hashmark.sources.landing import read_delivery
 
 DEFAULT_FORMAT = "json"
 
@@ -123,7 +123,7 @@ BRONZE_DATASETS = ("pbp", *_SNAPSHOTS)
 def prepare_snapshot(spark: SparkSession, data_dir: str, dataset: str, seasons: Sequence[int]) -> DataFrame:
     """The cleaned rows that a snapshot of ``dataset`` would hold."""
     landed, prepare = _SNAPSHOTS[dataset]
-    return prepare(read_dataset(spark, data_dir, landed, seasons))
+    return prepare(read_delivery(spark, data_dir, landed, seasons))
 
 
 def load_dataset(
@@ -148,7 +148,7 @@ def load_dataset(
     if dataset in _SNAPSHOTS:
         return load_snapshot(prepare_snapshot(lake.spark, data_dir, dataset, requested), table, file_format, dry_run)
 
-    plays = read_dataset(lake.spark, data_dir, dataset, requested)
+    plays = read_delivery(lake.spark, data_dir, dataset, requested)
     if dry_run:
         return EMPTY if plays.isEmpty() else DRY_RUN
     plan = load_seasons(plays, table, requested, current_season, file_format)

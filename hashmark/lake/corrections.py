@@ -17,26 +17,41 @@ def latest_versions(plays: DataFrame) -> DataFrame:
     return greatest_per_key(plays, PLAY_KEY, VERSION_ORDER)
 
 
+def _contest(versions: DataFrame) -> DataFrame:
+    """Per offered play: its number of versions, the winner's season, and the seasons that its win changes."""
+    version = F.struct(F.struct(*VERSION_ORDER).alias("order"), "is_stored", "season")
+    winner, stored_season = F.max(version), F.max(F.when(F.col("is_stored"), F.col("season")))
+    return (
+        versions.groupBy(*PLAY_KEY)
+        .agg(
+            F.count("*").alias("n_versions"),
+            winner["season"].alias("season"),
+            F.when(~winner["is_stored"], F.array(winner["season"], stored_season)).alias("changed_seasons"),
+            F.bool_and("is_stored").alias("is_unchallenged"),
+        )
+        .where("NOT is_unchallenged")
+    )
+
+
 def merge_plays(table: Table, batch: DataFrame) -> list[int]:
     """Insert new plays, update corrected ones, and return the seasons that changed.
 
-    What has changed is found from the stored keys and version columns alone. Only seasons with a change are
-    rewritten, so a replayed batch writes nothing. A correction may move a play to another season.
+    Versions are compared on their keys and version columns alone, and only seasons with a change are rewritten,
+    so a replayed batch writes nothing. Whole rows are grouped only for the few plays that have several versions.
+    A correction may move a play to another season.
     """
-    offered = latest_versions(batch)
-    if not table.exists():
-        table.replace(offered.hint("rebalance", "season"), by_season=True)
-        return sorted(table.seasons())
-
-    stored, version = table.read(), F.struct(*VERSION_ORDER)
-    held = stored.select(*PLAY_KEY, version.alias("_held"), F.col("season").alias("_held_season"))
-    newer = offered.join(held, list(PLAY_KEY), "left").where(F.isnull("_held") | (version > F.col("_held")))
-    changes = materialize(newer.drop("_held"))
-
-    touched = changes.select(F.explode(F.array("season", "_held_season"))).dropna().distinct()
-    seasons = sorted(season for (season,) in touched.collect())
-    if seasons:
-        unchanged = stored.where(F.col("season").isin(seasons)).join(changes, list(PLAY_KEY), "left_anti")
-        merged = unchanged.unionByName(changes.drop("_held_season")).select(*stored.columns)
-        table.replace_seasons(merged.hint("rebalance", "season"), seasons)
+    stored = table.read(if_absent=batch.schema)
+    versions = stored.withColumn("is_stored", F.lit(True)).unionByName(batch.withColumn("is_stored", F.lit(False)))
+    outcomes = materialize(_contest(versions))
+    changed = outcomes.select(F.explode("changed_seasons")).dropna().distinct()
+    seasons = sorted(season for (season,) in changed.collect())
+    if not seasons:
+        return []
+
+    contested = materialize(outcomes.where("n_versions > 1").select(*PLAY_KEY, "season"))
+    rows = versions.where(F.col("season").isin(seasons))
+    rivals = rows.join(contested, contested.columns, "left_semi")
+    winners = greatest_per_key(rivals, PLAY_KEY, [*VERSION_ORDER, "is_stored"]).hint("rebalance", "season")
+    merged = rows.join(contested, list(PLAY_KEY), "left_anti").unionByName(winners)
+    table.replace_seasons(merged.select(*stored.columns), seasons)
     return seasons

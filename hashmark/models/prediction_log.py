@@ -32,9 +32,8 @@ def log_new_requests(log: Table, states: DataFrame, model: BoostedClassifier) ->
 
     A repeated delivery keeps its ``asked_at``, so only that stretch of the log is searched.
     """
-    requests = states.dropDuplicates(["state_id"])
     if log.exists():
-        earliest, latest = requests.agg(F.min("asked_at").cast("string"), F.max("asked_at").cast("string")).first()
+        earliest, latest = states.agg(F.min("asked_at").cast("string"), F.max("asked_at").cast("string")).first()
         stretch = F.col("asked_at").between(*(F.lit(end).cast("timestamp_ntz") for end in (earliest, latest)))
-        requests = requests.join(log.read().where(stretch), "state_id", "left_anti")
-    log.append(log_entries(requests, model))
+        states = states.distinct().join(log.read().where(stretch), "state_id", "left_anti")
+    log.append(log_entries(states, model))

@@ -4,14 +4,18 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from hashmark.operators.joins import lookup_join
+from hashmark.session import run_together
 from hashmark.sources.schemas import PLAY_KEY
 
 logger = logging.getLogger(__name__)
 
 
 def attach_predictions(plays: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Join one prediction per play key onto the plays, dropping unscored plays, and log the rows before and after."""
-    joined = lookup_join(plays, predictions, PLAY_KEY, "inner")
-    logger.info("Joining %d plays to %d predictions gives %d rows.", plays.count(), predictions.count(), joined.count())
+    """Join one prediction per play key onto the plays, dropping unscored plays, and log the rows before and after.
+
+    There are about as many predictions as plays, so neither side is ever broadcast.
+    """
+    joined = plays.join(predictions.hint("merge"), list(PLAY_KEY))
+    counts = run_together(plays.sparkSession, [plays.count, predictions.count, joined.count])
+    logger.info("Joining %d plays to %d predictions gives %d rows.", *counts)
     return joined

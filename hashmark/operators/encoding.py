@@ -1,5 +1,6 @@
 """Turning categories into class numbers and indicators."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -86,8 +87,7 @@ def with_indicator_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The first category of each text column gets no indicator: it is the baseline of a regression.
     """
-    firsts_and_size = _categories(rows, columns).agg(*map(F.min, columns), F.count("*")).first()
-    *firsts, n_categories = firsts_and_size
+    *firsts, n_categories = _categories(rows, columns).agg(*map(F.min, columns), F.count("*")).first()
     names = [
         F.when(F.col(column) != F.lit(first), _indicator_name(column))
         for column, first in zip(columns, firsts, strict=True)
@@ -97,14 +97,18 @@ def with_indicator_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def with_indicator_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace text columns by 0/1 columns named ``<column>_<value>``, leaving out each one's first category."""
+    """Replace text columns by 0/1 columns named ``<column>_<value>``, leaving out each one's first category.
+
+    Spark ignores case in column names, so a name that differs from an earlier one only in case gets ``#2``.
+    """
     categories = _categories(rows, columns).take(MAX_INDICATOR_COLUMNS + 1)
     if len(categories) > MAX_INDICATOR_COLUMNS:
         raise ValueError(f"More than {MAX_INDICATOR_COLUMNS} categories; use the sparse with_indicator_names.")
-    indicators = {
-        f"{column}_{value}": flag(F.col(column) == value)
-        for column in columns
-        for value in sorted(row[column] for row in categories if row[column] is not None)[1:]
-    }
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, *(indicator.alias(name) for name, indicator in indicators.items()))
+    indicators, spellings = [], Counter()
+    for column in columns:
+        for value in sorted(row[column] for row in categories if row[column] is not None)[1:]:
+            name = f"{column}_{value}"
+            spellings[name.lower()] += 1
+            number = spellings[name.lower()]
+            indicators.append(flag(F.col(column) == value).alias(name if number == 1 else f"{name}#{number}"))
+    return rows.select(*(name for name in rows.columns if name not in columns), *indicators)

@@ -28,8 +28,8 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
-            | script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*>|\Z)
-            | style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*>|\Z)
+            | script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*>?|\Z)
+            | style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*>?|\Z)
             | (/?[a-z]{_TAG_REST})>
             | /?[a-z].*
             | [!?/][^>]*>? )""",

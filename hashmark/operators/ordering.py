@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.operators.joins import lookup_join
+from hashmark.operators.unions import union_all
 from hashmark.scratch import materialize
 
-_BUCKETS_PER_PARTITION = 8
+_BUCKETS_PER_PARTITION = 32
 _LOG_OF_SMALLEST_DOUBLE = -745
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def _magnitude_bucket(value: Column, resolution: int) -> Column:
@@ -28,29 +30,29 @@ def running_totals(
     one row per range meets the others to give the range its offset.
     """
     partitions = int(tallies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = _magnitude_bucket(F.col(value), _BUCKETS_PER_PARTITION * partitions)
-    ranged = tallies.withColumn("_range", F.struct(F.struct(*by).alias("group"), bucket.alias("bucket")))
-    direction = F.desc if descending else F.asc
-
-    ranges = Window.partitionBy("_range.group").orderBy(direction("_range.bucket"))
-    earlier_ranges = ranges.rowsBetween(Window.unboundedPreceding, -1)
-    all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranged.groupBy("_range")
+    ranged = tallies.withColumn("_range", _magnitude_bucket(F.col(value), _BUCKETS_PER_PARTITION * partitions))
+    order = "DESC NULLS FIRST" if descending else "ASC NULLS FIRST"
+    group = f"PARTITION BY {', '.join(by)}" if by else ""
+    earlier_ranges = f"({group} ORDER BY _range {order} {_EARLIER_ROWS})"
+    earlier_values = f"(PARTITION BY {', '.join(['_range', *by])} ORDER BY {value} {order} {_EARLIER_ROWS})"
+
+    # Each range is opened by a row without a value that carries its offset, which saves a join.
+    openers = (
+        ranged.groupBy(*by, "_range")
         .agg(*(F.sum(weight).alias(weight) for weight in weights))
-        .select(
+        .selectExpr(
+            *by,
             "_range",
-            *(F.zeroifnull(F.sum(weight).over(earlier_ranges)).alias(f"{weight}_before") for weight in weights),
-            *(F.sum(weight).over(all_ranges).alias(f"{weight}_total") for weight in weights),
+            *(f"coalesce(sum({weight}) OVER {earlier_ranges}, 0) AS {weight}" for weight in weights),
+            *(f"sum({weight}) OVER ({group}) AS {weight}_total" for weight in weights),
         )
     )
-
-    earlier_values = Window.partitionBy("_range").orderBy(direction(value)).rowsBetween(Window.unboundedPreceding, -1)
-    before = {
-        f"{weight}_before": F.col(f"{weight}_before") + F.zeroifnull(F.sum(weight).over(earlier_values))
-        for weight in weights
-    }
-    return ranged.join(offsets, "_range").withColumns(before).drop("_range")
+    summed = union_all([ranged, openers]).selectExpr(
+        *tallies.columns,
+        *(f"sum({weight}) OVER {earlier_values} AS {weight}_before" for weight in weights),
+        *(f"first({weight}_total) OVER {earlier_values} AS {weight}_total" for weight in weights),
+    )
+    return summed.where(F.col(value).isNotNull())
 
 
 def value_places(rows: DataFrame, by: Sequence[str], value: str, descending: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ from hashmark.operators.ordering import head_tail, number_rows
 from hashmark.scratch import output_folder
 from hashmark.session import use_all_cores
 from hashmark.sources.formats import read_files, write_files
-from hashmark.sources.landing import read_dataset
+from hashmark.sources.landing import read_dataset, read_delivery
 from hashmark.sources.schemas import PLAY_KEY
 
 
@@ -18,13 +18,13 @@ def _export(rows: DataFrame, path: str, file_format: str, partition_by: str | No
 
 def export_plays_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Export all plays as CSV, one folder per season, such that long free text reads back unchanged."""
-    plays = use_all_cores(read_dataset(spark, data_dir, "pbp"), "season")
+    plays = use_all_cores(read_delivery(spark, data_dir, "pbp"), "season")
     return _export(plays, f"{output_folder(spark, output_dir)}/plays_csv", "csv", "season")
 
 
 def export_plays_zip(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Export all plays as zip archives of CSV."""
-    plays = use_all_cores(read_dataset(spark, data_dir, "pbp"))
+    plays = use_all_cores(read_delivery(spark, data_dir, "pbp"))
     return _export(plays, f"{output_folder(spark, output_dir)}/plays_zip", "zip")
 
 

@@ -23,32 +23,36 @@ _REPORT_HEADINGS = {
 }
 
 
-def _rosters_and_projections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    picks = read_dataset(spark, data_dir, "draft_log")
-    return fantasy.team_rosters(picks), read_dataset(spark, data_dir, "projections")
+def _picks_and_projections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_dataset(spark, data_dir, "draft_log"), read_dataset(spark, data_dir, "projections")
 
 
 def best_team_per_draft(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team with the most projected points in every recorded draft."""
-    return fantasy.best_teams(*_rosters_and_projections(spark, data_dir))
+    return fantasy.best_teams(*_picks_and_projections(spark, data_dir))
 
 
 def winner_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each player was drafted, and how often onto a draft's best team."""
-    return fantasy.appearances(*_rosters_and_projections(spark, data_dir))
+    return fantasy.appearances(*_picks_and_projections(spark, data_dir))
 
 
 def fantasy_rankings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Value over replacement, overall rank and position rank of every projected player, written as CSV."""
-    rankings = materialize(fantasy.rankings(*_rosters_and_projections(spark, data_dir)))
+    rankings = materialize(fantasy.rankings(*_picks_and_projections(spark, data_dir)))
     write_csv(project(rankings, _REPORT_HEADINGS), f"{output_folder(spark, output_dir)}/fantasy_rankings")
     return rankings
 
 
 def fantasy_rankings_qb_bonus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rankings when every quarterback gets 22 more points, and the places that each player gains by it."""
-    rosters, projections = _rosters_and_projections(spark, data_dir)
+    picks, projections = _picks_and_projections(spark, data_dir)
     sheets = projections, fantasy.with_position_bonus(projections, fantasy.QB_BONUS)
-    plain, raised = run_together(spark, (partial(fantasy.rankings, rosters, sheet) for sheet in sheets))
+    plain, raised = run_together(spark, (partial(fantasy.rankings, picks, sheet) for sheet in sheets))
     compared = raised.join(plain.select("input_order", F.col("overall_rank").alias("plain_rank")), "input_order")
     return compared.select(*raised.columns, (F.col("plain_rank") - F.col("overall_rank")).alias("rank_gain"))
+
+
+def average_draft_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where in a draft each player goes on average, beside the value over replacement that the pick buys."""
+    return fantasy.draft_positions(*_picks_and_projections(spark, data_dir))

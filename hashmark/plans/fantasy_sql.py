@@ -46,3 +46,11 @@ FANTASY_RANKINGS_QB_BONUS = f"""
 SELECT raised.*, plain.overall_rank - raised.overall_rank AS rank_gain
 FROM ({_rankings(22)}) raised JOIN ({FANTASY_RANKINGS}) plain USING (input_order)
 """
+
+AVERAGE_DRAFT_POSITIONS = f"""
+SELECT player, position, vorp, count(*) AS drafts, avg(pick) AS mean_pick, min(pick) AS earliest_pick,
+    max(pick) AS latest_pick
+FROM (FROM ({FANTASY_RANKINGS}) QUALIFY row_number() OVER (PARTITION BY player ORDER BY input_order) = 1)
+JOIN (SELECT player, draft_id, min(pick_no) AS pick FROM draft_log GROUP BY ALL) USING (player)
+GROUP BY ALL
+"""

@@ -14,7 +14,7 @@ from hashmark.operators.grain import audit_grain
 from hashmark.operators.unions import union_tagged
 from hashmark.seasons import ALL_SEASONS
 from hashmark.session import run_together
-from hashmark.sources.landing import read_dataset
+from hashmark.sources.landing import read_delivery
 from hashmark.sources.schemas import GRAINS, schema_of
 
 CURRENT_SEASON = ALL_SEASONS[-1]
@@ -52,7 +52,7 @@ def load_pbp_seasons(
     spark: SparkSession, data_dir: str, *, lake_root: str | None = None, first_load_at: str = FIRST_LOAD_AT
 ) -> DataFrame:
     """Load plays by season as of ``first_load_at`` and again now; report both actions and what each season holds."""
-    lake, plays = Lake.at(spark, lake_root), read_dataset(spark, data_dir, "pbp", ALL_SEASONS)
+    lake, plays = Lake.at(spark, lake_root), read_delivery(spark, data_dir, "pbp", ALL_SEASONS)
     first = _load_as_of(lake, plays, first_load_at)
     second = bronze.load_seasons(plays, lake.bronze("pbp"), ALL_SEASONS, CURRENT_SEASON)
     actions = [(then.season, then.action, now.action) for then, now in zip(first, second, strict=True)]
@@ -63,7 +63,7 @@ def load_pbp_seasons(
 
 def plan_pbp_load(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Dry run: what a load of all plays would do to each season of a lake, or of the lake as it was first filled."""
-    lake, plays = Lake.at(spark, lake_root), read_dataset(spark, data_dir, "pbp")
+    lake, plays = Lake.at(spark, lake_root), read_delivery(spark, data_dir, "pbp")
     if lake_root is None:
         _load_as_of(lake, plays, FIRST_LOAD_AT)
     plan = bronze.plan_seasons(plays, lake.bronze("pbp"), ALL_SEASONS, bronze.latest_season(plays))
@@ -117,7 +117,7 @@ def lake_manifest(spark: SparkSession, data_dir: str, *, lake_root: str | None =
 
 def audit_table_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each landed dataset against its intended key: null keys, repeated keys and conflicting versions."""
-    audits = {name: audit_grain(read_dataset(spark, data_dir, name), keys) for name, keys in GRAINS.items()}
+    audits = {name: audit_grain(read_delivery(spark, data_dir, name), keys) for name, keys in GRAINS.items()}
     return union_tagged(audits, "dataset")
 
 

@@ -46,3 +46,10 @@ def qualified_player_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_team_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's share of the team's passing and fantasy output in the weeks played, per season."""
     return players.team_shares(read_dataset(spark, data_dir, "player_weekly"))
+
+
+def weeks_with_qualified_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weekly row with its 14 stats and, if that player-season has more than ten weeks, their number."""
+    keys = ["player_display_name", "season"]
+    weekly = read_dataset(spark, data_dir, "player_weekly").select(*keys, "player_id", "week", *players.VARIANCE_STATS)
+    return players.with_qualified_counts(weekly, keys)

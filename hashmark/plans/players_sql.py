@@ -42,3 +42,9 @@ SELECT player_id, season,
     p.fantasy_points_ppr / nullif(t.fantasy_points_ppr, 0) AS ppr_sh
 FROM p JOIN t USING (player_id, season)
 """
+
+WEEKS_WITH_QUALIFIED_COUNTS = f"""
+SELECT player_display_name, season, player_id, week, {", ".join(VARIANCE_STATS)},
+    if(player_display_name IS NOT NULL AND count(completions) OVER w > 10, count(completions) OVER w, NULL) AS n_weeks
+FROM {WEEKLY} WINDOW w AS (PARTITION BY player_display_name, season)
+"""

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.football.plays import regular_season
-from hashmark.functions.situation import down_category
+from hashmark.football.plays import CATEGORY_COLUMNS, play_categories, regular_season
 from hashmark.operators import splits
 from hashmark.operators.encoding import Vocabulary, with_indicator_names
 from hashmark.operators.scaling import MISSING_CATEGORY, fill_missing, fit_medians, fit_scales
@@ -59,9 +58,8 @@ def one_hot_play_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dummies_drop_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named indicators for down, location, surface and roof of regular-season plays, without the first of each."""
-    plays = regular_season(read_dataset(spark, data_dir, "pbp")).withColumn("down_str", down_category(F.col("down")))
-    encoded = with_indicator_names(plays, ["down_str", "location", "surface", "roof"])
-    return encoded.select(*PLAY_KEY, "indicators", "n_indicators")
+    categories = play_categories(regular_season(read_dataset(spark, data_dir, "pbp")))
+    return with_indicator_names(categories, CATEGORY_COLUMNS).drop(*CATEGORY_COLUMNS)
 
 
 def encode_labels(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

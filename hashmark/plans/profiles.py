@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
-from hashmark.football.plays import regular_season, with_outcome_flags
+from hashmark.football.plays import CATEGORY_COLUMNS, play_categories, regular_season, with_outcome_flags
 from hashmark.lake.silver import modelling_columns
 from hashmark.operators import profile, sketches
 from hashmark.operators.columns import columns_of_type
+from hashmark.operators.encoding import with_indicator_columns
 from hashmark.scratch import materialize, output_folder
 from hashmark.sources.formats import write_csv
 from hashmark.sources.landing import read_dataset
@@ -56,3 +57,10 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass estimates of the number of distinct values in every text column of the play table."""
     plays = read_dataset(spark, data_dir, "pbp")
     return sketches.estimate_distinct(plays, columns_of_type(plays, StringType))
+
+
+def profile_play_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each named indicator for down, location, surface and roof is set on regular-season plays."""
+    categories = play_categories(regular_season(read_dataset(spark, data_dir, "pbp")))
+    indicators = with_indicator_columns(categories.select(*CATEGORY_COLUMNS), CATEGORY_COLUMNS)
+    return profile.describe_numeric(indicators).select("column_name", "non_null", "mean", "std")

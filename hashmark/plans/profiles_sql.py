@@ -41,3 +41,15 @@ WITH used AS (
 WIND_COVERAGE = f"""
 SELECT season, count(*) AS n_plays FROM {PLAYS} WHERE season_type = 'REG' AND wind IS NOT NULL GROUP BY season
 """
+
+PROFILE_PLAY_INDICATORS = """
+WITH used AS (SELECT 'down_' || down AS down_str, location, surface, roof FROM pbp WHERE season_type = 'REG'),
+counts AS (
+    SELECT name, category, count(*) AS n, (SELECT count(*) FROM used) AS n_rows
+    FROM used UNPIVOT (category FOR name IN (COLUMNS(*))) GROUP BY name, category
+    QUALIFY category > min(category) OVER (PARTITION BY name)
+)
+SELECT concat(name, '_', category, '#' || nullif(spelling, 1)) AS column_name, n_rows AS non_null, n / n_rows AS mean,
+    sqrt(n * (1 - mean) / (n_rows - 1)) AS std
+FROM (SELECT *, row_number() OVER (PARTITION BY name, lower(category) ORDER BY category) AS spelling FROM counts)
+"""

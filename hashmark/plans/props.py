@@ -75,3 +75,8 @@ def props_against_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each last season-long line against the player's earlier weekly mean and deviation."""
     lines = props.season_lines(clean_prop_lines(spark, data_dir))
     return props.against_history(lines, read_dataset(spark, data_dir, "player_weekly"))
+
+
+def prop_fair_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of the over that each prop's latest prices imply, and the bookmaker's margin on them."""
+    return props.fair_odds(clean_prop_lines(spark, data_dir))

@@ -7,11 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hashmark.football.features import PLAY_INPUTS
 from hashmark.lake.bronze import season_totals
 from hashmark.lake.tables import Lake
 from hashmark.models import cover
 from hashmark.session import use_all_cores
-from hashmark.sources.landing import read_dataset
+from hashmark.sources.landing import read_dataset, read_delivery
 from hashmark.streaming import aggregates
 from hashmark.streaming.cover_features import LiveCoverFeatures
 from hashmark.streaming.draft_wins import LiveDraftWins
@@ -22,13 +23,13 @@ from hashmark.streaming.sinks import append_by_season
 
 def _backfill(aggregate: aggregates.LiveAggregate, rows: DataFrame, lake_root: str | None) -> DataFrame:
     lake = Lake.at(rows.sparkSession, lake_root)
-    replay(rows, partial(aggregate.follow, lake))
+    replay(rows.select(*aggregate.inputs), partial(aggregate.follow, lake))
     return aggregate.read(lake)
 
 
 def stream_plays_to_bronze(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Append plays to the season-partitioned bronze table exactly once, and total what it holds per season."""
-    plays, table = read_dataset(spark, data_dir, "pbp"), Lake.at(spark, lake_root).bronze("pbp")
+    plays, table = read_delivery(spark, data_dir, "pbp"), Lake.at(spark, lake_root).bronze("pbp")
     replay(use_all_cores(plays, "season"), partial(append_by_season, table))
     return season_totals(table.read(if_absent=plays.schema))
 
@@ -36,7 +37,7 @@ def stream_plays_to_bronze(spark: SparkSession, data_dir: str, *, lake_root: str
 def stream_cover_features(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Keep the cover model's feature table current, revising a game when its first kickoff comes late."""
     features = LiveCoverFeatures.in_lake(Lake.at(spark, lake_root))
-    replay(read_dataset(spark, data_dir, "pbp"), features.follow)
+    replay(read_dataset(spark, data_dir, "pbp").select(*PLAY_INPUTS), features.follow)
     return features.read()
 
 

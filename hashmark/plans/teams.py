@@ -37,3 +37,8 @@ def weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_team_offense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yards per play of each offense over all seasons, with exact quartiles and its most common play type."""
     return teams.offense_profiles(read_dataset(spark, data_dir, "pbp"))
+
+
+def settle_win_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each team's preseason win total with the regular-season games that it went on to win."""
+    return teams.settle_win_totals(read_dataset(spark, data_dir, "win_totals"), read_dataset(spark, data_dir, "pbp"))

@@ -75,3 +75,18 @@ WITH snaps AS (
 )
 SELECT * EXCLUDE (min_value, max_value) FROM yards LEFT JOIN play_types USING (posteam)
 """
+
+SETTLE_WIN_TOTALS = f"""
+WITH games AS (
+    SELECT DISTINCT game_id, season, home_team, away_team, result FROM pbp
+    WHERE result IS NOT NULL AND season_type = 'REG'
+), sides AS (
+    SELECT season, home_team AS team, result AS margin FROM games UNION ALL SELECT season, away_team, -result FROM games
+), totals AS (
+    SELECT season, team, max(line) AS preseason_win_total FROM {WIN_TOTALS} WHERE line IS NOT NULL GROUP BY ALL
+)
+SELECT season, team, preseason_win_total, count(margin) AS games, count(*) FILTER (margin > 0) AS wins,
+    CASE WHEN count(margin) = 0 THEN 'unmatched' WHEN wins > preseason_win_total THEN 'over'
+        WHEN wins < preseason_win_total THEN 'under' ELSE 'push' END AS outcome
+FROM totals LEFT JOIN sides USING (season, team) GROUP BY season, team, preseason_win_total
+"""

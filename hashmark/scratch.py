@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hashmark.session import wide_rows
 from hashmark.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -46,5 +47,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    with wide_rows(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

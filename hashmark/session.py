@@ -1,8 +1,9 @@
 """Starting a Spark session, and keeping its cores busy."""
 
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 12
+_MAX_FUSED_METHOD_BYTES = 2500
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -25,6 +27,28 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the session has chosen its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
+def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark keeps stages over dozens of columns as separate operators.
+
+    Fused, such a stage is one long method that runs several times slower until the JVM has compiled it, and is
+    hardly faster afterwards.
+    """
+    return default_setting(spark, "spark.sql.codegen.hugeMethodLimit", _MAX_FUSED_METHOD_BYTES)
+
+
 def use_all_cores(scan: DataFrame, *together: str) -> DataFrame:
     """Spread a file scan over the cores ahead of expensive per-row work.
 

@@ -30,12 +30,17 @@ _WIDER_TYPES = {IntegerType(): DoubleType(), LongType(): DecimalType(38, 9)}
 
 def read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the columns of ``schema`` wherever the header has them. Others are skipped; a missing one is an error."""
-    reader = spark.read.options(**CSV_DIALECT, **_WHOLE_FILES)
+
+    def read(columns: StructType | None) -> DataFrame:
+        return spark.read.load(path, "csv", columns, **CSV_DIALECT, **_WHOLE_FILES, enforceSchema=False)
+
+    if not spark.read.load(path, "binaryFile", recursiveFileLookup=True).inputFiles():
+        return read(schema)
     # Spark makes up a name for a blank heading, but checks every file against the blank.
-    header = ["" if name == f"_c{place}" else name for place, name in enumerate(reader.csv(path).columns)]
+    header = ["" if name == f"_c{place}" else name for place, name in enumerate(read(None).columns)]
     require_columns(header, schema.names)
     fields = [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-    return project(reader.csv(path, StructType(fields), enforceSchema=False), schema.names)
+    return project(read(StructType(fields)), schema.names)
 
 
 def read_projection_sheet(spark: SparkSession, path: str, headings: Mapping[str, str] = SHEET_HEADINGS) -> DataFrame:

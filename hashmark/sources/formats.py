@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hashmark.session import wide_rows
 from hashmark.sources.zip_csv import read_zip, write_zip
 
 FILE_FORMATS = ("csv", "json", "parquet", "zip")
@@ -14,8 +15,14 @@ _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# Standard CSV, where Spark's defaults differ: quotes are doubled, not escaped, and outer spaces are kept.
-CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Standard CSV, where Spark's defaults differ: quotes are doubled, no other character escapes, and spaces are kept.
+CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 _WRITE_OPTIONS = {
     "csv": {**CSV_DIALECT, **_MICROSECONDS, "lineSep": "\n", "emptyValue": ""},
@@ -46,10 +53,11 @@ def write_files(rows: DataFrame, path: str, file_format: str, partition_by: str
     for empty text.
     """
     check_format(file_format)
-    if file_format == "zip":
-        write_zip(rows, path, partition_by)
-    else:
-        rows.write.save(path, file_format, partitionBy=partition_by, **_WRITE_OPTIONS[file_format])
+    with wide_rows(rows.sparkSession):
+        if file_format == "zip":
+            write_zip(rows, path, partition_by)
+        else:
+            rows.write.save(path, file_format, partitionBy=partition_by, **_WRITE_OPTIONS[file_format])
 
 
 def read_files(

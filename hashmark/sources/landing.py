@@ -4,19 +4,34 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hashmark.operators.columns import nan_to_null
+from hashmark.operators.columns import nan_to_null, require_columns
 from hashmark.sources.schemas import DECLARED_DATASETS, schema_of
 
 
+def _path(data_dir: str, dataset: str) -> str:
+    return f"{data_dir}/{dataset}.parquet"
+
+
+def _read(spark: SparkSession, path: str, schema: StructType, seasons: Iterable[int] | None) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(path)
+    return nan_to_null(rows if seasons is None else rows.where(F.col("season").isin(list(seasons))))
+
+
 def read_dataset(spark: SparkSession, data_dir: str, dataset: str, seasons: Iterable[int] | None = None) -> DataFrame:
-    """Read a landed dataset, whole or for some seasons, with NaN turned into null.
+    """Read the declared columns of a dataset, whole or for some seasons, with NaN turned into null."""
+    return _read(spark, _path(data_dir, dataset), schema_of(dataset), seasons)
+
+
+def read_delivery(spark: SparkSession, data_dir: str, dataset: str, seasons: Iterable[int] | None = None) -> DataFrame:
+    """Like ``read_dataset``, after a look at the files: a missing column is an error, and further ones come along.
 
-    Lookup datasets that no job computes on (officials, draft picks, team descriptions, id maps) have no
-    declared schema and keep that of their files.
+    This also reads the lookups that have no declared schema, such as officials, draft picks and id maps.
     """
-    reader = spark.read.schema(schema_of(dataset)) if dataset in DECLARED_DATASETS else spark.read
-    rows = reader.parquet(f"{data_dir}/{dataset}.parquet")
-    if seasons is not None:
-        rows = rows.where(F.col("season").isin(list(seasons)))
-    return nan_to_null(rows)
+    path = _path(data_dir, dataset)
+    declared = schema_of(dataset) if dataset in DECLARED_DATASETS else StructType()
+    found = spark.read.parquet(path).schema
+    require_columns(found.names, declared.names)
+    further = [field for field in found if field.name not in declared.names]
+    return _read(spark, path, StructType([*declared, *further]), seasons)

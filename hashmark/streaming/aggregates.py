@@ -3,7 +3,7 @@
 They have no watermark: a correction counts however late it is, so the state holds one row per key for good.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,17 +11,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hashmark.football import players, plays, props
 from hashmark.lake.tables import Lake
+from hashmark.sources.schemas import PLAY_KEY
 from hashmark.streaming.sinks import current_rows, upsert
 
 _PLAYER_SEASON = ("player_id", "season")
+_FANTASY_POINTS = ("fantasy_points", "fantasy_points_ppr")
 
 
 @dataclass(frozen=True)
 class LiveAggregate:
-    """A silver table with one row per key, computed from all rows that have arrived."""
+    """A silver table with one row per key, computed from the ``inputs`` of all rows that have arrived."""
 
     name: str
-    keys: tuple[str, ...]
+    keys: Sequence[str]
+    inputs: Sequence[str]
     compute: Callable[[DataFrame], DataFrame]
 
     def follow(self, lake: Lake, rows: DataFrame, progress_dir: str) -> DataStreamWriter:
@@ -38,9 +41,24 @@ def _latest_props(pages: DataFrame) -> DataFrame:
 
 
 def _fantasy_variance(weekly: DataFrame) -> DataFrame:
-    return players.weekly_variance(weekly, _PLAYER_SEASON, ["fantasy_points", "fantasy_points_ppr"])
-
-
-LIVE_GAMES = LiveAggregate("live_games", ("game_id",), plays.live_games)
-LATEST_PROPS = LiveAggregate("latest_props", props.PROP_KEY, _latest_props)
-FANTASY_VARIANCE = LiveAggregate("fantasy_variance", _PLAYER_SEASON, _fantasy_variance)
+    return players.weekly_variance(weekly, _PLAYER_SEASON, _FANTASY_POINTS)
+
+
+LIVE_GAMES = LiveAggregate(
+    name="live_games",
+    keys=["game_id"],
+    inputs=[*PLAY_KEY, "landed_at", "game_seconds_remaining", "posteam_type", "score_differential", "spread_line"],
+    compute=plays.live_games,
+)
+LATEST_PROPS = LiveAggregate(
+    name="latest_props",
+    keys=props.PROP_KEY,
+    inputs=["page_id", "url", "html", "captured_at"],
+    compute=_latest_props,
+)
+FANTASY_VARIANCE = LiveAggregate(
+    name="fantasy_variance",
+    keys=_PLAYER_SEASON,
+    inputs=[*_PLAYER_SEASON, "completions", *_FANTASY_POINTS],
+    compute=_fantasy_variance,
+)

@@ -57,6 +57,5 @@ class LiveDraftWins:
         nearby = self.picks.read(if_absent=arrived.schema).where(F.col("draft_id").between(lowest, highest))
         earlier = lookup_join(nearby, arrived.select("draft_id").distinct(), ["draft_id"], "left_semi")
         signed = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(arrived.withColumn("sign", F.lit(1)))
-        versions = fantasy.team_rosters(signed.withColumn("draft_id", F.struct("draft_id", "sign")))
-        winners = fantasy.winning_picks(versions, self.projections)
+        winners = fantasy.winning_picks(signed.withColumn("draft_id", F.struct("draft_id", "sign")), self.projections)
         return winners.select("player", F.col("draft_id.sign").cast("bigint").alias("wins"))

@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 from hashmark.operators.columns import nan_to_null
 from hashmark.operators.splits import SEED
 from hashmark.scratch import scratch_folder
+from hashmark.session import default_setting
 from hashmark.sources import filesystem
+from hashmark.sources.formats import write_files
 
 # A streaming job takes the arriving rows and the folder for its saved progress, and is ready to be started.
 StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
@@ -37,16 +39,18 @@ def replay(rows: DataFrame, job: StreamingJob, batches_per_run: Sequence[int] =
     folder = scratch_folder(spark)
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
     dealt = rows.withColumn("delivery", F.floor(F.rand(SEED) * sum(batches_per_run)))
-    dealt.write.parquet(waiting, partitionBy="delivery")
+    write_files(dealt, waiting, "parquet", "delivery")
     deliveries = [f"{waiting}/{name}" for name in filesystem.list_names(spark, waiting) if name.startswith("delivery")]
     files_per_batch = max((len(filesystem.list_names(spark, delivery)) for delivery in deliveries), default=1)
 
     filesystem.make_folder(spark, inbox)
     if not deliveries:
         # An empty table still makes one batch, so that the job creates its tables.
-        rows.write.parquet(f"{inbox}/empty")
+        write_files(rows, f"{inbox}/empty", "parquet")
     for n_batches in batches_per_run:
         for delivery in deliveries[:n_batches]:
             filesystem.move_into(spark, delivery, inbox)
         deliveries = deliveries[n_batches:]
-        catch_up(job(read_inbox(spark, inbox, rows.schema, files_per_batch), f"{folder}/progress"))
+        # Every state partition is written in every batch, and adaptive execution cannot merge them.
+        with default_setting(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism):
+            catch_up(job(read_inbox(spark, inbox, rows.schema, files_per_batch), f"{folder}/progress"))
