@@ -5,6 +5,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
 from hashmark.sources.schemas import DECLARED_DATASETS
@@ -53,3 +54,10 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif not actual[name].equals(wanted[name]):
             pairs = zip(actual[name].to_pylist(), wanted[name].to_pylist(), strict=True)
             assert next((pair for pair in pairs if pair[0] != pair[1]), None) is None, f"values differ in {name}"
+
+
+def pairwise_auc(labels: ArrayLike, scores: ArrayLike) -> float:
+    """The share of all pairs of a positive and a negative in which the positive scores higher, ties counting half."""
+    is_positive, values = np.asarray(labels) == 1, np.asarray(scores)
+    negatives = values[~is_positive]
+    return float(np.mean([(np.sign(score - negatives).mean() + 1) / 2 for score in values[is_positive]]))
