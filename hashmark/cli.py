@@ -53,6 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--current-season", type=int, help="follows today's date by default")
     load.add_argument("--file-format", choices=FILE_FORMATS, default=DEFAULT_FORMAT)
     load.add_argument("--dry-run", action="store_true", help="decide, but write nothing")
+    load.add_argument("--seasons-per-step", type=int, help="store plays in steps, so that a stopped load can resume")
     load.set_defaults(handler=_load)
 
     for name, job in find_jobs().items():

@@ -42,6 +42,7 @@ def take_manifest(lake: Lake, seasons: Sequence[int]) -> DataFrame:
             facts += [files.select(name, "length", "modificationTime"), table.read().groupBy(name).count()]
     return (
         union_all(facts)
+        .where(F.col("object_name").isin(expected))
         .groupBy("object_name")
         .agg(
             (F.count("length") > 0).alias("is_present"),

@@ -5,6 +5,7 @@ cleaned and replaced whole.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +14,27 @@ from pyspark.sql.types import StringType
 
 from hashmark.football.players import season_rollup
 from hashmark.lake.tables import Lake, Table
-from hashmark.operators.columns import columns_of_type
+from hashmark.operators.columns import columns_of_type, small_table
 from hashmark.operators.harmonize import harmonize_types
 from hashmark.seasons import SeasonRequest, resolve_seasons, season_on
-from hashmark.session import use_all_cores
-from hashmark.sources.formats import check_format
+from hashmark.session import run_together, use_all_cores
+from hashmark.sources.formats import UnsupportedFormatError, check_format
 from hashmark.sources.landing import read_delivery
+from hashmark.sources.schemas import schema_of
 
 DEFAULT_FORMAT = "json"
 
 WRITE, REPLACE, SKIP_EXISTS, SKIP_EMPTY = "write", "replace", "skip_exists", "skip_empty"
-LOADED, DRY_RUN, EMPTY = "loaded", "dry_run", "empty"
+LOADED, DRY_RUN, EMPTY, REJECTED = "loaded", "dry_run", "empty", "rejected"
+
+
+class LoadRequest(NamedTuple):
+    """The arguments of one call of ``load_dataset``."""
+
+    dataset: str
+    seasons: SeasonRequest = None
+    file_format: str = DEFAULT_FORMAT
+    dry_run: bool = False
 
 
 class SeasonPlan(NamedTuple):
@@ -134,6 +145,7 @@ def load_dataset(
     file_format: str = DEFAULT_FORMAT,
     dry_run: bool = False,
     current_season: int | None = None,
+    seasons_per_step: int | None = None,
 ) -> str:
     """Load any bronze dataset by its own rule, and return ``loaded``, ``dry_run`` or ``empty``.
 
@@ -151,10 +163,36 @@ def load_dataset(
     plays = read_delivery(lake.spark, data_dir, dataset, requested)
     if dry_run:
         return EMPTY if plays.isEmpty() else DRY_RUN
-    plan = load_seasons(plays, table, requested, current_season, file_format)
+    plan = load_seasons(plays, table, requested, current_season, file_format, seasons_per_step)
     return LOADED if any(entry.source_rows for entry in plan) else EMPTY
 
 
+def load_requests(
+    lake: Lake, data_dir: str, requests: Sequence[LoadRequest], current_season: int | None = None
+) -> DataFrame:
+    """Work through a list of loads and report each one's outcome and the rows stored after it.
+
+    Different datasets load side by side; requests for the same one keep their order. A bad format is reported as
+    ``rejected`` and does not stop the others.
+    """
+
+    def carry_out(number: int, request: LoadRequest) -> tuple:
+        try:
+            outcome = load_dataset(lake, data_dir, *request, current_season=current_season)
+        except UnsupportedFormatError:
+            outcome = REJECTED
+        table = lake.bronze(request.dataset)
+        return number, request.dataset, request.file_format, outcome, table.read().count() if table.exists() else 0
+
+    def work_on(dataset: str) -> list[tuple]:
+        return [carry_out(number, each) for number, each in enumerate(requests, start=1) if each.dataset == dataset]
+
+    datasets = dict.fromkeys(request.dataset for request in requests)
+    reports = run_together(lake.spark, (partial(work_on, dataset) for dataset in datasets))
+    columns = "call_no int, dataset string, file_format string, outcome string, stored_rows bigint"
+    return small_table(lake.spark, sorted(line for report in reports for line in report), columns)
+
+
 def season_totals(plays: DataFrame) -> DataFrame:
     """Per season, the figures by which stored plays are checked against their source."""
     return plays.groupBy("season").agg(
@@ -163,3 +201,10 @@ def season_totals(plays: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum("yards_gained")).alias("yards"),
         F.max("landed_at").alias("last_landed_at"),
     )
+
+
+def season_report(table: Table, **plans: Sequence[SeasonPlan]) -> DataFrame:
+    """Per planned season, a column with the action of each named load, and the totals of what is stored now."""
+    actions = [(entries[0].season, *(each.action for each in entries)) for entries in zip(*plans.values(), strict=True)]
+    report = small_table(table.spark, actions, ", ".join(["season int", *(f"{name} string" for name in plans)]))
+    return report.join(season_totals(table.read(if_absent=schema_of("pbp"))), "season", "left").fillna(0)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.lake.tables import Table
+from hashmark.operators.joins import within_range_of
 from hashmark.operators.ordering import greatest_per_key
 from hashmark.scratch import materialize
 from hashmark.sources.schemas import PLAY_KEY
@@ -42,7 +43,7 @@ def merge_plays(table: Table, batch: DataFrame) -> list[int]:
     """
     stored = table.read(if_absent=batch.schema)
     versions = stored.withColumn("is_stored", F.lit(True)).unionByName(batch.withColumn("is_stored", F.lit(False)))
-    outcomes = materialize(_contest(versions))
+    outcomes = materialize(_contest(within_range_of(versions, batch, "game_id")))
     changed = outcomes.select(F.explode("changed_seasons")).dropna().distinct()
     seasons = sorted(season for (season,) in changed.collect())
     if not seasons:

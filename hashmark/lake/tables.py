@@ -111,6 +111,13 @@ class Table:
         kept = [folder for folder in self.folders() if _season_of(folder) not in replaced]
         self._write(rows, file_format, True, kept, None)
 
+    def compact(self) -> None:
+        """Rewrite the table as one load of well-sized Parquet files, as is due now and then after many appends."""
+        if self.seasons():
+            self.replace(self.read().hint("rebalance", "season"), by_season=True)
+        else:
+            self.replace(self.read().hint("rebalance"))
+
     def _write(self, rows: DataFrame, file_format: str, by_season: bool, kept: list[str], batch: str | None) -> None:
         previous, keep = self._receipt(), set(kept)
         number = max((int(name.removeprefix(_LOAD_PREFIX)) for name in self._loads()), default=0) + 1

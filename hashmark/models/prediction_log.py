@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hashmark.lake.tables import Table
 from hashmark.models.boosting import BoostedClassifier
 from hashmark.models.cover import score_states
+from hashmark.operators.joins import within_range_of
 
 _REQUEST_STAMP = ("state_id", "asked_at")
 
@@ -33,7 +34,5 @@ def log_new_requests(log: Table, states: DataFrame, model: BoostedClassifier) ->
     A repeated delivery keeps its ``asked_at``, so only that stretch of the log is searched.
     """
     if log.exists():
-        earliest, latest = states.agg(F.min("asked_at").cast("string"), F.max("asked_at").cast("string")).first()
-        stretch = F.col("asked_at").between(*(F.lit(end).cast("timestamp_ntz") for end in (earliest, latest)))
-        states = states.distinct().join(log.read().where(stretch), "state_id", "left_anti")
+        states = states.distinct().join(within_range_of(log.read(), states, "asked_at"), "state_id", "left_anti")
     log.append(log_entries(states, model))

@@ -1,8 +1,9 @@
-"""Many-to-one joins that stay balanced when one key holds much of the table."""
+"""Joins that stay balanced when one key holds much of a table, and cheap when a small batch meets a large one."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -14,3 +15,12 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     does not. Rebalancing the lookup restores that.
     """
     return facts.join(lookup.hint("rebalance"), list(keys), how)
+
+
+def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose ``column`` lies between the batch's least and greatest value; no others can match it.
+
+    Rows that arrive together have neighbouring ids and times, so the scan can skip most stored files.
+    """
+    ends = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return stored.where(F.col(column).between(*(F.lit(end).cast(batch.schema[column].dataType) for end in ends)))

@@ -21,16 +21,25 @@ def _magnitude_bucket(value: Column, resolution: int) -> Column:
 
 
 def running_totals(
-    tallies: DataFrame, by: Sequence[str], value: str, weights: Sequence[str], descending: bool = False
+    tallies: DataFrame,
+    by: Sequence[str],
+    value: str,
+    weights: Sequence[str],
+    descending: bool = False,
+    stretched: Column | None = None,
 ) -> DataFrame:
     """Add ``<weight>_before``, the sum over a group's earlier values, and ``<weight>_total``, the sum over all.
 
     ``tallies`` has one row per group and non-null numeric ``value``, so a hot value is one row already. Each
     group is cut into narrow value ranges, more of them on a larger cluster. Sums run within a range, and only
     one row per range meets the others to give the range its offset.
+
+    Ranges are narrowest near zero. Values that crowd elsewhere can be cut by a ``stretched`` form of them, which
+    must not fall as they rise.
     """
     partitions = int(tallies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = tallies.withColumn("_range", _magnitude_bucket(F.col(value), _BUCKETS_PER_PARTITION * partitions))
+    position = F.col(value) if stretched is None else stretched
+    ranged = tallies.withColumn("_range", _magnitude_bucket(position, _BUCKETS_PER_PARTITION * partitions))
     order = "DESC NULLS FIRST" if descending else "ASC NULLS FIRST"
     group = f"PARTITION BY {', '.join(by)}" if by else ""
     earlier_ranges = f"({group} ORDER BY _range {order} {_EARLIER_ROWS})"

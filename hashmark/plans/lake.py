@@ -28,9 +28,12 @@ def _load_as_of(lake: Lake, plays: DataFrame, moment: str) -> list[bronze.Season
     return bronze.load_seasons(landed, lake.bronze("pbp"), ALL_SEASONS, CURRENT_SEASON)
 
 
-def _load_history(lake: Lake, data_dir: str, *datasets: str) -> None:
-    load = partial(bronze.load_dataset, seasons="all", file_format="parquet", current_season=CURRENT_SEASON)
-    run_together(lake.spark, (partial(load, lake, data_dir, dataset) for dataset in datasets))
+def _load_all_plays(lake: Lake, data_dir: str) -> None:
+    bronze.load_dataset(lake, data_dir, "pbp", "all", "parquet", current_season=CURRENT_SEASON)
+
+
+def _copy_whole(lake: Lake, data_dir: str, dataset: str) -> None:
+    bronze.load_snapshot(read_delivery(lake.spark, data_dir, dataset), lake.bronze(dataset))
 
 
 def _refresh_snapshot(lake: Lake, data_dir: str, dataset: str) -> DataFrame:
@@ -55,10 +58,7 @@ def load_pbp_seasons(
     lake, plays = Lake.at(spark, lake_root), read_delivery(spark, data_dir, "pbp", ALL_SEASONS)
     first = _load_as_of(lake, plays, first_load_at)
     second = bronze.load_seasons(plays, lake.bronze("pbp"), ALL_SEASONS, CURRENT_SEASON)
-    actions = [(then.season, then.action, now.action) for then, now in zip(first, second, strict=True)]
-    stored = bronze.season_totals(lake.bronze("pbp").read(if_absent=plays.schema)).drop("yards")
-    report = small_table(spark, actions, "season int, first_action string, second_action string")
-    return report.join(stored, "season", "left").fillna(0, ["stored_rows", "stored_games"])
+    return bronze.season_report(lake.bronze("pbp"), first_action=first, second_action=second).drop("yards")
 
 
 def plan_pbp_load(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
@@ -101,7 +101,7 @@ def load_win_totals(spark: SparkSession, data_dir: str, *, lake_root: str | None
 def build_silver_plays(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Build the all-seasons modelling extract from bronze. The current season's own build then leaves it alone."""
     lake, columns = Lake.at(spark, lake_root), silver.modelling_columns()
-    _load_history(lake, data_dir, "pbp")
+    _load_all_plays(lake, data_dir)
     for seasons in (ALL_SEASONS, [CURRENT_SEASON]):
         silver.build_extract(lake.bronze("pbp"), lake.silver("plays"), seasons, columns)
     return lake.silver("plays").read(if_absent=schema_of("pbp")).select(*columns)
@@ -111,7 +111,8 @@ def lake_manifest(spark: SparkSession, data_dir: str, *, lake_root: str | None =
     """List and log which bronze objects exist, with size and age. Without a lake, the main feeds are loaded first."""
     lake = Lake.at(spark, lake_root)
     if lake_root is None:
-        _load_history(lake, data_dir, "pbp", "player_weekly", "rosters", "sc_lines")
+        copies = [partial(_copy_whole, lake, data_dir, name) for name in ("player_weekly", "rosters", "sc_lines")]
+        run_together(spark, [partial(_load_all_plays, lake, data_dir), *copies])
     return audit.record(lake.audit("manifests"), audit.take_manifest(lake, ALL_SEASONS))
 
 
@@ -128,7 +129,7 @@ def load_to_warehouse(
     lake = Lake.at(spark, lake_root)
 
     def silver_plays() -> DataFrame:
-        _load_history(lake, data_dir, "pbp")
+        _load_all_plays(lake, data_dir)
         columns, extract = [*silver.modelling_columns(), "yards_gained", "landed_at"], lake.silver("play_versions")
         extract.replace(lake.bronze("pbp").read(if_absent=schema_of("pbp")).select(*columns))
         return extract.read()

@@ -17,7 +17,7 @@ from hashmark.streaming import aggregates
 from hashmark.streaming.cover_features import LiveCoverFeatures
 from hashmark.streaming.draft_wins import LiveDraftWins
 from hashmark.streaming.replay import replay
-from hashmark.streaming.requests import log_requests
+from hashmark.streaming.scoreboards import log_requests
 from hashmark.streaming.sinks import append_by_season
 
 

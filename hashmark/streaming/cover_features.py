@@ -2,7 +2,7 @@
 
 One feature depends on the game's first kickoff, which may come after the game's other plays. When it changes who
 received, that game's stored rows are written again with a higher ``revision``, and readers skip the older ones.
-So a batch costs its own plays plus those of the games it revises.
+So a batch writes only its own plays and those of the games it revises.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hashmark.football import features
 from hashmark.football.features import COVER_FEATURES, FRAME_HEAD
 from hashmark.lake.tables import Lake, Table
-from hashmark.operators.joins import lookup_join
+from hashmark.operators.joins import lookup_join, within_range_of
 from hashmark.scratch import materialize
 from hashmark.streaming.sinks import for_each_batch
 
@@ -47,7 +47,8 @@ class LiveCoverFeatures:
             revised = games.where("is_revised")
             if not revised.isEmpty():
                 outdated = revised.select("game_id", (F.col("revision") - 1).alias("revision"))
-                stored = lookup_join(self.rows.read(), outdated, outdated.columns, "left_semi").drop("revision")
+                nearby = within_range_of(self.rows.read(), outdated, "game_id")
+                stored = lookup_join(nearby, outdated, outdated.columns, "left_semi").drop("revision")
                 due = due.unionByName(stored, allowMissingColumns=True)
             current = features.with_kickoff_feature(lookup_join(due, games, ["game_id"]), F.col("kickoff.receiver"))
             self.rows.append(current.select(*_STORED_COLUMNS), batch=batch)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from hashmark.football import fantasy
 from hashmark.lake.tables import Lake, Table
-from hashmark.operators.joins import lookup_join
+from hashmark.operators.joins import lookup_join, within_range_of
 from hashmark.streaming.sinks import for_each_batch
 
 
@@ -52,9 +52,7 @@ class LiveDraftWins:
 
     def _changes(self, arrived: DataFrame) -> DataFrame:
         """A -1 for each player of a touched draft's former best team, and a +1 for each of its present one."""
-        # Live drafts have neighbouring ids, so this range spares most stored files from being read.
-        lowest, highest = arrived.agg(F.min("draft_id"), F.max("draft_id")).first()
-        nearby = self.picks.read(if_absent=arrived.schema).where(F.col("draft_id").between(lowest, highest))
+        nearby = within_range_of(self.picks.read(if_absent=arrived.schema), arrived, "draft_id")
         earlier = lookup_join(nearby, arrived.select("draft_id").distinct(), ["draft_id"], "left_semi")
         signed = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(arrived.withColumn("sign", F.lit(1)))
         winners = fantasy.winning_picks(signed.withColumn("draft_id", F.struct("draft_id", "sign")), self.projections)

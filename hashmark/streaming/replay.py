@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from hashmark.operators.columns import nan_to_null
 from hashmark.operators.splits import SEED
 from hashmark.scratch import scratch_folder
-from hashmark.session import default_setting
+from hashmark.session import default_setting, wide_rows
 from hashmark.sources import filesystem
 from hashmark.sources.formats import write_files
 
@@ -51,6 +51,7 @@ def replay(rows: DataFrame, job: StreamingJob, batches_per_run: Sequence[int] =
         for delivery in deliveries[:n_batches]:
             filesystem.move_into(spark, delivery, inbox)
         deliveries = deliveries[n_batches:]
-        # Every state partition is written in every batch, and adaptive execution cannot merge them.
-        with default_setting(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism):
+        # One state partition per core: each is written in every batch, and adaptive execution cannot merge them.
+        cores = spark.sparkContext.defaultParallelism
+        with wide_rows(spark), default_setting(spark, "spark.sql.shuffle.partitions", cores):
             catch_up(job(read_inbox(spark, inbox, rows.schema, files_per_batch), f"{folder}/progress"))

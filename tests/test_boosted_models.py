@@ -57,6 +57,13 @@ def test_without_training_rows_all_classes_are_equally_likely(spark, caplog):
     assert "No training rows" in caplog.text
 
 
+def test_boosting_stops_when_the_watched_rows_do_not_improve(spark):
+    rows = spark.range(400).select("id", F.expr("int(id >= 200)").alias("label"), F.expr("id % 4 = 0").alias("held"))
+    contrary = rows.withColumn("label", F.expr("if(held, 1 - label, label)"))
+    cases = [(rows, F.col("held")), (contrary, F.col("held")), (rows, F.lit(False))]
+    assert [fit_boosted(each, "label", [0, 1], ["id"], QUICK, watched).n_trees for each, watched in cases] == [3, 1, 1]
+
+
 def test_the_cover_model_beats_chance_on_later_seasons(reported):
     validate = reported[1].set_index("set_type").loc["validate"]
     assert validate.roc_auc > 0.7 and validate.log_loss < np.log(2)

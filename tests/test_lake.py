@@ -2,14 +2,16 @@ from datetime import datetime
 from itertools import permutations
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from hashmark.lake import bronze, silver
+from hashmark.lake import bronze, legacy, silver
 from hashmark.lake.corrections import VERSION_ORDER, latest_versions, merge_plays
 from hashmark.lake.tables import Lake, Table
-from hashmark.operators.columns import MissingColumnsError
+from hashmark.operators.columns import MissingColumnsError, empty_to_null
+from hashmark.operators.unions import union_tagged
 from hashmark.plans import lake as jobs
 from hashmark.sources.formats import FILE_FORMATS, UnsupportedFormatError
 from hashmark.sources.landing import read_dataset
@@ -59,6 +61,16 @@ def test_output_without_a_receipt_is_not_part_of_the_table(spark, lake):
     assert tuples(stored.read(with_load=True), "season", "load") == [(2014, 1), (2015, 3)]
 
 
+@pytest.mark.parametrize("by_season", [False, True])
+def test_compacting_keeps_the_rows_and_the_last_batch(spark, lake, by_season):
+    stored = lake.bronze("pbp")
+    for batch in ("first", "second"):
+        stored.append(plays_of(spark, 2022), by_season, batch)
+    stored.compact()
+    assert len(stored.folders()) == 1 and stored.has_batch("second")
+    assert_same_rows(stored.read(), plays_of(spark, 2022, 2022))
+
+
 def test_a_storage_error_is_not_taken_for_an_absent_table(spark, lake):
     assert not lake.bronze("pbp").exists()
     with pytest.raises(FileNotFoundError):
@@ -103,6 +115,28 @@ def test_dry_runs_and_refused_calls_write_nothing(lake, small_dir):
     assert not Path(lake.root).exists()
 
 
+def test_a_rejected_request_does_not_stop_the_others(spark, lake, small_dir):
+    requests = [bronze.LoadRequest("sc_lines", "all", file_format) for file_format in ("xml", "csv")]
+    n_rows = read_dataset(spark, small_dir, "sc_lines").count()
+    report = bronze.load_requests(lake, small_dir, [*requests, bronze.LoadRequest("pbp", dry_run=True)], 2022)
+    assert tuples(report) == [
+        (1, "sc_lines", "xml", "rejected", 0),
+        (2, "sc_lines", "csv", "loaded", n_rows),
+        (3, "pbp", "json", "dry_run", 0),
+    ]
+
+
+def test_plays_written_by_pandas_are_read_in_full(spark, small_dir, tmp_path):
+    plays = pd.read_parquet(f"{small_dir}/pbp.parquet").astype({"play_id": float, "game_date": "string"})
+    folders = {name: str(tmp_path / f"pbp.{name}") for name in ("csv", "json")}
+    plays.to_csv(folders["csv"])
+    plays.to_json(folders["json"], orient="records", date_format="iso")
+    source = union_tagged(dict.fromkeys(folders, read_dataset(spark, small_dir, "pbp")), "file_format")
+    read_back = legacy.read_legacy_plays(spark, folders)
+    assert_same_rows(empty_to_null(read_back), empty_to_null(source), tolerance=1e-6)
+    assert_same_rows(legacy.legacy_totals(read_back), legacy.legacy_totals(source))
+
+
 def test_planning_changes_no_file(spark, lake, small_dir):
     bronze.load_dataset(lake, small_dir, "pbp", [2021, 2022])
     before = file_stamps(lake.root)

@@ -16,11 +16,16 @@ def scored(spark, labels, probabilities):
     return small_table(spark, rows, "label int, probability double")
 
 
-@pytest.fixture(params=["spread out", "tied", "crowded"])
+@pytest.fixture(params=["spread out", "tied", "crowded", "near certain"])
 def outcomes(request):
     random = np.random.default_rng(3)
     chances = random.random(3000)
-    shapes = {"spread out": chances, "tied": chances.round(1), "crowded": 0.5 + chances * 1e-9}
+    shapes = {
+        "spread out": chances,
+        "tied": chances.round(1),
+        "crowded": 0.5 + chances * 1e-9,
+        "near certain": 1 - np.exp(-40 * chances),
+    }
     return random.random(3000) < chances, shapes[request.param]
 
 
