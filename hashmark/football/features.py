@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions import clock, situation, spread
+from hashmark.functions.basic import all_present
 from hashmark.operators.columns import nan_to_null, require_columns
 from hashmark.operators.joins import lookup_join
 
@@ -46,8 +47,7 @@ PLAY_INPUTS = ("game_id", "play_id", "season", "result", "posteam_type", "play_t
 
 def complete_plays(plays: DataFrame) -> DataFrame:
     """The plays for which every feature can be computed."""
-    complete = plays.where(situation.has_offense(F.col("posteam_type")))
-    return complete.where(" AND ".join(f"{name} IS NOT NULL" for name in _MEASURED))
+    return plays.where(situation.has_offense(F.col("posteam_type")) & all_present(*_MEASURED))
 
 
 def is_kickoff() -> Column:

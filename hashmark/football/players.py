@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from hashmark.football.plays import regular_season
-from hashmark.functions.basic import sample_std
+from hashmark.functions.basic import all_present, sample_std
 from hashmark.operators.columns import cast_to_text, columns_of_type
 from hashmark.operators.joins import lookup_join
 
@@ -80,7 +80,7 @@ def weekly_variance(
         for stat in stats
         for figure in (F.avg(stat).alias(f"{stat}_mean"), sample_std(F.col(stat)).alias(f"{stat}_std"))
     ]
-    keyed = weekly.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    keyed = weekly.where(all_present(*keys))
     return keyed.groupBy(*keys).agg(weeks.alias("n_weeks"), (weeks > more_than).alias("is_qualified"), *figures)
 
 

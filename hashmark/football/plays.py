@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions import situation, spread
-from hashmark.functions.basic import flag
+from hashmark.functions.basic import all_present, flag
 from hashmark.operators.ordering import greatest_per_key
 from hashmark.sources.schemas import PLAY_KEY
 
@@ -53,7 +53,7 @@ def feed_win_probabilities(plays: DataFrame) -> DataFrame:
 def standing_baseline(plays: DataFrame) -> DataFrame:
     """The ``actual`` cover class, and the one ``predicted`` by assuming that the current standing holds."""
     side, line = F.col("posteam_type"), F.col("spread_line")
-    usable = finished(plays).where(situation.has_offense(side) & line.isNotNull() & F.isnotnull("score_differential"))
+    usable = finished(plays).where(situation.has_offense(side) & all_present("spread_line", "score_differential"))
     standing = spread.spread_line_differential(side, line, F.col("score_differential"))
     return usable.select(
         spread.margin_class(spread.cover_margin(side, line, F.col("result"))).alias("actual"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hashmark.football.plays import finished, regular_season
 from hashmark.football.ratings import solve_strengths
+from hashmark.functions.basic import all_present
 from hashmark.functions.betting import over_under_outcome
 from hashmark.functions.situation import is_rain
 from hashmark.functions.text import parse_decimal
@@ -135,7 +136,7 @@ def game_weather(plays: DataFrame) -> DataFrame:
 
 def offense_profiles(plays: DataFrame) -> DataFrame:
     """Per offense, its plays from scrimmage and games, exact figures of yards per play, and its usual play type."""
-    snaps = plays.where("posteam IS NOT NULL AND down IS NOT NULL AND yards_gained IS NOT NULL")
+    snaps = plays.where(all_present("posteam", "down", "yards_gained"))
     yards = summarize_numbers(tally(snaps, ["posteam"], F.col("yards_gained").cast("double")), ["posteam"])
     play_types = summarize_texts(tally(snaps, ["posteam"], F.col("play_type")), ["posteam"])
     games = snaps.groupBy("posteam").agg(F.countDistinct("game_id").alias("n_games"))

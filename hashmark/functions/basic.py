@@ -9,6 +9,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def all_present(*columns: str) -> Column:
+    """Whether none of ``columns`` is null. Unlike ``dropna``, a filter on it is pushed into the file scan."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """The quotient, or 0 where there is nothing to divide by."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

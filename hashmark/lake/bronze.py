@@ -4,6 +4,7 @@ Play-by-play is large and its past never changes, so it is loaded season by seas
 cleaned and replaced whole.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -22,6 +23,8 @@ from hashmark.sources.formats import UnsupportedFormatError, check_format
 from hashmark.sources.landing import read_delivery
 from hashmark.sources.schemas import schema_of
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_FORMAT = "json"
 
 WRITE, REPLACE, SKIP_EXISTS, SKIP_EMPTY = "write", "replace", "skip_exists", "skip_empty"
@@ -67,10 +70,13 @@ def plan_seasons(
             return WRITE
         return REPLACE if season == current_season else SKIP_EXISTS
 
-    return [
+    plan = [
         SeasonPlan(season, counts.get(season, 0), season in stored, season == current_season, action(season))
         for season in seasons
     ]
+    for entry in plan:
+        logger.info("Season %d has %d rows: %s", entry.season, entry.source_rows, entry.action)
+    return plan
 
 
 def load_seasons(
@@ -162,9 +168,12 @@ def load_dataset(
 
     plays = read_delivery(lake.spark, data_dir, dataset, requested)
     if dry_run:
-        return EMPTY if plays.isEmpty() else DRY_RUN
-    plan = load_seasons(plays, table, requested, current_season, file_format, seasons_per_step)
-    return LOADED if any(entry.source_rows for entry in plan) else EMPTY
+        plan = plan_seasons(plays, table, requested, current_season)
+    else:
+        plan = load_seasons(plays, table, requested, current_season, file_format, seasons_per_step)
+    if not any(entry.source_rows for entry in plan):
+        return EMPTY
+    return DRY_RUN if dry_run else LOADED
 
 
 def load_requests(

@@ -18,6 +18,10 @@ def latest_versions(plays: DataFrame) -> DataFrame:
     return greatest_per_key(plays, PLAY_KEY, VERSION_ORDER)
 
 
+def _all_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return stored.withColumn("is_stored", F.lit(True)).unionByName(batch.withColumn("is_stored", F.lit(False)))
+
+
 def _contest(versions: DataFrame) -> DataFrame:
     """Per offered play: its number of versions, the winner's season, and the seasons that its win changes."""
     version = F.struct(F.struct(*VERSION_ORDER).alias("order"), "is_stored", "season")
@@ -42,15 +46,14 @@ def merge_plays(table: Table, batch: DataFrame) -> list[int]:
     A correction may move a play to another season.
     """
     stored = table.read(if_absent=batch.schema)
-    versions = stored.withColumn("is_stored", F.lit(True)).unionByName(batch.withColumn("is_stored", F.lit(False)))
-    outcomes = materialize(_contest(within_range_of(versions, batch, "game_id")))
+    outcomes = materialize(_contest(_all_versions(within_range_of(stored, batch, "game_id"), batch)))
     changed = outcomes.select(F.explode("changed_seasons")).dropna().distinct()
     seasons = sorted(season for (season,) in changed.collect())
     if not seasons:
         return []
 
     contested = materialize(outcomes.where("n_versions > 1").select(*PLAY_KEY, "season"))
-    rows = versions.where(F.col("season").isin(seasons))
+    rows = _all_versions(stored, batch).where(F.col("season").isin(seasons))
     rivals = rows.join(contested, contested.columns, "left_semi")
     winners = greatest_per_key(rivals, PLAY_KEY, [*VERSION_ORDER, "is_stored"]).hint("rebalance", "season")
     merged = rows.join(contested, list(PLAY_KEY), "left_anti").unionByName(winners)

@@ -22,7 +22,7 @@ def legacy_totals(plays: DataFrame) -> DataFrame:
     """Per format and season, figures that would show lost rows, numbers or text before the files are migrated."""
     return plays.groupBy("file_format", "season").agg(
         F.count("*").alias("n_rows"),
-        F.countDistinct(*PLAY_KEY).alias("n_plays"),
+        F.countDistinct(F.struct(*PLAY_KEY)).alias("n_plays"),
         F.count("down").alias("n_downs"),
         F.zeroifnull(F.sum("yards_gained")).alias("yards"),
         F.zeroifnull(F.sum(F.length("play_desc"))).alias("desc_chars"),

@@ -24,12 +24,13 @@ WAREHOUSE_KEYS = {
     "fact_play": PLAY_KEY,
     "fact_player_week": GRAINS["player_weekly"],
 }
+_STORED_BY_SEASON = ("fact_play",)
 
 # The play columns that describe the game rather than the play.
-_GAME_COLUMNS = (
-    *("week", "season_type", "start_time", "home_team", "away_team", "home_score", "away_score", "result", "total"),
-    *("spread_line", "total_line", "div_game", "location", "roof", "surface", "weather", "temp", "wind"),
-)
+_GAME_COLUMNS = """
+    week season_type start_time home_team away_team home_score away_score result total spread_line total_line div_game
+    location roof surface weather temp wind
+""".split()
 _BIOGRAPHY = ("player_name", "position", "birth_date", "college", "rookie_year", "draft_club", "draft_number")
 
 
@@ -95,9 +96,11 @@ def publish(lake: Lake, database: str, tables: Mapping[str, DataFrame]) -> None:
 
     def publish_one(name: str, rows: DataFrame) -> None:
         table = lake.warehouse(name)
-        table.replace(rows)
-        (folder,) = table.folders()
-        files = quoted(f"{table.path}/{folder}")
+        table.replace(rows, by_season=name in _STORED_BY_SEASON)
+        if not table.exists():
+            # Without rows there is no season folder, and the view needs a file to take its columns from.
+            table.replace(rows)
+        files = quoted(f"{table.path}/{table.folders()[0].partition('/')[0]}")
         lake.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS SELECT * FROM parquet.{files}")
 
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {{root}}", root=f"{lake.root}/warehouse")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.football.plays import finished, regular_season, with_outcome_flags
-from hashmark.functions.basic import flag
+from hashmark.functions.basic import all_present, flag
 from hashmark.models.logistic import LogisticSettings
 from hashmark.sources.schemas import PLAY_KEY
 
@@ -30,7 +30,7 @@ def _examples(plays: DataFrame, settings: LogisticSettings) -> DataFrame:
 
 def home_cover_examples(plays: DataFrame) -> DataFrame:
     """The finished regular-season plays that have a line, a score and a clock."""
-    known = " AND ".join(f"{name} IS NOT NULL" for name in ("spread_line", *HOME_COVER.numbers))
+    known = all_present("spread_line", *HOME_COVER.numbers)
     return _examples(with_outcome_flags(finished(regular_season(plays)).where(known)), HOME_COVER)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.functions.basic import all_present
 from hashmark.operators.columns import quoted
 
 
@@ -19,7 +20,7 @@ def audit_grain(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     per_key = fingerprinted.groupBy(*keys).agg(
         F.count("*").alias("_n"), (F.min("_fingerprint") < F.max("_fingerprint")).alias("_differs")
     )
-    n, is_key = F.col("_n"), F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in keys))
+    n, is_key = F.col("_n"), all_present(*keys)
     return per_key.agg(
         F.zeroifnull(F.sum(n)).alias("n_rows"),
         F.zeroifnull(F.sum(F.when(~is_key, n))).alias("null_key_rows"),

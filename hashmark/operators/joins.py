@@ -22,5 +22,7 @@ def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFra
 
     Rows that arrive together have neighbouring ids and times, so the scan can skip most stored files.
     """
+    if stored.isLocal():
+        return stored
     ends = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
     return stored.where(F.col(column).between(*(F.lit(end).cast(batch.schema[column].dataType) for end in ends)))

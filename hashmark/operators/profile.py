@@ -60,10 +60,9 @@ def tally(rows: DataFrame, by: Sequence[str], value: Column, weight: str | None
     return rows.where(value.isNotNull()).groupBy(*by, value.alias("value")).agg(n.alias("n"))
 
 
-def _tally_columns(rows: DataFrame, values: Sequence[str], value_type: str, weight: str | None = None) -> DataFrame:
-    cells = F.expr(f"CAST(array({', '.join(values)}) AS array<{value_type}>)")
-    stacked = rows.select(F.posexplode(cells).alias("_column", "_cell"), *([weight] if weight else []))
-    return tally(stacked, ["_column"], F.col("_cell"), weight)
+def _stack(rows: DataFrame, names: Sequence[str], cell_type: str) -> DataFrame:
+    cells = F.array(*(F.col(quoted(name)).cast(cell_type) for name in names)).cast(f"array<{cell_type}>")
+    return rows.select("*", F.posexplode(cells).alias("_column", "_cell"))
 
 
 def _name_columns(figures: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -75,14 +74,15 @@ def _name_columns(figures: DataFrame, names: Sequence[str]) -> DataFrame:
 def describe_numeric(rows: DataFrame, columns: Sequence[str] | None = None, weight: str | None = None) -> DataFrame:
     """One row of figures per numeric column, from one scan. Nulls and NaN are skipped."""
     names = columns_of_type(rows, NumericType) if columns is None else columns
-    values = [f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)" for name in names]
-    return _name_columns(summarize_numbers(_tally_columns(rows, values, "double", weight), ["_column"]), names)
+    tallies = tally(_stack(rows, names, "double").where(~F.isnan("_cell")), ["_column"], F.col("_cell"), weight)
+    return _name_columns(summarize_numbers(tallies, ["_column"]), names)
 
 
 def describe_text(rows: DataFrame) -> DataFrame:
     """One row of figures per text column, from one scan. Empty text is a value."""
     names = columns_of_type(rows, StringType)
-    return _name_columns(summarize_texts(_tally_columns(rows, [*map(quoted, names)], "string"), ["_column"]), names)
+    tallies = tally(_stack(rows, names, "string"), ["_column"], F.col("_cell"))
+    return _name_columns(summarize_texts(tallies, ["_column"]), names)
 
 
 def describe_all(rows: DataFrame) -> DataFrame:

@@ -19,23 +19,35 @@ def _feed_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eval_calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the offense won in each narrow bin of the feed's win probability."""
+    """How often the offense won in each narrow bin of the feed's win probability.
+
+    In a well-calibrated bin the observed rate is close to the mean probability. Bin 100 holds only certainty.
+    """
     return metrics.calibration_bins(_feed_estimates(spark, data_dir), ["set_type"])
 
 
 def eval_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True and false positives and negatives of the feed's win probability at 0.5."""
+    """True and false positives and negatives of the feed's win probability at 0.5.
+
+    A probability of exactly 0.5 takes no side and is in none of the four.
+    """
     sets = _feed_estimates(spark, data_dir).groupBy("set_type")
     return sets.agg(F.count("*").alias("n_rows"), *metrics.confusion_counts())
 
 
 def eval_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log loss of the feed's win probability."""
+    """The log loss of the feed's win probability.
+
+    Probabilities are kept just inside 0 and 1, so that one certain mistake cannot make it infinite.
+    """
     return _feed_estimates(spark, data_dir).groupBy("set_type").agg(F.count("*").alias("n_rows"), metrics.log_loss())
 
 
 def eval_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact area under the ROC curve of the feed's win probability."""
+    """The exact area under the ROC curve of the feed's win probability.
+
+    It is the chance that a winning offense got a higher probability than a losing one, ties counting half.
+    """
     return metrics.roc_auc(_feed_estimates(spark, data_dir), ["set_type"])
 
 
@@ -45,12 +57,18 @@ def eval_pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A one-pass estimate of the ROC-AUC of the feed's win probability in every season."""
+    """A one-pass estimate of the ROC-AUC of the feed's win probability in every season.
+
+    It is within 0.003 of the exact area, and shuffles only sketches.
+    """
     return metrics.estimate_roc_auc(_feed_estimates(spark, data_dir), ["season"])
 
 
 def eval_by_spread_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the feed's win probability is as good in lopsided games as in close ones."""
+    """Whether the feed's win probability is as good in lopsided games as in close ones.
+
+    One row per whole number of points in the spread, with calibration and exact ROC-AUC.
+    """
     scored = _feed_estimates(spark, data_dir).where(F.isnotnull("spread_line"))
     sized = scored.withColumn("spread_size", F.floor(F.abs("spread_line")))
     rates = sized.groupBy("spread_size").agg(

@@ -17,13 +17,19 @@ def _export(rows: DataFrame, path: str, file_format: str, partition_by: str | No
 
 
 def export_plays_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Export all plays as CSV, one folder per season, such that long free text reads back unchanged."""
+    """Export all plays as CSV, one folder per season, such that long free text reads back unchanged.
+
+    Null and empty text are both written as empty cells, and come back as null.
+    """
     plays = use_all_cores(read_delivery(spark, data_dir, "pbp"), "season")
     return _export(plays, f"{output_folder(spark, output_dir)}/plays_csv", "csv", "season")
 
 
 def export_plays_zip(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Export all plays as zip archives of CSV."""
+    """Export all plays as zip archives of CSV.
+
+    Each archive holds one CSV file with a header, and opens in ordinary tools.
+    """
     plays = use_all_cores(read_delivery(spark, data_dir, "pbp"))
     return _export(plays, f"{output_folder(spark, output_dir)}/plays_zip", "zip")
 
@@ -43,6 +49,9 @@ def preview_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_plays_by_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the plays of all games in one order, from the most time remaining to the least."""
+    """Number the plays of all games in one order, from the most time remaining to the least.
+
+    Plays without a clock come last. Game and play settle ties.
+    """
     plays = read_dataset(spark, data_dir, "pbp").select("game_seconds_remaining", *PLAY_KEY)
     return number_rows(plays, [F.desc("game_seconds_remaining"), *PLAY_KEY], "row_no").select("row_no", *plays.columns)

@@ -28,7 +28,10 @@ def _picks_and_projections(spark: SparkSession, data_dir: str) -> tuple[DataFram
 
 
 def best_team_per_draft(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The team with the most projected points in every recorded draft."""
+    """The team with the most projected points in every recorded draft.
+
+    Unfinished drafts count too. A pick logged twice counts once, and the lowest seat wins a tie.
+    """
     return fantasy.best_teams(*_picks_and_projections(spark, data_dir))
 
 
@@ -38,14 +41,21 @@ def winner_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fantasy_rankings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Value over replacement, overall rank and position rank of every projected player, written as CSV."""
+    """Value over replacement, overall rank and position rank of every projected player, written as CSV.
+
+    The overall rank goes by how often a player was on a draft's best team.
+    """
     rankings = materialize(fantasy.rankings(*_picks_and_projections(spark, data_dir)))
-    write_csv(project(rankings, _REPORT_HEADINGS), f"{output_folder(spark, output_dir)}/fantasy_rankings")
+    report = project(rankings.sortWithinPartitions("overall_rank"), _REPORT_HEADINGS)
+    write_csv(report, f"{output_folder(spark, output_dir)}/fantasy_rankings")
     return rankings
 
 
 def fantasy_rankings_qb_bonus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rankings when every quarterback gets 22 more points, and the places that each player gains by it."""
+    """The rankings when every quarterback gets 22 more points, and the places that each player gains by it.
+
+    The bonus stands for the scarcity of quarterbacks. It can move only the overall rank.
+    """
     picks, projections = _picks_and_projections(spark, data_dir)
     sheets = projections, fantasy.with_position_bonus(projections, fantasy.QB_BONUS)
     plain, raised = run_together(spark, (partial(fantasy.rankings, picks, sheet) for sheet in sheets))

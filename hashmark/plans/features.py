@@ -12,31 +12,47 @@ from hashmark.sources.schemas import PLAY_KEY
 
 
 def cover_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cover label and the 14 features of every complete play."""
+    """The cover label and the 14 features of every complete play.
+
+    A play is complete when it has an offense, a line and every measured input. A push or an unfinished game has the
+    label 0.
+    """
     return features.with_play_features(read_dataset(spark, data_dir, "pbp")).select(*FRAME_HEAD, *COVER_FEATURES)
 
 
 def cover_model_frame_3way(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three-class label, with pushes apart, and the 15 features of every complete play."""
+    """The three-class label, with pushes apart, and the 15 features of every complete play.
+
+    The extra feature tells whether the line allows a push at all.
+    """
     frame = features.with_play_features(read_dataset(spark, data_dir, "pbp"), three_way=True)
     return frame.select(*FRAME_HEAD, *THREE_WAY_FEATURES)
 
 
 def game_state_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models' 15 features for every hand-typed scoreboard."""
+    """The models' 15 features for every hand-typed scoreboard.
+
+    A request that was delivered twice counts once. A garbled field gives null features rather than an error.
+    """
     states = read_dataset(spark, data_dir, "game_states")
     return features.with_state_features(states).select("state_id", *THREE_WAY_FEATURES)
 
 
 def spread_outcome_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label regular-season plays with who has the ball, who beat the spread, and the earlier targets."""
+    """Label regular-season plays with who has the ball, who beat the spread, and the earlier targets.
+
+    The spread flags keep their traditional, swapped names: ``away_beat_spread`` marks a home cover.
+    """
     flagged = plays.with_outcome_flags(plays.regular_season(read_dataset(spark, data_dir, "pbp")))
     flags = ["away_team_on_offense", "away_beat_spread", "home_beat_spread", "beat_spread", "over_under"]
     return flagged.select(*PLAY_KEY, *flags)
 
 
 def cover_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays per three-class cover label, placed by frequency."""
+    """Plays per three-class cover label, placed by frequency.
+
+    It shows how rare pushes are before a model is trained on them. Incomplete plays count too.
+    """
     label = spread.cover_label_3way(F.col("posteam_type"), F.col("spread_line"), F.col("result"))
     counts = value_counts(read_dataset(spark, data_dir, "pbp").select(label.alias(LABEL)), LABEL, "n_plays")
     name = spread.cover_class_name(F.col(LABEL)).alias("label_name")
@@ -44,7 +60,10 @@ def cover_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cover_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per season and side, how often the offense goes on to cover when it is ahead of the spread, and when not."""
+    """Per season and side, how often the offense goes on to cover when it is ahead of the spread, and when not.
+
+    This is the plain signal that any cover model has to improve on.
+    """
     is_ahead = (F.col("spread_line_differential") > 0).alias("ahead_of_spread")
     return (
         features.with_row_features(read_dataset(spark, data_dir, "pbp"))
@@ -58,13 +77,19 @@ def cover_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_context_by_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach teams and final scores to plays from scrimmage by their game clock, keeping every match."""
+    """Attach teams and final scores to plays from scrimmage by their game clock, keeping every match.
+
+    Plays share clock values, so rows multiply. The scoring jobs carry their context along instead.
+    """
     pbp = read_dataset(spark, data_dir, "pbp")
     return plays.join_context(pbp.where(F.isnotnull("down")).select(*plays.CLOCK_KEY, "play_id"), pbp)
 
 
 def season_of_game_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game date's season by the old rule and by the calendar, and how many plays each gets wrong."""
+    """Each game date's season by the old rule and by the calendar, and how many plays each gets wrong.
+
+    The old rule is right only in September, which is why the loaders follow the calendar.
+    """
     day = F.col("game_date")
     rules = {"legacy": dates.legacy_season(day), "calendar": dates.calendar_season(day)}
     misses = (F.count_if(F.col("season") != rule).alias(f"{name}_misses") for name, rule in rules.items())

@@ -54,7 +54,11 @@ def _number_or_text(rows: DataFrame, *columns: str) -> DataFrame:
 def load_pbp_seasons(
     spark: SparkSession, data_dir: str, *, lake_root: str | None = None, first_load_at: str = FIRST_LOAD_AT
 ) -> DataFrame:
-    """Load plays by season as of ``first_load_at`` and again now; report both actions and what each season holds."""
+    """Load plays by season as of ``first_load_at`` and again now; report both actions and what each season holds.
+
+    Past seasons never change, so they are written once and late rows do not reach them. Only the current season is
+    replaced.
+    """
     lake, plays = Lake.at(spark, lake_root), read_delivery(spark, data_dir, "pbp", ALL_SEASONS)
     first = _load_as_of(lake, plays, first_load_at)
     second = bronze.load_seasons(plays, lake.bronze("pbp"), ALL_SEASONS, CURRENT_SEASON)
@@ -62,7 +66,10 @@ def load_pbp_seasons(
 
 
 def plan_pbp_load(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
-    """Dry run: what a load of all plays would do to each season of a lake, or of the lake as it was first filled."""
+    """Dry run: what a load of all plays would do to each season of a lake, or of the lake as it was first filled.
+
+    The current season is taken from the newest play's landing time. Planning itself writes nothing.
+    """
     lake, plays = Lake.at(spark, lake_root), read_delivery(spark, data_dir, "pbp")
     if lake_root is None:
         _load_as_of(lake, plays, FIRST_LOAD_AT)
@@ -72,18 +79,29 @@ def plan_pbp_load(spark: SparkSession, data_dir: str, *, lake_root: str | None =
 
 
 def load_player_seasonal(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
-    """Roll weekly player stats up to seasons and replace their bronze snapshot."""
+    """Roll weekly player stats up to seasons and replace their bronze snapshot.
+
+    One row per player, season and season type. ``games`` counts the weekly rows, and a stat without values sums to
+    0.
+    """
     return _refresh_snapshot(Lake.at(spark, lake_root), data_dir, "player_seasonal")
 
 
 def load_rosters(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
-    """Give each mixed roster column one type, replace the bronze snapshot, and log and return its profile."""
+    """Give each mixed roster column one type, replace the bronze snapshot, and log and return its profile.
+
+    A text column becomes a date or a number only if all its values are one, so nothing is lost. Ids stay text.
+    """
     lake = Lake.at(spark, lake_root)
     return audit.record_profile(lake, "rosters", _refresh_snapshot(lake, data_dir, "rosters"))
 
 
 def load_sc_lines(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
-    """Retype the games' betting lines, replace their bronze snapshot and log its profile."""
+    """Retype the games' betting lines, replace their bronze snapshot and log its profile.
+
+    The stored ``line`` is a number if every value is one, else text. It is returned as ``line_number`` or
+    ``line_text``.
+    """
     lake = Lake.at(spark, lake_root)
     stored = _refresh_snapshot(lake, data_dir, "sc_lines")
     audit.record_profile(lake, "sc_lines", stored)
@@ -91,7 +109,10 @@ def load_sc_lines(spark: SparkSession, data_dir: str, *, lake_root: str | None =
 
 
 def load_win_totals(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
-    """Retype the odds of the preseason win totals, replace their bronze snapshot and log its profile."""
+    """Retype the odds of the preseason win totals, replace their bronze snapshot and log its profile.
+
+    One ``EVEN`` keeps its whole column text. Each odds column is returned as a ``_number`` and a ``_text`` column.
+    """
     lake = Lake.at(spark, lake_root)
     stored = _refresh_snapshot(lake, data_dir, "win_totals")
     audit.record_profile(lake, "win_totals", stored)
@@ -99,7 +120,10 @@ def load_win_totals(spark: SparkSession, data_dir: str, *, lake_root: str | None
 
 
 def build_silver_plays(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
-    """Build the all-seasons modelling extract from bronze. The current season's own build then leaves it alone."""
+    """Build the all-seasons modelling extract from bronze. The current season's own build then leaves it alone.
+
+    The extract spares the models from reading free text and other columns that they never use.
+    """
     lake, columns = Lake.at(spark, lake_root), silver.modelling_columns()
     _load_all_plays(lake, data_dir)
     for seasons in (ALL_SEASONS, [CURRENT_SEASON]):
@@ -108,7 +132,10 @@ def build_silver_plays(spark: SparkSession, data_dir: str, *, lake_root: str | N
 
 
 def lake_manifest(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
-    """List and log which bronze objects exist, with size and age. Without a lake, the main feeds are loaded first."""
+    """List and log which bronze objects exist, with size and age. Without a lake, the main feeds are loaded first.
+
+    Absent objects are listed too, so that gaps in the history show.
+    """
     lake = Lake.at(spark, lake_root)
     if lake_root is None:
         copies = [partial(_copy_whole, lake, data_dir, name) for name in ("player_weekly", "rosters", "sc_lines")]
@@ -117,7 +144,10 @@ def lake_manifest(spark: SparkSession, data_dir: str, *, lake_root: str | None =
 
 
 def audit_table_grains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each landed dataset against its intended key: null keys, repeated keys and conflicting versions."""
+    """Check each landed dataset against its intended key: null keys, repeated keys and conflicting versions.
+
+    The feeds do not enforce their keys, and this shows how far a join on them would multiply rows.
+    """
     audits = {name: audit_grain(read_delivery(spark, data_dir, name), keys) for name, keys in GRAINS.items()}
     return union_tagged(audits, "dataset")
 
@@ -125,7 +155,11 @@ def audit_table_grains(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_to_warehouse(
     spark: SparkSession, data_dir: str, *, lake_root: str | None = None, database: str = "football"
 ) -> DataFrame:
-    """Take all feeds through bronze and silver into a star schema in ``database``; count its rows and keys."""
+    """Take all feeds through bronze and silver into a star schema in ``database``; count its rows and keys.
+
+    Unlike the lake, the warehouse holds one row per key, so end users can join and sum without knowing about
+    corrections.
+    """
     lake = Lake.at(spark, lake_root)
 
     def silver_plays() -> DataFrame:

@@ -38,13 +38,19 @@ def player_stat_variance(
 
 
 def qualified_player_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly means and deviations per player id and season, for seasons of more than ten weeks only."""
+    """Weekly means and deviations per player id and season, for seasons of more than ten weeks only.
+
+    Going by id keeps namesakes apart, and short seasons are left out because their deviations are mostly noise.
+    """
     variance = players.weekly_variance(read_dataset(spark, data_dir, "player_weekly"), ["player_id", "season"])
     return variance.where("is_qualified").drop("is_qualified")
 
 
 def season_team_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's share of the team's passing and fantasy output in the weeks played, per season."""
+    """Each player's share of the team's passing and fantasy output in the weeks played, per season.
+
+    Missed weeks do not count against a player. A share is null where the team's total is 0.
+    """
     return players.team_shares(read_dataset(spark, data_dir, "player_weekly"))
 
 

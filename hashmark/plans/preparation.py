@@ -19,7 +19,11 @@ def _building_seasons(plays: DataFrame) -> DataFrame:
 
 
 def split_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out the last seasons and put each earlier game whole into the training or the test set."""
+    """Hold out the last seasons and put each earlier game whole into the training or the test set.
+
+    All plays of a game share its outcome, so a game in both sets would leak the answer. About a third are test
+    games.
+    """
     return (
         splits.split_by_game(read_dataset(spark, data_dir, "pbp"))
         .groupBy("game_id", "season", "set_type")
@@ -29,12 +33,18 @@ def split_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split plays 80/20 into training and test rows, repeatably."""
+    """Split plays 80/20 into training and test rows, repeatably.
+
+    A play's set depends on its key alone, so repeats of a play stay together.
+    """
     return splits.split_by_key(read_dataset(spark, data_dir, "pbp").select(*PLAY_KEY, "season"), PLAY_KEY)
 
 
 def scale_play_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardize score and clock by the mean and deviation of the model-building seasons."""
+    """Standardize score and clock by the mean and deviation of the model-building seasons.
+
+    Later seasons are scaled too, but never shape the scale.
+    """
     plays = read_dataset(spark, data_dir, "pbp")
     scales = fit_scales(_building_seasons(plays), ["score_differential", "game_seconds_remaining"])
     scaled = (scale.apply(F.col(name)).alias(f"{name}_scaled") for name, scale in scales.items())
@@ -42,7 +52,10 @@ def scale_play_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_play_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing numbers with the medians of the model-building seasons, and missing categories with a constant."""
+    """Fill missing numbers with the medians of the model-building seasons, and missing categories with a constant.
+
+    ``n_filled`` counts the values that a row needed. Empty text is not missing.
+    """
     numbers = ["spread_line", "wind", "temp", "vegas_wp"]
     plays = read_dataset(spark, data_dir, "pbp").withColumn("vegas_wp", F.col("vegas_wp").cast("double"))
     fills = fit_medians(_building_seasons(plays), numbers) | _CATEGORY_FILLS
@@ -50,14 +63,21 @@ def impute_play_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_play_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-hot encode team, roof and surface by the categories of the model-building seasons."""
+    """One-hot encode team, roof and surface by the categories of the model-building seasons.
+
+    Vectors are sparse: a width and the slot of the 1. Null is the category ``missing``; an unseen value has no
+    slot.
+    """
     plays = fill_missing(read_dataset(spark, data_dir, "pbp"), _CATEGORY_FILLS)
     encoded = Vocabulary.fit(_building_seasons(plays), [*_CATEGORY_FILLS]).one_hot(plays)
     return encoded.select(*PLAY_KEY, *(f"{name}_{part}" for name in _CATEGORY_FILLS for part in ("slot", "width")))
 
 
 def dummies_drop_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Named indicators for down, location, surface and roof of regular-season plays, without the first of each."""
+    """Named indicators for down, location, surface and roof of regular-season plays, without the first of each.
+
+    Each row lists the names that are 1. The dropped category is the baseline of a regression.
+    """
     categories = play_categories(regular_season(read_dataset(spark, data_dir, "pbp")))
     return with_indicator_names(categories, CATEGORY_COLUMNS).drop(*CATEGORY_COLUMNS)
 

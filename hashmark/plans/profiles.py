@@ -34,7 +34,10 @@ def profile_weekly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_plays(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Profile the numeric and text columns of the regular-season modelling data, and write that as CSV."""
+    """Profile the numeric and text columns of the regular-season modelling data, and write that as CSV.
+
+    Text columns get their number of distinct values and the most frequent one; numbers get exact quartiles.
+    """
     plays = with_outcome_flags(regular_season(read_dataset(spark, data_dir, "pbp")))
     columns = [name for name in modelling_columns() if name not in _NOT_PROFILED]
     described = materialize(profile.describe_all(plays.select(*columns, "away_beat_spread", "home_beat_spread")))
@@ -43,13 +46,19 @@ def profile_plays(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
 
 def wind_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seasons that have wind readings, and for how many regular-season plays."""
+    """The seasons that have wind readings, and for how many regular-season plays.
+
+    Whole seasons lack them, which is why no model uses wind.
+    """
     plays = regular_season(read_dataset(spark, data_dir, "pbp"))
     return profile.non_null_by_group(plays, ["season"], "wind", "n_plays")
 
 
 def approx_play_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-pass estimates of the quartiles of the main numeric play columns in every season."""
+    """One-pass estimates of the quartiles of the main numeric play columns in every season.
+
+    Each estimate is a real value of its column, within a thousandth of the ranks of the true quartile.
+    """
     return sketches.estimate_percentiles(read_dataset(spark, data_dir, "pbp"), ["season"], _MAIN_NUMBERS)
 
 

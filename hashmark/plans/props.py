@@ -25,7 +25,10 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_props(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's over and under lines and odds on every page, as the page shows them."""
+    """Each player's over and under lines and odds on every page, as the page shows them.
+
+    A missing cell gives null, and a page without the selected card gives no rows. No page can fail the job.
+    """
     return props.raw_quotes(_pages(spark, data_dir)).drop("url")
 
 
@@ -37,7 +40,10 @@ def player_props_wide(spark: SparkSession, data_dir: str, *, output_dir: str | N
 
 
 def export_rec_yards_props(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """The raw receiving-yards lines on each board's latest page, written as CSV."""
+    """The raw receiving-yards lines on each board's latest page, written as CSV.
+
+    If that page is empty the board gives no rows, since older lines are no longer on offer.
+    """
     pages = read_dataset(spark, data_dir, "prop_pages").where(F.col("url").endswith("=rec-yards"))
     quotes = materialize(props.raw_quotes(props.latest_pages(pages)).drop("stat", "captured_at"))
     write_csv(project(quotes, _RAW_HEADINGS), f"{output_folder(spark, output_dir)}/rec_yards_props")
@@ -50,29 +56,44 @@ def extract_outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_prop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full history of prop lines and odds as numbers."""
+    """The full history of prop lines and odds as numbers.
+
+    Texts that are no number, such as ``EVEN``, become null and are counted in ``unreadable``.
+    """
     quotes = props.numeric_quotes(extract_props(spark, data_dir))
     return quotes.select("page_id", "player_no", "stat", "player_name", "captured_at", *props.PRICES, "unreadable")
 
 
 def audit_prop_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pages whose titles and cells would be paired wrongly or not at all."""
+    """Find the pages whose titles and cells would be paired wrongly or not at all.
+
+    Titles and cells are paired by position, so one missing cell shifts the lines of every later player.
+    """
     return props.audit_pages(_pages(spark, data_dir))
 
 
 def prop_line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each player's prop lines moved from day to day."""
+    """How each player's prop lines moved from day to day.
+
+    A day's line is its last readable over line. Changes are from the previous quoted day and from the first.
+    """
     return props.line_movement(clean_prop_lines(spark, data_dir))
 
 
 def settle_player_props(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each player's last season-long line with the total that the player reached."""
+    """Compare each player's last season-long line with the total that the player reached.
+
+    Pages give only names, so a prop is ``unmatched`` or ``ambiguous`` unless exactly one player has that name.
+    """
     lines = props.season_lines(clean_prop_lines(spark, data_dir))
     return props.settle(lines, read_dataset(spark, data_dir, "player_weekly"))
 
 
 def props_against_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each last season-long line against the player's earlier weekly mean and deviation."""
+    """Measure each last season-long line against the player's earlier weekly mean and deviation.
+
+    ``line_z`` is the number of deviations by which the line exceeds 17 weeks at the earlier mean.
+    """
     lines = props.season_lines(clean_prop_lines(spark, data_dir))
     return props.against_history(lines, read_dataset(spark, data_dir, "player_weekly"))
 

@@ -35,7 +35,10 @@ def stream_plays_to_bronze(spark: SparkSession, data_dir: str, *, lake_root: str
 
 
 def stream_cover_features(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
-    """Keep the cover model's feature table current, revising a game when its first kickoff comes late."""
+    """Keep the cover model's feature table current, revising a game when its first kickoff comes late.
+
+    It ends up equal to ``cover_model_frame``, whatever the batches.
+    """
     features = LiveCoverFeatures.in_lake(Lake.at(spark, lake_root))
     replay(read_dataset(spark, data_dir, "pbp").select(*PLAY_INPUTS), features.follow)
     return features.read()
@@ -47,7 +50,10 @@ def stream_live_games(spark: SparkSession, data_dir: str, *, lake_root: str | No
 
 
 def stream_latest_props(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
-    """Keep each player's newest prop line as captured pages arrive."""
+    """Keep each player's newest prop line as captured pages arrive.
+
+    A page that arrives late is counted, but never replaces a newer capture.
+    """
     return _backfill(aggregates.LATEST_PROPS, use_all_cores(read_dataset(spark, data_dir, "prop_pages")), lake_root)
 
 

@@ -8,29 +8,44 @@ from hashmark.sources.schemas import PLAY_KEY
 
 
 def team_spread_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's record against the spread per season."""
+    """Each team's record against the spread per season.
+
+    A game counts once for each side, however many plays it has. Pushes stay out of the cover rate.
+    """
     return teams.spread_records(read_dataset(spark, data_dir, "pbp"))
 
 
 def plays_with_team_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every play with the offense's record so far and its preseason win total, without looking ahead."""
+    """Every play with the offense's record so far and its preseason win total, without looking ahead.
+
+    Only games of earlier weeks count, so the columns are safe to use as features.
+    """
     plays = teams.with_team_context(read_dataset(spark, data_dir, "pbp"), read_dataset(spark, data_dir, "win_totals"))
     context = ["wins_before", "losses_before", "ties_before", "preseason_win_total"]
     return plays.select(*PLAY_KEY, "season", "week", "posteam", *context)
 
 
 def team_power_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every team per season by its margins and its opponents' ratings."""
+    """Rate every team per season by its margins and its opponents' ratings.
+
+    Ratings average 100, and the difference of two is the margin to expect between those teams.
+    """
     return teams.power_ratings(read_dataset(spark, data_dir, "pbp"))
 
 
 def reconcile_spread_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each game's spread in the play table against the separately delivered betting lines."""
+    """Check each game's spread in the play table against the separately delivered betting lines.
+
+    The status is ``match``, ``differs``, ``no_quote``, ``no_spread`` or ``neither``.
+    """
     return teams.reconcile_spreads(read_dataset(spark, data_dir, "pbp"), read_dataset(spark, data_dir, "sc_lines"))
 
 
 def weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A rain flag and a temperature decile for each game."""
+    """A rain flag and a temperature decile for each game.
+
+    Games count equally, however many plays they have, and equal temperatures share a decile.
+    """
     return teams.game_weather(read_dataset(spark, data_dir, "pbp"))
 
 

@@ -63,8 +63,9 @@ class LiveCoverFeatures:
     def _advance_games(self, plays: DataFrame) -> DataFrame:
         """For each game in the batch, its first kickoff and revision once the batch is counted in."""
         arrived = plays.groupBy("game_id").agg(features.first_kickoff().alias("kickoff"))
+        log = self.games.read(if_absent=arrived.withColumn("revision", F.lit(0)).schema)
         known = (
-            self.games.read(if_absent=arrived.withColumn("revision", F.lit(0)).schema)
+            within_range_of(log, plays, "game_id")
             .groupBy("game_id")
             .agg(F.min("kickoff").alias("known"), F.max("revision").alias("revision"))
         )

@@ -14,8 +14,12 @@ COMPACT_AFTER = 50
 
 def for_each_batch(rows: DataFrame, progress_dir: str, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Call ``handle`` with each batch and a name for it, which is the same when the batch is repeated."""
-    writer = rows.writeStream.option("checkpointLocation", progress_dir)
-    return writer.foreachBatch(lambda batch, number: handle(batch, f"{progress_dir}#{number}"))
+
+    def handle_named(batch: DataFrame, number: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"{query_id or progress_dir}#{number}")
+
+    return rows.writeStream.option("checkpointLocation", progress_dir).foreachBatch(handle_named)
 
 
 def append_by_season(table: Table, rows: DataFrame, progress_dir: str) -> DataStreamWriter:

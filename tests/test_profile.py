@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from hashmark.operators import profile, sketches
 from hashmark.operators.columns import small_table
+from hashmark.operators.encoding import with_indicator_columns
 from hashmark.operators.grain import audit_grain
 from hashmark.operators.harmonize import harmonize_types
 from hashmark.plans import profiles
@@ -34,6 +35,12 @@ def test_text_profile_breaks_ties_by_code_point(spark):
     assert profile.describe_all(rows).count() == 2
 
 
+def test_indicator_columns_can_be_profiled_whatever_their_categories_are_called(spark):
+    rows = small_table(spark, [(value,) for value in ("", "${x}", "Turf", "`", "turf")], "s string")
+    described = profile.describe_numeric(with_indicator_columns(rows, ["s"]))
+    assert tuples(described, "column_name", "mean") == [(name, 0.2) for name in ("s_${x}", "s_Turf", "s_`", "s_turf#2")]
+
+
 def test_a_column_is_retyped_whole_or_not_at_all(spark):
     rows = small_table(
         spark,

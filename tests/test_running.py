@@ -59,8 +59,9 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
 
 def test_every_job_is_a_documented_command():
     jobs, help_text = cli.find_jobs(), cli.build_parser().format_help()
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
     assert "cover_rate_by_state" in jobs
-    assert all(name in help_text and job.__doc__ for name, job in jobs.items())
+    assert [name for name in jobs if name not in help_text or f"- `{name}`: " not in readme] == []
 
 
 def test_a_job_runs_from_the_command_line_with_its_options(spark, small_dir, tmp_path):

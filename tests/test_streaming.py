@@ -1,3 +1,4 @@
+import json
 from functools import partial
 
 import pytest
@@ -56,6 +57,15 @@ def test_a_replay_feeds_every_row_once_in_several_batches_and_runs(spark):
     assert sorted(row for batches in runs for batch in batches for row in batch) == tuples(spark.range(500))
 
 
+def test_batch_names_follow_the_saved_progress_and_not_its_path(deliver, tmp_path):
+    names = []
+    job = partial(sinks.for_each_batch, handle=lambda _, name: names.append(name))
+    for _ in range(2):
+        deliver(job, "pbp", [{}])
+    query_id = json.loads((tmp_path / "progress/metadata").read_text())["id"]
+    assert names == [f"{query_id}#0", f"{query_id}#1"]
+
+
 def test_a_batch_repeated_after_a_crash_is_appended_once(lake, deliver):
     job = partial(sinks.append_by_season, lake.bronze("pbp"))
     deliver(job, "pbp", [{"season": 2021}, {"season": 2021}])
