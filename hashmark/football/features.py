@@ -100,12 +100,13 @@ def with_kickoff_feature(plays: DataFrame, first_receiver: Column) -> DataFrame:
 def with_play_features(plays: DataFrame, three_way: bool = False) -> DataFrame:
     """Keep the complete plays, with all their columns, and add the label and all features.
 
-    Kickoffs have no down and so are never complete; they are looked up in the unfiltered plays.
+    Kickoffs have no down and so are never complete; they are looked up in the unfiltered plays. The features are
+    computed after that join, so that they are never shuffled.
     """
-    featured = with_row_features(plays, three_way)
+    require_columns(plays.columns, PLAY_INPUTS)
     receivers = plays.where(is_kickoff()).groupBy("game_id").agg(first_kickoff()["receiver"].alias("first_receiver"))
-    joined = lookup_join(featured, receivers, ["game_id"])
-    return with_kickoff_feature(joined, F.col("first_receiver")).drop("first_receiver")
+    featured = with_row_features(lookup_join(plays, receivers, ["game_id"]), three_way)
+    return with_kickoff_feature(featured, F.col("first_receiver")).drop("first_receiver")
 
 
 def possession_view(states: DataFrame) -> DataFrame:

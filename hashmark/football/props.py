@@ -98,7 +98,7 @@ def audit_pages(pages: DataFrame) -> DataFrame:
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """The last capture of each URL. It is chosen on ids and times, so older pages' HTML is never sorted."""
+    """The last capture of each URL. It is chosen on ids and times alone, so that no HTML is grouped."""
     newest = pages.groupBy("url").agg(F.max(F.struct("captured_at", "page_id"))["page_id"].alias("page_id"))
     return pages.join(newest, "page_id", "left_semi")
 

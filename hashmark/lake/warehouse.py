@@ -15,6 +15,7 @@ from hashmark.operators.columns import quoted
 from hashmark.operators.ordering import greatest_per_key
 from hashmark.operators.unions import union_all
 from hashmark.session import run_together
+from hashmark.sources import filesystem
 from hashmark.sources.schemas import GRAINS, PLAY_KEY
 
 WAREHOUSE_KEYS = {
@@ -100,10 +101,12 @@ def publish(lake: Lake, database: str, tables: Mapping[str, DataFrame]) -> None:
         if not table.exists():
             # Without rows there is no season folder, and the view needs a file to take its columns from.
             table.replace(rows)
-        files = quoted(f"{table.path}/{table.folders()[0].partition('/')[0]}")
+        load_folder = table.folders()[0].partition("/")[0]
+        files = quoted(filesystem.qualify(lake.spark, f"{table.path}/{load_folder}"))
         lake.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS SELECT * FROM parquet.{files}")
 
-    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {{root}}", root=f"{lake.root}/warehouse")
+    location = filesystem.qualify(lake.spark, f"{lake.root}/catalog")
+    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {{location}}", location=location)
     run_together(lake.spark, (partial(publish_one, name, rows) for name, rows in tables.items()))
 
 

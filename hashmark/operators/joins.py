@@ -12,9 +12,9 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     No broadcast is forced: Spark broadcasts the lookup only while its size is under the session's threshold.
     Beyond that both sides are shuffled, and adaptive execution splits the partitions of hot keys. It can only do
     so when each side comes straight from a shuffle, which a lookup that was just aggregated by the same keys
-    does not. Rebalancing the lookup restores that.
+    does not. So the lookup is first partitioned another way, and by hash, which a retried task repeats exactly.
     """
-    return facts.join(lookup.hint("rebalance"), list(keys), how)
+    return facts.join(lookup.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
 def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:

@@ -29,6 +29,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
         raise
 
 
+def require_unused(spark: SparkSession, folder: str) -> None:
+    """Fail if ``folder`` holds anything."""
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} is in use; choose a new folder.")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or ``None`` if it does not exist."""
     store, location = _locate(spark, path)

@@ -59,8 +59,7 @@ def _by_subfolder(batch: pa.RecordBatch, column: str | None) -> Iterator[tuple[s
 
 def write_zip(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write ``rows`` into a new folder, as archives that each hold one CSV file with a header of all columns."""
-    if filesystem.list_names(rows.sparkSession, path):
-        raise FileExistsError(path)
+    filesystem.require_unused(rows.sparkSession, path)
     filesystem.make_folder(rows.sparkSession, path)
     target = filesystem.qualify(rows.sparkSession, path)
 

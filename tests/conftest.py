@@ -41,6 +41,6 @@ def dirty_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
-@pytest.fixture(scope="session", params=["medium_dir", "dirty_dir"])
+@pytest.fixture(params=["medium_dir", "dirty_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)

@@ -96,6 +96,13 @@ def test_validation_rows_do_not_shape_the_model(spark, small_dir):
     assert_same_rows(*(cover.with_cover_prob(examples, model) for model in models))
 
 
+def test_the_model_does_not_depend_on_the_order_or_partitioning_of_its_rows(spark, medium_dir):
+    examples = cover.cover_examples(read_dataset(spark, medium_dir, "pbp"))
+    layouts = examples, examples.orderBy(F.rand(1)).repartition(5)
+    models = (cover.fit_cover_model(rows, replace(QUICK, row_sampling=0.5)) for rows in layouts)
+    assert_same_rows(*(cover.with_cover_prob(examples, model) for model in models))
+
+
 def test_tuning_tries_the_whole_grid_and_saves_the_best(spark, medium_dir, tmp_path):
     trials = training.tune_cover_model(spark, medium_dir, output_dir=str(tmp_path)).toPandas()
     assert sorted(zip(trials.penalty, trials.max_trees)) == [(p, n) for p in (2, 4, 6) for n in (1000, 1125)]
@@ -103,7 +110,9 @@ def test_tuning_tries_the_whole_grid_and_saves_the_best(spark, medium_dir, tmp_p
     assert ranked.is_best.tolist() == [True] + [False] * 5
     assert ranked.mean_auc.iloc[0] > 0.65
     (link,) = BoostedClassifier.load(spark, str(tmp_path / "model")).links
-    assert (link.getMinInstancesPerNode(), link.getSubsamplingRate()) == (4 * ranked.penalty.iloc[0], 0.9)
+    n_rows = cover.cover_examples(read_dataset(spark, medium_dir, "pbp")).where("set_type = 'training'").count()
+    assert link.getMinWeightFractionPerNode() * n_rows == pytest.approx(4 * ranked.penalty.iloc[0])
+    assert link.getSubsamplingRate() == 0.9
 
 
 def test_a_tree_limit_that_binds_gets_a_fit_of_its_own(spark, medium_dir):

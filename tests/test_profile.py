@@ -15,7 +15,7 @@ from hashmark.plans import profiles
 from tests.samples import tuples
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.floats(-1e6, 1e6) | st.sampled_from([0.0, -0.0, 2.5, float("nan"), None]), max_size=40))
 def test_numeric_profile_equals_pandas(spark, values):
     (row,) = profile.describe_numeric(small_table(spark, [(value,) for value in values], "v double")).collect()
