@@ -1,12 +1,14 @@
 """Fantasy valuation from projected points and recorded drafts."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.joins import lookup_join
 from hashmark.operators.ordering import kth_best, number_rows, with_average_rank
+from hashmark.session import run_together
 
 # The place of each position's last starter in a twelve-team league.
 REPLACEMENT_PLACES = {"QB": 12, "RB": 36, "WR": 48, "TE": 12}
@@ -99,6 +101,19 @@ def rankings(picks: DataFrame, projections: DataFrame) -> DataFrame:
     )
 
 
+def rankings_with_bonus(picks: DataFrame, projections: DataFrame, bonus: Mapping[str, float]) -> DataFrame:
+    """The rankings after a bonus for some positions, with ``rank_gain``: the overall places gained by it."""
+    raised, plain = run_together(
+        picks.sparkSession,
+        [
+            partial(rankings, picks, with_position_bonus(projections, bonus)),
+            partial(overall_ranks, player_wins(picks, projections)),
+        ],
+    )
+    compared = raised.join(plain.select("player", F.col("overall_rank").alias("plain_rank")), "player", "left")
+    return compared.select(*raised.columns, (F.col("plain_rank") - F.col("overall_rank")).alias("rank_gain"))
+
+
 def draft_positions(picks: DataFrame, projections: DataFrame) -> DataFrame:
     """Per listed player who was ever drafted, the value over replacement and the mean and range of the pick."""
     taken = (

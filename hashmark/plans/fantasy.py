@@ -1,14 +1,11 @@
 """Jobs that value fantasy players from projections and recorded drafts."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hashmark.football import fantasy
 from hashmark.operators.columns import project
 from hashmark.scratch import materialize, output_folder
-from hashmark.session import run_together
+from hashmark.sources.foreign import ESSENTIAL_HEADINGS, read_projection_sheet
 from hashmark.sources.formats import write_csv
 from hashmark.sources.landing import read_dataset
 
@@ -40,12 +37,19 @@ def winner_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     return fantasy.appearances(*_picks_and_projections(spark, data_dir))
 
 
-def fantasy_rankings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def fantasy_rankings(
+    spark: SparkSession, data_dir: str, *, sheet: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Value over replacement, overall rank and position rank of every projected player, written as CSV.
 
-    The overall rank goes by how often a player was on a draft's best team.
+    The overall rank goes by how often a player was on a draft's best team. ``sheet`` names a CSV file to use
+    instead of the landed projections; it needs the headings Player, Position and Projected Fantasy Points.
     """
-    rankings = materialize(fantasy.rankings(*_picks_and_projections(spark, data_dir)))
+    if sheet:
+        projections = read_projection_sheet(spark, sheet, ESSENTIAL_HEADINGS)
+    else:
+        projections = read_dataset(spark, data_dir, "projections")
+    rankings = materialize(fantasy.rankings(read_dataset(spark, data_dir, "draft_log"), projections))
     report = project(rankings.sortWithinPartitions("overall_rank"), _REPORT_HEADINGS)
     write_csv(report, f"{output_folder(spark, output_dir)}/fantasy_rankings")
     return rankings
@@ -56,11 +60,7 @@ def fantasy_rankings_qb_bonus(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The bonus stands for the scarcity of quarterbacks. It can move only the overall rank.
     """
-    picks, projections = _picks_and_projections(spark, data_dir)
-    sheets = projections, fantasy.with_position_bonus(projections, fantasy.QB_BONUS)
-    plain, raised = run_together(spark, (partial(fantasy.rankings, picks, sheet) for sheet in sheets))
-    compared = raised.join(plain.select("input_order", F.col("overall_rank").alias("plain_rank")), "input_order")
-    return compared.select(*raised.columns, (F.col("plain_rank") - F.col("overall_rank")).alias("rank_gain"))
+    return fantasy.rankings_with_bonus(*_picks_and_projections(spark, data_dir), fantasy.QB_BONUS)
 
 
 def average_draft_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.football.features import PLAY_INPUTS
 from hashmark.lake.bronze import season_totals
-from hashmark.lake.tables import Lake
+from hashmark.lake.tables import Lake, Table
 from hashmark.models import cover
 from hashmark.session import use_all_cores
 from hashmark.sources.landing import read_dataset, read_delivery
@@ -21,6 +21,11 @@ from hashmark.streaming.scoreboards import log_requests
 from hashmark.streaming.sinks import append_by_season
 
 
+def _require_empty(table: Table) -> None:
+    if table.exists():
+        raise FileExistsError(f"{table.path} already has rows, which a backfill would add again.")
+
+
 def _backfill(aggregate: aggregates.LiveAggregate, rows: DataFrame, lake_root: str | None) -> DataFrame:
     lake = Lake.at(rows.sparkSession, lake_root)
     replay(rows.select(*aggregate.inputs), partial(aggregate.follow, lake))
@@ -30,6 +35,7 @@ def _backfill(aggregate: aggregates.LiveAggregate, rows: DataFrame, lake_root: s
 def stream_plays_to_bronze(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Append plays to the season-partitioned bronze table exactly once, and total what it holds per season."""
     plays, table = read_delivery(spark, data_dir, "pbp"), Lake.at(spark, lake_root).bronze("pbp")
+    _require_empty(table)
     replay(use_all_cores(plays, "season"), partial(append_by_season, table))
     return season_totals(table.read(if_absent=plays.schema))
 
@@ -40,6 +46,7 @@ def stream_cover_features(spark: SparkSession, data_dir: str, *, lake_root: str
     It ends up equal to ``cover_model_frame``, whatever the batches.
     """
     features = LiveCoverFeatures.in_lake(Lake.at(spark, lake_root))
+    _require_empty(features.rows)
     replay(read_dataset(spark, data_dir, "pbp").select(*PLAY_INPUTS), features.follow)
     return features.read()
 

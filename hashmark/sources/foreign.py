@@ -1,6 +1,6 @@
 """Readers for files that other tools wrote: spreadsheet exports and the older bronze layouts."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType, St
 
 from hashmark.functions.text import parse_decimal
 from hashmark.operators.columns import empty_to_null, nan_to_null, project, quoted, require_columns
+from hashmark.operators.ordering import number_rows
 from hashmark.sources.formats import CSV_DIALECT
 from hashmark.sources.schemas import schema_of
 
@@ -20,6 +21,7 @@ SHEET_HEADINGS = {
     "My Proj": "my_proj",
     "Projected Fantasy Points": "points",
 }
+ESSENTIAL_HEADINGS = ("Player", "Position", "Projected Fantasy Points")
 SHEET_MISSING_CELL = "#N/A"
 
 _WHOLE_FILES = {"multiLine": True, "mode": "FAILFAST", "recursiveFileLookup": True}
@@ -43,13 +45,17 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> Da
     return project(read(StructType(fields)), schema.names)
 
 
-def read_projection_sheet(spark: SparkSession, path: str, headings: Mapping[str, str] = SHEET_HEADINGS) -> DataFrame:
-    """Read a spreadsheet's CSV export as projections.
+def read_projection_sheet(spark: SparkSession, path: str, headings: Sequence[str] = (*SHEET_HEADINGS,)) -> DataFrame:
+    """Read a spreadsheet's CSV export as projections. Each of ``headings`` must be there.
 
     Empty and ``#N/A`` cells are null. ``my_proj`` is typed by hand, so it is also null if it is no plain number.
+    Without a ``Line`` heading, ``input_order`` is the order of the lines in their files.
     """
     cells = read_csv_by_header(spark, path, StructType([StructField(heading, StringType()) for heading in headings]))
-    sheet = empty_to_null(project(cells, headings)).replace(SHEET_MISSING_CELL, None)
+    sheet = empty_to_null(cells.withColumnsRenamed(SHEET_HEADINGS)).replace(SHEET_MISSING_CELL, None)
+    if "input_order" not in sheet.columns:
+        origin = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
+        sheet = number_rows(sheet.withColumns(origin), [*origin], "input_order").drop(*origin)
     declared = schema_of("projections")
     return sheet.withColumns(
         {

@@ -101,11 +101,11 @@ def test_a_sheet_is_read_by_its_headings(spark, tmp_path):
         ',x,Zoë,#N/A,""',
     ]
     (tmp_path / "sheet.csv").write_bytes("\r\n".join([*lines, ""]).encode())
-    headings = {heading: name for heading, name in foreign.SHEET_HEADINGS.items() if heading in lines[0]}
+    headings = ["Player", "Position", "My Proj", "Projected Fantasy Points"]
     assert tuples(foreign.read_projection_sheet(spark, str(tmp_path), headings)) == [
-        ('Doe, "Jo" ', "QB", 12.5, 301.25),
-        ("Two\nLines", None, None, None),
-        ("Zoë", None, None, None),
+        ('Doe, "Jo" ', "QB", 12.5, 301.25, 1),
+        ("Two\nLines", None, None, None, 2),
+        ("Zoë", None, None, None, 3),
     ]
     with pytest.raises(MissingColumnsError, match="Line, Site Proj"):
         foreign.read_projection_sheet(spark, str(tmp_path))

@@ -1,7 +1,10 @@
+import pandas as pd
 import pytest
 
 from hashmark.football import fantasy, players
 from hashmark.plans.fantasy import fantasy_rankings
+from hashmark.sources.foreign import ESSENTIAL_HEADINGS
+from tests.comparing import assert_same_rows
 from tests.samples import table, tuples
 
 
@@ -60,3 +63,10 @@ def test_the_rankings_report_has_readable_headings(spark, small_dir, tmp_path):
     report = spark.read.csv(str(tmp_path / "fantasy_rankings"), header=True)
     assert report.columns == ["Player", "Position", "Projected Fantasy Points", "VORP", "Overall Rank", "Position Rank"]
     assert report.count() == rankings.count()
+
+
+def test_rankings_from_a_sheet_equal_those_from_the_table(spark, small_dir, tmp_path):
+    projections = pd.read_parquet(f"{small_dir}/projections.parquet").sort_values("input_order")
+    path = str(tmp_path / "sheet.csv")
+    projections.to_csv(path, columns=["player", "position", "points"], header=ESSENTIAL_HEADINGS, index=False)
+    assert_same_rows(fantasy_rankings(spark, small_dir, sheet=path), fantasy_rankings(spark, small_dir))

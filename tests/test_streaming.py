@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from hashmark.football import fantasy
 from hashmark.lake.tables import Lake, Table
+from hashmark.plans.streams import stream_plays_to_bronze
 from hashmark.sources.schemas import schema_of
 from hashmark.streaming import aggregates, sinks
 from hashmark.streaming.cover_features import LiveCoverFeatures
@@ -57,6 +58,12 @@ def test_a_replay_feeds_every_row_once_in_several_batches_and_runs(spark):
     assert sorted(row for batches in runs for batch in batches for row in batch) == tuples(spark.range(500))
 
 
+def test_a_backfill_refuses_to_double_a_table(spark, lake, small_dir):
+    lake.bronze("pbp").append(table(spark, "pbp", [{}]), by_season=True)
+    with pytest.raises(FileExistsError):
+        stream_plays_to_bronze(spark, small_dir, lake_root=lake.root)
+
+
 def test_batch_names_follow_the_saved_progress_and_not_its_path(deliver, tmp_path):
     names = []
     job = partial(sinks.for_each_batch, handle=lambda _, name: names.append(name))
