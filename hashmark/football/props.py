@@ -39,6 +39,7 @@ PROP_STATS = {
 GAMES_PER_SEASON = 17
 PRICES = ("over_line", "over_odds", "under_line", "under_odds")
 PROP_KEY = ("player_name", "stat")
+_LINES = ("over_line", "under_line")
 _RECENCY = ("captured_at", "page_id", "player_no")
 
 
@@ -57,20 +58,20 @@ def raw_quotes(pages: DataFrame) -> DataFrame:
     In a page's selected card, title ``i`` goes with cells ``2i`` (over) and ``2i + 1`` (under). What is missing
     is null, and a page without a card gives no rows. Works on tables and on streams.
     """
-    players = _with_cards(pages).select(
-        "page_id", "url", "stat", "captured_at", "card.cells", F.posexplode("card.titles").alias("player_no", "title")
-    )
-    over, under = (F.get("cells", 2 * F.col("player_no") + offset) for offset in (0, 1))
-    prices = dict(zip(PRICES, (over["line"], over["odds"], under["line"], under["odds"]), strict=True))
-    return players.withColumns(prices).select(
-        "url", "page_id", "player_no", "stat", F.col("title").alias("player_name"), *PRICES, "captured_at"
-    )
+
+    def quote(title: Column, number: Column) -> Column:
+        over, under = (F.get("card.cells", 2 * number + offset) for offset in (0, 1))
+        prices = zip((over["line"], over["odds"], under["line"], under["odds"]), PRICES, strict=True)
+        named = (price.alias(name) for price, name in prices)
+        return F.struct(number.alias("player_no"), title.alias("player_name"), *named)
+
+    quotes = _with_cards(pages).select("*", F.inline(F.transform("card.titles", quote)))
+    return quotes.select("url", "page_id", "player_no", "stat", "player_name", *PRICES, "captured_at")
 
 
 def numeric_quotes(quotes: DataFrame) -> DataFrame:
     """Read raw lines and odds as numbers. ``unreadable`` counts the texts that were there but gave none."""
-    parsers = {"line": text.parse_line, "odds": text.parse_odds}
-    numbers = {name: parsers[name.rpartition("_")[2]](F.col(name)) for name in PRICES}
+    numbers = {name: (text.parse_line if name in _LINES else text.parse_odds)(F.col(name)) for name in PRICES}
     unreadable = sum(flag(F.isnotnull(name) & number.isNull()) for name, number in numbers.items())
     return quotes.withColumns({**numbers, "unreadable": unreadable})
 
@@ -118,10 +119,10 @@ def wide_quotes(quotes: DataFrame, stats: Sequence[str] = tuple(PROP_STATS)) ->
         .groupBy("player_name")
         .agg(*(F.max(F.when(F.col("stat") == stat, quote)).alias(stat) for stat in stats))
     )
-    cleaners = {"line": text.clean_line, "odds": text.clean_odds}
+    cleaners = {name: text.clean_line if name in _LINES else text.clean_odds for name in PRICES}
 
     def columns_of(stat: str) -> list[Column]:
-        prices = (cleaners[name.rpartition("_")[2]](F.col(stat)[name]).alias(f"{stat}_{name}") for name in PRICES)
+        prices = (clean(F.col(stat)[name]).alias(f"{stat}_{name}") for name, clean in cleaners.items())
         return [*prices, F.col(stat)["captured_at"].alias(f"{stat}_timestamp")]
 
     return newest.select("player_name", *(column for stat in stats for column in columns_of(stat)))

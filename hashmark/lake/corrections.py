@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hashmark.lake.tables import Table
 from hashmark.operators.joins import within_range_of
 from hashmark.operators.ordering import greatest_per_key
-from hashmark.scratch import materialize
+from hashmark.scratch import materialized
 from hashmark.sources.schemas import PLAY_KEY
 
 # The later delivery wins. The other columns settle ties, so the outcome does not depend on the order of batches.
@@ -38,6 +38,13 @@ def _contest(versions: DataFrame) -> DataFrame:
     )
 
 
+def _without_losers(versions: DataFrame, contested: DataFrame) -> DataFrame:
+    """One row per play, given the plays that have several versions and the season of each one's winner."""
+    rivals = versions.join(contested, contested.columns, "left_semi")
+    winners = greatest_per_key(rivals, PLAY_KEY, [*VERSION_ORDER, "is_stored"]).hint("rebalance", "season")
+    return versions.join(contested, list(PLAY_KEY), "left_anti").unionByName(winners)
+
+
 def merge_plays(table: Table, batch: DataFrame) -> list[int]:
     """Insert new plays, update corrected ones, and return the seasons that changed.
 
@@ -46,16 +53,11 @@ def merge_plays(table: Table, batch: DataFrame) -> list[int]:
     A correction may move a play to another season.
     """
     stored = table.read(if_absent=batch.schema)
-    outcomes = materialize(_contest(_all_versions(within_range_of(stored, batch, "game_id"), batch)))
-    changed = outcomes.select(F.explode("changed_seasons")).dropna().distinct()
-    seasons = sorted(season for (season,) in changed.collect())
-    if not seasons:
-        return []
-
-    contested = materialize(outcomes.where("n_versions > 1").select(*PLAY_KEY, "season"))
-    rows = _all_versions(stored, batch).where(F.col("season").isin(seasons))
-    rivals = rows.join(contested, contested.columns, "left_semi")
-    winners = greatest_per_key(rivals, PLAY_KEY, [*VERSION_ORDER, "is_stored"]).hint("rebalance", "season")
-    merged = rows.join(contested, list(PLAY_KEY), "left_anti").unionByName(winners)
-    table.replace_seasons(merged.select(*stored.columns), seasons)
+    with materialized(_contest(_all_versions(within_range_of(stored, batch, "game_id"), batch))) as outcomes:
+        changed = outcomes.select(F.explode("changed_seasons")).dropna().distinct()
+        seasons = sorted(season for (season,) in changed.collect())
+        if seasons:
+            with materialized(outcomes.where("n_versions > 1").select(*PLAY_KEY, "season")) as contested:
+                versions = _all_versions(stored, batch).where(F.col("season").isin(seasons))
+                table.replace_seasons(_without_losers(versions, contested).select(*stored.columns), seasons)
     return seasons

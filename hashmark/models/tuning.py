@@ -11,7 +11,7 @@ from hashmark.functions.basic import uniform_draw
 from hashmark.models.boosting import BoostingSettings, fit_boosted
 from hashmark.operators.metrics import roc_auc
 from hashmark.operators.splits import SEED, fold_of
-from hashmark.session import run_together
+from hashmark.session import MAX_CONCURRENT_ACTIONS, run_together
 
 # The share of a fit's games that it watches for early stopping, so that the held-out fold stays unseen.
 _WATCHED_SHARE = 0.25
@@ -33,12 +33,13 @@ def cross_validate(
     families: dict[BoostingSettings, list[BoostingSettings]] = {}
     for settings in sorted(grid, key=lambda each: -each.max_trees):
         families.setdefault(replace(settings, max_trees=0), []).append(settings)
+    n_at_once = min(len(families) * n_folds, MAX_CONCURRENT_ACTIONS)
 
     def evaluate(family: Sequence[BoostingSettings], held_out: int) -> dict[BoostingSettings, float | None]:
         areas, model, area = {}, None, None
         for settings in family:
             if model is None or model.n_trees > settings.max_trees:
-                model = fit_boosted(rows.where(fold != held_out), label, (0, 1), features, settings, watched)
+                model = fit_boosted(rows.where(fold != held_out), label, (0, 1), features, settings, watched, n_at_once)
                 scored = model.score(rows.where(fold == held_out))
                 outcomes = scored.select(F.col(label).alias("label"), model.probability_of(1).alias("probability"))
                 area = roc_auc(outcomes, []).first()["roc_auc"]

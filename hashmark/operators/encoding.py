@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.functions.basic import flag
@@ -16,9 +16,9 @@ MAX_INDICATOR_COLUMNS = 1000
 
 def _categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column and distinct non-null value, which keeps its own column and type. The others are null."""
-    stacked = rows.select(F.posexplode(F.lit(list(columns))).alias("column_no", "column_name"), *columns)
+    stacked = rows.select(F.explode(F.lit([*range(len(columns))])).alias("column_no"), *columns)
     own = {name: F.when(F.col("column_no") == number, F.col(name)) for number, name in enumerate(columns)}
-    return stacked.withColumns(own).drop("column_name").dropna(how="all", subset=list(columns)).distinct()
+    return stacked.withColumns(own).dropna(how="all", subset=list(columns)).distinct()
 
 
 @dataclass(frozen=True)
@@ -78,10 +78,6 @@ class Vocabulary:
         return self.encode(rows, "slot").withColumns(widths)
 
 
-def _indicator_name(column: str) -> Column:
-    return F.concat(F.lit(f"{column}_"), column)
-
-
 def with_indicator_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the ``indicators`` that are 1 in each row, named ``<column>_<value>``, and ``n_indicators``, how many exist.
 
@@ -89,7 +85,7 @@ def with_indicator_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     *firsts, n_categories = _categories(rows, columns).agg(*map(F.min, columns), F.count("*")).first()
     names = [
-        F.when(F.col(column) != F.lit(first), _indicator_name(column))
+        F.when(F.col(column) != F.lit(first), F.concat(F.lit(f"{column}_"), column))
         for column, first in zip(columns, firsts, strict=True)
     ]
     n_indicators = n_categories - sum(first is not None for first in firsts)

@@ -2,7 +2,8 @@
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,9 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder in the shared folder. It lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/hashmark-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    return filesystem.make_temporary_folder(spark, shared_folder(spark))
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -40,13 +39,22 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or scratch_folder(spark)
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    with wide_rows(rows.sparkSession):
+        rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a scratch table.
 
     The result has no lineage, survives lost executors, and has a size that the optimizer knows.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    with wide_rows(spark):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a table that only the block needs. Work that repeats for ever must use this."""
+    with filesystem.temporary_folder(rows.sparkSession, shared_folder(rows.sparkSession)) as folder:
+        yield _store(rows, folder)

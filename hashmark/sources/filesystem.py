@@ -4,6 +4,10 @@ Only "not found" means absent. Every other storage error reaches the caller, bec
 outage for a missing season would load that season again.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -63,13 +67,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that is removed when the application ends. An existing folder is refused."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name inside ``parent``. It is removed when the application ends."""
+    folder = f"{parent}/hashmark-{uuid.uuid4().hex}"
     store, location = _locate(spark, folder)
-    if store.exists(location):
-        raise FileExistsError(folder)
     store.mkdirs(location)
     store.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new name inside ``parent``, and remove that folder when the block ends."""
+    own_folder = make_temporary_folder(spark, parent)
+    try:
+        yield own_folder
+    finally:
+        store, location = _locate(spark, own_folder)
+        store.delete(location, True)
+        store.cancelDeleteOnExit(location)
 
 
 def qualify(spark: SparkSession, path: str) -> str:

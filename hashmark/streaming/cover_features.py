@@ -15,7 +15,7 @@ from hashmark.football import features
 from hashmark.football.features import COVER_FEATURES, FRAME_HEAD
 from hashmark.lake.tables import Lake, Table
 from hashmark.operators.joins import lookup_join, within_range_of
-from hashmark.scratch import materialize
+from hashmark.scratch import materialized
 from hashmark.streaming.sinks import for_each_batch
 
 _STORED_COLUMNS = (*FRAME_HEAD, *COVER_FEATURES, "game_half", "posteam_type", "revision")
@@ -41,18 +41,10 @@ class LiveCoverFeatures:
         """Store a batch's rows and revise earlier ones. The game log is written last, so a retry decides alike."""
         if self.games.has_batch(batch):
             return
-        games = materialize(self._advance_games(plays))
-        if not self.rows.has_batch(batch):
-            due = features.with_row_features(plays)
-            revised = games.where("is_revised")
-            if not revised.isEmpty():
-                outdated = revised.select("game_id", (F.col("revision") - 1).alias("revision"))
-                nearby = within_range_of(self.rows.read(), outdated, "game_id")
-                stored = lookup_join(nearby, outdated, outdated.columns, "left_semi").drop("revision")
-                due = due.unionByName(stored, allowMissingColumns=True)
-            current = features.with_kickoff_feature(lookup_join(due, games, ["game_id"]), F.col("kickoff.receiver"))
-            self.rows.append(current.select(*_STORED_COLUMNS), batch=batch)
-        self.games.append(games.where("is_changed").select("game_id", "kickoff", "revision"), batch=batch)
+        with materialized(self._advance_games(plays)) as games:
+            if not self.rows.has_batch(batch):
+                self.rows.append(self._rows_due(plays, games), batch=batch)
+            self.games.append(games.where("is_changed").select("game_id", "kickoff", "revision"), batch=batch)
 
     def read(self) -> DataFrame:
         """The label and features of every complete play so far."""
@@ -78,3 +70,14 @@ class LiveCoverFeatures:
             is_revised.alias("is_revised"),
             (is_new | ~kickoff.eqNullSafe(F.col("known"))).alias("is_changed"),
         )
+
+    def _rows_due(self, plays: DataFrame, games: DataFrame) -> DataFrame:
+        """The feature rows of the batch, and anew those already stored for the games that it revises."""
+        due = features.with_row_features(plays)
+        outdated = games.where("is_revised").select("game_id", (F.col("revision") - 1).alias("revision"))
+        if not outdated.isEmpty():
+            nearby = within_range_of(self.rows.read(), outdated, "game_id")
+            stored = lookup_join(nearby, outdated, outdated.columns, "left_semi").drop("revision")
+            due = due.unionByName(stored, allowMissingColumns=True)
+        current = features.with_kickoff_feature(lookup_join(due, games, ["game_id"]), F.col("kickoff.receiver"))
+        return current.select(*_STORED_COLUMNS)

@@ -35,9 +35,12 @@ def test_materialized_rows_are_files_in_the_shared_folder(spark):
     assert all(Path(scratch.shared_folder(spark)).name in file for file in stored.inputFiles())
 
 
-def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        filesystem.make_temporary_folder(spark, str(tmp_path))
+def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
+    (tmp_path / "precious.txt").write_text("keep")
+    with filesystem.temporary_folder(spark, str(tmp_path)) as folder:
+        filesystem.write_text(spark, f"{folder}/note.txt", "é")
+        assert filesystem.read_text(spark, f"{folder}/note.txt") == "é"
+    assert filesystem.list_names(spark, str(tmp_path)) == ["precious.txt"]
 
 
 def test_default_settings_yield_to_the_session_and_do_not_linger(spark):
