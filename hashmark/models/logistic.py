@@ -7,9 +7,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hashmark.models.descriptions import read_description, write_description
 from hashmark.operators.scaling import MISSING_CATEGORY, Scale, fill_missing, fit_medians, fit_weighted_scales
 from hashmark.scratch import materialize
 
@@ -55,6 +56,25 @@ class LogisticModel:
         inputs = _with_inputs(fill_missing(originals, self.medians), self.scales, self.settings.categories)
         return self.stages.transform(inputs).select("_row.*", vector_to_array("_pair")[1].alias(name))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
+        if self.stages:
+            self.stages.save(f"{path}/stages")
+        write_description(spark, path, vars(self) | {"settings": vars(self.settings), "stages": bool(self.stages)})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LogisticModel":
+        """Read a saved model."""
+        saved = read_description(spark, path)
+        columns = {kind: tuple(saved["settings"][kind]) for kind in ("numbers", "categories")}
+        return cls(
+            settings=LogisticSettings(**saved["settings"] | columns),
+            medians=saved["medians"],
+            scales={name: Scale(*scale) for name, scale in saved["scales"].items()},
+            stages=PipelineModel.load(f"{path}/stages") if saved["stages"] else None,
+            saw_both_labels=saved["saw_both_labels"],
+        )
+
 
 def _estimator(settings: LogisticSettings, n_rows: int) -> Pipeline:
     named, indexed, encoded = (

@@ -9,7 +9,7 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from html import unescape
 from typing import NamedTuple
 
@@ -25,17 +25,20 @@ ship_with_tasks(__name__)
 # HTML's void elements, which have no content and no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
+# Everything that is not text. Only tags are captured, and nothing backtracks, so any page takes linear time.
 _MARKUP = re.compile(
-    rf"""<(?: !--.*?(?:-->|\Z)
-            | script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*>?|\Z)
-            | style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*>?|\Z)
-            | (/?[a-z]{_TAG_REST})>
-            | /?[a-z].*
-            | [!?/][^>]*>? )""",
+    r"""<(?: !--.*?(?:-->|\Z)                                           # a comment
+           | script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*>?|\Z)        # a script with its content
+           | style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*>?|\Z)          # a style sheet with its content
+           | (/?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+)>     # a tag, whose quoted values may hold ">"
+           | /?[a-z].*                                                  # a tag that the end of the page cut off
+           | [!?/][^>]*>?                                               # a doctype or the like
+         )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _TAG_NAME = re.compile(r"/?([^\s/]+)", re.ASCII)
+
+# A name with a double-quoted, single-quoted, bare or absent value; or the slash of a self-closing tag.
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?|(/)\Z""", re.ASCII)
 
 # Where an element starts and ends among the pieces of its page.
@@ -72,19 +75,28 @@ class _Page(NamedTuple):
         return next(map(self.text, self.inside(parent, selector)), None)
 
 
-def _read_tag(source: str, selectors: Sequence[Selector]) -> tuple[str, bool, bool, list[Selector]]:
-    """A tag's name, whether it opens and whether it closes an element, and the selectors that match."""
+class _Tag(NamedTuple):
+    """A start tag opens an element and an end tag closes one. A void or self-closing tag does both."""
+
+    name: str
+    opens: bool
+    closes: bool
+    matched_by: list[Selector]
+
+
+def _read_tag(selectors: set[Selector], source: str) -> _Tag:
     head = _TAG_NAME.match(source)
     name = head[1].lower()
     if source.startswith("/"):
-        return name, False, True, []
+        return _Tag(name, opens=False, closes=True, matched_by=[])
     parts = _ATTRIBUTE.findall(source, head.end())
     attributes = {key.lower(): unescape("".join(value)) for key, *value, _ in reversed(parts)}
     is_empty = name in _VOID_TAGS or any(slash for *_, slash in parts)
-    return name, True, is_empty, [selector for selector in selectors if selector.matches(name, attributes)]
+    matched_by = [selector for selector in selectors if selector.matches(name, attributes)]
+    return _Tag(name, opens=True, closes=is_empty, matched_by=matched_by)
 
 
-def _scan(html: str, read_tag: Callable[[str], tuple]) -> _Page:
+def _scan(html: str, read_tag: Callable[[str], _Tag]) -> _Page:
     page = _Page(_MARKUP.split(html), defaultdict(list))
     open_elements: list[tuple[str, Span]] = []
     n_open: dict[str, int] = defaultdict(int)
@@ -93,12 +105,12 @@ def _scan(html: str, read_tag: Callable[[str], tuple]) -> _Page:
         source = page.pieces[position]
         if source is None:
             continue
-        name, opens, closes, selectors = read_tag(source)
+        name, opens, closes, matched_by = read_tag(source)
         if opens:
             span = [position, page_end]
             open_elements.append((name, span))
             n_open[name] += 1
-            for selector in selectors:
+            for selector in matched_by:
                 page.found[selector].append(span)
         closed = None
         while closes and closed != name and n_open[name]:
@@ -112,7 +124,7 @@ def _map_pages(html: Column, selectors: Sequence[Selector], read: Callable, resu
     @F.arrow_udf(from_arrow_type(result_type))
     def scan_pages(pages: pa.Array) -> pa.Array:
         # Pages repeat the same few tags, so each distinct one is read once per batch.
-        read_tag = lru_cache(maxsize=4096)(lambda source: _read_tag(source, [*dict.fromkeys(selectors)]))
+        read_tag = lru_cache(maxsize=4096)(partial(_read_tag, set(selectors)))
         return pa.array([read(_scan(page.as_py() or "", read_tag)) for page in pages], result_type)
 
     return scan_pages(html)

@@ -57,6 +57,8 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
     store, location = _locate(spark, path)
+    if store.exists(location):
+        raise FileExistsError(path)
     pending = location.suffix(".pending")
     stream = store.create(pending, False)
     try:
@@ -98,7 +100,7 @@ def move_into(spark: SparkSession, path: str, folder: str) -> None:
     """Move a file or folder into ``folder``, keeping its name."""
     store, source = _locate(spark, path)
     _, target = _locate(spark, f"{folder}/{source.getName()}")
-    if not store.rename(source, target):
+    if store.exists(target) or not store.rename(source, target):
         raise OSError(f"Could not move {path} into {folder}")
 
 

@@ -31,16 +31,22 @@ _WIDER_TYPES = {IntegerType(): DoubleType(), LongType(): DecimalType(38, 9)}
 
 
 def read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the columns of ``schema`` wherever the header has them. Others are skipped; a missing one is an error."""
+    """Read the columns of ``schema`` wherever the header has them, and skip the others.
+
+    A missing column is an error, and so are files whose headers differ.
+    """
+    n_files = len(spark.read.load(path, "binaryFile", recursiveFileLookup=True).inputFiles())
 
     def read(columns: StructType | None) -> DataFrame:
-        return spark.read.load(path, "csv", columns, **CSV_DIALECT, **_WHOLE_FILES, enforceSchema=False)
+        return spark.read.load(path, "csv", columns, **CSV_DIALECT, **_WHOLE_FILES, enforceSchema=n_files == 1)
 
-    if not spark.read.load(path, "binaryFile", recursiveFileLookup=True).inputFiles():
+    if n_files == 0:
         return read(schema)
-    # Spark makes up a name for a blank heading, but checks every file against the blank.
-    header = ["" if name == f"_c{place}" else name for place, name in enumerate(read(None).columns)]
+    header = read(None).columns
     require_columns(header, schema.names)
+    if n_files > 1:
+        # Spark makes up a name for a blank heading, but checks every file against the blank.
+        header = ["" if name == f"_c{place}" else name for place, name in enumerate(header)]
     fields = [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
     return project(read(StructType(fields)), schema.names)
 

@@ -129,6 +129,15 @@ def test_older_layouts_give_exact_whole_numbers_or_fail(spark, tmp_path, read):
         read(spark, str(tmp_path / "3.5"), schema).collect()
 
 
+def test_blank_headings_are_skipped(spark, tmp_path):
+    for name, text in {"sheet/1.csv": "a,,\n1,,\n", "indexed/1.csv": ",a\n0,1\n", "indexed/2.csv": ",a\n0,2\n"}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    schema = StructType.fromDDL("a int")
+    assert tuples(foreign.read_csv_by_header(spark, str(tmp_path / "sheet"), schema)) == [(1,)]
+    assert tuples(foreign.read_csv_by_header(spark, str(tmp_path / "indexed"), schema)) == [(1,), (2,)]
+
+
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")

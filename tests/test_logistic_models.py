@@ -1,10 +1,12 @@
 import numpy as np
 import pandas as pd
 
-from hashmark.models.logistic import LogisticSettings, fit_logistic
+from hashmark.models import spread
+from hashmark.models.logistic import LogisticModel, LogisticSettings, fit_logistic
 from hashmark.operators.columns import small_table
 from hashmark.plans import training
-from tests.comparing import pairwise_auc
+from hashmark.sources.landing import read_dataset
+from tests.comparing import assert_same_rows, pairwise_auc
 from tests.samples import land, read_csv_folder, tuples
 
 NUMBERS = ["score_differential", "game_seconds_remaining"]
@@ -52,6 +54,7 @@ def test_the_minimal_model_is_fitted_on_its_training_rows(spark, data_dir, tmp_p
     np.testing.assert_allclose(scored.probability, optimum(scored), atol=1e-3)
     assert len(read_csv_folder(tmp_path / "test_predictions")) == (scored.set_type == "test").sum()
     assert len(read_csv_folder(tmp_path / "play_profile")) == 36
+    assert LogisticModel.load(spark, str(tmp_path / "model")).settings == spread.HOME_COVER
 
 
 def test_the_matchup_model_scores_every_finished_play_with_skill(spark, data_dir):
@@ -72,3 +75,12 @@ def test_nulls_get_the_median_and_unseen_teams_no_indicator(spark):
     assert [row[:3] for row in scored] == asked
     known, filled, new, newer, blank = (row[3] for row in scored)
     assert known == filled > new == newer > blank
+
+
+def test_a_reloaded_model_scores_the_same(spark, dirty_dir, tmp_path):
+    examples = spread.matchup_examples(read_dataset(spark, dirty_dir, "pbp"))
+    model = fit_logistic(examples.where("season < 2021"), spread.MATCHUP)
+    model.save(spark, str(tmp_path))
+    loaded = LogisticModel.load(spark, str(tmp_path))
+    assert loaded.settings == spread.MATCHUP
+    assert_same_rows(loaded.score(examples), model.score(examples), tolerance=0)

@@ -19,7 +19,9 @@ from hashmark.sources.landing import read_dataset
 from tests.samples import session_settings
 
 # Thresholds at which test-sized tables behave like huge ones: nothing is broadcast, and kilobytes count as skew.
+# Splitting is not forced, as it is not in a session that someone else built.
 AS_IF_HUGE = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
@@ -99,19 +101,23 @@ HOT_JOINS = {
         lambda rows: plays.join_context(rows, rows),
     ),
     "player": ("player_weekly", {"player_id": "hot"}, lambda rows: players.with_qualified_counts(rows, ["player_id"])),
-    "team week": ("player_weekly", {"recent_team": "hot", "season": 1, "week": 1}, players.team_shares),
 }
 
 
 @pytest.mark.parametrize(("dataset", "key", "transform"), HOT_JOINS.values(), ids=HOT_JOINS)
 def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, medium_dir, dataset, key, transform):
     rows = with_hot_key(spark, medium_dir, dataset, **key)
-    if transform is players.team_shares:
-        rows = rows.withColumn("player_id", F.xxhash64("*").cast("string"))
     with session_settings(spark, AS_IF_HUGE):
         assert "skew=true" in final_plan(transform(rows))
 
 
+def test_a_team_week_with_countless_players_is_split(spark, medium_dir):
+    key = {"recent_team": "hot", "season": 1, "week": 1, "player_id": F.rand(2).cast("string")}
+    weekly = with_hot_key(spark, medium_dir, "player_weekly", **key)
+    with session_settings(spark, AS_IF_HUGE):
+        assert "skew=true" in final_plan(players.team_shares(weekly))
+
+
 def test_a_hot_offense_is_split_when_it_gets_its_context(spark, medium_dir):
     rows = with_hot_key(spark, medium_dir, "pbp", posteam="hot", season=1, week=1)
     with session_settings(spark, AS_IF_HUGE):
