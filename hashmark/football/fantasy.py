@@ -89,7 +89,8 @@ def appearances(picks: DataFrame, projections: DataFrame) -> DataFrame:
 
 def overall_ranks(wins: DataFrame) -> DataFrame:
     """Number the players of ``player_wins`` by their wins. Ties keep the order of the sheet."""
-    return number_rows(wins, [F.desc("wins"), "input_order"], "overall_rank").select("player", "wins", "overall_rank")
+    ranked = number_rows(wins.orderBy(F.desc("wins"), "input_order"), "overall_rank")
+    return ranked.select("player", "wins", "overall_rank")
 
 
 def rankings(picks: DataFrame, projections: DataFrame) -> DataFrame:

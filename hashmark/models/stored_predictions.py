@@ -3,7 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hashmark.operators.joins import hot_keys, salted_join
 from hashmark.session import run_together
 from hashmark.sources.schemas import PLAY_KEY
 
@@ -13,9 +15,11 @@ logger = logging.getLogger(__name__)
 def attach_predictions(plays: DataFrame, predictions: DataFrame) -> DataFrame:
     """Join one prediction per play key onto the plays, dropping unscored plays, and log the rows before and after.
 
-    There are about as many predictions as plays, so neither side is ever broadcast.
+    There are about as many predictions as plays, so neither side is broadcast. The count of the joined rows also
+    finds the plays that were delivered so often that their copies need spreading.
     """
-    joined = plays.join(predictions.hint("merge"), list(PLAY_KEY))
-    counts = run_together(plays.sparkSession, [plays.count, predictions.count, joined.count])
-    logger.info("Joining %d plays to %d predictions gives %d rows.", *counts)
-    return joined
+    n_plays, n_predictions = run_together(plays.sparkSession, [plays.count, predictions.count])
+    matched = plays.groupBy(*PLAY_KEY).count().join(predictions.hint("merge"), list(PLAY_KEY), "left_semi")
+    n_joined, hot = matched.agg(F.zeroifnull(F.sum("count")), hot_keys(PLAY_KEY, "count", n_plays)).first()
+    logger.info("Joining %d plays to %d predictions gives %d rows.", n_plays, n_predictions, n_joined)
+    return salted_join(plays, predictions, PLAY_KEY, hot)

@@ -35,7 +35,7 @@ class Vocabulary:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Vocabulary":
         """Learn the classes of all ``columns`` from one scan."""
-        numbered = number_rows(_categories(rows, columns), ["column_no", *columns], "code")
+        numbered = number_rows(_categories(rows, columns).orderBy("column_no", *columns), "code")
         sizes = cls._count_classes(numbered, columns)
         firsts = [1 + sum(sizes[name] for name in columns[:number]) for number in range(len(columns))]
         code = F.col("code") - F.get(F.lit(firsts), "column_no")

@@ -2,9 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.operators.columns import small_table
+from hashmark.session import shuffle_partitions
+
+# A key is hot if it holds more than a thousandth of the rows, so there are fewer than a thousand hot keys.
+_HOT_SHARE = 0.001
+_MIN_HOT_ROWS = 1000
+
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``lookup``, which has at most one row per key, onto ``facts``.
@@ -17,6 +24,27 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.join(lookup.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
+def hot_keys(keys: Sequence[str], count: str, n_rows: int) -> Column:
+    """Aggregate over a ``count`` per key of a table with ``n_rows``: the short list of its hot keys."""
+    return F.collect_list(F.when(F.col(count) > max(_HOT_SHARE * n_rows, _MIN_HOT_ROWS), F.struct(*keys)))
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence[Sequence]) -> DataFrame:
+    """Inner-join a lookup that is far too large to broadcast, spreading the facts of the ``hot`` keys over all tasks.
+
+    Only those keys' lookup rows are copied. A fact's salt is its partition, which a retried task repeats exactly.
+    """
+    if not hot:
+        return facts.join(lookup.hint("merge"), list(keys))
+    spark = facts.sparkSession
+    hot_table = small_table(spark, hot, facts.select(*keys).schema.toDDL())
+    salts = F.broadcast(hot_table.withColumn("_salts", F.lit(4 * shuffle_partitions(spark))))
+    n_salts = F.coalesce("_salts", F.lit(1))
+    salted = facts.join(salts, list(keys), "left").withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
+    copied = lookup.join(salts, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The stored rows whose ``column`` lies between the batch's least and greatest value; no others can match it.
 

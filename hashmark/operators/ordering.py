@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hashmark.operators.joins import lookup_join
 from hashmark.operators.unions import union_all
 from hashmark.scratch import materialize
+from hashmark.session import shuffle_partitions
 
 _BUCKETS_PER_PARTITION = 32
 _LOG_OF_SMALLEST_DOUBLE = -745
@@ -37,7 +38,7 @@ def running_totals(
     Ranges are narrowest near zero. Values that crowd elsewhere can be cut by a ``stretched`` form of them, which
     must not fall as they rise.
     """
-    partitions = int(tallies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(tallies.sparkSession)
     position = F.col(value) if stretched is None else stretched
     ranged = tallies.withColumn("_range", _magnitude_bucket(position, _BUCKETS_PER_PARTITION * partitions))
     order = "DESC NULLS FIRST" if descending else "ASC NULLS FIRST"
@@ -104,18 +105,24 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort globally. Rows that tie are told apart by their partition, so a flood of copies spans many tasks."""
-    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    """Sort globally, such that even a flood of copies spans many tasks.
+
+    Rows that tie are told apart by the partition they come from. The number of ranges is fixed, because copies
+    compress to almost nothing and adaptive execution would merge their ranges again.
+    """
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = marked.repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_origin")
+    return ranged.sortWithinPartitions(*order).drop("_origin")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in a global order.
+def number_rows(sorted_rows: DataFrame, name: str) -> DataFrame:
+    """Number the result of ``orderBy`` or ``sort_evenly`` from 1.
 
-    The rows are range-sorted and numbered within each range; then every range is shifted by the sizes of those
-    before it. Range bounds come from a sample, so the sorted rows are stored before they are counted.
+    Rows are numbered within each of the sort's ranges; then every range is shifted by the sizes of those before
+    it. Range bounds come from a sample, so the sorted rows are stored before they are counted.
     """
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed = materialize(sort_evenly(rows, *order).withColumns(places))
+    placed = materialize(sorted_rows.withColumns(places))
     ranges = sorted(placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
 
     shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)

@@ -113,7 +113,7 @@ def describe_table(rows: DataFrame) -> DataFrame:
 def value_counts(rows: DataFrame, column: str, name: str = "n") -> DataFrame:
     """Rows per non-null value. ``place`` numbers the values by frequency, ties going to the lower value."""
     counts = tally(rows, [], F.col(column)).toDF(column, name)
-    return number_rows(counts, [F.desc(name), column], "place")
+    return number_rows(counts.orderBy(F.desc(name), column), "place")
 
 
 def non_null_by_group(rows: DataFrame, by: Sequence[str], column: str, name: str = "n") -> DataFrame:

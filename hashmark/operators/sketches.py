@@ -14,14 +14,14 @@ _QUANTILE_ACCURACY = 1000
 
 def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the exact number of values and an estimate of how many of them are distinct."""
+    # The sketch would skip empty text, so it is fed hashes. Computed ahead of the aggregate, they are compiled.
+    hashed = rows.select(*(F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in columns))
 
     def figures(name: str) -> Column:
-        # The sketch would skip empty text, so it is fed hashes.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _HLL_PRECISION))
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(name, _HLL_PRECISION))
         return F.struct(F.lit(name).alias("column_name"), F.count(name).alias("non_null"), estimate.alias("n_unique"))
 
-    return rows.agg(F.array(*map(figures, columns)).alias("columns")).select(F.inline("columns"))
+    return hashed.agg(F.array(*map(figures, columns)).alias("columns")).select(F.inline("columns"))
 
 
 def estimate_percentiles(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.operators.ordering import head_tail, number_rows
+from hashmark.operators.ordering import head_tail, number_rows, sort_evenly
 from hashmark.scratch import output_folder
 from hashmark.session import use_all_cores
 from hashmark.sources.formats import read_files, write_files
@@ -54,4 +54,5 @@ def sort_plays_by_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     Plays without a clock come last. Game and play settle ties.
     """
     plays = read_dataset(spark, data_dir, "pbp").select("game_seconds_remaining", *PLAY_KEY)
-    return number_rows(plays, [F.desc("game_seconds_remaining"), *PLAY_KEY], "row_no").select("row_no", *plays.columns)
+    by_clock = sort_evenly(plays, F.desc("game_seconds_remaining"), *PLAY_KEY)
+    return number_rows(by_clock, "row_no").select("row_no", *plays.columns)

@@ -1,6 +1,8 @@
 """Starting a Spark session, and keeping its cores busy."""
 
 import sys
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -14,6 +16,9 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 12
 _MAX_FUSED_METHOD_BYTES = 2500
 
+_defaults_lock = threading.Lock()
+_blocks_using: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
@@ -30,15 +35,24 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Give a setting a value for the length of a block, unless the session has chosen its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+    """Give a setting a value for the length of a block, unless the session has chosen its own.
+
+    Blocks in different threads may overlap. The value stays until the last of them ends.
+    """
+    with _defaults_lock:
+        is_ours = _blocks_using[spark, key] > 0 or spark.conf.get(key, None) is None
+        if is_ours:
+            _blocks_using[spark, key] += 1
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if is_ours:
+            with _defaults_lock:
+                _blocks_using[spark, key] -= 1
+                if not _blocks_using[spark, key]:
+                    del _blocks_using[spark, key]
+                    spark.conf.unset(key)
 
 
 def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
@@ -50,11 +64,17 @@ def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
     return default_setting(spark, "spark.sql.codegen.hugeMethodLimit", _MAX_FUSED_METHOD_BYTES)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def use_all_cores(scan: DataFrame, *together: str) -> DataFrame:
     """Spread a file scan over the cores ahead of expensive per-row work.
 
     A scan that already has a split for at least every second core is left alone, so large inputs are never
     shuffled for this. Rows that are equal in the ``together`` columns go to as few tasks as their size allows.
+    Use those only ahead of a write: an aggregate by the same columns would keep a hot value from being split.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if 2 * scan.rdd.getNumPartitions() > cores:

@@ -61,7 +61,7 @@ def read_projection_sheet(spark: SparkSession, path: str, headings: Sequence[str
     sheet = empty_to_null(cells.withColumnsRenamed(SHEET_HEADINGS)).replace(SHEET_MISSING_CELL, None)
     if "input_order" not in sheet.columns:
         origin = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
-        sheet = number_rows(sheet.withColumns(origin), [*origin], "input_order").drop(*origin)
+        sheet = number_rows(sheet.withColumns(origin).orderBy(*origin), "input_order").drop(*origin)
     declared = schema_of("projections")
     return sheet.withColumns(
         {

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hashmark.football import fantasy, features, players, plays, teams
 from hashmark.lake import bronze
 from hashmark.lake.tables import Lake
+from hashmark.models.stored_predictions import attach_predictions
 from hashmark.operators import metrics
 from hashmark.operators.encoding import Vocabulary
 from hashmark.plans import evaluation, preparation, profiles, props
@@ -16,6 +17,7 @@ from hashmark.plans import features as feature_jobs
 from hashmark.plans import teams as team_jobs
 from hashmark.scratch import materialize
 from hashmark.sources.landing import read_dataset
+from tests.comparing import assert_same_rows
 from tests.samples import session_settings
 
 # Thresholds at which test-sized tables behave like huge ones: nothing is broadcast, and kilobytes count as skew.
@@ -129,3 +131,12 @@ def test_a_hot_draft_is_split_when_its_winners_are_found(spark, medium_dir):
     with session_settings(spark, AS_IF_HUGE):
         winners = fantasy.winning_picks(picks, read_dataset(spark, medium_dir, "projections"))
         assert re.search(r"skew=true\) \[draft_id", final_plan(winners))
+
+
+def test_copies_of_one_play_meet_their_prediction_in_many_tasks(spark):
+    plays = spark.range(0, 24_000, 1, 12).selectExpr("'g' AS game_id", "if(id % 2 = 0, 0, id) AS play_id", "id")
+    predictions = spark.range(0, 24_000, 3).selectExpr("'g' AS game_id", "id AS play_id", "id / 24000 AS probability")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = attach_predictions(plays, predictions)
+        assert_same_rows(joined, plays.join(predictions, ["game_id", "play_id"]))
+        assert max(joined.rdd.glom().map(len).collect()) < 6000

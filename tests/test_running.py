@@ -1,5 +1,6 @@
 """Scratch space, session helpers and the command line."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -49,6 +50,15 @@ def test_default_settings_yield_to_the_session_and_do_not_linger(spark):
     assert spark.conf.get("hashmark.example", None) is None
 
 
+def test_a_default_setting_lasts_until_the_last_overlapping_block_ends(spark):
+    first = ExitStack()
+    first.enter_context(default_setting(spark, "hashmark.example", "on"))
+    with default_setting(spark, "hashmark.example", "on"):
+        first.close()
+        assert spark.conf.get("hashmark.example") == "on"
+    assert spark.conf.get("hashmark.example", None) is None
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     wide = spark.range(0, 1000, 1, 4 * spark.sparkContext.defaultParallelism)
     assert use_all_cores(wide) is wide
