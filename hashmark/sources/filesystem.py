@@ -7,7 +7,9 @@ outage for a missing season would load that season again.
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+import pyarrow.fs
 from py4j.java_gateway import JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -96,6 +98,18 @@ def qualify(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
+def arrow_location(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path by which Python code in a task reaches ``qualified_path``."""
+    scheme, _, rest = qualified_path.partition(":")
+    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    store, location = _locate(spark, path)
+    return store.getContentSummary(location).getLength()
+
+
 def move_into(spark: SparkSession, path: str, folder: str) -> None:
     """Move a file or folder into ``folder``, keeping its name."""
     store, source = _locate(spark, path)
