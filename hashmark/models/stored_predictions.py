@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hashmark.operators.joins import hot_keys, salted_join
@@ -12,14 +12,17 @@ from hashmark.sources.schemas import PLAY_KEY
 logger = logging.getLogger(__name__)
 
 
-def attach_predictions(plays: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Join one prediction per play key onto the plays, dropping unscored plays, and log the rows before and after.
+def attach_predictions(
+    plays: DataFrame, predictions: DataFrame, report: Observation | str = "attach_predictions"
+) -> DataFrame:
+    """Join one prediction per play key onto the plays, dropping unscored plays.
 
-    There are about as many predictions as plays, so neither side is broadcast. The count of the joined rows also
-    finds the plays that were delivered so often that their copies need spreading.
+    There are about as many predictions as plays, so neither side is broadcast, and the copies of a play that was
+    delivered very often are spread. The rows before the join are logged. Whenever the result is computed, they and
+    the rows after it go to ``report``: an observation, or the name under which Spark's listeners receive them.
     """
     n_plays, n_predictions = run_together(plays.sparkSession, [plays.count, predictions.count])
-    matched = plays.groupBy(*PLAY_KEY).count().join(predictions.hint("merge"), list(PLAY_KEY), "left_semi")
-    n_joined, hot = matched.agg(F.zeroifnull(F.sum("count")), hot_keys(PLAY_KEY, "count", n_plays)).first()
-    logger.info("Joining %d plays to %d predictions gives %d rows.", n_plays, n_predictions, n_joined)
-    return salted_join(plays, predictions, PLAY_KEY, hot)
+    logger.info("Joining %d plays to %d predictions.", n_plays, n_predictions)
+    (hot,) = plays.groupBy(*PLAY_KEY).count().agg(hot_keys(PLAY_KEY, "count", n_plays)).first()
+    before = F.lit(n_plays).alias("n_plays"), F.lit(n_predictions).alias("n_predictions")
+    return salted_join(plays, predictions, PLAY_KEY, hot).observe(report, *before, F.count("*").alias("n_joined"))

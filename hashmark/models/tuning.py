@@ -11,9 +11,9 @@ from hashmark.functions.basic import uniform_draw
 from hashmark.models.boosting import BoostingSettings, fit_boosted
 from hashmark.operators.metrics import roc_auc
 from hashmark.operators.splits import SEED, fold_of
-from hashmark.session import MAX_CONCURRENT_ACTIONS, run_together
+from hashmark.session import run_together
 
-# The share of a fit's games that it watches for early stopping, so that the held-out fold stays unseen.
+# A fit watches this share of its games, and at least one, for early stopping. The held-out fold stays unseen.
 _WATCHED_SHARE = 0.25
 
 # Folds and watched games need draws of their own: training games were picked by the draw with the plain seed.
@@ -29,17 +29,17 @@ def cross_validate(
     as it is the model that each would give. Folds with a single label have no AUC and are left out of the mean.
     """
     fold = fold_of(["game_id"], n_folds, _FOLD_SEED)
-    watched = uniform_draw(_WATCH_SEED, "game_id") < _WATCHED_SHARE
+    draw = uniform_draw(_WATCH_SEED, "game_id")
     families: dict[BoostingSettings, list[BoostingSettings]] = {}
     for settings in sorted(grid, key=lambda each: -each.max_trees):
         families.setdefault(replace(settings, max_trees=0), []).append(settings)
-    n_at_once = min(len(families) * n_folds, MAX_CONCURRENT_ACTIONS)
 
     def evaluate(family: Sequence[BoostingSettings], held_out: int) -> dict[BoostingSettings, float | None]:
-        areas, model, area = {}, None, None
+        areas, model, area, fitted = {}, None, None, rows.where(fold != held_out)
+        watched = draw <= max(_WATCHED_SHARE, fitted.agg(F.min(draw)).first()[0] or 0)
         for settings in family:
             if model is None or model.n_trees > settings.max_trees:
-                model = fit_boosted(rows.where(fold != held_out), label, (0, 1), features, settings, watched, n_at_once)
+                model = fit_boosted(fitted, label, (0, 1), features, settings, watched)
                 scored = model.score(rows.where(fold == held_out))
                 outcomes = scored.select(F.col(label).alias("label"), model.probability_of(1).alias("probability"))
                 area = roc_auc(outcomes, []).first()["roc_auc"]

@@ -3,12 +3,13 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from hashmark.football.features import COVER_FEATURES, LABEL, THREE_WAY_FEATURES
 from hashmark.lake.tables import Lake
 from hashmark.models import cover, tuning
-from hashmark.models.boosting import BoostedClassifier, BoostingSettings, fit_boosted
+from hashmark.models.boosting import BoostedClassifier, BoostingSettings, fit_boosted, stopping_point
 from hashmark.models.prediction_log import log_new_requests
 from hashmark.models.stored_predictions import attach_predictions
 from hashmark.operators.columns import MissingColumnsError, small_table
@@ -61,7 +62,19 @@ def test_boosting_stops_when_the_watched_rows_do_not_improve(spark):
     rows = spark.range(400).select("id", F.expr("int(id >= 200)").alias("label"), F.expr("id % 4 = 0").alias("held"))
     contrary = rows.withColumn("label", F.expr("if(held, 1 - label, label)"))
     cases = [(rows, F.col("held")), (contrary, F.col("held")), (rows, F.lit(False))]
-    assert [fit_boosted(each, "label", [0, 1], ["id"], QUICK, watched).n_trees for each, watched in cases] == [3, 1, 1]
+    assert [fit_boosted(each, "label", [0, 1], ["id"], QUICK, watched).n_trees for each, watched in cases] == [3, 1, 3]
+
+
+def test_patience_outlasts_a_stall_of_nine_trees_but_not_of_ten():
+    falling = [0.5 - 0.01 * tree for tree in range(20)]
+    assert stopping_point([0.6, *[0.61] * 9, *falling]) is None
+    assert stopping_point([0.6, *[0.61] * 9, *falling, *[0.4] * 15]) == 40
+    assert stopping_point([0.6, *[0.61] * 10, *falling]) == 11
+
+
+def test_the_cover_model_keeps_the_trees_after_its_first_flat_one(spark, reported):
+    assert 50 <= BoostedClassifier.load(spark, str(reported[0] / "model")).n_trees < 150
+    assert reported[1].set_index("set_type").log_loss["test"] <= 0.554
 
 
 def test_the_cover_model_beats_chance_on_later_seasons(reported):
@@ -191,6 +204,8 @@ def test_the_log_only_grows_and_holds_each_request_once(spark, three_way_dir, tm
 def test_attaching_predictions_reports_its_row_counts(spark, caplog):
     plays = table(spark, "pbp", [{"play_id": 1}, {"play_id": 1}, {"play_id": 2}])
     predictions = small_table(spark, [("g1", 1, 0.25)], "game_id string, play_id bigint, probability double")
+    report = Observation()
     with caplog.at_level("INFO", "hashmark"):
-        assert tuples(attach_predictions(plays, predictions), "probability") == [(0.25,), (0.25,)]
-    assert "3 plays to 1 predictions gives 2 rows" in caplog.text
+        assert [row.probability for row in attach_predictions(plays, predictions, report).collect()] == [0.25, 0.25]
+    assert "3 plays to 1 predictions" in caplog.text
+    assert report.get == {"n_plays": 3, "n_predictions": 1, "n_joined": 2}
