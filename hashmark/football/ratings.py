@@ -6,106 +6,93 @@ Within a season the strengths ``r`` solve, for every team,
 
 The extra 1 pulls teams with few games to the middle and makes the system positive definite, with no eigenvalue
 under 1. So conjugate gradients converge in a few dozen steps, and no strength is further off than the residual.
+Each step is one join and one aggregate over all seasons, and three numbers per season are collected.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from contextlib import ExitStack
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.basic import ratio_or_zero
-from hashmark.operators.columns import small_table
-from hashmark.operators.joins import lookup_join
-from hashmark.scratch import materialize
-from hashmark.session import ship_with_tasks
-
-ship_with_tasks(__name__)
+from hashmark.scratch import materialize, materialized
+from hashmark.session import shuffle_partitions
 
-# A season with at most this many pairings, some tens of megabytes, is solved inside one task.
-MAX_PAIRINGS_PER_TASK = 500_000
+# A team with more opponents than this has its pairings spread over several tasks.
+OPPONENTS_PER_TASK = 100_000
 
-_TOLERANCE = 1e-9
+_TOLERANCE = 1e-8
 _MAX_STEPS = 5000
 _TEAM = ("season", "team")
-
-
-def _solve_in_task(pairings: pd.DataFrame) -> pd.DataFrame:
-    team, names = pd.factorize(pairings["team"])
-    opponent, meetings = names.get_indexer(pairings["opponent"]), pairings["games"].to_numpy()
-    diagonal = np.bincount(team, meetings) + 1
-    strength, residual = np.zeros(len(names)), np.bincount(team, pairings["margin"])
-    direction = residual / diagonal
-    for _ in range(_MAX_STEPS):
-        if np.abs(residual).max() <= _TOLERANCE:
-            games = diagonal.astype("int64") - 1
-            return pd.DataFrame({"season": pairings["season"][0], "team": names, "games": games, "strength": strength})
-        image = diagonal * direction - np.bincount(team, meetings * direction[opponent])
-        energy = residual @ (residual / diagonal)
-        step = energy / (direction @ image)
-        strength, residual = strength + step * direction, residual - step * image
-        direction = residual / diagonal + residual @ (residual / diagonal) / energy * direction
-    raise ArithmeticError("The power ratings did not converge.")
+_OPPONENT = ("season", "opponent", "salt")
+_STATE = ("games", "n_salts", "strength", "residual", "direction")
 
 
 def _with_image(state: DataFrame, pairings: DataFrame) -> DataFrame:
     """Add ``image``: the system's matrix times the search ``direction``."""
-    opponents = state.select("season", F.col("team").alias("opponent"), "direction")
-    pulls = (
-        lookup_join(pairings, opponents, ["season", "opponent"], "inner")
-        .groupBy(*_TEAM)
-        .agg(F.sum(F.col("games") * F.col("direction")).alias("pull"))
-    )
-    image = (F.col("games") + 1) * F.col("direction") - F.col("pull")
-    return state.join(pulls, list(_TEAM)).withColumn("image", image).drop("pull")
+    salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
+    opponents = state.select("season", F.col("team").alias("opponent"), salt, "direction")
+    pulls = pairings.join(opponents, list(_OPPONENT)).select(*_TEAM, (-F.col("games") * F.col("direction")).alias("image"))
+    own = state.withColumn("image", (F.col("games") + 1) * F.col("direction"))
+    terms = own.unionByName(pulls, allowMissingColumns=True)
+    return terms.groupBy(*_TEAM).agg(*(F.sum(name).alias(name) for name in (*_STATE, "image")))
 
 
-def _solve_with_joins(pairings: DataFrame) -> DataFrame:
-    diagonal, step = F.col("games") + 1, F.col("step")
-    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-
-    # The next residual's energy is expanded into sums over the present state, so a step needs one aggregate.
+def _moves(state: DataFrame) -> list[tuple[int, float, float, float]]:
+    """Per season: how far to go, how much of the direction to keep, and the largest residual."""
+    diagonal, residual, image = F.col("games") + 1, F.col("residual"), F.col("image")
     energy = F.sum(residual**2 / diagonal)
-    length = ratio_or_zero(energy, F.sum(direction * image))
+    length = ratio_or_zero(energy, F.sum(F.col("direction") * image))
+    # The next residual's energy is expanded into sums over the present state, so a step needs one aggregate.
     next_energy = energy - 2 * length * F.sum(residual * image / diagonal) + length**2 * F.sum(image**2 / diagonal)
+    return state.groupBy("season").agg(length, ratio_or_zero(next_energy, energy), F.max(F.abs(residual))).collect()
+
 
-    state = (
-        pairings.groupBy(*_TEAM)
-        .agg(F.sum("games").alias("games"), F.sum("margin").alias("residual"))
-        .withColumns({"strength": F.lit(0.0), "direction": residual / diagonal})
+def _advance(state: DataFrame, moves: Sequence[tuple[int, float, float, float]]) -> DataFrame:
+    def by_season(figure: int) -> Column:
+        return F.expr(f"map({', '.join(f'{move[0]}, {move[figure]!r}D' for move in moves)})[season]")
+
+    residual = F.col("residual") - by_season(1) * F.col("image")
+    return state.withColumns(
+        {
+            "strength": F.col("strength") + by_season(1) * F.col("direction"),
+            "residual": residual,
+            "direction": residual / (F.col("games") + 1) + by_season(2) * F.col("direction"),
+        }
     )
-    for _ in range(_MAX_STEPS):
-        state = materialize(_with_image(state, pairings))
-        per_season = state.groupBy("season").agg(length, ratio_or_zero(next_energy, energy), F.max(F.abs(residual)))
-        moves = per_season.collect()
-        if all(error <= _TOLERANCE for *_, error in moves):
-            return state.select(*_TEAM, "games", "strength")
-        steps = small_table(state.sparkSession, moves, "season int, step double, turn double, error double")
-        state = (
-            state.join(steps, "season")
-            .withColumns({"strength": F.col("strength") + step * direction, "residual": residual - step * image})
-            .withColumn("direction", residual / diagonal + F.col("turn") * direction)
-            .select(*_TEAM, "games", "strength", "residual", "direction")
-        )
+
+
+def _solve(teams: DataFrame, pairings: DataFrame) -> DataFrame:
+    state = teams.withColumns({"strength": F.lit(0.0), "direction": F.col("residual") / (F.col("games") + 1)})
+    with ExitStack() as latest:
+        for _ in range(_MAX_STEPS):
+            with latest.pop_all():
+                state = latest.enter_context(materialized(_with_image(state, pairings)))
+            moves = _moves(state)
+            if all(error <= _TOLERANCE for *_, error in moves):
+                return materialize(state.select(*_TEAM, "games", "strength"))
+            state = _advance(state, moves)
     raise ArithmeticError("The power ratings did not converge.")
 
 
-def solve_strengths(team_games: DataFrame, max_pairings_per_task: int = MAX_PAIRINGS_PER_TASK) -> DataFrame:
+def solve_strengths(team_games: DataFrame, opponents_per_task: int = OPPONENTS_PER_TASK) -> DataFrame:
     """``games`` and ``strength`` per season and team, from one row per game and side.
 
-    Games are first summed per pair of teams. Seasons that are then small enough are solved side by side, one per
-    task. Larger ones run the same method as joins over the whole cluster.
+    Games are summed per pair of teams, and those pairings are partitioned once for all steps.
     """
-    pairings = materialize(
-        team_games.groupBy(*_TEAM, "opponent").agg(
-            F.count("*").alias("games"), F.sum("margin").cast("double").alias("margin")
+    margin = F.sum("margin").cast("double")
+    summed = team_games.groupBy(*_TEAM, "opponent").agg(F.count("*").alias("games"), margin.alias("margin"))
+    with materialized(summed) as pairings:
+        teams = pairings.groupBy(*_TEAM).agg(
+            F.sum("games").alias("games"),
+            margin.alias("residual"),
+            F.ceil(F.count("*") / opponents_per_task).alias("n_salts"),
         )
-    )
-    oversized = pairings.groupBy("season").count().where(F.col("count") > max_pairings_per_task)
-    large_seasons = [row["season"] for row in oversized.collect()]
-    is_large = F.col("season").isin(large_seasons)
-    solved = (
-        pairings.where(~is_large)
-        .groupBy("season")
-        .applyInPandas(_solve_in_task, "season int, team string, games bigint, strength double")
-    )
-    return solved.unionByName(_solve_with_joins(pairings.where(is_large))) if large_seasons else solved
+        salted = pairings.join(teams.select("season", F.col("team").alias("opponent"), "n_salts"), ["season", "opponent"])
+        salted = salted.select(*_TEAM, "opponent", "games", F.pmod(F.xxhash64("team"), "n_salts").alias("salt"))
+        placed = salted.repartition(shuffle_partitions(salted.sparkSession), *_OPPONENT).persist()
+        try:
+            return _solve(teams, placed)
+        finally:
+            placed.unpersist()

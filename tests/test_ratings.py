@@ -28,9 +28,9 @@ def test_ratings_solve_their_equations(spark, data_dir):
     assert ratings == solve_directly(pd.read_parquet(f"{data_dir}/pbp.parquet"))
 
 
-def test_seasons_too_large_for_a_task_get_the_same_strengths(spark, medium_dir):
+def test_spreading_a_teams_pairings_over_tasks_changes_no_strength(spark, medium_dir):
     sides = teams.per_side(teams.finished_games(read_dataset(spark, medium_dir, "pbp")), F.col("result"))
-    assert_same_rows(solve_strengths(sides, max_pairings_per_task=6), solve_strengths(sides), tolerance=1e-7)
+    assert_same_rows(solve_strengths(sides, opponents_per_task=2), solve_strengths(sides), tolerance=1e-7)
 
 
 def test_ties_and_games_against_oneself(spark):
