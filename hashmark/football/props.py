@@ -129,19 +129,20 @@ def wide_quotes(quotes: DataFrame, stats: Sequence[str] = tuple(PROP_STATS)) ->
 
 
 def fair_odds(quotes: DataFrame) -> DataFrame:
-    """From numeric quotes, what each prop's newest pair of prices on one line implies.
+    """From raw quotes, what each prop's newest prices imply. ``EVEN`` is +100.
 
     The two break-even chances add up to more than 1. The excess is the ``margin``, and ``over_prob`` is the chance
-    of the over without it.
+    of the over without it. Both are null unless that quote has two readable prices on one line: an older quote is
+    no longer on offer.
     """
-    over, under = (betting.implied_probability(F.col(odds)) for odds in ("over_odds", "under_odds"))
-    two_sided = quotes.where((F.col("over_line") == F.col("under_line")) & over.isNotNull() & under.isNotNull())
-    return latest_quotes(two_sided).select(
+    sides = ["over_odds", "under_odds"]
+    on_one_line = F.col("over_line") == F.col("under_line")
+    over, under = (F.when(on_one_line, betting.implied_probability(F.col(odds))) for odds in sides)
+    return numeric_quotes(latest_quotes(quotes).replace("EVEN", "+100", sides)).select(
         *PROP_KEY,
         "captured_at",
         F.col("over_line").alias("line"),
-        "over_odds",
-        "under_odds",
+        *sides,
         (over / (over + under)).alias("over_prob"),
         (over + under - 1).alias("margin"),
     )

@@ -10,9 +10,10 @@ from hashmark.functions.betting import over_under_outcome
 from hashmark.functions.situation import is_rain
 from hashmark.functions.text import parse_decimal
 from hashmark.operators.joins import lookup_join
-from hashmark.operators.ordering import with_quantile_bin
+from hashmark.operators.ordering import greatest_per_key, with_quantile_bin
 from hashmark.operators.profile import QUARTILES, summarize_numbers, summarize_texts, tally
 from hashmark.operators.unions import union_all
+from hashmark.seasons import FIRST_LONG_SEASON, LONG_SEASON_GAMES, SHORT_SEASON_GAMES
 
 AVERAGE_RATING = 100
 
@@ -60,16 +61,30 @@ def preseason_win_totals(win_totals: DataFrame) -> DataFrame:
 
 
 def settle_win_totals(win_totals: DataFrame, plays: DataFrame) -> DataFrame:
-    """Per team and season with a line, its finished regular-season games and wins, and how the bet came out."""
+    """Per team and season with a line: its finished regular-season games, wins and games left, and the bet's outcome.
+
+    A game counts once, by its last delivered score, and a tie is no win. Games are left if they have no score yet or
+    the schedule is not full. A bet that they could still change is ``open``; one without any game is ``unmatched``.
+    """
+    scores = regular_season(plays).select(
+        "game_id", F.isnotnull("result").alias("is_over"), "landed_at", "season", "home_team", "away_team", "result"
+    )
+    scheduled = F.when(F.col("season") < FIRST_LONG_SEASON, SHORT_SEASON_GAMES).otherwise(LONG_SEASON_GAMES)
     records = (
-        per_side(finished_games(regular_season(plays)), F.col("result"))
+        per_side(greatest_per_key(scores, ["game_id"], ["is_over", "landed_at"]), F.col("result"))
         .groupBy("season", "team")
-        .agg(F.count("*").alias("games"), F.count_if(F.col("margin") > 0).alias("wins"))
+        .agg(
+            F.count("margin").alias("games"),
+            F.count_if(F.col("margin") > 0).alias("wins"),
+            (F.greatest(scheduled, F.count("*")) - F.count("margin")).alias("games_left"),
+        )
     )
+    wins, line = F.col("wins"), F.col("preseason_win_total")
+    at_worst, at_best = over_under_outcome(wins, line), over_under_outcome(wins + F.col("games_left"), line)
     return (
         preseason_win_totals(win_totals.where(F.isnotnull("line")))
         .join(records, ["season", "team"], "left")
-        .withColumn("outcome", over_under_outcome(F.col("wins"), F.col("preseason_win_total")))
+        .withColumn("outcome", F.when(at_worst == at_best, at_worst).otherwise("open"))
         .fillna(0, ["games", "wins"])
     )
 

@@ -100,4 +100,4 @@ def props_against_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prop_fair_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of the over that each prop's latest prices imply, and the bookmaker's margin on them."""
-    return props.fair_odds(clean_prop_lines(spark, data_dir))
+    return props.fair_odds(extract_props(spark, data_dir))

@@ -102,14 +102,20 @@ FROM lines l ASOF LEFT JOIN history h ON l.player_name = h.player_name AND l.sta
 """
 
 PROP_FAIR_ODDS = f"""
-SELECT player_name, stat, captured_at, over_line AS line, over_odds, under_odds,
-    over_chance / (over_chance + under_chance) AS over_prob, over_chance + under_chance - 1 AS margin
-FROM (
+WITH newest AS (
+    SELECT * REPLACE (
+        if(over_odds = 'EVEN', '100', over_odds) AS over_odds, if(under_odds = 'EVEN', '100', under_odds) AS under_odds
+    )
+    FROM {_CLEANED} {_newest_per("player_name, stat")}
+), chances AS (
     SELECT *, if(over_odds < 0, -over_odds, 100) / (abs(over_odds) + 100) AS over_chance,
-        if(under_odds < 0, -under_odds, 100) / (abs(under_odds) + 100) AS under_chance
-    FROM {_PRICED} WHERE over_line = under_line AND abs(over_odds) >= 100 AND abs(under_odds) >= 100
-    {_newest_per("player_name, stat")}
+        CASE WHEN over_line = under_line AND abs(over_odds) >= 100 AND abs(under_odds) >= 100
+            THEN over_chance + if(under_odds < 0, -under_odds, 100) / (abs(under_odds) + 100) END AS both_chances
+    FROM (SELECT player_name, stat, captured_at, {",".join(map(_numbers, _SIDES))} FROM newest q)
 )
+SELECT player_name, stat, captured_at, over_line AS line, over_odds, under_odds,
+    over_chance / both_chances AS over_prob, both_chances - 1 AS margin
+FROM chances
 """
 
 LATEST_PROPS = f"""

@@ -55,5 +55,8 @@ def profile_team_offense(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settle_win_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each team's preseason win total with the regular-season games that it went on to win."""
+    """Compare each team's preseason win total with the regular-season games that it went on to win.
+
+    The outcome is ``over``, ``under`` or ``push``; ``open`` while the games left could change it; or ``unmatched``.
+    """
     return teams.settle_win_totals(read_dataset(spark, data_dir, "win_totals"), read_dataset(spark, data_dir, "pbp"))

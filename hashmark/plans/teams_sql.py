@@ -78,15 +78,19 @@ SELECT * EXCLUDE (min_value, max_value) FROM yards LEFT JOIN play_types USING (p
 
 SETTLE_WIN_TOTALS = f"""
 WITH games AS (
-    SELECT DISTINCT game_id, season, home_team, away_team, result FROM pbp
-    WHERE result IS NOT NULL AND season_type = 'REG'
+    SELECT DISTINCT ON (game_id) season, home_team, away_team, result FROM pbp WHERE season_type = 'REG'
+    ORDER BY (result IS NOT NULL, landed_at, season, home_team, away_team, result) DESC
 ), sides AS (
     SELECT season, home_team AS team, result AS margin FROM games UNION ALL SELECT season, away_team, -result FROM games
+), records AS (
+    SELECT season, team, count(margin) AS played, count(*) FILTER (margin > 0) AS won,
+        greatest(if(season < 2021, 16, 17), count(*)) - played AS games_left
+    FROM sides GROUP BY season, team
 ), totals AS (
-    SELECT season, team, max(line) AS preseason_win_total FROM {WIN_TOTALS} WHERE line IS NOT NULL GROUP BY ALL
+    SELECT season, team, max(line) AS line FROM {WIN_TOTALS} WHERE line IS NOT NULL GROUP BY ALL
 )
-SELECT season, team, preseason_win_total, count(margin) AS games, count(*) FILTER (margin > 0) AS wins,
-    CASE WHEN count(margin) = 0 THEN 'unmatched' WHEN wins > preseason_win_total THEN 'over'
-        WHEN wins < preseason_win_total THEN 'under' ELSE 'push' END AS outcome
-FROM totals LEFT JOIN sides USING (season, team) GROUP BY season, team, preseason_win_total
+SELECT season, team, line AS preseason_win_total, coalesce(played, 0) AS games, coalesce(won, 0) AS wins, games_left,
+    CASE WHEN won IS NULL THEN 'unmatched' WHEN won > line THEN 'over' WHEN won + games_left < line THEN 'under'
+        WHEN games_left = 0 THEN 'push' ELSE 'open' END AS outcome
+FROM totals LEFT JOIN records USING (season, team)
 """

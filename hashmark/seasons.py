@@ -6,6 +6,9 @@ from datetime import date
 ALL_SEASONS = tuple(range(1999, 2023))
 SEASON_START_MONTH = 9
 
+# A team's regular-season games, and the season in which their number grew.
+SHORT_SEASON_GAMES, LONG_SEASON_GAMES, FIRST_LONG_SEASON = 16, 17, 2021
+
 # Seasons from this one on are held out to validate the models.
 FIRST_VALIDATION_SEASON = 2021
 
