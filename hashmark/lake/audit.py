@@ -37,8 +37,7 @@ def take_manifest(lake: Lake, seasons: Sequence[int]) -> DataFrame:
         table = lake.bronze(dataset)
         if table.exists():
             name = (F.format_string("pbp/%d", "season") if dataset == "pbp" else F.lit(dataset)).alias("object_name")
-            folders = [f"{table.path}/{folder}" for folder in table.folders()]
-            files = lake.spark.read.load(folders, "binaryFile", basePath=table.path)
+            files = lake.spark.read.load(table.path, "binaryFile")
             facts += [files.select(name, "length", "modificationTime"), table.read().groupBy(name).count()]
     return (
         union_all(facts)

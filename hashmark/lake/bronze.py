@@ -92,11 +92,13 @@ def load_seasons(
     With ``seasons_per_step`` a long backfill is stored in steps. If it stops, the same call skips the finished
     seasons and goes on with the rest.
     """
+    table.finish_load()
     plan = plan_seasons(source, table, seasons, current_season)
     due = [entry.season for entry in plan if entry.action in (WRITE, REPLACE)]
     while due:
         step = due[:seasons_per_step]
-        table.replace_seasons(use_all_cores(source.where(F.col("season").isin(step)), "season"), step, file_format)
+        rows = source.where(F.col("season").isin(step)).hint("rebalance", "season")
+        table.replace_partitions(rows, ["season"], [f"season={season}" for season in step], file_format)
         due = due[len(step) :]
     return plan
 
@@ -137,8 +139,8 @@ _SNAPSHOTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 BRONZE_DATASETS = ("pbp", *_SNAPSHOTS)
 
 
-def prepare_snapshot(spark: SparkSession, data_dir: str, dataset: str, seasons: Sequence[int]) -> DataFrame:
-    """The cleaned rows that a snapshot of ``dataset`` would hold."""
+def prepare_snapshot(spark: SparkSession, data_dir: str, dataset: str, seasons: Sequence[int] | None) -> DataFrame:
+    """The cleaned rows that a snapshot of ``dataset`` would hold, for some seasons or for every one."""
     landed, prepare = _SNAPSHOTS[dataset]
     return prepare(read_delivery(spark, data_dir, landed, seasons))
 

@@ -1,16 +1,23 @@
-"""A table of plays that keeps only the latest version of each."""
+"""A table of plays that keeps only the latest version of each.
+
+It is stored by season and by a hash bucket of the game, so that a correction rewrites one bucket and not its season.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.lake.tables import Table
-from hashmark.operators.joins import within_range_of
 from hashmark.operators.ordering import greatest_per_key
+from hashmark.operators.unions import union_all
 from hashmark.scratch import materialized
 from hashmark.sources.schemas import PLAY_KEY
 
 # The later delivery wins. The other columns settle ties, so the outcome does not depend on the order of batches.
 VERSION_ORDER = ("landed_at", "yards_gained", "ydstogo", "yardline_100", "posteam_type")
+BUCKETS_PER_SEASON = 4
+
+# The bucket column's name ends in the number of buckets, so that a table keeps the number it began with.
+_BUCKET_PREFIX = "game_hash_mod_"
 
 
 def latest_versions(plays: DataFrame) -> DataFrame:
@@ -19,45 +26,40 @@ def latest_versions(plays: DataFrame) -> DataFrame:
 
 
 def _all_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return stored.withColumn("is_stored", F.lit(True)).unionByName(batch.withColumn("is_stored", F.lit(False)))
-
+    return union_all([stored.withColumn("is_stored", F.lit(True)), batch.withColumn("is_stored", F.lit(False))])
 
-def _contest(versions: DataFrame) -> DataFrame:
-    """Per offered play: its number of versions, the winner's season, and the seasons that its win changes."""
-    version = F.struct(F.struct(*VERSION_ORDER).alias("order"), "is_stored", "season")
-    winner, stored_season = F.max(version), F.max(F.when(F.col("is_stored"), F.col("season")))
-    return (
-        versions.groupBy(*PLAY_KEY)
-        .agg(
-            F.count("*").alias("n_versions"),
-            winner["season"].alias("season"),
-            F.when(~winner["is_stored"], F.array(winner["season"], stored_season)).alias("changed_seasons"),
-            F.bool_and("is_stored").alias("is_unchallenged"),
-        )
-        .where("NOT is_unchallenged")
-    )
 
+def _changes(versions: DataFrame, bucket: str) -> DataFrame:
+    """The plays whose offered version wins, with its ``season`` and the ``old_season`` of the stored one."""
+    winner = F.max(F.struct(*VERSION_ORDER, "is_stored", "season")).alias("winner")
+    old_season = F.max(F.when(F.col("is_stored"), F.col("season"))).alias("old_season")
+    contests = versions.groupBy(*PLAY_KEY, bucket).agg(winner, old_season)
+    return contests.where("NOT winner.is_stored").select(*PLAY_KEY, bucket, "winner.season", "old_season")
 
-def _without_losers(versions: DataFrame, contested: DataFrame) -> DataFrame:
-    """One row per play, given the plays that have several versions and the season of each one's winner."""
-    rivals = versions.join(contested, contested.columns, "left_semi")
-    winners = greatest_per_key(rivals, PLAY_KEY, [*VERSION_ORDER, "is_stored"]).hint("rebalance", "season")
-    return versions.join(contested, list(PLAY_KEY), "left_anti").unionByName(winners)
 
-
-def merge_plays(table: Table, batch: DataFrame) -> list[int]:
+def merge_plays(table: Table, batch: DataFrame, buckets_per_season: int = BUCKETS_PER_SEASON) -> list[int]:
     """Insert new plays, update corrected ones, and return the seasons that changed.
 
-    Versions are compared on their keys and version columns alone, and only seasons with a change are rewritten,
-    so a replayed batch writes nothing. Whole rows are grouped only for the few plays that have several versions.
-    A correction may move a play to another season.
+    Versions are compared on their keys and version columns alone, and only buckets with a change are rewritten, so a
+    replayed batch writes nothing. A correction may move a play to another season. ``buckets_per_season`` counts only
+    when the table is begun; a bucket should be a few gigabytes at most.
     """
+    table.finish_load()
     stored = table.read(if_absent=batch.schema)
-    with materialized(_contest(_all_versions(within_range_of(stored, batch, "game_id"), batch))) as outcomes:
-        changed = outcomes.select(F.explode("changed_seasons")).dropna().distinct()
-        seasons = sorted(season for (season,) in changed.collect())
-        if seasons:
-            with materialized(outcomes.where("n_versions > 1").select(*PLAY_KEY, "season")) as contested:
-                versions = _all_versions(stored, batch).where(F.col("season").isin(seasons))
-                table.replace_seasons(_without_losers(versions, contested).select(*stored.columns), seasons)
-    return seasons
+    buckets = (name for name in stored.columns if name.startswith(_BUCKET_PREFIX))
+    bucket = next(buckets, f"{_BUCKET_PREFIX}{buckets_per_season}")
+    n_buckets, layout = int(bucket.removeprefix(_BUCKET_PREFIX)), ("season", bucket)
+    batch = batch.withColumn(bucket, F.pmod(F.xxhash64("game_id"), F.lit(n_buckets)))
+    if not table.exists():
+        table.replace(latest_versions(batch).hint("rebalance", *layout), partition_by=layout)
+        return sorted(table.seasons())
+
+    touched = [number for (number,) in batch.select(bucket).distinct().collect()]
+    with materialized(_changes(_all_versions(stored.where(F.col(bucket).isin(touched)), batch), bucket)) as changes:
+        places = changes.select(F.explode(F.array("season", "old_season")), bucket).dropna().distinct().collect()
+        if places:
+            partitions = [f"season={season}/{bucket}={number}" for season, number in places]
+            unchanged = table.read(partitions=partitions).join(changes, list(PLAY_KEY), "left_anti")
+            winners = latest_versions(batch.join(changes, [*PLAY_KEY, "season"], "left_semi"))
+            table.replace_partitions(union_all([unchanged, winners.hint("rebalance", *layout)]), layout, partitions)
+    return sorted({season for season, _ in places})

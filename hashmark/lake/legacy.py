@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.operators.unions import union_tagged
-from hashmark.sources.foreign import read_indexed_csv, read_json_arrays
+from hashmark.sources.foreign import read_indexed_csv, read_json
 from hashmark.sources.schemas import PLAY_KEY, schema_of
 
-_READERS = {"csv": read_indexed_csv, "json": read_json_arrays}
+_READERS = {"csv": read_indexed_csv, "json": read_json}
 
 
 def read_legacy_plays(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The narrow extract of plays that the models and the warehouse read."""
+"""The narrow extract of plays for the models. Jobs read it when the silver layer is their ``data_dir``."""
 
 from collections.abc import Sequence
 
@@ -27,5 +27,5 @@ def build_extract(
     extract = project(bronze.read(if_absent=schema_of("pbp")).where(F.col("season").isin(*seasons)), columns)
     if dry_run:
         return DRY_RUN
-    silver.replace(extract, by_season="season" in columns)
+    silver.replace(extract, partition_by=["season"] if "season" in columns else [])
     return LOADED

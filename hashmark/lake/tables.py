@@ -1,53 +1,31 @@
-"""Where the lake's tables are, and how they are changed without ever being half-written.
+"""Where the lake's tables are, and how parts of them are replaced.
 
-Spark's overwrite mode deletes first and writes afterwards, so a failure in between loses the table, and files
-left by a crash look like data. Instead, every load is an ordinary Spark write into a new folder, followed by a
-small receipt that lists the folders which now make up the table:
+A table is an ordinary folder of files, perhaps in ``season=`` subfolders, that any reader can scan. New content is
+written beside the table and then renamed into place. What it replaces is kept there for a retention policy:
 
-    bronze/pbp/load=000001/season=2021/part-...
-    bronze/pbp/load=000001/season=2022/part-...     superseded
-    bronze/pbp/load=000002/season=2022/part-...
-    bronze/pbp/load=000002/_receipt.json
+    bronze/pbp/season=2021/part-...
+    bronze/pbp/season=2022/part-...
+    bronze/_pbp/loading/new/season=2022/part-...     a load in progress
+    bronze/_pbp/<time>/old/season=2022/part-...      what an earlier load replaced
 
-Readers follow the newest receipt. Output without one is discarded: nothing ever reads it. No file is changed or
-removed here; ``unused_folders`` tells a retention policy what may go. A table has one writer at a time.
+A table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hashmark.operators.columns import small_table
-from hashmark.operators.unions import union_all
 from hashmark.scratch import scratch_folder
 from hashmark.sources import filesystem
-from hashmark.sources.formats import read_files, write_files
+from hashmark.sources.formats import DESCRIPTION_FILE, Description, read_description, read_table, write_files
 
-_LOAD_PREFIX, _SEASON_PREFIX = "load=", "season="
-_RECEIPT = "_receipt.json"
-
-
-@dataclass(frozen=True)
-class _FileSet:
-    """Folders that one scan can read, as they share a format and a schema."""
-
-    file_format: str
-    columns: str
-    folders: list[str]
-
-
-@dataclass(frozen=True)
-class _Receipt:
-    file_sets: list[_FileSet] = field(default_factory=list)
-    last_batch: str | None = None
-
-
-def _season_of(folder: str) -> int | None:
-    _, found, season = folder.partition(_SEASON_PREFIX)
-    return int(season) if found else None
+_SEASON_PREFIX = "season="
+_FILE_SINK_LOG = "_spark_metadata"
 
 
 @dataclass(frozen=True)
@@ -57,98 +35,123 @@ class Table:
     spark: SparkSession
     path: str
 
-    def folders(self) -> list[str]:
-        """The folders that hold the table's rows, relative to its path."""
-        return [folder for file_set in self._receipt().file_sets for folder in file_set.folders]
+    @property
+    def loading_folder(self) -> str:
+        """Where a load writes until it is complete."""
+        layer, _, name = self.path.rpartition("/")
+        return f"{layer}/_{name}/loading"
 
     def exists(self) -> bool:
         """Whether anything is stored."""
-        return bool(self.folders())
+        return any(not name.startswith("_") for name in self._names())
 
     def seasons(self) -> set[int]:
         """The seasons that have rows, in a table that is stored by season."""
-        return {_season_of(folder) for folder in self.folders()} - {None}
+        folders = (name for name in self._names() if name.startswith(_SEASON_PREFIX) and self._names(name))
+        return {int(name.removeprefix(_SEASON_PREFIX)) for name in folders}
 
     def has_batch(self, batch: str) -> bool:
         """Whether ``batch`` was the last one written, so that a stream which repeats it must skip it."""
-        return self._receipt().last_batch == batch
-
-    def unused_folders(self) -> list[str]:
-        """Superseded and unfinished folders, relative to the table's path. Ask only while no load is running."""
-        used, unused = set(self.folders()), []
-        for load in self._loads():
-            unused += [folder for folder in self._season_folders(load) or [load] if folder not in used]
-        return sorted(set(unused) - {self._latest_receipt()[0]})
+        self.finish_load()
+        description = read_description(self.spark, self.path)
+        return description is not None and description.last_batch == batch
 
-    def read(self, if_absent: StructType | None = None, with_load: bool = False) -> DataFrame:
+    def read(self, if_absent: StructType | None = None, partitions: Iterable[str] | None = None) -> DataFrame:
         """The stored rows. An absent table is an error, or empty if ``if_absent`` gives it a schema.
 
-        ``with_load`` adds ``load``, the number of the load that wrote each row.
+        With ``partitions``, such as ``["season=2022"]``, no other folder is read or even listed.
         """
-        scans = []
-        for file_set in self._receipt().file_sets:
-            schema = StructType.fromDDL(file_set.columns + (", load int" if with_load else ""))
-            scans.append(read_files(self.spark, self.path, file_set.file_format, schema, file_set.folders))
-        if scans:
-            return union_all(scans)
-        if if_absent is None:
-            raise FileNotFoundError(f"No table is stored at {self.path}")
-        return small_table(self.spark, [], if_absent.toDDL())
+        if if_absent is not None and not filesystem.exists(self.spark, f"{self.path}/{DESCRIPTION_FILE}"):
+            return small_table(self.spark, [], if_absent.toDDL())
+        return read_table(self.spark, self.path, None if partitions is None else self._existing(partitions))
+
+    def read_touched(self, batch: DataFrame, partition_column: str, if_absent: StructType | None = None) -> DataFrame:
+        """The stored rows of the partitions in which ``batch`` has rows, whatever else the table holds."""
+        values = batch.select(partition_column).distinct().collect()
+        return self.read(if_absent, [f"{partition_column}={value}" for (value,) in values])
+
+    def declare(self, schema: StructType) -> None:
+        """Make sure that the table exists as Parquet and has these columns."""
+        description = self._widened(schema, "parquet")
+        if description != read_description(self.spark, self.path):
+            self._swap_in(None, description, (), [])
+
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add ``rows``, as Parquet."""
+        self.declare(rows.schema)
+        rows.write.parquet(self.path, mode="append", partitionBy=list(partition_by))
+
+    def append_batch(self, rows: DataFrame, batch: str, partition_by: Sequence[str] = ()) -> None:
+        """Add all of ``rows`` and remember them as ``batch``, or do neither."""
+        self._swap_in(rows, self._widened(rows.schema, "parquet")._replace(last_batch=batch), partition_by, [])
 
     def replace(
-        self, rows: DataFrame, file_format: str = "parquet", by_season: bool = False, batch: str | None = None
+        self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), batch: str | None = None
     ) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._write(rows, file_format, by_season, [], batch)
+        self._swap_in(rows, Description(file_format, rows.schema.toNullable().toDDL(), batch), partition_by, None)
 
-    def append(self, rows: DataFrame, by_season: bool = False, batch: str | None = None) -> None:
-        """Add ``rows``, as Parquet."""
-        self._write(rows, "parquet", by_season, self.folders(), batch)
-
-    def replace_seasons(self, rows: DataFrame, seasons: Iterable[int], file_format: str = "parquet") -> None:
-        """Make ``rows`` the content of ``seasons``. The files of other seasons are not touched."""
-        replaced = set(seasons)
-        kept = [folder for folder in self.folders() if _season_of(folder) not in replaced]
-        self._write(rows, file_format, True, kept, None)
-
-    def compact(self) -> None:
-        """Rewrite the table as one load of well-sized Parquet files, as is due now and then after many appends."""
-        if self.seasons():
-            self.replace(self.read().hint("rebalance", "season"), by_season=True)
-        else:
-            self.replace(self.read().hint("rebalance"))
-
-    def _write(self, rows: DataFrame, file_format: str, by_season: bool, kept: list[str], batch: str | None) -> None:
-        previous, keep = self._receipt(), set(kept)
-        number = max((int(name.removeprefix(_LOAD_PREFIX)) for name in self._loads()), default=0) + 1
-        load = f"{_LOAD_PREFIX}{number:06d}"
-        write_files(rows, f"{self.path}/{load}", file_format, "season" if by_season else None)
-
-        layouts = {(old.file_format, old.columns): sorted(keep.intersection(old.folders)) for old in previous.file_sets}
-        written = self._season_folders(load) if by_season else [load]
-        layouts.setdefault((file_format, rows.schema.toNullable().toDDL()), []).extend(written)
-        file_sets = [_FileSet(*layout, folders) for layout, folders in layouts.items() if folders]
-        receipt = _Receipt(file_sets, batch or previous.last_batch)
-        filesystem.write_text(self.spark, f"{self.path}/{load}/{_RECEIPT}", json.dumps(asdict(receipt)))
-
-    def _loads(self) -> list[str]:
-        names = (name for name in filesystem.list_names(self.spark, self.path) if name.startswith(_LOAD_PREFIX))
-        return sorted(names, key=lambda name: int(name.removeprefix(_LOAD_PREFIX)))
-
-    def _season_folders(self, load: str) -> list[str]:
-        names = filesystem.list_names(self.spark, f"{self.path}/{load}")
-        return [f"{load}/{name}" for name in names if name.startswith(_SEASON_PREFIX)]
-
-    def _latest_receipt(self) -> tuple[str | None, _Receipt]:
-        for load in reversed(self._loads()):
-            text = filesystem.read_text(self.spark, f"{self.path}/{load}/{_RECEIPT}")
-            if text is not None:
-                stored = json.loads(text)
-                return load, _Receipt([_FileSet(**file_set) for file_set in stored["file_sets"]], stored["last_batch"])
-        return None, _Receipt()
-
-    def _receipt(self) -> _Receipt:
-        return self._latest_receipt()[1]
+    def replace_partitions(
+        self, rows: DataFrame, partition_by: Sequence[str], partitions: Iterable[str], file_format: str = "parquet"
+    ) -> None:
+        """Make ``rows`` the content of ``partitions``. The files of the others are not touched."""
+        if filesystem.exists(self.spark, f"{self.path}/{_FILE_SINK_LOG}"):
+            raise ValueError(f"{self.path} is written by a stream, and Spark would not see files from anyone else.")
+        self._swap_in(rows, self._widened(rows.schema, file_format), partition_by, partitions)
+
+    def finish_load(self) -> None:
+        """Rename a completely written load into place, also after a crash half-way. Set an incomplete one aside."""
+        spark, loading = self.spark, self.loading_folder
+        if not filesystem.exists(spark, loading):
+            return
+        outgoing, incoming = json.loads(filesystem.read_text(spark, f"{loading}/renames.json") or "[[], []]")
+        renames = [(f"{self.path}/{name}", f"{loading}/old/{name}") for name in outgoing]
+        renames += [(f"{loading}/new/{name}", f"{self.path}/{name}") for name in incoming]
+        for source, target in renames:
+            if not filesystem.exists(spark, target):
+                filesystem.rename(spark, source, target)
+        filesystem.rename(spark, loading, f"{loading.rpartition('/')[0]}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}")
+
+    def _swap_in(
+        self, rows: DataFrame | None, description: Description, partition_by: Sequence[str], replaced: Iterable[str] | None
+    ) -> None:
+        self.finish_load()
+        new = f"{self.loading_folder}/new"
+        if rows is not None:
+            write_files(rows, new, description.file_format, *partition_by)
+        filesystem.write_text(self.spark, f"{new}/{DESCRIPTION_FILE}", json.dumps(description._asdict()))
+        outgoing = self._names() if replaced is None else self._existing([*replaced, DESCRIPTION_FILE])
+        renames = json.dumps([outgoing, list(self._incoming("", set(outgoing)))])
+        filesystem.write_text(self.spark, f"{self.loading_folder}/renames.json", renames)
+        self.finish_load()
+
+    def _incoming(self, folder: str, outgoing: Collection[str]) -> Iterator[str]:
+        """The new folders whose place is free, and the single new files of those that the table keeps."""
+        for name in filesystem.list_names(self.spark, f"{self.loading_folder}/new/{folder}"):
+            if folder + name in outgoing or not self._existing([folder + name]):
+                yield folder + name
+            elif "=" in name:
+                yield from self._incoming(f"{folder}{name}/", outgoing)
+
+    def _widened(self, schema: StructType, file_format: str) -> Description:
+        """The table's description once it also holds rows of ``schema``."""
+        self.finish_load()
+        stored = read_description(self.spark, self.path)
+        if stored is None:
+            return Description(file_format, schema.toNullable().toDDL())
+        if stored.file_format != file_format:
+            raise ValueError(f"{self.path} is stored as {stored.file_format} and cannot take {file_format} files.")
+        known = StructType.fromDDL(stored.columns)
+        if file_format in ("csv", "zip") and schema.names != known.names:
+            raise ValueError(f"The columns of {self.path} cannot change, as it is stored as {file_format}.")
+        further = [field for field in schema.toNullable() if field.name not in known.names]
+        return stored._replace(columns=StructType([*known, *further]).toDDL())
+
+    def _names(self, folder: str = "") -> list[str]:
+        return filesystem.list_names(self.spark, f"{self.path}/{folder}")
+
+    def _existing(self, names: Iterable[str]) -> list[str]:
+        return [name for name in names if filesystem.exists(self.spark, f"{self.path}/{name}")]
 
 
 @dataclass(frozen=True)

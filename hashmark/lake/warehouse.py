@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hashmark.football.players import DESCRIPTIVE_COLUMNS
 from hashmark.football.teams import per_side, preseason_win_totals, quoted_spread
 from hashmark.functions import spread
-from hashmark.lake.corrections import latest_versions
+from hashmark.functions.text import parse_decimal
 from hashmark.lake.tables import Lake
 from hashmark.operators.columns import quoted
 from hashmark.operators.ordering import greatest_per_key
@@ -38,7 +38,7 @@ _BIOGRAPHY = ("player_name", "position", "birth_date", "college", "rookie_year",
 def game_dimension(plays: DataFrame, lines: DataFrame) -> DataFrame:
     """Each game as most of its plays describe it, with the home side's cover margin and the quoted spreads."""
     descriptions = plays.groupBy("game_id", "season", *_GAME_COLUMNS).count()
-    quote = quoted_spread(F.col("line").try_cast("double"))
+    quote = quoted_spread(parse_decimal(F.col("line").cast("string")))
     quotes = lines.groupBy("game_id").agg(F.min(quote).alias("quote_min"), F.max(quote).alias("quote_max"))
     return (
         greatest_per_key(descriptions, ["game_id"], ["count"])
@@ -78,13 +78,13 @@ def player_dimension(rosters: DataFrame, weekly: DataFrame) -> DataFrame:
 
 
 def play_facts(plays: DataFrame) -> DataFrame:
-    """The latest version of each play, with the offense's standing and final margin against the spread."""
+    """Each play with the offense's standing and final margin against the spread."""
     side, line = F.col("posteam_type"), F.col("spread_line")
     standings = {
         "spread_line_differential": spread.spread_line_differential(side, line, F.col("score_differential")),
         "cover_margin": spread.cover_margin(side, line, F.col("result")),
     }
-    return latest_versions(plays.withColumns(standings).drop(*_GAME_COLUMNS))
+    return plays.withColumns(standings).drop(*_GAME_COLUMNS)
 
 
 def player_week_facts(weekly: DataFrame) -> DataFrame:
@@ -93,16 +93,15 @@ def player_week_facts(weekly: DataFrame) -> DataFrame:
 
 
 def publish(lake: Lake, database: str, tables: Mapping[str, DataFrame]) -> None:
-    """Store tables in the warehouse layer and switch the database's views to them, without a gap for readers."""
+    """Store tables in the warehouse layer and give the database a view of each."""
 
     def publish_one(name: str, rows: DataFrame) -> None:
         table = lake.warehouse(name)
-        table.replace(rows, by_season=name in _STORED_BY_SEASON)
+        table.replace(rows, partition_by=["season"] if name in _STORED_BY_SEASON else [])
         if not table.exists():
             # Without rows there is no season folder, and the view needs a file to take its columns from.
             table.replace(rows)
-        load_folder = table.folders()[0].partition("/")[0]
-        files = quoted(filesystem.qualify(lake.spark, f"{table.path}/{load_folder}"))
+        files = quoted(filesystem.qualify(lake.spark, table.path))
         lake.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS SELECT * FROM parquet.{files}")
 
     location = filesystem.qualify(lake.spark, f"{lake.root}/catalog")
@@ -119,7 +118,7 @@ def load_warehouse(
     lines: DataFrame,
     win_totals: DataFrame,
 ) -> None:
-    """Build and publish all tables of ``WAREHOUSE_KEYS``."""
+    """Build and publish all tables of ``WAREHOUSE_KEYS``. ``plays`` has one version of each play."""
     independent = {
         "dim_game": game_dimension(plays, lines),
         "dim_player": player_dimension(rosters, weekly),

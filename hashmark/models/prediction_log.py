@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from hashmark.lake.tables import Table
 from hashmark.models.boosting import BoostedClassifier
 from hashmark.models.cover import score_states
-from hashmark.operators.joins import within_range_of
 
 _REQUEST_STAMP = ("state_id", "asked_at")
 
@@ -31,8 +30,10 @@ def log_entries(states: DataFrame, model: BoostedClassifier) -> DataFrame:
 def log_new_requests(log: Table, states: DataFrame, model: BoostedClassifier) -> None:
     """Score and append the requests that are not in the log yet, so that delivering one again changes nothing.
 
-    A repeated delivery keeps its ``asked_at``, so only that stretch of the log is searched.
+    The log is stored by ``asked_week``. A repeated delivery keeps its ``asked_at``, so only the weeks of ``states``
+    are searched, however long the log is.
     """
-    if log.exists():
-        states = states.distinct().join(within_range_of(log.read(), states, "asked_at"), "state_id", "left_anti")
-    log.append(log_entries(states, model))
+    week = F.trunc(F.col("asked_at").cast("date"), "week")
+    logged = log.read_touched(states.select(week.alias("asked_week")), "asked_week", states.schema)
+    entries = log_entries(states.distinct().join(logged, "state_id", "left_anti"), model)
+    log.append(entries.withColumn("asked_week", week).hint("rebalance", "asked_week"), ["asked_week"])

@@ -1,11 +1,13 @@
-"""Joins that stay balanced when one key holds much of a table, and cheap when a small batch meets a large one."""
+"""Joins that stay balanced when one key holds much of a table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.functions.basic import all_present
 from hashmark.operators.columns import small_table
+from hashmark.scratch import materialize
 from hashmark.session import shuffle_partitions
 
 # A key is hot if it holds more than a thousandth of the rows, so there are fewer than a thousand hot keys.
@@ -45,12 +47,28 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: S
     return salted.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
-def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose ``column`` lies between the batch's least and greatest value; no others can match it.
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_piece: int = 500) -> DataFrame:
+    """Left-join two file scans in which a key may have so many rows that no task could produce all their pairs.
 
-    Rows that arrive together have neighbouring ids and times, so the scan can skip most stored files.
+    Adaptive execution goes by the size of the input and cannot see that. So each side of a large key is dealt into
+    pieces, every left piece meets every right piece, and the number of tasks is fixed so that they stay apart. Rows
+    are dealt by their place in the scan, which a retried task repeats exactly and which also spreads equal rows.
     """
-    if stored.isLocal():
-        return stored
-    ends = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return stored.where(F.col(column).between(*(F.lit(end).cast(batch.schema[column].dataType) for end in ends)))
+    tagged = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    pieces = tagged.dropna().groupBy(*keys).agg(
+        F.ceil(F.count_if("_is_left") / rows_per_piece).alias("_n_left"),
+        F.ceil(F.count_if(~F.col("_is_left")) / rows_per_piece).alias("_n_right"),
+    )
+    large = materialize(pieces.where(F.greatest("_n_left", "_n_right") > 1))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = rows.withColumn("_place", F.xxhash64(F.monotonically_increasing_id())).join(large, list(keys), "left")
+        n_own, n_other = (F.greatest(f"_n{side}", F.lit(1)) for side in (own, other))
+        # Rows with a null key match nothing, so they may go anywhere.
+        piece = F.when(all_present(*keys), F.pmod("_place", n_own)).otherwise(F.col("_place"))
+        copies = sized.select(*rows.columns, piece.alias(own), F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other))
+        return copies.repartition(shuffle_partitions(rows.sparkSession), *keys, "_left", "_right")
+
+    # A forced merge join keeps Spark from broadcasting millions of rows because their files are small.
+    matches = dealt(right, "_right", "_left").hint("merge")
+    return dealt(left, "_left", "_right").join(matches, [*keys, "_left", "_right"], "left").drop("_left", "_right")

@@ -15,7 +15,7 @@ from hashmark.sources.landing import read_dataset
 
 
 def _feed_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_by_season(feed_win_probabilities(read_dataset(spark, data_dir, "pbp")))
+    return split_by_season(feed_win_probabilities(read_dataset(spark, data_dir, "pbp", having=["vegas_wp"])))
 
 
 def eval_calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from hashmark.sources.landing import read_dataset, read_delivery
 from hashmark.sources.schemas import PLAY_KEY
 
 
-def _export(rows: DataFrame, path: str, file_format: str, partition_by: str | None = None) -> DataFrame:
-    write_files(rows, path, file_format, partition_by)
+def _export(rows: DataFrame, path: str, file_format: str, *partition_by: str) -> DataFrame:
+    write_files(rows, path, file_format, *partition_by)
     return read_files(rows.sparkSession, path, file_format, rows.schema)
 
 
@@ -21,7 +21,7 @@ def export_plays_csv(spark: SparkSession, data_dir: str, *, output_dir: str | No
 
     Null and empty text are both written as empty cells, and come back as null.
     """
-    plays = use_all_cores(read_delivery(spark, data_dir, "pbp"), "season")
+    plays = read_delivery(spark, data_dir, "pbp").hint("rebalance", "season")
     return _export(plays, f"{output_folder(spark, output_dir)}/plays_csv", "csv", "season")
 
 

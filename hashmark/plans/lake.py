@@ -1,13 +1,14 @@
 """Jobs that load, check and describe the lake. Each returns what it stored, as read back."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from hashmark.functions.dates import is_before
 from hashmark.lake import audit, bronze, silver, warehouse
+from hashmark.lake.corrections import BUCKETS_PER_SEASON, merge_plays
 from hashmark.lake.tables import Lake
 from hashmark.operators.columns import columns_of_type, small_table
 from hashmark.operators.grain import audit_grain
@@ -19,13 +20,8 @@ from hashmark.sources.schemas import GRAINS, schema_of
 
 CURRENT_SEASON = ALL_SEASONS[-1]
 
-# When the lake was first filled. Plays that landed later are left to the loads after it.
-FIRST_LOAD_AT = "2022-12-01"
-
-
-def _load_as_of(lake: Lake, plays: DataFrame, moment: str) -> list[bronze.SeasonPlan]:
-    landed = plays.where(is_before(F.col("landed_at"), moment))
-    return bronze.load_seasons(landed, lake.bronze("pbp"), ALL_SEASONS, CURRENT_SEASON)
+# The silver tables of plays. Both are named after the dataset, so that their folders can be a job's ``data_dir``.
+MODELLING_PLAYS, LATEST_PLAYS = "pbp", "latest/pbp"
 
 
 def _load_all_plays(lake: Lake, data_dir: str) -> None:
@@ -36,8 +32,8 @@ def _copy_whole(lake: Lake, data_dir: str, dataset: str) -> None:
     bronze.load_snapshot(read_delivery(lake.spark, data_dir, dataset), lake.bronze(dataset))
 
 
-def _refresh_snapshot(lake: Lake, data_dir: str, dataset: str) -> DataFrame:
-    rows = bronze.prepare_snapshot(lake.spark, data_dir, dataset, ALL_SEASONS)
+def _refresh_snapshot(lake: Lake, data_dir: str, dataset: str, seasons: Sequence[int] | None = ALL_SEASONS) -> DataFrame:
+    rows = bronze.prepare_snapshot(lake.spark, data_dir, dataset, seasons)
     bronze.load_snapshot(rows, lake.bronze(dataset))
     return lake.bronze(dataset).read(if_absent=rows.schema)
 
@@ -51,33 +47,39 @@ def _number_or_text(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns(pairs).drop(*columns)
 
 
-def load_pbp_seasons(
-    spark: SparkSession, data_dir: str, *, lake_root: str | None = None, first_load_at: str = FIRST_LOAD_AT
-) -> DataFrame:
-    """Load plays by season as of ``first_load_at`` and again now; report both actions and what each season holds.
+def load_pbp_seasons(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
+    """Load plays into bronze by season; report each season's action and what it holds.
 
     Past seasons never change, so they are written once and late rows do not reach them. Only the current season is
     replaced.
     """
-    lake, plays = Lake.at(spark, lake_root), read_delivery(spark, data_dir, "pbp", ALL_SEASONS)
-    first = _load_as_of(lake, plays, first_load_at)
-    second = bronze.load_seasons(plays, lake.bronze("pbp"), ALL_SEASONS, CURRENT_SEASON)
-    return bronze.season_report(lake.bronze("pbp"), first_action=first, second_action=second).drop("yards")
+    table, plays = Lake.at(spark, lake_root).bronze("pbp"), read_delivery(spark, data_dir, "pbp", ALL_SEASONS)
+    return bronze.season_report(table, action=bronze.load_seasons(plays, table, ALL_SEASONS, CURRENT_SEASON))
 
 
 def plan_pbp_load(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
-    """Dry run: what a load of all plays would do to each season of a lake, or of the lake as it was first filled.
+    """Dry run: what a load of all plays would do to each season of the lake.
 
-    The current season is taken from the newest play's landing time. Planning itself writes nothing.
+    The current season is taken from the newest play's landing time. Nothing is written.
     """
-    lake, plays = Lake.at(spark, lake_root), read_delivery(spark, data_dir, "pbp")
-    if lake_root is None:
-        _load_as_of(lake, plays, FIRST_LOAD_AT)
-    plan = bronze.plan_seasons(plays, lake.bronze("pbp"), ALL_SEASONS, bronze.latest_season(plays))
+    table, plays = Lake.at(spark, lake_root).bronze("pbp"), read_delivery(spark, data_dir, "pbp")
+    plan = bronze.plan_seasons(plays, table, ALL_SEASONS, bronze.latest_season(plays))
     columns = "season int, source_rows bigint, is_stored boolean, is_current boolean, action string"
     return small_table(spark, plan, columns)
 
 
+def merge_play_corrections(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None, buckets_per_season: int = BUCKETS_PER_SEASON
+) -> DataFrame:
+    """Merge the landed plays of any season into the silver table that holds the latest version of each play.
+
+    An older version never replaces a newer one, so deliveries may come in any order and more than once.
+    """
+    table = Lake.at(spark, lake_root).silver(LATEST_PLAYS)
+    merge_plays(table, read_delivery(spark, data_dir, "pbp"), buckets_per_season)
+    return table.read()
+
+
 def load_player_seasonal(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Roll weekly player stats up to seasons and replace their bronze snapshot.
 
@@ -127,8 +129,8 @@ def build_silver_plays(spark: SparkSession, data_dir: str, *, lake_root: str | N
     lake, columns = Lake.at(spark, lake_root), silver.modelling_columns()
     _load_all_plays(lake, data_dir)
     for seasons in (ALL_SEASONS, [CURRENT_SEASON]):
-        silver.build_extract(lake.bronze("pbp"), lake.silver("plays"), seasons, columns)
-    return lake.silver("plays").read(if_absent=schema_of("pbp")).select(*columns)
+        silver.build_extract(lake.bronze("pbp"), lake.silver(MODELLING_PLAYS), seasons, columns)
+    return lake.silver(MODELLING_PLAYS).read(if_absent=schema_of("pbp")).select(*columns)
 
 
 def lake_manifest(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
@@ -155,21 +157,19 @@ def audit_table_grains(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_to_warehouse(
     spark: SparkSession, data_dir: str, *, lake_root: str | None = None, database: str = "football"
 ) -> DataFrame:
-    """Take all feeds through bronze and silver into a star schema in ``database``; count its rows and keys.
+    """Take all feeds of every season through the lake into a star schema in ``database``; count its rows and keys.
 
-    Unlike the lake, the warehouse holds one row per key, so end users can join and sum without knowing about
-    corrections.
+    Plays come from the silver table of latest versions, so a rerun takes in corrections of past seasons too. The
+    warehouse holds one row per key, so end users can join and sum without knowing about them.
     """
     lake = Lake.at(spark, lake_root)
 
     def silver_plays() -> DataFrame:
-        _load_all_plays(lake, data_dir)
-        columns, extract = [*silver.modelling_columns(), "yards_gained", "landed_at"], lake.silver("play_versions")
-        extract.replace(lake.bronze("pbp").read(if_absent=schema_of("pbp")).select(*columns))
-        return extract.read()
+        latest = merge_play_corrections(spark, data_dir, lake_root=lake.root)
+        return latest.select(*silver.modelling_columns(), "yards_gained", "landed_at")
 
     datasets = ("player_weekly", "rosters", "sc_lines", "win_totals")
-    snapshots = [partial(_refresh_snapshot, lake, data_dir, name) for name in datasets]
+    snapshots = [partial(_refresh_snapshot, lake, data_dir, name, seasons=None) for name in datasets]
     warehouse.load_warehouse(lake, database, *run_together(spark, [silver_plays, *snapshots]))
     checks = {
         name: audit_grain(spark.table(f"{database}.{name}").select(*keys), keys).select("n_rows", "n_keys")

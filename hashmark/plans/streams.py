@@ -36,8 +36,8 @@ def stream_plays_to_bronze(spark: SparkSession, data_dir: str, *, lake_root: str
     """Append plays to the season-partitioned bronze table exactly once, and total what it holds per season."""
     plays, table = read_delivery(spark, data_dir, "pbp"), Lake.at(spark, lake_root).bronze("pbp")
     _require_empty(table)
-    replay(use_all_cores(plays, "season"), partial(append_by_season, table))
-    return season_totals(table.read(if_absent=plays.schema))
+    replay(plays.hint("rebalance", "season"), partial(append_by_season, table))
+    return season_totals(table.read())
 
 
 def stream_cover_features(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
@@ -76,7 +76,7 @@ def stream_score_game_states(
     model = cover.saved_model(spark, data_dir, model_dir, three_way=True)
     log = Lake.at(spark, lake_root).audit("predictions")
     replay(read_dataset(spark, data_dir, "game_states"), partial(log_requests, log, model))
-    return log.read().drop("query", "result")
+    return log.read().drop("query", "result", "asked_week")
 
 
 def stream_draft_wins(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:

@@ -69,17 +69,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def use_all_cores(scan: DataFrame, *together: str) -> DataFrame:
+def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a file scan over the cores ahead of expensive per-row work.
 
     A scan that already has a split for at least every second core is left alone, so large inputs are never
-    shuffled for this. Rows that are equal in the ``together`` columns go to as few tasks as their size allows.
-    Use those only ahead of a write: an aggregate by the same columns would keep a hot value from being split.
+    shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.hint("rebalance", *together) if together else scan.repartition(cores)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -24,6 +24,12 @@ def _is_not_found(spark: SparkSession, error: Py4JJavaError) -> bool:
     return is_instance_of(spark.sparkContext._gateway, error.java_exception, "java.io.FileNotFoundException")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    store, location = _locate(spark, path)
+    return store.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     store, location = _locate(spark, folder)
@@ -110,12 +116,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return store.getContentSummary(location).getLength()
 
 
-def move_into(spark: SparkSession, path: str, folder: str) -> None:
-    """Move a file or folder into ``folder``, keeping its name."""
-    store, source = _locate(spark, path)
-    _, target = _locate(spark, f"{folder}/{source.getName()}")
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is free."""
+    (store, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    store.mkdirs(target.getParent())
     if store.exists(target) or not store.rename(source, target):
-        raise OSError(f"Could not move {path} into {folder}")
+        raise OSError(f"Could not rename {path} to {new_path}")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

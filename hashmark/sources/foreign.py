@@ -86,11 +86,28 @@ def _narrowed(rows: DataFrame, schema: StructType) -> DataFrame:
     return nan_to_null(rows).withColumns(whole)
 
 
+def csv_columns(spark: SparkSession, path: str) -> StructType:
+    """The named columns of CSV files, all as text."""
+    header = spark.read.load(path, "csv", **CSV_DIALECT, **_WHOLE_FILES).schema
+    return StructType([field for place, field in enumerate(header) if field.name != f"_c{place}"])
+
+
 def read_indexed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read older CSV files, which start with an unnamed row number and write whole numbers as ``68.0``."""
+    """Read CSV files that may start with an unnamed row number and may write whole numbers as ``68.0``."""
     return _narrowed(read_csv_by_header(spark, path, _widened(schema)), schema)
 
 
-def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read older JSON files, which each hold one array of rows and write whole numbers as ``68.0``."""
-    return _narrowed(spark.read.options(**_WHOLE_FILES).json(path, _widened(schema)), schema)
+def holds_json_arrays(spark: SparkSession, path: str) -> bool:
+    """Whether JSON files each hold one array of rows, and not one row per line."""
+    lines = spark.read.text(path, lineSep="{", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    return any("[" in line for (line,) in lines.take(1))
+
+
+def json_columns(spark: SparkSession, path: str, in_arrays: bool) -> StructType:
+    """The columns that any row of JSON files has. This reads the files."""
+    return spark.read.options(**_WHOLE_FILES | {"multiLine": in_arrays}).json(path).schema
+
+
+def read_json(spark: SparkSession, path: str, schema: StructType, in_arrays: bool = True) -> DataFrame:
+    """Read JSON files that may write whole numbers as ``68.0``."""
+    return _narrowed(spark.read.options(**_WHOLE_FILES | {"multiLine": in_arrays}).json(path, _widened(schema)), schema)

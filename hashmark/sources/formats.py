@@ -1,14 +1,20 @@
 """Writing and reading tables as CSV, JSON, Parquet or zipped CSV. Writers never replace an existing folder."""
 
+import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hashmark.operators.columns import small_table
 from hashmark.session import wide_rows
+from hashmark.sources import filesystem
 from hashmark.sources.zip_csv import read_zip, write_zip
 
 FILE_FORMATS = ("csv", "json", "parquet", "zip")
+# Readers skip names that begin with an underscore.
+DESCRIPTION_FILE = "_table.json"
 
 _MICROSECONDS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -46,8 +52,8 @@ def check_format(file_format: str) -> None:
         raise UnsupportedFormatError(f"Unsupported file format {file_format!r}; use one of {', '.join(FILE_FORMATS)}.")
 
 
-def write_files(rows: DataFrame, path: str, file_format: str, partition_by: str | None = None) -> None:
-    """Write ``rows`` into a new folder, with one subfolder per value of ``partition_by`` if that is given.
+def write_files(rows: DataFrame, path: str, file_format: str, *partition_by: str) -> None:
+    """Write ``rows`` into a new folder, with subfolders for the values of the columns ``partition_by``.
 
     JSON has one object per line and explicit nulls. CSV has a header, no index, and empty cells for null and
     for empty text.
@@ -55,9 +61,9 @@ def write_files(rows: DataFrame, path: str, file_format: str, partition_by: str
     check_format(file_format)
     with wide_rows(rows.sparkSession):
         if file_format == "zip":
-            write_zip(rows, path, partition_by)
+            write_zip(rows, path, *partition_by)
         else:
-            rows.write.save(path, file_format, partitionBy=partition_by, **_WRITE_OPTIONS[file_format])
+            rows.write.save(path, file_format, partitionBy=list(partition_by), **_WRITE_OPTIONS[file_format])
 
 
 def read_files(
@@ -72,6 +78,30 @@ def read_files(
     return rows.to(schema.toNullable())
 
 
+class Description(NamedTuple):
+    """What CSV and JSON files do not say about their table, and the last streaming batch that it took in."""
+
+    file_format: str
+    columns: str
+    last_batch: str | None = None
+
+
+def read_description(spark: SparkSession, path: str) -> Description | None:
+    """The description in a table's folder, if there is one."""
+    text = filesystem.read_text(spark, f"{path}/{DESCRIPTION_FILE}")
+    return None if text is None else Description(**json.loads(text))
+
+
+def read_table(spark: SparkSession, path: str, subfolders: Sequence[str] | None = None) -> DataFrame:
+    """Read a folder, or some subfolders of it, by its description."""
+    description = read_description(spark, path)
+    if description is None:
+        raise FileNotFoundError(f"No table is stored at {path}")
+    if subfolders == []:
+        return small_table(spark, [], description.columns)
+    return read_files(spark, path, description.file_format, StructType.fromDDL(description.columns), subfolders)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a report into a new folder of CSV files."""
     write_files(rows, path, "csv")

@@ -1,37 +1,66 @@
-"""Reading the datasets as the feeds landed them: one Parquet file or folder, ``<dataset>.parquet``, each."""
+"""Reading the datasets of a folder, whether the feeds landed them there or it is a layer of the lake.
 
-from collections.abc import Iterable
+A dataset is the first of these that exists: the file or folder ``<dataset>.parquet``, ``<dataset>.json`` (objects on
+lines, or arrays of them) or ``<dataset>.csv``, or the lake table ``<dataset>``.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hashmark.operators.columns import nan_to_null, require_columns
+from hashmark.functions.basic import all_present
+from hashmark.operators.columns import nan_to_null, quoted, require_columns
+from hashmark.sources import filesystem, foreign
+from hashmark.sources.formats import read_table
 from hashmark.sources.schemas import DECLARED_DATASETS, schema_of
 
 
-def _path(data_dir: str, dataset: str) -> str:
-    return f"{data_dir}/{dataset}.parquet"
+def _open(spark: SparkSession, stem: str) -> tuple[StructType, Callable[[StructType], DataFrame]]:
+    """The columns that any file of a dataset has, and a function that reads them with given types."""
+    if filesystem.exists(spark, path := f"{stem}.parquet"):
+        return spark.read.parquet(path, mergeSchema=True).schema, partial(spark.read.load, path, "parquet")
+    if filesystem.exists(spark, path := f"{stem}.json"):
+        in_arrays = foreign.holds_json_arrays(spark, path)
+        return foreign.json_columns(spark, path, in_arrays), partial(foreign.read_json, spark, path, in_arrays=in_arrays)
+    if filesystem.exists(spark, path := f"{stem}.csv"):
+        return foreign.csv_columns(spark, path), partial(foreign.read_indexed_csv, spark, path)
+    stored = read_table(spark, stem)
+    return stored.schema, lambda types: stored.select(*(F.col(quoted(each.name)).cast(each.dataType) for each in types))
+
+
+def _declared(dataset: str) -> StructType:
+    return schema_of(dataset) if dataset in DECLARED_DATASETS else StructType()
 
 
-def _read(spark: SparkSession, path: str, schema: StructType, seasons: Iterable[int] | None) -> DataFrame:
-    rows = spark.read.schema(schema).parquet(path)
-    return nan_to_null(rows if seasons is None else rows.where(F.col("season").isin(list(seasons))))
+def _of_seasons(rows: DataFrame, seasons: Iterable[int] | None) -> DataFrame:
+    return rows if seasons is None else rows.where(F.col("season").isin(list(seasons)))
 
 
-def read_dataset(spark: SparkSession, data_dir: str, dataset: str, seasons: Iterable[int] | None = None) -> DataFrame:
-    """Read the declared columns of a dataset, whole or for some seasons, with NaN turned into null."""
-    return _read(spark, _path(data_dir, dataset), schema_of(dataset), seasons)
+def read_dataset(
+    spark: SparkSession, data_dir: str, dataset: str, seasons: Iterable[int] | None = None, having: Sequence[str] = ()
+) -> DataFrame:
+    """Read the declared columns of a dataset, whole or for some seasons, with NaN turned into null.
+
+    A column that the files lack is left out, so that exactly the jobs which need it fail, and name it. Only rows
+    with a value in all the columns ``having`` are read.
+    """
+    found, read = _open(spark, f"{data_dir}/{dataset}")
+    rows = _of_seasons(read(StructType([field for field in schema_of(dataset) if field.name in found.names])), seasons)
+    if not having:
+        return nan_to_null(rows)
+    # A filter reaches the files only if it comes before NaN is replaced.
+    return nan_to_null(rows.where(all_present(*having))).where(all_present(*having))
 
 
 def read_delivery(spark: SparkSession, data_dir: str, dataset: str, seasons: Iterable[int] | None = None) -> DataFrame:
-    """Like ``read_dataset``, after a look at the files: a missing column is an error, and further ones come along.
+    """Like ``read_dataset``, for loading: a missing column is an error, and the further ones of any file come along.
 
     This also reads the lookups that have no declared schema, such as officials, draft picks and id maps.
     """
-    path = _path(data_dir, dataset)
-    declared = schema_of(dataset) if dataset in DECLARED_DATASETS else StructType()
-    found = spark.read.parquet(path).schema
+    (found, read), declared = _open(spark, f"{data_dir}/{dataset}"), _declared(dataset)
     require_columns(found.names, declared.names)
     further = [field for field in found if field.name not in declared.names]
-    return _read(spark, path, StructType([*declared, *further]), seasons)
+    return nan_to_null(_of_seasons(read(StructType([*declared, *further])), seasons))

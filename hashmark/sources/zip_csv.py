@@ -7,7 +7,6 @@ table nor an archive is ever held in memory whole.
 import zipfile
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,18 +19,15 @@ from pyspark.sql.types import StructType
 
 from hashmark.session import ship_with_tasks
 from hashmark.sources import filesystem
+from hashmark.sources.filesystem import arrow_location
 
 ship_with_tasks(__name__)
+ship_with_tasks(filesystem.__name__)
 
 _COMPRESSION_LEVEL = 3
 _READ_BLOCK_BYTES = 16 << 20
 
 
-def _locate(qualified_path: str) -> tuple[pa.fs.FileSystem, str]:
-    scheme, _, rest = qualified_path.partition(":")
-    return pa.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 @contextmanager
 def _archive_writer(store: pa.fs.FileSystem, folder: str, schema: pa.Schema) -> Iterator[pa.csv.CSVWriter]:
     """Write under a hidden name, then take the partition's name, so that a retried task cannot double rows."""
@@ -48,23 +44,25 @@ def _archive_writer(store: pa.fs.FileSystem, folder: str, schema: pa.Schema) ->
     store.move(attempt, f"{folder}/{name}.zip")
 
 
-def _by_subfolder(batch: pa.RecordBatch, column: str | None) -> Iterator[tuple[str, pa.RecordBatch]]:
-    if column is None:
+def _by_subfolder(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    if not columns:
         yield "", batch
         return
+    column, *inner_columns = columns
     values = batch[column].unique()
     for index, value in enumerate(values):
-        yield f"/{column}={value}", batch.filter(pc.is_in(batch[column], values.slice(index, 1)))
+        for inner, part in _by_subfolder(batch.filter(pc.is_in(batch[column], values.slice(index, 1))), inner_columns):
+            yield f"/{column}={value}{inner}", part
 
 
-def write_zip(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_zip(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write ``rows`` into a new folder, as archives that each hold one CSV file with a header of all columns."""
     filesystem.require_unused(rows.sparkSession, path)
     filesystem.make_folder(rows.sparkSession, path)
     target = filesystem.qualify(rows.sparkSession, path)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = _locate(target)
+        store, folder = arrow_location(target)
         writers: dict[str, pa.csv.CSVWriter] = {}
         with ExitStack() as archives:
             for batch in batches:
@@ -93,7 +91,7 @@ def read_zip(spark: SparkSession, paths: Sequence[str], schema: StructType) -> D
                 strings_can_be_null=True,
             ),
         )
-        store, location = _locate(path)
+        store, location = arrow_location(path)
         with store.open_input_file(location) as stream, zipfile.ZipFile(stream) as archive:
             for name in archive.namelist():
                 if name.endswith(".csv"):

@@ -2,23 +2,28 @@
 
 One feature depends on the game's first kickoff, which may come after the game's other plays. When it changes who
 received, that game's stored rows are written again with a higher ``revision``, and readers skip the older ones.
-So a batch writes only its own plays and those of the games it revises.
+So a batch writes only its own plays and those of the games it revises. Both tables are stored by the start
+of the game id, which is its season, and a batch reads only the folders of its own games.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hashmark.football import features
 from hashmark.football.features import COVER_FEATURES, FRAME_HEAD
 from hashmark.lake.tables import Lake, Table
-from hashmark.operators.joins import lookup_join, within_range_of
+from hashmark.operators.joins import lookup_join
 from hashmark.scratch import materialized
 from hashmark.streaming.sinks import for_each_batch
 
-_STORED_COLUMNS = (*FRAME_HEAD, *COVER_FEATURES, "game_half", "posteam_type", "revision")
+_STORED_COLUMNS = (*FRAME_HEAD, *COVER_FEATURES, "game_half", "posteam_type", "revision", "shelf")
+
+
+def _shelf() -> Column:
+    return F.crc32(F.substring("game_id", 1, 4)).alias("shelf")
 
 
 @dataclass(frozen=True)
@@ -43,8 +48,9 @@ class LiveCoverFeatures:
             return
         with materialized(self._advance_games(plays)) as games:
             if not self.rows.has_batch(batch):
-                self.rows.append(self._rows_due(plays, games), batch=batch)
-            self.games.append(games.where("is_changed").select("game_id", "kickoff", "revision"), batch=batch)
+                self.rows.append_batch(self._rows_due(plays, games).hint("rebalance", "shelf"), batch, ["shelf"])
+            changed = games.where("is_changed").select("game_id", "kickoff", "revision", "shelf")
+            self.games.append_batch(changed, batch, ["shelf"])
 
     def read(self) -> DataFrame:
         """The label and features of every complete play so far."""
@@ -55,16 +61,13 @@ class LiveCoverFeatures:
     def _advance_games(self, plays: DataFrame) -> DataFrame:
         """For each game in the batch, its first kickoff and revision once the batch is counted in."""
         arrived = plays.groupBy("game_id").agg(features.first_kickoff().alias("kickoff"))
-        log = self.games.read(if_absent=arrived.withColumn("revision", F.lit(0)).schema)
-        known = (
-            within_range_of(log, plays, "game_id")
-            .groupBy("game_id")
-            .agg(F.min("kickoff").alias("known"), F.max("revision").alias("revision"))
-        )
+        log = self.games.read_touched(plays.select(_shelf()), "shelf", arrived.withColumn("revision", F.lit(0)).schema)
+        known = log.groupBy("game_id").agg(F.min("kickoff").alias("known"), F.max("revision").alias("revision"))
         kickoff, is_new = F.least("known", "kickoff"), F.isnull("revision")
         is_revised = ~is_new & ~kickoff["receiver"].eqNullSafe(F.col("known.receiver"))
         return arrived.join(known, "game_id", "left").select(
             "game_id",
+            _shelf(),
             kickoff.alias("kickoff"),
             (F.zeroifnull("revision") + is_revised.cast("int")).alias("revision"),
             is_revised.alias("is_revised"),
@@ -76,8 +79,8 @@ class LiveCoverFeatures:
         due = features.with_row_features(plays)
         outdated = games.where("is_revised").select("game_id", (F.col("revision") - 1).alias("revision"))
         if not outdated.isEmpty():
-            nearby = within_range_of(self.rows.read(), outdated, "game_id")
-            stored = lookup_join(nearby, outdated, outdated.columns, "left_semi").drop("revision")
+            nearby = self.rows.read_touched(outdated.select(_shelf()), "shelf")
+            stored = lookup_join(nearby, outdated, outdated.columns, "left_semi").drop("revision", "shelf")
             due = due.unionByName(stored, allowMissingColumns=True)
         current = features.with_kickoff_feature(lookup_join(due, games, ["game_id"]), F.col("kickoff.receiver"))
         return current.select(*_STORED_COLUMNS)

@@ -13,9 +13,12 @@ from pyspark.sql.types import StructType
 
 from hashmark.football import fantasy
 from hashmark.lake.tables import Lake, Table
-from hashmark.operators.joins import lookup_join, within_range_of
+from hashmark.operators.joins import lookup_join
 from hashmark.streaming.sinks import for_each_batch
 
+# Picks are stored by ranges of draft ids, and a batch reads only the ranges that it has picks in.
+_DRAFTS_PER_SHELF = 100_000
+
 
 @dataclass(frozen=True)
 class LiveDraftWins:
@@ -36,11 +39,12 @@ class LiveDraftWins:
 
     def apply(self, arrived: DataFrame, batch: str) -> None:
         """Adjust the wins, then remember the picks. In that order a retry still sees the picks from before."""
+        arrived = arrived.withColumn("shelf", F.expr(f"draft_id DIV {_DRAFTS_PER_SHELF}"))
         if not self.wins.has_batch(batch):
             totals = self._stored_wins().unionByName(self._changes(arrived)).groupBy("player").sum("wins")
             self.wins.replace(totals.toDF("player", "wins"), batch=batch)
         if not self.picks.has_batch(batch):
-            self.picks.append(arrived, batch=batch)
+            self.picks.append_batch(arrived, batch, ["shelf"])
 
     def read(self) -> DataFrame:
         """Every listed player's wins and overall rank so far."""
@@ -52,7 +56,7 @@ class LiveDraftWins:
 
     def _changes(self, arrived: DataFrame) -> DataFrame:
         """A -1 for each player of a touched draft's former best team, and a +1 for each of its present one."""
-        nearby = within_range_of(self.picks.read(if_absent=arrived.schema), arrived, "draft_id")
+        nearby = self.picks.read_touched(arrived, "shelf", arrived.schema)
         earlier = lookup_join(nearby, arrived.select("draft_id").distinct(), ["draft_id"], "left_semi")
         signed = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(arrived.withColumn("sign", F.lit(1)))
         winners = fantasy.winning_picks(signed.withColumn("draft_id", F.struct("draft_id", "sign")), self.projections)

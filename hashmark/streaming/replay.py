@@ -49,7 +49,7 @@ def replay(rows: DataFrame, job: StreamingJob, batches_per_run: Sequence[int] =
         write_files(rows, f"{inbox}/empty", "parquet")
     for n_batches in batches_per_run:
         for delivery in deliveries[:n_batches]:
-            filesystem.move_into(spark, delivery, inbox)
+            filesystem.rename(spark, delivery, inbox + delivery.removeprefix(waiting))
         deliveries = deliveries[n_batches:]
         # One state partition per core: each is written in every batch, and adaptive execution cannot merge them.
         cores = spark.sparkContext.defaultParallelism

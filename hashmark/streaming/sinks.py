@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hashmark.lake.tables import Table
@@ -23,18 +24,15 @@ def for_each_batch(rows: DataFrame, progress_dir: str, handle: Callable[[DataFra
 
 
 def append_by_season(table: Table, rows: DataFrame, progress_dir: str) -> DataStreamWriter:
-    """Append every row exactly once to a table that is stored by season."""
-
-    def append(batch: DataFrame, name: str) -> None:
-        if not table.has_batch(name):
-            table.append(batch, by_season=True, batch=name)
-
-    return for_each_batch(rows, progress_dir, append)
+    """Append every row exactly once, by season, with Spark's file sink. The table must have no other writer."""
+    table.declare(rows.schema)
+    writer = rows.writeStream.format("parquet").partitionBy("season")
+    return writer.options(path=table.path, checkpointLocation=progress_dir)
 
 
 def current_rows(table: Table, keys: Sequence[str]) -> DataFrame:
     """The newest row per key of a table that ``upsert`` keeps."""
-    return greatest_per_key(table.read(with_load=True), keys, ["load"]).drop("load")
+    return greatest_per_key(table.read(), keys, ["batch_no"]).drop("batch_no")
 
 
 def upsert(
@@ -42,9 +40,9 @@ def upsert(
 ) -> DataStreamWriter:
     """Keep a streaming aggregate in a table. A batch writes only the keys it changed; see ``current_rows``."""
 
-    def store(changed: DataFrame, _: str) -> None:
-        table.append(changed)
-        if len(table.folders()) > compact_after:
-            table.replace(current_rows(table, keys))
+    def store(changed: DataFrame, number: int) -> None:
+        table.append(changed.withColumn("batch_no", F.lit(number).cast("bigint")))
+        if (number + 1) % compact_after == 0:
+            table.replace(greatest_per_key(table.read(), keys, ["batch_no"]))
 
-    return for_each_batch(aggregate, progress_dir, store).outputMode("update")
+    return aggregate.writeStream.option("checkpointLocation", progress_dir).foreachBatch(store).outputMode("update")

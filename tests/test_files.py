@@ -38,7 +38,7 @@ def awkward_rows(spark):
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_files_read_back_without_loss(spark, tmp_path, awkward_rows, file_format, partition_by):
     path = str(tmp_path / "a folder")
-    write_files(awkward_rows, path, file_format, partition_by)
+    write_files(awkward_rows, path, file_format, *filter(None, [partition_by]))
     expected = empty_to_null(awkward_rows) if file_format in ("csv", "zip") else awkward_rows
     assert_same_rows(read_files(spark, path, file_format, awkward_rows.schema), expected, tolerance=0)
 
@@ -113,7 +113,7 @@ def test_a_sheet_is_read_by_its_headings(spark, tmp_path):
 
 OLD_LAYOUTS = {
     foreign.read_indexed_csv: ",note,play_id,epa,down\n0,a,9007199254740993.0,0.1,{down}\n1,,7,0.2,\n",
-    foreign.read_json_arrays: '[{{"play_id": 9007199254740993.0, "down": {down}, "note": "a"}},\n{{"play_id": 7}}]',
+    foreign.read_json: '[{{"play_id": 9007199254740993.0, "down": {down}, "note": "a"}},\n{{"play_id": 7}}]',
 }
 
 

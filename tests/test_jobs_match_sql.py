@@ -27,8 +27,6 @@ from hashmark.plans import (
 from tests.comparing import assert_same_rows, run_sql
 
 CASES = {
-    lake.load_pbp_seasons: lake_sql.LOAD_PBP_SEASONS,
-    lake.plan_pbp_load: lake_sql.PLAN_PBP_LOAD,
     lake.load_player_seasonal: lake_sql.LOAD_PLAYER_SEASONAL,
     lake.load_rosters: lake_sql.LOAD_ROSTERS,
     lake.load_sc_lines: lake_sql.LOAD_SC_LINES,

@@ -5,6 +5,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hashmark.lake import bronze, legacy, silver
@@ -12,12 +13,14 @@ from hashmark.lake.corrections import VERSION_ORDER, latest_versions, merge_play
 from hashmark.lake.tables import Lake, Table
 from hashmark.operators.columns import MissingColumnsError, empty_to_null
 from hashmark.operators.unions import union_tagged
+from hashmark.plans import features, profiles
 from hashmark.plans import lake as jobs
+from hashmark.sources import filesystem
 from hashmark.sources.formats import FILE_FORMATS, UnsupportedFormatError
 from hashmark.sources.landing import read_dataset
 from hashmark.sources.schemas import PLAY_KEY
 from tests.comparing import assert_same_rows, run_sql
-from tests.samples import file_stamps, table, tuples
+from tests.samples import file_stamps, land, table, tuples
 
 
 @pytest.fixture
@@ -29,15 +32,24 @@ def plays_of(spark, *seasons, **columns):
     return table(spark, "pbp", [{"season": season, **columns} for season in seasons])
 
 
+def plain_read(stored, file_format="parquet"):
+    """What a reader sees that knows nothing of this library."""
+    return stored.spark.read.load(stored.path, file_format)
+
+
 def test_only_absent_and_current_seasons_are_written(spark, lake):
     stored, seasons = lake.bronze("pbp"), [2019, 2020, 2021, 2022]
     bronze.load_seasons(plays_of(spark, 2020, 2022, week=1), stored, seasons, 2022)
-    before = file_stamps(lake.root)
-    plan = bronze.load_seasons(plays_of(spark, 2018, 2020, 2021, 2022, 2022, week=2), stored, seasons, 2022, "json")
+    before = file_stamps(f"{stored.path}/season=2020")
+    plan = bronze.load_seasons(plays_of(spark, 2018, 2020, 2021, 2022, 2022, week=2), stored, seasons, 2022)
     assert [entry.action for entry in plan] == ["skip_empty", "skip_exists", "write", "replace"]
-    assert tuples(stored.read(), "season", "week") == [(2020, 1), (2021, 2), (2022, 2), (2022, 2)]
-    assert before.items() <= file_stamps(lake.root).items()
-    assert stored.unused_folders() == ["load=000001/season=2022"]
+    for rows in (stored.read(), plain_read(stored)):
+        assert tuples(rows, "season", "week") == [(2020, 1), (2021, 2), (2022, 2), (2022, 2)]
+    assert before == file_stamps(f"{stored.path}/season=2020")
+    (replaced,) = Path(lake.root).glob("bronze/_pbp/*/old/season=2022")
+    assert pd.read_parquet(replaced).week.tolist() == [1]
+    with pytest.raises(ValueError, match="stored as parquet"):
+        bronze.load_seasons(plays_of(spark, 2022), stored, seasons, 2022, "json")
 
 
 def test_a_crashed_backfill_resumes_where_it_stopped(spark, lake):
@@ -52,23 +64,63 @@ def test_a_crashed_backfill_resumes_where_it_stopped(spark, lake):
     assert_same_rows(stored.read(), plays)
 
 
-def test_output_without_a_receipt_is_not_part_of_the_table(spark, lake):
+def test_unfinished_output_never_enters_the_table(spark, lake):
     stored = lake.bronze("pbp")
-    stored.replace(plays_of(spark, 2014), by_season=True)
-    plays_of(spark, 2015).write.parquet(f"{stored.path}/load=000002", partitionBy="season")
-    assert (stored.seasons(), stored.unused_folders()) == ({2014}, ["load=000002/season=2015"])
-    stored.append(plays_of(spark, 2015), by_season=True)
-    assert tuples(stored.read(with_load=True), "season", "load") == [(2014, 1), (2015, 3)]
-
-
-@pytest.mark.parametrize("by_season", [False, True])
-def test_compacting_keeps_the_rows_and_the_last_batch(spark, lake, by_season):
-    stored = lake.bronze("pbp")
-    for batch in ("first", "second"):
-        stored.append(plays_of(spark, 2022), by_season, batch)
-    stored.compact()
-    assert len(stored.folders()) == 1 and stored.has_batch("second")
-    assert_same_rows(stored.read(), plays_of(spark, 2022, 2022))
+    bronze.load_seasons(plays_of(spark, 2014), stored, [2014], 2022, "json")
+    plays_of(spark, 2015, 2015).write.json(f"{stored.loading_folder}/new/season=2015")
+    assert stored.seasons() == {2014}
+    bronze.load_seasons(plays_of(spark, 2014, 2015), stored, [2014, 2015], 2022, "json")
+    assert tuples(plain_read(stored, "json"), "season") == [(2014,), (2015,)]
+
+
+@pytest.mark.parametrize("n_renames", range(5))
+def test_a_load_that_crashes_between_renames_is_completed_by_the_next(spark, lake, monkeypatch, n_renames):
+    def rename_or_crash(*arguments):
+        if len(done) == n_renames:
+            raise OSError("made-up crash")
+        done.append(rename(*arguments))
+
+    stored, done, rename = lake.bronze("pbp"), [], filesystem.rename
+    bronze.load_seasons(plays_of(spark, 2021, 2022, week=1), stored, [2021, 2022], 2022)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(filesystem, "rename", rename_or_crash)
+        bronze.load_seasons(plays_of(spark, 2022, week=2), stored, [2022], 2022)
+    bronze.load_seasons(plays_of(spark), stored, [2022], 2022)
+    assert tuples(plain_read(stored), "season", "week") == [(2021, 1), (2022, 2)]
+
+
+def test_a_column_of_one_season_reaches_bronze(spark, lake, tmp_path):
+    for season, more in [(2021, {}), (2022, {"epa": F.lit(0.5)})]:
+        plays_of(spark, season).withColumns(more).write.parquet(str(tmp_path / "pbp.parquet"), mode="append")
+        bronze.load_dataset(lake, str(tmp_path), "pbp", season, "parquet")
+    assert tuples(lake.bronze("pbp").read(), "season", "epa") == [(2021, None), (2022, 0.5)]
+
+
+@pytest.mark.parametrize("delivery", ["json lines", "json array", "csv"])
+def test_json_and_csv_deliveries_load(spark, lake, small_dir, tmp_path, delivery):
+    plays = pd.read_parquet(f"{small_dir}/pbp.parquet").astype({"game_date": "string"}).assign(stadium="Made-up Park")
+    if delivery == "csv":
+        plays.to_csv(tmp_path / "pbp.csv")
+    else:
+        plays.to_json(tmp_path / "pbp.json", orient="records", date_format="iso", lines=delivery == "json lines")
+    assert bronze.load_dataset(lake, str(tmp_path), "pbp", "all", "parquet") == "loaded"
+    source = read_dataset(spark, small_dir, "pbp").withColumn("stadium", F.lit("Made-up Park"))
+    assert_same_rows(empty_to_null(lake.bronze("pbp").read()), empty_to_null(source), tolerance=1e-6)
+
+
+def test_only_the_jobs_that_need_a_missing_column_fail_and_they_name_it(spark, tmp_path):
+    plays_of(spark, 2022, wind=3.0).drop("spread_line").write.parquet(str(tmp_path / "pbp.parquet"))
+    for job in (features.cover_model_frame, features.cover_label_counts, jobs.load_pbp_seasons):
+        with pytest.raises((MissingColumnsError, AnalysisException), match="spread_line"):
+            job(spark, str(tmp_path))
+    assert tuples(profiles.wind_coverage(spark, str(tmp_path))) == [(2022, 1)]
+
+
+def test_jobs_read_the_layers_of_the_lake_like_landed_files(spark, lake, small_dir):
+    jobs.build_silver_plays(spark, small_dir, lake_root=lake.root)
+    for layer in ("bronze", "silver"):
+        frame = features.cover_model_frame(spark, f"{lake.root}/{layer}")
+        assert_same_rows(frame, features.cover_model_frame(spark, small_dir))
 
 
 def test_a_storage_error_is_not_taken_for_an_absent_table(spark, lake):
@@ -88,8 +140,7 @@ def test_a_snapshot_is_replaced_whole_but_never_by_nothing(spark, lake):
         bronze.load_snapshot(plays_of(spark, 1999), stored, dry_run=True),
     ]
     assert outcomes == ["loaded", "loaded", "empty", "dry_run"]
-    assert tuples(stored.read(), "season") == [(2022,)]
-    assert stored.unused_folders() == ["load=000001"]
+    assert tuples(stored.read(), "season") == tuples(plain_read(stored, "json"), "season") == [(2022,)]
 
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
@@ -147,7 +198,7 @@ def test_planning_changes_no_file(spark, lake, small_dir):
 
 def test_the_silver_extract_is_built_once(spark, lake):
     source, extract = lake.bronze("pbp"), lake.silver("plays")
-    source.replace(plays_of(spark, 2020, 2021, 2022), by_season=True)
+    source.replace(plays_of(spark, 2020, 2021, 2022), partition_by=["season"])
     with pytest.raises(MissingColumnsError, match="epa"):
         silver.build_extract(source, extract, [2020], ["season", "epa"])
     assert silver.build_extract(source, extract, [2020], ["season", "week"], dry_run=True) == "dry_run"
@@ -173,7 +224,7 @@ def test_merging_does_not_depend_on_the_order_of_batches(spark, lake, order):
     for number in order:
         merge_plays(stored, table(spark, "pbp", BATCHES[number]))
     merged = [(1, 2020, 4), (2, 2021, None), (3, 2020, -5), (4, 2020, None)]
-    assert tuples(stored.read(), "play_id", "season", "yards_gained") == merged
+    assert tuples(plain_read(stored), "play_id", "season", "yards_gained") == merged
     assert stored.seasons() == {2020, 2021}
 
 
@@ -188,6 +239,28 @@ def test_a_replayed_batch_writes_nothing(spark, lake, dirty_dir):
     assert_same_rows(stored.read().select(compared), latest_versions(plays).select(compared))
 
 
+def test_one_corrected_play_leaves_the_other_buckets_of_its_season_alone(spark, lake):
+    stored = lake.silver("plays")
+    merge_plays(stored, table(spark, "pbp", [version(1, 1, game_id=f"g{n}") for n in range(99)]), buckets_per_season=8)
+    before = file_stamps(f"{stored.path}/season=2020")
+    assert merge_plays(stored, table(spark, "pbp", [version(1, 2, yards_gained=7)])) == [2020]
+    changed = {Path(file).parent for file, _ in before.items() ^ file_stamps(f"{stored.path}/season=2020").items()}
+    assert len(changed) == 1 and len({Path(file).parent for file in before}) == 8
+    assert plain_read(stored).agg(F.count("*"), F.sum("yards_gained")).first() == (99, 7)
+
+
+def test_the_warehouse_keeps_every_season_and_takes_in_corrections_of_past_ones(spark, lake, tmp_path):
+    seasons = [{"season": season} for season in (1998, 2010, 2023)]
+    others = {"player_weekly": seasons, "rosters": seasons, "sc_lines": [], "win_totals": []}
+    first = [version(1, 1, game_id=f"g{each['season']}", yards_gained=1, **each) for each in seasons]
+    correction = [version(1, 2, game_id="g2010", season=2010, yards_gained=9)]
+    for name, plays in [("first", first), ("second", correction)]:
+        landed = land(spark, tmp_path / name, pbp=plays, **others)
+        jobs.load_to_warehouse(spark, landed, lake_root=lake.root, database="rerun")
+    assert tuples(spark.table("rerun.fact_play"), "season", "yards_gained") == [(1998, 1), (2010, 9), (2023, 1)]
+    assert tuples(spark.table("rerun.fact_player_week"), "season") == [(1998,), (2010,), (2023,)]
+
+
 def test_the_manifest_describes_the_files_and_is_logged(spark, lake, small_dir):
     for dataset in ("pbp", "rosters"):
         bronze.load_dataset(lake, small_dir, dataset, "all", "parquet")
@@ -197,7 +270,7 @@ def test_the_manifest_describes_the_files_and_is_logged(spark, lake, small_dir):
     assert len(manifest) == 29 and lake.audit("manifests").read().count() == 58
     assert file_stamps(f"{lake.root}/bronze") == before
     assert manifest["pbp/2001"][1:] == manifest["sc_lines"][1:] == (False, 0, None, None, None)
-    for name, pattern, seasons in [("pbp/2022", "pbp/*/season=2022", [2022]), ("rosters", "rosters/*", None)]:
+    for name, pattern, seasons in [("pbp/2022", "pbp/season=2022", [2022]), ("rosters", "rosters", None)]:
         files = [file.stat() for file in Path(lake.root).glob(f"bronze/{pattern}/*.parquet")]
         n_rows = read_dataset(spark, small_dir, name.split("/")[0], seasons).count()
         assert manifest[name][1:5] == (True, n_rows, len(files), sum(file.st_size for file in files))

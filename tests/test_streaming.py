@@ -37,9 +37,9 @@ def deliver(spark, tmp_path, monkeypatch):
 
         table(spark, dataset, rows).write.parquet(inbox, mode="append")
         if crash_after:
-            writes, write = [], Table._write
+            writes, write = [], Table._swap_in
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-                patch.setattr(Table, "_write", write_then_crash)
+                patch.setattr(Table, "_swap_in", write_then_crash)
                 run()
         run()
 
@@ -59,7 +59,7 @@ def test_a_replay_feeds_every_row_once_in_several_batches_and_runs(spark):
 
 
 def test_a_backfill_refuses_to_double_a_table(spark, lake, small_dir):
-    lake.bronze("pbp").append(table(spark, "pbp", [{}]), by_season=True)
+    lake.bronze("pbp").append(table(spark, "pbp", [{}]), ["season"])
     with pytest.raises(FileExistsError):
         stream_plays_to_bronze(spark, small_dir, lake_root=lake.root)
 
@@ -73,17 +73,35 @@ def test_batch_names_follow_the_saved_progress_and_not_its_path(deliver, tmp_pat
     assert names == [f"{query_id}#0", f"{query_id}#1"]
 
 
-def test_a_batch_repeated_after_a_crash_is_appended_once(lake, deliver):
-    job = partial(sinks.append_by_season, lake.bronze("pbp"))
-    deliver(job, "pbp", [{"season": 2021}, {"season": 2021}])
-    deliver(job, "pbp", [{"season": 2021}, {"season": 1999}], crash_after=1)
-    assert tuples(lake.bronze("pbp").read(), "season") == [(1999,), (2021,), (2021,), (2021,)]
+def lose_last_commit(progress_dir):
+    """Leave the saved progress as a crash between writing the first batch and recording that would."""
+    for file in (progress_dir / "commits").iterdir():
+        file.unlink()
 
 
-def test_a_late_play_counts_but_does_not_turn_the_game_back(lake, deliver):
+def test_a_batch_repeated_after_a_crash_is_appended_once(spark, lake, deliver, tmp_path):
+    stored = lake.bronze("pbp")
+    deliver(partial(sinks.append_by_season, stored), "pbp", [{"season": 2021}, {"season": 2021}])
+    lose_last_commit(tmp_path / "progress")
+    deliver(partial(sinks.append_by_season, stored), "pbp", [{"season": 2021}, {"season": 1999}])
+    for rows in (stored.read(), spark.read.parquet(stored.path)):
+        assert tuples(rows, "season") == [(1999,), (2021,), (2021,), (2021,)]
+    with pytest.raises(ValueError, match="written by a stream"):
+        stored.replace_partitions(table(spark, "pbp", [{}]), ["season"], ["season=2020"])
+
+
+def test_a_batch_reads_only_the_partitions_that_it_touches(spark, lake):
+    stored = lake.silver("log")
+    stored.append(spark.range(0, 20, 1, 1).selectExpr("id", "id AS day"), ["day"])
+    late_and_new = stored.read_touched(spark.range(3).selectExpr("id * 19 AS day"), "day")
+    assert tuples(late_and_new, "id") == [(0,), (19,)] and len(late_and_new.inputFiles()) == 2
+
+
+def test_a_late_play_counts_but_does_not_turn_the_game_back(lake, deliver, tmp_path):
     job = partial(aggregates.LIVE_GAMES.follow, lake)
     deliver(job, "pbp", [{"play_id": 9, "score_differential": 7, "posteam_type": "away"}])
-    deliver(job, "pbp", [{"play_id": 1}], crash_after=1)
+    lose_last_commit(tmp_path / "progress")
+    deliver(job, "pbp", [{"play_id": 1}])
     live = aggregates.LIVE_GAMES.read(lake)
     assert tuples(live, "n_rows", "play_id", "home_lead", "home_cover_margin") == [(2, 9, -7, -0.5)]
 
@@ -97,7 +115,7 @@ def test_an_upserted_table_is_compacted(lake, deliver):
     for weeks in ([1, 2], [2], [2, 3], [3]):
         deliver(job, "pbp", [{"week": week} for week in weeks])
     assert tuples(sinks.current_rows(counts, ["week"])) == [(1, 1), (2, 3), (3, 2)]
-    assert len(counts.folders()) == 2
+    assert counts.read().count() == 3
 
 
 @pytest.mark.parametrize("crash_after", [None, 1, 2])
