@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions import situation, spread
 from hashmark.functions.basic import all_present, flag
+from hashmark.operators.joins import many_to_many_join
 from hashmark.operators.ordering import greatest_per_key
 from hashmark.sources.schemas import PLAY_KEY
 
@@ -68,8 +69,7 @@ def join_context(rows: DataFrame, plays: DataFrame, keys: Sequence[str] = CLOCK_
     Rows that know their play should pass the play key instead.
     """
     context = plays.select(*keys, F.col("play_id").alias("context_play_id"), *GAME_CONTEXT)
-    # Plays compress so well that their file size would tempt Spark to broadcast millions of them.
-    return rows.join(context.hint("merge"), list(keys), "left")
+    return many_to_many_join(rows, context, keys)
 
 
 def live_games(plays: DataFrame) -> DataFrame:

@@ -4,14 +4,13 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hashmark.functions.basic import flag
 from hashmark.operators.joins import lookup_join
 from hashmark.operators.ordering import number_rows
-
-MAX_INDICATOR_COLUMNS = 1000
+from hashmark.scratch import materialize
 
 
 def _categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -95,11 +94,10 @@ def with_indicator_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def with_indicator_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace text columns by 0/1 columns named ``<column>_<value>``, leaving out each one's first category.
 
-    Spark ignores case in column names, so a name that differs from an earlier one only in case gets ``#2``.
+    Spark ignores case in column names, so a name that differs from an earlier one only in case gets ``#2``. The
+    categories become the schema; where they are many, ``with_indicator_names`` is the form to use.
     """
-    categories = _categories(rows, columns).take(MAX_INDICATOR_COLUMNS + 1)
-    if len(categories) > MAX_INDICATOR_COLUMNS:
-        raise ValueError(f"More than {MAX_INDICATOR_COLUMNS} categories; use the sparse with_indicator_names.")
+    categories = _categories(rows, columns).collect()
     indicators, spellings = [], Counter()
     for column in columns:
         for value in sorted(row[column] for row in categories if row[column] is not None)[1:]:
@@ -108,3 +106,18 @@ def with_indicator_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame
             number = spellings[name.lower()]
             indicators.append(flag(F.col(column) == value).alias(name if number == 1 else f"{name}#{number}"))
     return rows.select(*(name for name in rows.columns if name not in columns), *indicators)
+
+
+def describe_indicators(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count, mean and sample deviation of each of ``with_indicator_columns``, from the counts of the categories."""
+    counts = materialize(rows.unpivot([], list(columns), "name", "category").groupBy("name", "category").count())
+    per_column = counts.groupBy("name").agg(F.min("category").alias("baseline"), F.sum("count").alias("non_null"))
+    spelling = F.row_number().over(Window.partitionBy("name", F.lower("category")).orderBy("category"))
+    mean = F.col("count") / F.col("non_null")
+    indicators = lookup_join(counts, per_column, ["name"], "inner").where(F.col("category") > F.col("baseline"))
+    return indicators.select(
+        F.concat_ws("#", F.concat_ws("_", "name", "category"), F.when(spelling > 1, spelling)).alias("column_name"),
+        "non_null",
+        mean.alias("mean"),
+        F.sqrt(F.col("count") * (1 - mean) / (F.col("non_null") - 1)).alias("std"),
+    )

@@ -7,7 +7,7 @@ from hashmark.football.plays import CATEGORY_COLUMNS, play_categories, regular_s
 from hashmark.lake.silver import modelling_columns
 from hashmark.operators import profile, sketches
 from hashmark.operators.columns import columns_of_type
-from hashmark.operators.encoding import with_indicator_columns
+from hashmark.operators.encoding import describe_indicators
 from hashmark.scratch import materialize, output_folder
 from hashmark.sources.formats import write_csv
 from hashmark.sources.landing import read_dataset
@@ -50,7 +50,7 @@ def wind_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Whole seasons lack them, which is why no model uses wind.
     """
-    plays = regular_season(read_dataset(spark, data_dir, "pbp"))
+    plays = regular_season(read_dataset(spark, data_dir, "pbp", having=["wind"]))
     return profile.non_null_by_group(plays, ["season"], "wind", "n_plays")
 
 
@@ -71,5 +71,4 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_play_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each named indicator for down, location, surface and roof is set on regular-season plays."""
     categories = play_categories(regular_season(read_dataset(spark, data_dir, "pbp")))
-    indicators = with_indicator_columns(categories.select(*CATEGORY_COLUMNS), CATEGORY_COLUMNS)
-    return profile.describe_numeric(indicators).select("column_name", "non_null", "mean", "std")
+    return describe_indicators(categories, CATEGORY_COLUMNS)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hashmark.operators import encoding, scaling, splits
 from hashmark.operators.columns import small_table
 from hashmark.operators.encoding import Vocabulary
+from hashmark.operators.profile import describe_numeric
 from hashmark.plans import preparation
 from hashmark.sources.landing import read_dataset
 from tests.comparing import assert_same_rows, run_sql
@@ -95,6 +96,7 @@ def test_sparse_and_wide_indicators_agree(spark):
     assert sorted(wide.collect()) == [(1, 0, 0), (2, 1, 0), (3, 0, 1), (4, 0, 0)]
 
 
-def test_too_many_indicator_columns_are_refused(spark):
-    with pytest.raises(ValueError, match="sparse"):
-        encoding.with_indicator_columns(spark.range(2000).selectExpr("string(id) AS s"), ["s"])
+def test_indicators_are_described_like_their_columns(spark):
+    rows = small_table(spark, [(each,) for each in ("A", "Turf", "turf", "turf", None)], "s string")
+    from_columns = describe_numeric(encoding.with_indicator_columns(rows, ["s"]))
+    assert_same_rows(encoding.describe_indicators(rows, ["s"]), from_columns.select("column_name", "non_null", "mean", "std"))

@@ -18,7 +18,7 @@ from hashmark.plans import teams as team_jobs
 from hashmark.scratch import materialize
 from hashmark.sources.landing import read_dataset
 from tests.comparing import assert_same_rows
-from tests.samples import session_settings
+from tests.samples import session_settings, table
 
 # Thresholds at which test-sized tables behave like huge ones: nothing is broadcast, and kilobytes count as skew.
 # Splitting is not forced, as it is not in a session that someone else built.
@@ -46,7 +46,7 @@ def with_hot_key(spark, data_dir, dataset, **key):
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
     plan = final_plan(profiles.wind_coverage(spark, small_dir))
-    assert "EqualTo(season_type,REG)" in plan
+    assert "EqualTo(season_type,REG)" in plan and "IsNotNull(wind)" in plan
     assert "ReadSchema: struct<season:int,season_type:string,wind:double>" in plan
 
 
@@ -97,11 +97,6 @@ def test_exact_auc_spreads_one_set_over_many_tasks(spark):
 HOT_JOINS = {
     "game": ("pbp", {"game_id": "hot"}, features.with_play_features),
     "team": ("pbp", {"posteam": "hot"}, lambda rows: Vocabulary.fit(rows, ["posteam"]).one_hot(rows)),
-    "clock": (
-        "pbp",
-        {"game_id": "hot", "season": 1, "game_seconds_remaining": None},
-        lambda rows: plays.join_context(rows, rows),
-    ),
     "player": ("player_weekly", {"player_id": "hot"}, lambda rows: players.with_qualified_counts(rows, ["player_id"])),
 }
 
@@ -140,3 +135,12 @@ def test_copies_of_one_play_meet_their_prediction_in_many_tasks(spark):
         joined = attach_predictions(plays, predictions)
         assert_same_rows(joined, plays.join(predictions, ["game_id", "play_id"]))
         assert max(joined.rdd.glom().map(len).collect()) < 6000
+        assert len(re.findall("Merge|ShuffledHash", final_plan(joined))) == 1
+
+
+@pytest.mark.parametrize(("clock", "n_pairs"), [(900, 16_000_000), (None, 4000)])
+def test_the_pairs_of_one_clock_value_come_from_many_tasks(spark, clock, n_pairs):
+    rows = materialize(table(spark, "pbp", [{"game_seconds_remaining": clock}] * 4000))
+    joined = plays.join_context(rows.select(*plays.CLOCK_KEY, "play_id"), rows)
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == n_pairs and max(per_task) < n_pairs / 3
