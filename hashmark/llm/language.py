@@ -196,6 +196,11 @@ def with_language(docs: DataFrame, network: LanguageNetwork) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, network: LanguageNetwork, min_score: float = 0.4) -> DataFrame:
-    """The rows whose text is in one of the network's languages with a score of at least ``min_score``."""
+    """The rows whose text is in one of the network's languages with a score of at least ``min_score``.
+
+    A network that knows no language rejects only the texts without a letter.
+    """
+    if network.languages == [UNDETERMINED]:
+        return docs.where(readable_text().rlike(r"\p{L}"))
     rows = packed(docs, _prediction(docs.sparkSession, network).alias("found"))
     return rows.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)).select("row.*")

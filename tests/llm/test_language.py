@@ -58,7 +58,9 @@ def test_training_depends_only_on_the_labelled_texts(corpus):
 
 def test_without_labels_nothing_is_identified(spark):
     docs = documents(spark, ODD_DOCUMENTS).withColumn("lang", F.lit(None))
-    assert set(in_order(language.with_language(docs, language.fit_language_network(docs)), "lang_pred")) == {("und",)}
+    ignorant = language.fit_language_network(docs)
+    assert set(in_order(language.with_language(docs, ignorant), "lang_pred")) == {("und",)}
+    assert language.keep_identified(docs, ignorant).count() == len(ODD_DOCUMENTS) - 4
 
 
 def test_a_network_reloads_unchanged(spark, network, tmp_path):
