@@ -192,10 +192,10 @@ def test_the_log_only_grows_and_holds_each_request_once(spark, three_way_dir, tm
     log, model = Lake(spark, str(tmp_path)).audit("predictions"), BoostedClassifier.load(spark, three_way_dir)
     good, garbled = {"state_id": 1}, {"state_id": 2, "clock_time": '"12.30', "down": None}
     log_new_requests(log, table(spark, "game_states", [good, good]), model)
-    before = file_stamps(tmp_path)
+    before = file_stamps(f"{log.path}/asked_week=2022-09-26")
     for requests in ([garbled, good], []):
         log_new_requests(log, table(spark, "game_states", requests), model)
-    assert before.items() < file_stamps(tmp_path).items()
+    assert before and before.items() < file_stamps(tmp_path).items()
     _, (_, query, result) = tuples(log.read(), "state_id", "query", "result")
     assert json.loads(query) == table(spark, "game_states", [garbled]).drop("state_id", "asked_at").first().asDict()
     assert json.loads(result) == {"cover_prob": None}
