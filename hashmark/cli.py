@@ -5,7 +5,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,14 +39,30 @@ def _run(spark: SparkSession, job: Callable[..., DataFrame], save_to: str | None
         result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser in which each job's keyword arguments are options."""
-    parser = argparse.ArgumentParser(prog="hashmark", description="Football lakehouse jobs on Spark.")
+def _add_command(commands: argparse.Action, name: str, description: str) -> argparse.ArgumentParser:
+    command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    command.add_argument("--data-dir", required=True, help="the folder of datasets")
+    return command
+
+
+def add_jobs(parser: argparse.ArgumentParser, jobs: Iterable[Callable[..., DataFrame]]) -> argparse.Action:
+    """Give ``parser`` a subcommand for each job, in which the job's keyword arguments are options."""
     commands = parser.add_subparsers(required=True, metavar="command")
-    source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("--data-dir", required=True, help="the folder of landed datasets")
+    for job in jobs:
+        command = _add_command(commands, job.__name__, inspect.getdoc(job))
+        command.add_argument("--save-to", help="write the result into this new folder instead of showing its start")
+        command.add_argument("--save-as", choices=FILE_FORMATS, default="parquet")
+        for option, default in (job.__kwdefaults__ or {}).items():
+            flag = f"--{option.replace('_', '-')}"
+            command.add_argument(flag, default=default, type=int if isinstance(default, int) else str)
+        command.set_defaults(handler=_run, job=job)
+    return commands
 
-    load = commands.add_parser("load", parents=[source], help="Load one dataset into the bronze layer.")
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for the football jobs and for ``load``."""
+    parser = argparse.ArgumentParser(prog="hashmark", description="Football lakehouse jobs on Spark.")
+    load = _add_command(add_jobs(parser, find_jobs().values()), "load", "Load one dataset into the bronze layer.")
     load.add_argument("dataset", choices=BRONZE_DATASETS)
     load.add_argument("--lake-root", required=True)
     load.add_argument("--seasons", nargs="+", help="years, or 'all'; the current season by default")
@@ -55,22 +71,12 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--dry-run", action="store_true", help="decide, but write nothing")
     load.add_argument("--seasons-per-step", type=int, help="store plays in steps, so that a stopped load can resume")
     load.set_defaults(handler=_load)
-
-    for name, job in find_jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, parents=[source], help=description.splitlines()[0], description=description)
-        command.add_argument("--save-to", help="write the result into this new folder instead of showing its start")
-        command.add_argument("--save-as", choices=FILE_FORMATS, default="parquet")
-        for option, default in (job.__kwdefaults__ or {}).items():
-            flag = f"--{option.replace('_', '-')}"
-            command.add_argument(flag, default=default, type=int if isinstance(default, int) else str)
-        command.set_defaults(handler=_run, job=job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one command."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hashmark").setLevel(logging.INFO)
     options.pop("handler")(build_session(), **options)

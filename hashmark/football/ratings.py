@@ -33,7 +33,8 @@ def _with_image(state: DataFrame, pairings: DataFrame) -> DataFrame:
     """Add ``image``: the system's matrix times the search ``direction``."""
     salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
     opponents = state.select("season", F.col("team").alias("opponent"), salt, "direction")
-    pulls = pairings.join(opponents, list(_OPPONENT)).select(*_TEAM, (-F.col("games") * F.col("direction")).alias("image"))
+    pull = -F.col("games") * F.col("direction")
+    pulls = pairings.join(opponents, list(_OPPONENT)).select(*_TEAM, pull.alias("image"))
     own = state.withColumn("image", (F.col("games") + 1) * F.col("direction"))
     terms = own.unionByName(pulls, allowMissingColumns=True)
     return terms.groupBy(*_TEAM).agg(*(F.sum(name).alias(name) for name in (*_STATE, "image")))
@@ -89,8 +90,9 @@ def solve_strengths(team_games: DataFrame, opponents_per_task: int = OPPONENTS_P
             margin.alias("residual"),
             F.ceil(F.count("*") / opponents_per_task).alias("n_salts"),
         )
-        salted = pairings.join(teams.select("season", F.col("team").alias("opponent"), "n_salts"), ["season", "opponent"])
-        salted = salted.select(*_TEAM, "opponent", "games", F.pmod(F.xxhash64("team"), "n_salts").alias("salt"))
+        salts = teams.select("season", F.col("team").alias("opponent"), "n_salts")
+        salt = F.pmod(F.xxhash64("team"), "n_salts").alias("salt")
+        salted = pairings.join(salts, ["season", "opponent"]).select(*_TEAM, "opponent", "games", salt)
         placed = salted.repartition(shuffle_partitions(salted.sparkSession), *_OPPONENT).persist()
         try:
             return _solve(teams, placed)

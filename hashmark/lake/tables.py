@@ -113,8 +113,13 @@ class Table:
         filesystem.rename(spark, loading, f"{loading.rpartition('/')[0]}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}")
 
     def _swap_in(
-        self, rows: DataFrame | None, description: Description, partition_by: Sequence[str], replaced: Iterable[str] | None
+        self,
+        rows: DataFrame | None,
+        description: Description,
+        partition_by: Sequence[str],
+        replaced: Iterable[str] | None,
     ) -> None:
+        """Write beside the table, and rename that in place of the ``replaced`` folders, or else of everything."""
         self.finish_load()
         new = f"{self.loading_folder}/new"
         if rows is not None:

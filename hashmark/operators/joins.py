@@ -66,7 +66,8 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ro
         n_own, n_other = (F.greatest(f"_n{side}", F.lit(1)) for side in (own, other))
         # Rows with a null key match nothing, so they may go anywhere.
         piece = F.when(all_present(*keys), F.pmod("_place", n_own)).otherwise(F.col("_place"))
-        copies = sized.select(*rows.columns, piece.alias(own), F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other))
+        others = F.explode(F.sequence(F.lit(0), n_other - 1))
+        copies = sized.select(*rows.columns, piece.alias(own), others.alias(other))
         return copies.repartition(shuffle_partitions(rows.sparkSession), *keys, "_left", "_right")
 
     # A forced merge join keeps Spark from broadcasting millions of rows because their files are small.

@@ -32,7 +32,9 @@ def _copy_whole(lake: Lake, data_dir: str, dataset: str) -> None:
     bronze.load_snapshot(read_delivery(lake.spark, data_dir, dataset), lake.bronze(dataset))
 
 
-def _refresh_snapshot(lake: Lake, data_dir: str, dataset: str, seasons: Sequence[int] | None = ALL_SEASONS) -> DataFrame:
+def _refresh_snapshot(
+    lake: Lake, data_dir: str, dataset: str, seasons: Sequence[int] | None = ALL_SEASONS
+) -> DataFrame:
     rows = bronze.prepare_snapshot(lake.spark, data_dir, dataset, seasons)
     bronze.load_snapshot(rows, lake.bronze(dataset))
     return lake.bronze(dataset).read(if_absent=rows.schema)

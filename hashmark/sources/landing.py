@@ -24,7 +24,8 @@ def _open(spark: SparkSession, stem: str) -> tuple[StructType, Callable[[StructT
         return spark.read.parquet(path, mergeSchema=True).schema, partial(spark.read.load, path, "parquet")
     if filesystem.exists(spark, path := f"{stem}.json"):
         in_arrays = foreign.holds_json_arrays(spark, path)
-        return foreign.json_columns(spark, path, in_arrays), partial(foreign.read_json, spark, path, in_arrays=in_arrays)
+        found = foreign.json_columns(spark, path, in_arrays)
+        return found, partial(foreign.read_json, spark, path, in_arrays=in_arrays)
     if filesystem.exists(spark, path := f"{stem}.csv"):
         return foreign.csv_columns(spark, path), partial(foreign.read_indexed_csv, spark, path)
     stored = read_table(spark, stem)

@@ -98,5 +98,6 @@ def test_sparse_and_wide_indicators_agree(spark):
 
 def test_indicators_are_described_like_their_columns(spark):
     rows = small_table(spark, [(each,) for each in ("A", "Turf", "turf", "turf", None)], "s string")
+    from_counts = encoding.describe_indicators(rows, ["s"])
     from_columns = describe_numeric(encoding.with_indicator_columns(rows, ["s"]))
-    assert_same_rows(encoding.describe_indicators(rows, ["s"]), from_columns.select("column_name", "non_null", "mean", "std"))
+    assert_same_rows(from_counts, from_columns.select(from_counts.columns))

@@ -93,8 +93,8 @@ def test_win_totals_stay_open_while_games_could_change_them(run):
         *season("clinched", [3] * 9),
         *season("hopeless", [-3] * 9),
     ]
-    lines = dict.fromkeys(["corrected", "running", "unfinished", "clinched", "hopeless", "unknown"], 8.5) | {"tied": 8.0}
-    totals = [{"team": team, "season": 2020, "line": line} for team, line in lines.items()]
+    lines = dict.fromkeys(["corrected", "running", "unfinished", "clinched", "hopeless", "unknown"], 8.5)
+    totals = [{"team": team, "season": 2020, "line": line} for team, line in (lines | {"tied": 8.0}).items()]
     settled = run(teams.settle_win_totals, pbp=plays, win_totals=totals)
     assert tuples(settled, "team", "games", "wins", "games_left", "outcome") == [
         ("clinched", 9, 9, 7, "over"),
