@@ -19,15 +19,15 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.llm.batches import PerWorker, bounds_of, list_array, map_slices
-from hashmark.llm.documents import readable_text
+from hashmark.llm.batches import PerWorker, bounds_of, list_array, map_slices, struct_array
+from hashmark.llm.documents import readable_text, with_fields
 from hashmark.sources import filesystem
 
 # How the common byte-level vocabularies cut a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_ENTRIES = 1 << 18
-_LONGEST_MEMOISED_PIECE = 64
+# What a worker remembers: whether pairs of tokens are compatible, and the ids of whole pieces.
+_MEMO_PAIRS, _MEMO_BYTES = 1 << 18, 48 << 20
 _NO_RANK = 1 << 62
 
 
@@ -42,13 +42,14 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return ranks
 
 
-class Encoder(dict[str, bytes]):
-    """A bounded memo from pieces of text to their ids as 32-bit integers. Tokens are held as Latin-1 strings."""
+class Encoder:
+    """Turns texts into lists of ids. The automaton works on strings, so tokens are held as Latin-1."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-        self._pieces = regex.compile(pattern).findall
-        self._compatible = lru_cache(_MEMO_ENTRIES)(self._survive_merging)
+        self._pattern = regex.compile(pattern)
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+        self._compatible = lru_cache(_MEMO_PAIRS)(self._survive_merging)
         self._automaton = ahocorasick.Automaton()
         for token in self._ranks:
             prefixes = (token[:length] for length in range(len(token), 0, -1))
@@ -85,20 +86,35 @@ class Encoder(dict[str, bytes]):
                 position -= len(tokens.pop())
         return tokens[1:]
 
-    def __missing__(self, piece: str) -> bytes:
-        latin = piece.encode().decode("latin-1")
-        tokens = [latin] if latin in self._ranks else self._backtrack(latin)
-        ids = np.array([self._ranks[token] for token in tokens], np.int32).tobytes()
-        if len(self) >= 2 * _MEMO_ENTRIES:
-            self.clear()
-        if len(piece) <= _LONGEST_MEMOISED_PIECE:
-            self[piece] = ids
-        return ids
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        latin = (piece.decode("latin-1") for piece in pieces.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+        ids, bounds = [], [0]
+        for piece in latin:
+            ids += map(self._ranks.__getitem__, [piece] if piece in self._ranks else self._backtrack(piece))
+            bounds.append(len(ids))
+        return list_array(np.array(bounds), np.array(ids, np.int32))
+
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. The memo is two Arrow arrays, a fifth of the size of a dictionary."""
+        if self._known.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
+            # The pieces that were seen first are mostly the common ones.
+            half = slice(len(self._known) // 2)
+            self._known, self._known_ids = self._known[half], self._known_ids[half]
+        found, places = pc.index_in(self._known, pieces), np.full(len(pieces), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        new_ids = self._encode_pieces(new)
+        self._known, self._known_ids = map(pa.concat_arrays, ([self._known, new], [self._known_ids, new_ids]))
+        return self._known_ids.take(places)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        encoded = [b"".join(map(self.__getitem__, self._pieces(text))) for text in texts.to_pylist()]
-        return list_array(bounds_of([len(ids) // 4 for ids in encoded]), np.frombuffer(b"".join(encoded), np.int32))
+        cut = (self._pattern.findall(text, concurrent=False) for text in texts.to_pylist())
+        pieces = [pa.array(each, pa.large_string()) for each in cut]
+        numbered = pa.concat_arrays(pieces).dictionary_encode()
+        ids = self._recall(numbered.dictionary).take(numbered.indices)
+        return list_array(ids.offsets.to_numpy()[bounds_of([len(each) for each in pieces])], ids.values)
 
 
 class Decoder:
@@ -131,3 +147,16 @@ def decoded(spark: SparkSession, token_ids: Column | str, ranks: Mapping[bytes,
     """The bytes that a list of ids stands for: empty for a null list, null if an id is null or unknown."""
     decoder = PerWorker(spark, Decoder, dict(ranks))
     return map_slices(lambda id_lists: decoder.get().decode(id_lists), "binary", token_ids)
+
+
+def with_round_trip(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Like ``with_token_ids``, and add the bytes ``decoded`` from the ids while they are still in the worker."""
+    coders = PerWorker(docs.sparkSession, lambda own: (Encoder(own, pattern), Decoder(own)), dict(ranks))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoder, decoder = coders.get()
+        ids = encoder.encode(texts)
+        return struct_array(token_ids=ids, n_tokens=pc.list_value_length(ids), decoded=decoder.decode(ids))
+
+    returns = "token_ids array<int>, n_tokens long, decoded binary"
+    return with_fields(docs, map_slices(there_and_back, returns, readable_text()))

@@ -94,12 +94,11 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text and decode it again; digest the ids and the decoded bytes."""
-    ranks = read_vocabulary(spark, tokenizer_dir)
-    return bpe.with_token_ids(read_documents(spark, data_dir), ranks).select(
+    return bpe.with_round_trip(read_documents(spark, data_dir), read_vocabulary(spark, tokenizer_dir)).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(spark, "token_ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
