@@ -47,14 +47,17 @@ def listed_players(projections: DataFrame) -> DataFrame:
     return projections.groupBy("player").agg(*first_line)
 
 
+def _rosters(picks: DataFrame) -> DataFrame:
+    return picks.select("draft_id", "team", "player").distinct()
+
+
 def best_teams(picks: DataFrame, projections: DataFrame) -> DataFrame:
     """Each draft's team with the most projected points, the lowest seat on ties.
 
     A pick that was logged twice counts once, and unlisted players are worth 0.
     """
-    rosters = picks.select("draft_id", "team", "player").distinct()
     teams = (
-        lookup_join(rosters, listed_players(projections), ["player"])
+        lookup_join(_rosters(picks), listed_players(projections), ["player"])
         .groupBy("draft_id", "team")
         .agg(
             F.round(F.zeroifnull(F.sum("points")), _SCORE_DECIMALS).alias("team_points"),
@@ -72,19 +75,23 @@ def winning_picks(picks: DataFrame, projections: DataFrame) -> DataFrame:
     return lookup_join(picks, winners, winners.columns, "left_semi").select("draft_id", "player").distinct()
 
 
-def _count_for_players(players: DataFrame, picks: DataFrame, count: Column, name: str) -> DataFrame:
-    return players.join(picks.groupBy("player").agg(count.alias(name)), "player", "left").fillna(0, name)
-
-
 def player_wins(picks: DataFrame, projections: DataFrame) -> DataFrame:
     """Every listed player, with ``wins``: the number of drafts whose best team has the player."""
-    return _count_for_players(listed_players(projections), winning_picks(picks, projections), F.count("*"), "wins")
+    wins = winning_picks(picks, projections).groupBy("player").agg(F.count("*").alias("wins"))
+    return listed_players(projections).join(wins, "player", "left").fillna(0, "wins")
 
 
 def appearances(picks: DataFrame, projections: DataFrame) -> DataFrame:
-    """How often each listed player was drafted, and how often onto the best team."""
-    counted = _count_for_players(player_wins(picks, projections), picks, F.countDistinct("draft_id"), "drafts")
-    return counted.select("player", "drafts", "wins", F.try_divide("wins", "drafts").alias("win_rate"))
+    """How often each listed player was drafted, and how often onto the best team. The picks are read once."""
+    best = best_teams(picks, projections).select("draft_id", F.col("team").alias("best_team"))
+    judged = lookup_join(_rosters(picks), best, ["draft_id"], "inner")
+    taken = judged.groupBy("draft_id", "player").agg(F.bool_or(F.col("team") == F.col("best_team")).alias("won"))
+    counts = taken.groupBy("player").agg(F.count("*").alias("drafts"), F.count_if("won").alias("wins"))
+    # A plain equality would add a filter on the name to one branch, and Spark would then scan the picks for each.
+    listed = projections.select(F.col("player").alias("name")).distinct()
+    counted = listed.join(counts, F.col("name").eqNullSafe(F.col("player")), "left").fillna(0, ["drafts", "wins"])
+    win_rate = F.try_divide("wins", "drafts").alias("win_rate")
+    return counted.select(F.col("name").alias("player"), "drafts", "wins", win_rate)
 
 
 def overall_ranks(wins: DataFrame) -> DataFrame:

@@ -13,24 +13,31 @@ from hashmark.operators.joins import lookup_join
 from hashmark.operators.ordering import greatest_per_key, with_quantile_bin
 from hashmark.operators.profile import QUARTILES, summarize_numbers, summarize_texts, tally
 from hashmark.operators.unions import union_all
+from hashmark.scratch import materialize
 from hashmark.seasons import FIRST_LONG_SEASON, LONG_SEASON_GAMES, SHORT_SEASON_GAMES
 
 AVERAGE_RATING = 100
 
+_GAME_VERSION = ("game_id", "season", "home_team", "away_team", "result")
+
 
 def finished_games(plays: DataFrame, *details: str) -> DataFrame:
     """The distinct games that have a result. Versions that differ in it, or in ``details``, count separately."""
-    return finished(plays).select("game_id", "season", "home_team", "away_team", "result", *details).distinct()
+    return finished(plays).select(*_GAME_VERSION, *details).distinct()
 
 
-def per_side(games: DataFrame, home_margin: Column) -> DataFrame:
-    """Two rows per game, each with a ``team``, its ``opponent`` and its ``margin``."""
+def _side(team: Column, opponent: Column, margin: Column) -> Column:
+    return F.struct(team.alias("team"), opponent.alias("opponent"), margin.alias("margin"))
+
 
-    def side(team: str, opponent: str, margin: Column) -> Column:
-        return F.struct(F.col(team).alias("team"), F.col(opponent).alias("opponent"), margin.alias("margin"))
+def _both_sides(home_margin: Column) -> Column:
+    home, away = F.col("home_team"), F.col("away_team")
+    return F.array(_side(home, away, home_margin), _side(away, home, -home_margin))
 
-    sides = F.array(side("home_team", "away_team", home_margin), side("away_team", "home_team", -home_margin))
-    return games.select("*", F.inline(sides))
+
+def per_side(games: DataFrame, home_margin: Column) -> DataFrame:
+    """Two rows per game, each with a ``team``, its ``opponent`` and its ``margin``."""
+    return games.select("*", F.inline(_both_sides(home_margin)))
 
 
 def _count_margins(above: str, below: str, level: str) -> list[Column]:
@@ -92,9 +99,10 @@ def settle_win_totals(win_totals: DataFrame, plays: DataFrame) -> DataFrame:
 def records_before(plays: DataFrame) -> DataFrame:
     """Wins, losses and ties in a season's earlier weeks, for every week in which a team played or had the ball."""
     outcomes = ("wins", "losses", "ties")
-    played = per_side(finished_games(plays, "week"), F.col("result")).select("season", "team", "week", "margin")
-    had_ball = plays.where(F.col("posteam").isNotNull()).select("season", F.col("posteam").alias("team"), "week")
-    weeks = union_all([played, had_ball]).groupBy("season", "team", "week").agg(*_count_margins(*outcomes))
+    games = plays.groupBy(*_GAME_VERSION, "week").agg(F.collect_set("posteam").alias("offenses"))
+    had_ball = F.transform("offenses", lambda team: _side(team, F.lit(None), F.lit(None)))
+    sides = games.select("season", "week", F.inline(F.concat(_both_sides(F.col("result")), had_ball)))
+    weeks = sides.groupBy("season", "team", "week").agg(*_count_margins(*outcomes))
     earlier = Window.partitionBy("season", "team").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
     so_far = (F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_before") for name in outcomes)
     return weeks.select("season", "team", "week", *so_far)
@@ -152,9 +160,11 @@ def game_weather(plays: DataFrame) -> DataFrame:
 def offense_profiles(plays: DataFrame) -> DataFrame:
     """Per offense, its plays from scrimmage and games, exact figures of yards per play, and its usual play type."""
     snaps = plays.where(all_present("posteam", "down", "yards_gained"))
-    yards = summarize_numbers(tally(snaps, ["posteam"], F.col("yards_gained").cast("double")), ["posteam"])
-    play_types = summarize_texts(tally(snaps, ["posteam"], F.col("play_type")), ["posteam"])
-    games = snaps.groupBy("posteam").agg(F.countDistinct("game_id").alias("n_games"))
+    details = ("yards_gained", "play_type", "game_id")
+    counts = materialize(snaps.groupingSets([("posteam", name) for name in details], "posteam", *details).count())
+    yards = summarize_numbers(tally(counts, ["posteam"], F.col("yards_gained").cast("double"), "count"), ["posteam"])
+    play_types = summarize_texts(tally(counts, ["posteam"], F.col("play_type"), "count"), ["posteam"])
+    games = counts.groupBy("posteam").agg(F.count("game_id").alias("n_games"))
     return (
         yards.join(games, "posteam")
         .join(play_types.select("posteam", F.col("top_value").alias("top_play_type")), "posteam", "left")

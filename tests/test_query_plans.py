@@ -89,6 +89,15 @@ def test_running_totals_read_their_table_once(spark, small_dir, job):
     assert final_plan(job(spark, small_dir)).count("FileScan") == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "column", "n_scans"),
+    [(fantasy_jobs.winner_appearances, "draft_id", 1), (team_jobs.plays_with_team_context, "game_id", 2)],
+)
+def test_the_large_table_is_not_scanned_for_every_figure(spark, small_dir, job, column, n_scans):
+    plan = final_plan(job(spark, small_dir))
+    assert plan.count(f"FileScan parquet [{column}") == n_scans
+
+
 def test_exact_auc_spreads_one_set_over_many_tasks(spark):
     scored = spark.range(20_000).select((F.col("id") % 2).alias("label"), F.rand(1).alias("probability"))
     assert re.search(r"windowspecdefinition\(_range#\d+, probability", final_plan(metrics.roc_auc(scored, [])))
