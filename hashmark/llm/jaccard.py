@@ -13,6 +13,7 @@ Shingles are compared by 64-bit hashes, and whole sets by 128-bit hashes.
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,18 +36,32 @@ from hashmark.llm.documents import (
     working_tables,
 )
 from hashmark.llm.rtree import count_vector, size_class
-from hashmark.llm.tiles import TILE_BYTES, possible_links, verified_links
+from hashmark.llm.tiles import BlockSearch
 from hashmark.llm.words import shingle_sets
+from hashmark.operators.joins import lookup_join
 from hashmark.scratch import materialize
 
-COUNTERS = 1 << 20
-
+_OUTLINE = "set_hash binary, size long, keys array<long>"
 _COUNTERS_PER_ROW = 1 << 13
 # A set posts one more key for every so many shingles, and must then share as many more. Chance rarely does that.
 _SHINGLES_PER_EXTRA_KEY = 25
 _CLASS_BITS = 15
 
 
+class JoinSettings(NamedTuple):
+    """Documents link if their sets of ``width``-word shingles have at least this Jaccard ``similarity``.
+
+    The other two do not change the result. ``counters`` is the size of the broadcast table that tells rare shingles
+    from common ones, at two bytes each; more of them keep the blocks of a large corpus small. ``tile_bytes`` bounds
+    the memory of a task.
+    """
+
+    width: int = 5
+    similarity: float = 0.8
+    counters: int = 1 << 20
+    tile_bytes: int = 4 << 20
+
+
 def _rarity_order(docs: DataFrame, width: int, counters: int) -> np.ndarray:
     """Count all shingles in a fixed number of hashed counters; return each counter's rank from rare to common.
 
@@ -70,7 +85,8 @@ def _rarity_order(docs: DataFrame, width: int, counters: int) -> np.ndarray:
     partial_counts = docs.select(whole_text().alias("text")).mapInArrow(count, schema)
     totals = partial_counts.groupBy("row").applyInArrow(add_up, schema).toArrow()
     counts = np.zeros((n_rows, _COUNTERS_PER_ROW), np.int64)
-    counts[totals["row"].to_numpy()] = totals["counts"].combine_chunks().flatten().to_numpy().reshape(-1, counts.shape[1])
+    for row, total in zip(totals["row"].to_numpy(), totals["counts"].to_numpy(), strict=True):
+        counts[row] = total
     _, ranks = np.unique(counts.ravel(), return_inverse=True)
     return (ranks // (1 + (ranks.max() >> 16))).astype(np.uint16)
 
@@ -137,67 +153,63 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return sets.select("node", "size", "n_rows", F.length("set.vector").alias("dimensions"), "set.*")
 
 
-def _similarity_groups(docs: DataFrame, width: int, similarity: float, counters: int, tile_bytes: int) -> DataFrame:
-    """A stored table of (doc, n_shingles, keeper, n_links)."""
-    threshold = Fraction(similarity).limit_denominator(10_000)
+def _nodes(outlines: DataFrame) -> DataFrame:
+    """One numbered row per distinct set that is not empty. The numbers hold only once this is stored."""
+    copies = outlines.where(F.col("size") > 0).groupBy("set_hash", "size")
+    nodes = copies.agg(F.min(seniority()).alias("first"), F.count("*").alias("n_rows"), F.first("keys").alias("keys"))
+    return nodes.withColumn("node", F.monotonically_increasing_id())
+
+
+def _by_document(outlines: DataFrame, nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """(doc, n_shingles, keeper, n_links) from the links between nodes."""
+    components = connected_components(links.select("node", "root"), store)
+    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    linked = nodes.join(components, "node", "left").join(degrees, "node", "left")
+    n_links = (F.zeroifnull("n_links") + F.col("n_rows") - 1).alias("n_links")
+    placed = store(linked.select("set_hash", "first", F.coalesce("component", "node").alias("group"), n_links))
+    keepers = placed.groupBy("group").agg(F.min("first")["doc"].alias("keeper"))
+    documents = outlines.select("doc", "set_hash", F.col("size").alias("n_shingles")).distinct()
+    grouped = documents.join(lookup_join(placed, keepers, ["group"]), "set_hash", "left")
+    keeper = F.coalesce("keeper", "doc").alias("keeper")
+    return grouped.select("doc", "n_shingles", keeper, F.zeroifnull("n_links").alias("n_links"))
+
+
+def _similarity_groups(docs: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
+    width, threshold = settings.width, Fraction(settings.similarity).limit_denominator(10_000)
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the similarity must be above 0 and at most 1.")
     with working_tables(docs.sparkSession) as store:
-        rarity = docs.sparkSession.sparkContext.broadcast(_rarity_order(docs, width, counters))
-        outline = partial(_outline, width, threshold, rarity)
-        outlined = map_slices(outline, "set_hash binary, size long, keys array<long>", whole_text())
+        rarity = docs.sparkSession.sparkContext.broadcast(_rarity_order(docs, width, settings.counters))
+        outlined = map_slices(partial(_outline, width, threshold, rarity), _OUTLINE, whole_text())
         outlines = store(docs.select(document_key(), outlined.alias("set")).select("doc", "set.*"))
-        distinct = outlines.where(F.col("size") > 0).groupBy("set_hash", "size")
-        nodes = store(
-            distinct.agg(
-                F.min(seniority()).alias("first"), F.count("*").alias("n_rows"), F.first("keys").alias("keys")
-            ).withColumn("node", F.monotonically_increasing_id())
-        )
-
+        nodes = store(_nodes(outlines))
         members = _blocks(nodes, threshold, store)
         sets = store(_full_sets(docs, store(nodes.drop("keys").join(members, "node", "left_semi")), width))
-        groups = connected_components(possible_links(members, sets, threshold, tile_bytes, store), store)
-        links = store(verified_links(groups.toDF("node", "block"), sets, threshold, tile_bytes, store))
-        components = connected_components(links.select("node", "root"), store)
-
-        degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        linked = nodes.join(components, "node", "left").join(degrees, "node", "left")
-        n_links = F.coalesce("n_links", F.lit(0)) + F.col("n_rows") - 1
-        placed = store(
-            linked.select("set_hash", "first", F.coalesce("component", "node").alias("group"), n_links.alias("n_links"))
-        )
-        keepers = store(placed.groupBy("group").agg(F.min("first")["doc"].alias("keeper")))
-        documents = outlines.select("doc", "set_hash", "size").distinct()
-        return materialize(
-            documents.join(placed.join(keepers, "group"), "set_hash", "left").select(
-                "doc",
-                F.col("size").alias("n_shingles"),
-                F.coalesce("keeper", "doc").alias("keeper"),
-                F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            )
-        )
+
+        search = BlockSearch(threshold, settings.tile_bytes, store)
+        groups = connected_components(search.possible_links(members, sets).select("node", "root"), store)
+        links = search.verified_links(groups.toDF("node", "block"), sets, count_links)
+        return materialize(_by_document(outlines, nodes, links, store))
 
 
 def mark_near_duplicates(
-    docs: DataFrame, width: int = 5, similarity: float = 0.8, counters: int = COUNTERS, tile_bytes: int = TILE_BYTES
+    docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = False
 ) -> DataFrame:
-    """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of at least ``similarity``.
+    """Link similar documents; add ``n_shingles`` and ``component_id``, the smallest id that is reachable by links.
 
-    Adds ``n_shingles``, ``component_id`` (the smallest id reachable by links; null only if all of them are) and
-    ``n_links`` (the other rows that this one links to, copies and repeats included). A text of fewer words is one
-    shingle. A text without words links to nothing. A pair exactly at the threshold links.
+    A pair exactly at the threshold links. A text with too few words is one shingle, and one without words links to
+    nothing. ``component_id`` is null only if all the ids are.
 
-    ``counters`` is the size of the broadcast table that tells rare shingles from common ones, at two bytes each;
-    more of them keep blocks small on a large corpus. ``tile_bytes`` bounds a task's memory. Neither changes the result.
+    ``count_links`` adds ``n_links``, the number of other rows that this one links to, copies and repeats included.
+    Every link between different sets must then be visited, so the time grows with their number.
     """
-    rows = attach(docs, _similarity_groups(docs, width, similarity, counters, tile_bytes))
-    results = {"n_shingles": F.col("n_shingles"), "component_id": F.col("keeper.doc_id"), "n_links": F.col("n_links")}
-    return unpacked(rows, results)
+    results = {"n_shingles": F.col("n_shingles"), "component_id": F.col("keeper.doc_id")}
+    if count_links:
+        results["n_links"] = F.col("n_links")
+    return unpacked(attach(docs, _similarity_groups(docs, settings, count_links)), results)
 
 
-def drop_near_duplicates(
-    docs: DataFrame, width: int = 5, similarity: float = 0.8, counters: int = COUNTERS, tile_bytes: int = TILE_BYTES
-) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Exactly one row of each component of ``mark_near_duplicates``: that with the smallest id."""
-    groups = _similarity_groups(docs, width, similarity, counters, tile_bytes)
+    groups = _similarity_groups(docs, settings, count_links=False)
     return keep_documents(docs, groups.where(F.col("doc") == F.col("keeper")))

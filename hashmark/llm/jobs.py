@@ -15,13 +15,14 @@ from hashmark.llm.contamination import with_benchmark_matches
 from hashmark.llm.credentials import BASE_KINDS, with_secrets
 from hashmark.llm.documents import whole_text
 from hashmark.llm.exact import mark_exact_duplicates
-from hashmark.llm.jaccard import mark_near_duplicates
+from hashmark.llm.jaccard import JoinSettings, mark_near_duplicates
 from hashmark.llm.kneser_ney import fit_ngram_model, with_ngram_scores
 from hashmark.llm.language import fit_language_network, with_language
 from hashmark.llm.lines import drop_common_lines
 from hashmark.llm.passages import drop_repeated_passages
 from hashmark.sources import filesystem
 
+CLOSE_COPIES = JoinSettings(width=4, similarity=0.85)
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 # The written list of (host, path, verdict), which comes before any mined rule.
 URL_LIST = (
@@ -67,7 +68,13 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose four-word shingles have a Jaccard similarity of 0.85 or more."""
-    marked = mark_near_duplicates(read_documents(spark, data_dir), width=4, similarity=0.85)
+    marked = mark_near_duplicates(read_documents(spark, data_dir), CLOSE_COPIES)
+    return marked.select("doc_id", "n_shingles", "component_id")
+
+
+def jaccard_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of ``jaccard_join``, with the number of documents that each one is similar to."""
+    marked = mark_near_duplicates(read_documents(spark, data_dir), CLOSE_COPIES, count_links=True)
     return marked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 

@@ -3,6 +3,7 @@
 from string import ascii_lowercase, ascii_uppercase
 
 _TEXTS = "(SELECT doc_id, coalesce(text, '') AS text FROM documents)"
+_STRIPPED_LINE = r"regexp_replace(line, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g')"
 
 
 def _folded(text: str) -> str:
@@ -11,7 +12,7 @@ def _folded(text: str) -> str:
 
 LINES_WITHOUT_BOILERPLATE = rf"""
 WITH lines AS (
-    SELECT doc_id, line, position, {_folded("regexp_replace(line, '^[ \\x09-\\x0D]+|[ \\x09-\\x0D]+$', '', 'g')")} AS key
+    SELECT doc_id, line, position, {_folded(_STRIPPED_LINE)} AS key
     FROM (
         SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS position
         FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM {_TEXTS})
@@ -30,7 +31,7 @@ SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
 FROM {_TEXTS} WINDOW copies AS (PARTITION BY text)
 """
 
-SIMILARITY_COMPONENTS = rf"""
+SIMILARITY_LINK_COUNTS = rf"""
 WITH RECURSIVE shingles AS (
     SELECT DISTINCT doc_id, unnest([words[i:i + 3] FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
     FROM (SELECT doc_id, regexp_extract_all({_folded("text")}, '[^ \x09-\x0D]+') AS words FROM {_TEXTS})
@@ -47,6 +48,9 @@ WITH RECURSIVE shingles AS (
 ), reached (doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, links.other FROM reached JOIN links ON one = reached.other
 )
-SELECT doc_id, size AS n_shingles, min(other) AS component_id, (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+SELECT doc_id, size AS n_shingles, min(other) AS component_id,
+    (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, size
 """
+
+SIMILARITY_COMPONENTS = f"SELECT * EXCLUDE (n_links) FROM ({SIMILARITY_LINK_COUNTS})"

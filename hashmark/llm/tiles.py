@@ -2,9 +2,13 @@
 
 A block that outgrows a task is cut into tiles, and each pair of tiles is a unit of work. A unit reports which of its
 sets hang together and how many links each has, so its output is as long as its input however many pairs it finds.
+
+A flood of near copies need not be compared pair by pair. Tiles are first searched on their own, which connects a dense
+group in linear time. After that, only the sets outside a block's largest component meet all others.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -15,13 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.llm.batches import bounds_of, run_starts
-from hashmark.llm.components import unite
+from hashmark.llm.components import connected_components, unite
 from hashmark.llm.documents import Store
 from hashmark.llm.rtree import CountTree, as_points, reaches
+from hashmark.operators.joins import lookup_join
 from hashmark.session import shuffle_partitions
 
-TILE_BYTES = 4 << 20
-
 # Small sets are charged this much, which bounds the pairs of a unit as well as its bytes.
 _MIN_SET_BYTES = 4096
 _WORDS_PER_STEP = 1 << 20
@@ -61,7 +64,8 @@ def _verified_links(
     sizes, n_rows = sets["size"].to_numpy(), sets["n_rows"].to_numpy()
     tokens, token_bounds = sets["shingles"].combine_chunks().flatten().to_numpy(), bounds_of(sizes)
     unit_bounds = np.append(run_starts(units), len(sets))
-    pairs = np.hstack([np.empty((2, 0), np.int32), *(np.array(part, np.int32) for part in tree.candidate_pairs(threshold))])
+    steps = (np.array(step, np.int32) for step in tree.candidate_pairs(threshold))
+    pairs = np.hstack([np.empty((2, 0), np.int32), *steps])
     pairs = pairs[:, np.argsort(units[pairs[0]], kind="stable")]
 
     roots, n_links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
@@ -94,44 +98,96 @@ def _search_units(search: Search, sets: pa.Table) -> pa.Table:
     return found.filter((nodes != nodes[roots]) | (n_links > 0))
 
 
-def _search(
-    members: DataFrame, sets: DataFrame, set_bytes: Column, search: Search, tile_bytes: int, store: Store
-) -> DataFrame:
-    weighed = members.join(sets.select("node", "dimensions", F.greatest(set_bytes, F.lit(_MIN_SET_BYTES)).alias("bytes")), "node")
-    totals = weighed.groupBy("block").agg(
-        F.count("*").alias("n_sets"), F.sum("bytes").alias("bytes"), F.min("dimensions").alias("dimensions")
-    )
-    n_tiles = F.least("n_sets", F.ceil(F.col("bytes") / tile_bytes))
-    blocks = store(totals.where(F.col("n_sets") > 1).withColumn("n_tiles", n_tiles))
-    total_bytes = blocks.agg(F.sum(F.col("bytes").cast("double") * F.col("n_tiles"))).first()[0] or 0
-    n_tasks = shuffle_partitions(members.sparkSession)
-    n_batches = 1 + int(total_bytes // tile_bytes)
-
-    tile, partner = F.col("tile"), F.col("partner")
-    placed = members.join(blocks, "block").join(sets.drop("dimensions"), "node")
-    copies = placed.withColumns(
-        {"tile": F.pmod(F.xxhash64("node"), "n_tiles"), "partner": F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))}
-    )
-    units = copies.withColumn("tile_pair", F.least(tile, partner) * F.col("n_tiles") + F.greatest(tile, partner))
-    batched = units.withColumn("batch", F.pmod(F.xxhash64("block", "tile_pair"), F.lit(max(n_batches, n_tasks))))
+def _run_units(seats: DataFrame, sets: DataFrame, search: Search, tile_bytes: int) -> DataFrame:
+    """Send each seat's set, as part of its ``tile``, to meet the tiles from ``first_partner`` to ``last_partner``."""
+    n_copies = F.col("last_partner") - F.col("first_partner") + 1
+    total_bytes = seats.agg(F.sum(F.col("bytes").cast("double") * n_copies)).first()[0] or 0
+    n_tasks = shuffle_partitions(seats.sparkSession)
+    n_batches = max(n_tasks, int(total_bytes // tile_bytes))
+
+    loaded = seats.select("block", "node", "dimensions", "tile", "first_partner", "last_partner").join(sets, "node")
+    copies = loaded.withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
+    units = copies.withColumn("tile_pair", F.shiftleft(F.least("tile", "partner"), 32) + F.greatest("tile", "partner"))
+    batched = units.withColumn("batch", F.pmod(F.xxhash64("block", "tile_pair"), F.lit(n_batches)))
     # The work of a unit is out of proportion to its bytes, so adaptive execution must not merge these tasks.
     batches = batched.repartition(n_tasks, "batch", "dimensions").groupBy("batch", "dimensions")
     return batches.applyInArrow(lambda rows: _search_units(search, rows), "node long, root long, n_links long")
 
 
-def possible_links(members: DataFrame, sets: DataFrame, threshold: Fraction, tile_bytes: int, store: Store) -> DataFrame:
-    """Edges (node, root) that connect whatever the count vectors cannot tell apart within each block.
+def _seats(members: DataFrame, tile: Column, first_partner: Column, last_partner: Column) -> DataFrame:
+    return members.withColumns({"tile": tile, "first_partner": first_partner, "last_partner": last_partner})
 
-    ``members`` has rows of (block, node), and ``sets`` of (node, size, dimensions, vector).
-    """
-    vectors = sets.select("node", "size", "dimensions", "vector")
-    search = partial(_possible_links, threshold)
-    return _search(members, vectors, F.col("dimensions"), search, tile_bytes, store).select("node", "root")
+
+def _every_pair_of_tiles(members: DataFrame) -> DataFrame:
+    return _seats(members, F.pmod(F.xxhash64("node"), "n_tiles"), F.lit(0), F.col("n_tiles") - 1)
 
 
-def verified_links(members: DataFrame, sets: DataFrame, threshold: Fraction, tile_bytes: int, store: Store) -> DataFrame:
-    """Edges (node, root, n_links) that connect the similar sets of each block. A node's ``n_links`` are to be summed.
+def _tiles_on_their_own(members: DataFrame) -> DataFrame:
+    """Cut large blocks into tiles in two ways, so that what hangs together in one tile connects to the others."""
+    cuts = members.withColumn("cut", F.explode(F.sequence(F.lit(0), F.least(F.col("n_tiles") - 1, F.lit(1)))))
+    tile = F.col("cut") * F.col("n_tiles") + F.pmod(F.xxhash64("node", "cut"), "n_tiles")
+    return _seats(cuts, tile, tile, tile)
 
-    No node may be in two blocks. Beyond what ``possible_links`` needs, ``sets`` has ``shingles`` and ``n_rows``.
+
+def _pairs_still_open(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Every pair of tiles, except those in which both hold only sets of their block's largest component."""
+    labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = labelled.groupBy("block", "component").count()
+    largest = sizes.groupBy("block").agg(F.max(F.struct("count", "component")).alias("largest"))
+    n_open = F.ceil(F.col("n_tiles") * (F.col("n_sets") - F.col("largest.count")) / F.col("n_sets"))
+    n_settled = F.ceil(F.col("n_tiles") * F.col("largest.count") / F.col("n_sets"))
+    is_open, draw = F.col("component") != F.col("largest.component"), F.xxhash64("node")
+    tile = F.when(is_open, F.pmod(draw, n_open)).otherwise(n_open + F.pmod(draw, n_settled))
+    n_partners = n_open + F.when(is_open, n_settled).otherwise(0)
+    return _seats(lookup_join(labelled, largest, ["block"]).where(n_open > 0), tile, F.lit(0), n_partners - 1)
+
+
+@dataclass(frozen=True)
+class BlockSearch:
+    """Finds edges (node, root, n_links) that connect the similar sets within each block.
+
+    ``members`` has rows of (block, node), and ``sets`` of (node, size, n_rows, dimensions, vector, shingles).
     """
-    return _search(members, sets, 8 * F.col("size"), partial(_verified_links, threshold), tile_bytes, store)
+
+    threshold: Fraction
+    tile_bytes: int
+    store: Store
+
+    def possible_links(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """Connect whatever the count vectors cannot tell apart."""
+        vectors = sets.drop("n_rows", "shingles").withColumn("bytes", F.col("dimensions"))
+        return self._connect(self._weigh(members, vectors), vectors, _possible_links)
+
+    def verified_links(self, members: DataFrame, sets: DataFrame, count_links: bool) -> DataFrame:
+        """Connect the truly similar sets. No node may be in two blocks.
+
+        Only with ``count_links`` is every link visited once, so that a node's ``n_links`` add up to its links.
+        """
+        sets = sets.withColumn("bytes", 8 * F.col("size"))
+        weighed = self._weigh(members, sets)
+        if count_links:
+            return self._run(_every_pair_of_tiles(weighed), sets, _verified_links)
+        return self._connect(weighed, sets, _verified_links)
+
+    def _weigh(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """The members that are not alone, with their bytes and their block's sets, tiles and dimensions."""
+        weighed = members.join(sets, "node").withColumn("bytes", F.greatest("bytes", F.lit(_MIN_SET_BYTES)))
+        blocks = weighed.groupBy("block").agg(
+            F.count("*").alias("n_sets"),
+            F.least(F.count("*"), F.ceil(F.sum("bytes") / self.tile_bytes)).alias("n_tiles"),
+            F.min("dimensions").alias("dimensions"),
+        )
+        shared = blocks.where(F.col("n_sets") > 1)
+        return self.store(lookup_join(weighed.select("block", "node", "bytes"), shared, ["block"], "inner"))
+
+    def _connect(self, members: DataFrame, sets: DataFrame, search: Callable) -> DataFrame:
+        edges = self._run(_tiles_on_their_own(members), sets, search)
+        in_large_blocks = members.where(F.col("n_tiles") > 1)
+        if in_large_blocks.isEmpty():
+            return edges
+        components = connected_components(edges.select("node", "root"), self.store)
+        return edges.union(self._run(self.store(_pairs_still_open(in_large_blocks, components)), sets, search))
+
+    def _run(self, seats: DataFrame, sets: DataFrame, search: Callable) -> DataFrame:
+        contents = sets.drop("dimensions", "bytes")
+        return self.store(_run_units(seats, contents, partial(search, self.threshold), self.tile_bytes))

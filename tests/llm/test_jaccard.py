@@ -5,9 +5,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from hashmark.llm import tiles
 from hashmark.llm.components import connected_components, unite
 from hashmark.llm.documents import working_tables
-from hashmark.llm.jaccard import drop_near_duplicates, mark_near_duplicates
+from hashmark.llm.jaccard import JoinSettings, drop_near_duplicates, mark_near_duplicates
 from hashmark.llm.rtree import CountTree, as_points, count_vector
 from hashmark.operators.columns import small_table
 from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order, prose, words_of
@@ -56,15 +57,32 @@ def near_copies():
 
 
 @pytest.mark.parametrize(
-    ("width", "similarity", "options"),
-    [(4, 0.85, {}), (2, 0.6, {"tile_bytes": 30_000, "counters": 1})],
-    ids=["usual", "tiled"],
+    ("settings", "count_links"),
+    [
+        (JoinSettings(4, 0.85), True),
+        (JoinSettings(4, 0.85, tile_bytes=20_000), False),
+        (JoinSettings(2, 0.6, counters=1, tile_bytes=30_000), True),
+    ],
+    ids=["usual", "tiled", "tiled and counted"],
 )
-def test_no_link_is_lost_or_invented(spark, width, similarity, options):
-    rows = near_copies()
-    marked = mark_near_duplicates(documents(spark, rows), width, similarity, **options)
-    expected = list(join_by_brute_force(rows, width, similarity))
-    assert in_order(marked, "n_shingles", "component_id", "n_links") == expected
+def test_no_link_is_lost_or_invented(spark, settings, count_links):
+    rows, columns = near_copies(), ["n_shingles", "component_id", "n_links"][: 2 + count_links]
+    marked = mark_near_duplicates(documents(spark, rows), settings, count_links)
+    expected = join_by_brute_force(rows, settings.width, settings.similarity)
+    assert in_order(marked, *columns) == [row[: len(columns)] for row in expected]
+
+
+def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    def run_and_count(seats, *arguments):
+        sent.append(seats.selectExpr("sum(last_partner - first_partner + 1)").first()[0] or 0)
+        return run_units(seats, *arguments)
+
+    sent, run_units, words = [], tiles._run_units, prose(random.Random(5), 150)
+    monkeypatch.setattr(tiles, "_run_units", run_and_count)
+    rows = [(n, " ".join([*words[: n % 150], f"own{n}", *words[n % 150 + 1 :]])) for n in range(3000)]
+    marked = mark_near_duplicates(documents(spark, rows), JoinSettings(tile_bytes=100_000))
+    assert set(in_order(marked, "component_id")) == {(0,)}
+    assert sum(sent) < 15 * len(rows)
 
 
 def test_one_row_of_each_component_stays(spark):
@@ -77,7 +95,7 @@ def test_one_row_of_each_component_stays(spark):
 def test_the_tree_yields_exactly_the_pairs_that_meet_the_bound():
     dice = np.random.default_rng(3)
     tokens = dice.integers(1 << 62, size=600).astype(np.uint64)
-    sets = [tokens[start : start + size] for start, size in zip(dice.integers(300, size=200), dice.integers(64, 300, 200))]
+    sets = [tokens[start:][:size] for start, size in zip(dice.integers(300, size=200), dice.integers(64, 300, 200))]
     points, sizes = as_points([count_vector(each) for each in sets], 64), np.array([len(each) for each in sets])
     cells = dice.integers(3, size=len(sets))
     partners = np.array([0, 2, 1])[cells]
