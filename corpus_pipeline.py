@@ -9,8 +9,9 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.llm.bpe import with_token_ids
+from hashmark.llm.bpe import with_round_trip
 from hashmark.llm.contamination import drop_contaminated
+from hashmark.llm.documents import whole_text
 from hashmark.llm.exact import drop_exact_duplicates
 from hashmark.llm.jaccard import drop_near_duplicates
 from hashmark.llm.jobs import read_documents, read_table, read_vocabulary
@@ -19,7 +20,7 @@ from hashmark.scratch import materialize, materialized
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages and drop the texts that are in none of them; without any label, that is all."""
+    """Learn the labelled languages and drop the texts that are in none of them or have no letter."""
     return keep_identified(docs, fit_language_network(docs))
 
 
@@ -30,7 +31,7 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts connected by a similarity of 0.8 or more in five-word shingles, keep one row with the smallest id."""
-    return drop_near_duplicates(docs, width=5, similarity=0.8)
+    return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +40,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by ``token_ids`` and ``n_tokens``."""
-    return with_token_ids(docs, read_vocabulary(spark)).drop("text")
+    """Replace each text by ``token_ids``, ``n_tokens`` and ``is_lossless``: whether the ids decode to the text."""
+    encoded = with_round_trip(docs, read_vocabulary(spark))
+    return encoded.withColumn("is_lossless", encoded["decoded"] == whole_text().cast("binary")).drop("text", "decoded")
 
 
 STAGES = [
@@ -53,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written as Parquet to the shared folder, in place of the one before."""
+    """Apply the stages to ``documents``. Each is stored as Parquet in the shared folder, and read by the next."""
     docs = read_documents(spark, sf_dir)
     *filters, (_, last_stage) = STAGES
     with ExitStack() as latest:
