@@ -4,6 +4,7 @@ A value that turns up under many owners came from a manual or a template. One th
 owner, in however many of their repositories, is probably real. Only built-in SQL functions are used.
 """
 
+import string
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,9 +23,11 @@ class Kind(NamedTuple):
     min_length: int
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 # Reported wherever they match: assignments to secret-sounding names, cloud access key ids, long hexadecimal strings.
 BASE_KINDS = (
-    Kind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Kind("assign", _ASSIGNMENT, 2, 6),
     Kind("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     Kind("hex", r"[0-9a-f]{24,}", 0, 24),
 )
@@ -37,7 +40,7 @@ KINDS = BASE_KINDS + LOOSE_KINDS
 
 # What people write where a real value belongs.
 _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|password|your|test|fake|xxxx|123456"
-_MIN_DISTINCT_CHARACTERS = 6
+_ALPHABET, _MIN_DISTINCT_CHARACTERS = string.ascii_letters + string.digits, 6
 
 
 def _pieces(rank: int, kind: Kind) -> Column:
@@ -58,7 +61,8 @@ def _pieces(rank: int, kind: Kind) -> Column:
 
 
 def _looks_live(value: Column) -> Column:
-    is_varied = F.size(F.array_distinct(F.split(value, ""))) >= _MIN_DISTINCT_CHARACTERS
+    unused = F.call_function("translate", F.lit(_ALPHABET), value, F.lit(""))
+    is_varied = len(_ALPHABET) - F.length(unused) >= _MIN_DISTINCT_CHARACTERS
     return value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike(_PLACEHOLDER) & is_varied
 
 

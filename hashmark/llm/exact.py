@@ -107,8 +107,8 @@ def _copy_groups(docs: DataFrame, chunk_bytes: int, moduli: Sequence[int]) -> Da
         prints = store(fingerprints(docs, chunk_bytes, moduli))
         compared = prints.join(store(_differences(docs, prints, chunk_bytes, store)), "doc", "left")
         members = compared.select("doc", "n_rows", F.struct("fingerprint", "differences").alias("content"))
-        groups = store(members.groupBy("content").agg(F.max("doc").alias("keeper"), F.sum("n_rows").alias("group_size")))
-        return materialize(members.join(groups, "content").select("doc", "keeper", "group_size"))
+        groups = members.groupBy("content").agg(F.max("doc").alias("keeper"), F.sum("n_rows").alias("group_size"))
+        return materialize(members.join(store(groups), "content").select("doc", "keeper", "group_size"))
 
 
 def mark_exact_duplicates(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, moduli: Sequence[int] = MODULI) -> DataFrame:

@@ -29,7 +29,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     Only hashes and positions are counted and joined. The texts are shuffled at most once, by document.
     """
     with working_tables(docs.sparkSession) as store:
-        hashed = store(docs.select(document_key(), map_slices(_key_hashes, "array<binary>", whole_text()).alias("keys")))
+        keys = map_slices(_key_hashes, "array<binary>", whole_text())
+        hashed = store(docs.select(document_key(), keys.alias("keys")))
         lines = hashed.select("doc", F.posexplode("keys").alias("position", "key")).where(F.col("key").isNotNull())
         spread = lines.groupBy("key").agg(F.count_distinct("doc").alias("n_documents"))
         common = store(spread.where(F.col("n_documents") >= min_documents))

@@ -12,11 +12,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hashmark.llm import bpe, jobs
-from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order
+from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order, prose
 
 
 def library_encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +45,8 @@ def test_any_text_gets_the_ids_of_plain_merging(check, text):
 
 
 def test_pieces_are_cut_alike_around_every_kind_of_character(check):
-    characters = [chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)) not in ("Cn", "Co", "Cs")]
+    unassigned = ("Cn", "Co", "Cs")
+    characters = [each for each in map(chr, range(sys.maxunicode)) if unicodedata.category(each) not in unassigned]
     check("".join(f"a{each}'s {each}  {each}1" for each in characters[:12_000] + characters[12_000::50]))
 
 
@@ -59,6 +61,13 @@ def test_a_token_that_merging_cannot_reach_is_used_only_for_a_whole_piece():
     assert bpe.Encoder(vocabulary).encode(pa.array(["abc", "abce"])).to_pylist() == [[256], [97, 98, 99, 101]]
 
 
+def test_a_full_memo_changes_no_id(ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "_MEMO_BYTES", 2000)
+    dice, encoder, expected = random.Random(8), bpe.Encoder(ranks), library_encoder(ranks)
+    for text in (" ".join(prose(dice, 100, vocabulary=300)) for _ in range(20)):
+        assert encoder.encode(pa.array([text, ""])).to_pylist() == [expected(text), []]
+
+
 def test_unknown_ids_decode_to_null(ranks):
     id_lists = pa.array([[64], [], None, [64, 99_999], [-1], [None]], pa.list_(pa.int32()))
     assert bpe.Decoder(ranks).decode(id_lists).to_pylist() == [b"a", b"", b"", None, None, None]

@@ -45,7 +45,8 @@ def test_every_match_within_the_budget_is_found(edit_rate):
         return text
 
     items = list(enumerate(letters(length) for length in (20, 21, 39, 64, 65, 100, 130, 250)))
-    texts = [letters(dice.choice([0, 40])) + edited(dice.choice(items)[1]) + letters(dice.choice([0, 9])) for _ in range(60)]
+    margins = [(0, 0), (0, 9), (40, 0), (40, 9)] * 15
+    texts = [letters(before) + edited(dice.choice(items)[1]) + letters(after) for before, after in margins]
     texts += [items[-1][1][:120], "", items[-1][1][120:]]
     distances = [[(n, distance_by_table(item.encode(), text.encode())) for n, item in items] for text in texts]
     expected = [[(n, edits) for n, edits in row if edits <= edit_rate * len(items[n][1])] for row in distances]

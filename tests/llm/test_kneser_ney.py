@@ -84,11 +84,11 @@ def test_discounts_follow_from_the_counts_of_counts():
 @pytest.mark.parametrize("n_keys", [0, 3, 20_000])
 def test_mapped_tables_find_their_keys_and_no_others(tmp_path, n_keys, stored_bits):
     dice = np.random.default_rng(5)
-    keys, absent = np.sort(dice.integers(1 << 64, size=n_keys, dtype=np.uint64)), dice.integers(1 << 64, size=999, dtype=np.uint64)
+    keys, absent = (np.sort(dice.integers(1 << 64, size=count, dtype=np.uint64)) for count in (n_keys, 999))
     values = dice.integers(1, 30, (2, n_keys), np.uint64)
     for shard in range(4):
-        own = leading_bits(keys, 2) == shard
-        write_shard(pyarrow.fs.LocalFileSystem(), f"{tmp_path}/t-{shard}.arrow", 2, keys[own], values[:, own], stored_bits)
+        own, path = leading_bits(keys, 2) == shard, f"{tmp_path}/t-{shard}.arrow"
+        write_shard(pyarrow.fs.LocalFileSystem(), path, 2, keys[own], values[:, own], stored_bits)
     table = MappedTable(f"{tmp_path}/t", 2, 2)
     assert np.array_equal(table.lookup(keys[::-1]), values[:, ::-1]) and not table.lookup(absent).any()
 

@@ -41,8 +41,8 @@ def test_gradients_match_finite_differences_of_the_prediction(network):
 
 
 def test_whole_texts_count_and_those_without_letters_are_undetermined(spark, corpus, network):
-    english, german = (corpus.where(F.col("lang") == name).agg(F.max_by("text", "n_chars")).first()[0] for name in ("en", "de"))
-    docs = documents(spark, [(1, english + german * 200), (2, "12 + 3 = 15 😀"), *ODD_DOCUMENTS])
+    longest = dict(corpus.groupBy("lang").agg(F.max_by("text", "n_chars")).collect())
+    docs = documents(spark, [(1, longest["en"] + longest["de"] * 200), (2, "12 + 3 = 15 😀"), *ODD_DOCUMENTS])
     result = in_order(language.with_language(docs, network), "lang_pred", "score")
     assert result[0][0] == "de" and result[1:5] == [("und", 0)] * 4
     assert result[5][0] in network.languages and result[8] == result[9]

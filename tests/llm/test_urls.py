@@ -25,7 +25,8 @@ def labelled_urls(seed, count):
 @pytest.fixture(scope="module")
 def mined(spark):
     rows = [row[:2] for row in labelled_urls(11, 1000)]
-    return urls.mine_block_rules(small_table(spark, [*rows, *rows[:99], (None, True), ("x", None)], "url string, blocked boolean"))
+    rows += [*rows[:99], (None, True), ("x", None)]
+    return urls.mine_block_rules(small_table(spark, rows, "url string, blocked boolean"))
 
 
 def judged(spark, addresses, mined, *columns):
@@ -71,6 +72,7 @@ def test_the_longest_listed_entry_decides_before_any_mined_rule(spark, mined):
 
 def test_long_blocked_urls_do_not_make_the_search_explode(spark):
     path = "/".join("".join(letters) for letters in combinations("abcdefghijklmnop", 2))
-    rows = [(f"http://spam.test/{path}/{n}", True) for n in range(9)] + [(f"http://ok.test/{n}", False) for n in range(30)]
+    rows = [(f"http://spam.test/{path}/{n}", True) for n in range(9)]
+    rows += [(f"http://ok.test/{n}", False) for n in range(30)]
     rules = urls.mine_block_rules(small_table(spark, rows, "url string, blocked boolean")).collect()
     assert rules and all(len(rule.pattern) == 1 and rule.confidence == 1 for rule in rules)
