@@ -5,12 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.models.descriptions import read_description, write_description
+from hashmark.operators.encoding import Vocabulary
 from hashmark.operators.scaling import MISSING_CATEGORY, Scale, fill_missing, fit_medians, fit_weighted_scales
 from hashmark.scratch import materialize
 
@@ -28,23 +29,32 @@ class LogisticSettings:
     tolerance: float = 1e-6
 
 
-def _with_inputs(rows: DataFrame, scales: Mapping[str, Scale], categories: Sequence[str]) -> DataFrame:
+def _named(categories: Sequence[str]) -> dict[str, Column]:
+    return {f"_{name}": F.coalesce(F.col(name).cast("string"), F.lit(MISSING_CATEGORY)) for name in categories}
+
+
+def _with_inputs(
+    rows: DataFrame, scales: Mapping[str, Scale], categories: Sequence[str], vocabulary: Vocabulary | None
+) -> DataFrame:
     scaled = {f"_scaled_{name}": F.zeroifnull(scale.apply(F.col(name))) for name, scale in scales.items()}
-    # The prefix is there because MLlib refuses a category whose name is empty.
-    named = {
-        f"_named_{name}": F.concat(F.lit("="), F.coalesce(F.col(name).cast("string"), F.lit(MISSING_CATEGORY)))
-        for name in categories
-    }
-    return rows.withColumns(scaled | named)
+    if vocabulary is None:
+        return rows.withColumns(scaled)
+    # Unseen values share one more code, which the encoder drops.
+    codes = {f"{name}_code": F.coalesce(f"{name}_code", F.lit(size)) for name, size in vocabulary.sizes.items()}
+    return vocabulary.encode(rows.withColumns(_named(categories))).withColumns(scaled | codes)
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Everything learned from the training rows. ``stages`` is ``None`` if there were none."""
+    """Everything learned from the training rows. ``stages`` is ``None`` if there were none.
+
+    The categories stay a table, ``vocabulary``. Only their weights are held in memory.
+    """
 
     settings: LogisticSettings
     medians: dict[str, float]
     scales: dict[str, Scale]
+    vocabulary: Vocabulary | None
     stages: PipelineModel | None
     saw_both_labels: bool
 
@@ -53,14 +63,18 @@ class LogisticModel:
         if self.stages is None:
             return rows.withColumn(name, F.lit(0.5))
         originals = rows.withColumn("_row", F.struct(*rows.columns))
-        inputs = _with_inputs(fill_missing(originals, self.medians), self.scales, self.settings.categories)
+        filled = fill_missing(originals, self.medians)
+        inputs = _with_inputs(filled, self.scales, self.settings.categories, self.vocabulary)
         return self.stages.transform(inputs).select("_row.*", vector_to_array("_pair")[1].alias(name))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a new folder."""
-        if self.stages:
-            self.stages.save(f"{path}/stages")
-        write_description(spark, path, vars(self) | {"settings": vars(self.settings), "stages": bool(self.stages)})
+        description = vars(self) | {"settings": vars(self.settings)}
+        for name, part in {"vocabulary": self.vocabulary, "stages": self.stages}.items():
+            description[name] = part is not None
+            if part is not None:
+                part.save(f"{path}/{name}")
+        write_description(spark, path, description)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LogisticModel":
@@ -71,18 +85,15 @@ class LogisticModel:
             settings=LogisticSettings(**saved["settings"] | columns),
             medians=saved["medians"],
             scales={name: Scale(*scale) for name, scale in saved["scales"].items()},
+            vocabulary=Vocabulary.load(spark, f"{path}/vocabulary") if saved["vocabulary"] else None,
             stages=PipelineModel.load(f"{path}/stages") if saved["stages"] else None,
             saw_both_labels=saved["saw_both_labels"],
         )
 
 
 def _estimator(settings: LogisticSettings, n_rows: int) -> Pipeline:
-    named, indexed, encoded = (
-        [f"_{step}_{name}" for name in settings.categories] for step in ("named", "indexed", "encoded")
-    )
-    # Unseen values share the last index, which the encoder drops.
-    indexer = StringIndexer(inputCols=named, outputCols=indexed, stringOrderType="alphabetAsc", handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True)
+    codes, encoded = ([f"_{name}_{step}" for name in settings.categories] for step in ("code", "encoded"))
+    encoder = OneHotEncoder(inputCols=codes, outputCols=encoded, handleInvalid="keep", dropLast=True)
     scaled = [f"_scaled_{name}" for name in settings.numbers]
     regression = LogisticRegression(
         labelCol=settings.label,
@@ -97,7 +108,7 @@ def _estimator(settings: LogisticSettings, n_rows: int) -> Pipeline:
         maxIter=settings.max_iterations,
         tol=settings.tolerance,
     )
-    encoding = [indexer, encoder] if settings.categories else []
+    encoding = [encoder] if settings.categories else []
     return Pipeline(stages=[*encoding, VectorAssembler(inputCols=scaled + encoded, outputCol="_features"), regression])
 
 
@@ -110,9 +121,11 @@ def fit_logistic(rows: DataFrame, settings: LogisticSettings) -> LogisticModel:
     examples = materialize(rows.groupBy(settings.label, *settings.numbers, *settings.categories).count())
     n_rows, both_labels = examples.agg(F.sum("count"), F.min(settings.label) < F.max(settings.label)).first()
     if not n_rows:
-        return LogisticModel(settings, {}, {}, None, False)
+        return LogisticModel(settings, {}, {}, None, None, False)
     medians = fit_medians(examples, settings.numbers, "count") if settings.fill_medians else {}
     filled = fill_missing(examples, medians)
     scales = fit_weighted_scales(filled, settings.numbers, "count")
-    stages = _estimator(settings, n_rows).fit(_with_inputs(filled, scales, settings.categories))
-    return LogisticModel(settings, medians, scales, stages, both_labels)
+    named = _named(settings.categories)
+    vocabulary = Vocabulary.fit(examples.withColumns(named), [*named]) if named else None
+    stages = _estimator(settings, n_rows).fit(_with_inputs(filled, scales, settings.categories, vocabulary))
+    return LogisticModel(settings, medians, scales, vocabulary, stages, both_labels)
