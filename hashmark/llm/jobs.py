@@ -83,8 +83,9 @@ def lm_scoring(spark: SparkSession, data_dir: str, *, model_dir: str | None = No
     docs = read_documents(spark, data_dir)
     model = fit_ngram_model(docs.where(~_held_out(7)), order=3, model_dir=model_dir)
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    scores = with_ngram_scores(docs, model)
-    return scores.select("doc_id", _held_out(7), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
+    return with_ngram_scores(docs, model).select(
+        "doc_id", _held_out(7), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +153,7 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = F.regexp_extract(urls.url_path("url"), r"(?<![0-9])([0-9]++)[^0-9]*+\z", 1).try_cast("long")
     is_bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
     labels = read_table(spark, data_dir, "labels").select("doc_id", is_bad.alias("blocked"))
-    mined = urls.mine_block_rules(pages.select("url", shown.alias("doc_id")).distinct().join(labels.distinct(), "doc_id"))
+    labelled = pages.select("url", shown.alias("doc_id")).distinct().join(labels.distinct(), "doc_id")
     entries = F.array(*(F.struct(*map(F.lit, entry)) for entry in URL_LIST))
     listed = spark.range(1).select(F.inline(entries)).toDF("host", "path", "verdict")
-    return urls.with_url_verdicts(pages, listed, mined).drop("url")
+    return urls.with_url_verdicts(pages, listed, urls.mine_block_rules(labelled)).drop("url")
