@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 
-from hashmark.llm.batches import run_starts
+from hashmark.llm.batches import bounds_of, run_starts
 from hashmark.llm.words import sequence_hashes
 
 _ENTRIES_PER_BUCKET_BITS = 4
@@ -36,12 +36,14 @@ def write_shard(
     """
     bucket_bits = max(len(keys).bit_length() - _ENTRIES_PER_BUCKET_BITS, 0)
     buckets = leading_bits(keys << shard_bits, bucket_bits)
-    _, examples, row_numbers = np.unique(sequence_hashes(values), return_index=True, return_inverse=True)
+    numbered = pa.array(sequence_hashes(values)).dictionary_encode()
+    row_numbers, examples = numbered.indices.to_numpy(), np.empty(len(numbered.dictionary), np.intp)
+    examples[row_numbers] = np.arange(len(keys))
     arrays = {
-        "starts": np.searchsorted(buckets, np.arange((1 << bucket_bits) + 1)).astype(np.int32),
+        "starts": bounds_of(np.bincount(buckets, minlength=1 << bucket_bits)).astype(np.int32),
         "hashes": leading_bits(keys << (shard_bits + bucket_bits), stored_bits),
         "row_numbers": row_numbers.astype(np.min_scalar_type(len(examples))),
-        "rows": values[:, examples].ravel(),
+        "rows": values[:, examples].T.astype(np.uint64).ravel(),
     }
     batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
     pending = f"{path}.{uuid.uuid4().hex}.pending"
@@ -61,10 +63,11 @@ class MappedTable:
         with pa.memory_map(f"{self._stem}-{shard}.arrow") as file:
             return [column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns]
 
-    def _search_shard(self, shard: int, keys: np.ndarray) -> np.ndarray:
+    def _search_shard(self, shard: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are there, and their rows of values."""
         starts, hashes, row_numbers, rows = self._arrays(shard)
         if not len(hashes):
-            return np.zeros((self._n_values, len(keys)), np.uint64)
+            return np.zeros(0, np.intp), rows.reshape(0, self._n_values)
         bucket_bits = (len(starts) - 1).bit_length() - 1
         buckets = leading_bits(keys << self._shard_bits, bucket_bits).astype(np.intp)
         wanted = leading_bits(keys << (self._shard_bits + bucket_bits), 8 * hashes.itemsize)
@@ -73,15 +76,18 @@ class MappedTable:
         for power in reversed(range(int((ends - places).max()).bit_length())):
             probes = places + (1 << power)
             places = np.where((probes < ends) & (hashes.take(probes, mode="clip") <= wanted), probes, places)
-        is_found = (places < ends) & (hashes.take(places, mode="clip") == wanted)
-        return rows.reshape(self._n_values, -1).take(row_numbers.take(places, mode="clip"), axis=1) * is_found
+        found = np.flatnonzero((places < ends) & (hashes.take(places, mode="clip") == wanted))
+        return found, rows.reshape(-1, self._n_values).take(row_numbers[places[found]], axis=0)
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """A column of values per key; zeros for absent keys."""
         shards = leading_bits(keys, self._shard_bits)
         order = np.argsort(shards, kind="stable")
-        values = np.empty((self._n_values, len(keys)), np.uint64)
+        rows, row_of_key, n_rows = [np.zeros((1, self._n_values), np.uint64)], np.zeros(len(keys), np.intp), 1
         for first, stop in pairwise([*run_starts(shards[order]), len(keys)]):
             part = order[first:stop]
-            values[:, part] = self._search_shard(int(shards[part[0]]), keys[part])
-        return values
+            found, values = self._search_shard(int(shards[part[0]]), keys[part])
+            row_of_key[part[found]] = n_rows + np.arange(len(found))
+            rows.append(values)
+            n_rows += len(found)
+        return np.vstack(rows).take(row_of_key, axis=0).T

@@ -15,7 +15,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +31,8 @@ from hashmark.sources import filesystem
 
 TOKENS_PER_SHARD = 1 << 20
 
-# No word holds a line feed, so its hash can stand for the end of a text.
-_END_HASH = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))
+_TOKENS_PER_STEP = 1 << 19
+_END_HASH = 0
 # Word id 0 is any unknown word.
 _START_ID, _FIRST_WORD_ID = 1, 2
 # Below the highest order: the count; as a context, the total and the followers seen once, twice and more often.
@@ -69,14 +68,14 @@ def _open(tables: str, name: str, shard_bits: int, n_values: int) -> MappedTable
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct tokens, each token's place among them, and the number of tokens of each text."""
     words = split_words(texts)
-    distinct, places = words.dictionary()
-    return np.append(distinct, _END_HASH), np.insert(places, words.bounds[1:], len(distinct)), np.diff(words.bounds) + 1
+    tokens = pa.array(np.insert(words.hashes(), words.bounds[1:], _END_HASH)).dictionary_encode()
+    return tokens.dictionary.to_numpy(), tokens.indices.to_numpy(), np.diff(words.bounds) + 1
 
 
-def _with_starts(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids with ``order - 1`` start marks before each text, and where the tokens now are."""
-    padded = np.insert(ids, np.repeat(bounds_of(lengths)[:-1], order - 1), _START_ID)
-    return padded, np.flatnonzero(padded != _START_ID)
+def _with_starts(places: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens with ``order - 1`` start marks, which have the place -1, before each text; and where they now are."""
+    padded = np.insert(places, np.repeat(bounds_of(lengths)[:-1], order - 1), -1)
+    return padded, np.flatnonzero(padded >= 0)
 
 
 def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
@@ -106,8 +105,9 @@ def _count_grams(
     for texts in _text_slices(batches):
         distinct, places, lengths = _tokens(texts)
         _, ids = vocabulary.get().lookup(sequence_hashes([distinct]))
-        padded, positions = _with_starts(ids.astype(np.min_scalar_type(ids.max()))[places], lengths, order)
-        grams = padded[positions + np.arange(1 - order, 1)[:, None]]
+        tokens, positions = _with_starts(places, lengths, order)
+        words = np.append(ids, np.uint64(_START_ID)).astype(np.min_scalar_type(ids.max()))[tokens]
+        grams = words[positions + np.arange(1 - order, 1)[:, None]]
         yield packets(tally(grams, np.ones((1, len(positions)), np.uint8)), shard_bits)
 
 
@@ -207,13 +207,17 @@ class _Scorer:
             for n in range(1, order + 1)
         ]
 
-    def _probabilities(self, ids: np.ndarray) -> np.ndarray:
-        """The probability of each id after those before it. The first ``order - 1`` ids are only context."""
-        probabilities = np.full(len(ids) + 1, 1 / (self._model.n_words + 1))
-        context = np.array(self._model.empty_context, float)[:, None]
+    def _probabilities(self, tokens: np.ndarray, ids: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
+        """The probability of each token after those before it; the first ``order - 1`` are only context.
+
+        A token is a place in ``ids`` and in the figures of their ``unigrams``.
+        """
+        probabilities, words = np.full(len(tokens) + 1, 1 / (self._model.n_words + 1)), ids[tokens]
+        context = np.array(self._model.empty_context)[:, None]
         for n, (table, discounts) in enumerate(zip(self._orders, self._model.discounts, strict=True), 1):
-            figures = table.lookup(sequence_hashes(sliding_window_view(ids, n).T)).view(np.int64)
-            counts, (total, *followers), lower = figures[0], context, probabilities[1:]
+            grams = sliding_window_view(words, n).T
+            figures = table.lookup(sequence_hashes(grams)) if n > 1 else unigrams.T.take(tokens, axis=0).T
+            counts, (total, *followers), lower = figures[0].astype(np.intp), context, probabilities[1:]
             kept = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
             freed = sum(discount * number for discount, number in zip(discounts, followers, strict=True))
             probabilities = np.where(total > 0, (kept + freed * lower) / np.maximum(total, 1), lower)
@@ -223,10 +227,13 @@ class _Scorer:
     def score(self, texts: pa.Array) -> pa.Array:
         distinct, places, lengths = _tokens(texts)
         counts, ids = self._vocabulary.lookup(sequence_hashes([distinct]))
-        history, firsts = len(self._orders) - 1, bounds_of(lengths)[:-1]
-        padded, positions = _with_starts(ids[places], lengths, history + 1)
-        step = SLICE_BYTES // 4
-        parts = [self._probabilities(padded[at - history : at + step]) for at in range(history, len(padded), step)]
+        ids, history, firsts = np.append(ids, np.uint64(_START_ID)), len(self._orders) - 1, bounds_of(lengths)[:-1]
+        unigrams = self._orders[0].lookup(sequence_hashes([ids]))
+        tokens, positions = _with_starts(places, lengths, history + 1)
+        parts = [
+            self._probabilities(tokens[at - history : at + _TOKENS_PER_STEP], ids, unigrams)
+            for at in range(history, len(tokens), _TOKENS_PER_STEP)
+        ]
         scores = np.add.reduceat(np.log10(np.concatenate(parts)[positions - history]), firsts)
         add_one = np.log10((counts + 1) / (self._model.n_tokens + self._model.n_words + 1))
         return struct_array(

@@ -6,19 +6,19 @@ words are, and the most common n-gram reaches it once per packet.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.llm.batches import run_starts
 from hashmark.llm.hash_arrays import leading_bits
 from hashmark.llm.words import sequence_hashes
-from hashmark.session import shuffle_partitions
 
 PACKETS = "shard long, packet binary, report array<long>"
 # One shuffle sorts by at most so many bits of the hash, so that packets stay large however many shards there are.
@@ -36,29 +36,49 @@ class Tally(NamedTuple):
     figures: np.ndarray
 
 
-def tally(grams: np.ndarray, figures: np.ndarray) -> Tally:
+Handler = Callable[[int, Tally], Iterator[pa.RecordBatch]]
+
+
+def _sorting_order(values: np.ndarray) -> np.ndarray:
+    """``np.argsort``, several times faster: the index rides in the low bits of a plain sort, which is vectorized."""
+    index_bits = len(values).bit_length()
+    lost_bits = max(int(values.max(initial=0)).bit_length() + index_bits - 64, 0)
+    tagged = values.astype(np.uint64) >> lost_bits << index_bits | np.arange(len(values), dtype=np.uint64)
+    order = np.sort(tagged).view(np.int64) & (1 << index_bits) - 1
+    return order[np.argsort(values[order], kind="stable")] if lost_bits else order
+
+
+def _run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sums between neighbouring ``bounds``, in the narrowest unsigned type that holds them."""
+    running = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values, dtype=np.uint64, out=running[1:])
+    sums = np.diff(running[bounds])
+    return sums.astype(np.min_scalar_type(sums.max()))
+
+
+def tally(grams: np.ndarray, figures: Iterable[np.ndarray]) -> Tally:
     """Sum the figures of equal n-grams."""
     keys = sequence_hashes(grams)
-    order = np.argsort(keys)
+    order = _sorting_order(keys)
     firsts = run_starts(keys[order])
-    sums = np.array([np.add.reduceat(row[order], firsts, dtype=np.uint64) for row in figures])
-    return Tally(keys[order[firsts]], grams.take(order[firsts], axis=1), sums)
+    bounds, examples = np.append(firsts, len(keys)), order[firsts]
+    sums = [_run_sums(row[order], bounds) if row.any() else np.zeros(len(firsts), np.uint8) for row in figures]
+    return Tally(keys[examples], grams.take(examples, axis=1), np.array(sums))
 
 
 def _pack(grams: np.ndarray, figures: np.ndarray) -> bytes:
     """Differences of the sorted first words, and bytes arranged by significance, leave about five bytes a trigram."""
-    table = np.vstack([grams, figures]).take(np.argsort(grams[0]), axis=1)
+    table = np.vstack([grams, figures]).take(_sorting_order(grams[0]), axis=1)
     table[0, 1:] = np.diff(table[0])
-    narrow = table.astype(np.min_scalar_type(table.max()))
-    planes = narrow.view(np.uint8).reshape(*table.shape, -1).transpose(0, 2, 1)
-    return bytes([narrow.itemsize]) + zstandard.compress(planes.tobytes(), 1)
+    planes = np.stack([(table >> 8 * significance).astype(np.uint8) for significance in range(table.itemsize)])
+    return bytes([table.itemsize]) + zstandard.compress(planes, 1)
 
 
 def _unpack(packet: bytes, n_rows: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packet[1:]), np.uint8).reshape(n_rows, packet[0], -1)
-    table = np.stack(list(planes.transpose(1, 0, 2)), axis=-1).view(f"u{packet[0]}")[..., 0].astype(np.uint64)
-    np.cumsum(table[0], out=table[0])
-    return table.astype(np.min_scalar_type(table.max()))
+    planes = np.frombuffer(zstandard.decompress(packet[1:]), np.uint8).reshape(packet[0], n_rows, -1)
+    table = np.stack(list(planes), axis=-1).view(f"<u{packet[0]}")[..., 0]
+    table[0] = np.cumsum(table[0], dtype=table.dtype)
+    return table
 
 
 def packets(counted: Tally, shard_bits: int, sorted_bits: int = 0) -> pa.RecordBatch:
@@ -85,25 +105,28 @@ def _merge(batches: Iterator[pa.RecordBatch], n_words: int, n_figures: int) -> T
     return tally(*np.split(np.hstack(tables), [n_words]))
 
 
-def reduce_shards(
-    rows: DataFrame,
-    n_words: int,
-    n_figures: int,
-    shard_bits: int,
-    finish: Callable[[int, Tally], Iterator[pa.RecordBatch]],
-) -> DataFrame:
-    """Bring the packets in ``rows`` to their shards, and return what ``finish`` makes of each shard, even if empty."""
-    spark = rows.sparkSession
+def _gather(rows: DataFrame, task: Column, n_tasks: int, n_words: int, n_figures: int, handle: Handler) -> DataFrame:
+    """Sum the packets that have the same ``task`` number in that very task, and hand on the result."""
+
+    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from handle(key[0].as_py(), _merge(batches, n_words, n_figures))
+
+    addressed = rows.select(task.cast("int").alias("task"), "packet")
+    return addressed.repartitionById(n_tasks, "task").groupBy("task").applyInArrow(merge, PACKETS)
 
-    def gather(parcels: DataFrame, keys: list[str], handle: Callable[[int, Tally], Iterable[pa.RecordBatch]]):
-        def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from handle(key[0].as_py(), _merge(batches, n_words, n_figures))
 
-        return parcels.repartition(shuffle_partitions(spark), *keys).groupBy(*keys).applyInArrow(merge, PACKETS)
+def _pass_on(shard_bits: int, sorted_bits: int, _task: int, counted: Tally) -> Iterator[pa.RecordBatch]:
+    yield packets(counted, shard_bits, sorted_bits)
 
-    rows = rows.where(F.col("packet").isNotNull())
+
+def reduce_shards(rows: DataFrame, n_words: int, n_figures: int, shard_bits: int, finish: Handler) -> DataFrame:
+    """Bring the packets in ``rows`` to their shards, and return what ``finish`` makes of each shard, even if empty."""
+    rows, n_shards = rows.where(F.col("packet").isNotNull()), 1 << shard_bits
     for sorted_bits in range(HOP_BITS, shard_bits, HOP_BITS):
-        salted = rows.withColumn("salt", F.pmod(F.xxhash64("packet"), F.lit(1 << (shard_bits - sorted_bits))))
-        rows = gather(salted, ["shard", "salt"], lambda _, part, done=sorted_bits: [packets(part, shard_bits, done)])
-    every_shard = spark.range(1 << shard_bits, numPartitions=1 + (1 << shard_bits >> 20)).toDF("shard")
-    return gather(rows.unionByName(every_shard, allowMissingColumns=True), ["shard"], finish)
+        n_salts = n_shards >> sorted_bits
+        # A retried task may cut its packets differently, so all of them must have the same salt.
+        task = F.col("shard") * n_salts + F.spark_partition_id() % n_salts
+        rows = _gather(rows, task, n_shards, n_words, n_figures, partial(_pass_on, shard_bits, sorted_bits))
+    every_shard = rows.sparkSession.range(n_shards, numPartitions=1 + (n_shards >> 20)).toDF("shard")
+    rows = rows.unionByName(every_shard, allowMissingColumns=True)
+    return _gather(rows, F.col("shard"), n_shards, n_words, n_figures, finish)

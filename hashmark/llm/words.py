@@ -6,13 +6,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 
-from hashmark.llm.batches import byte_view, run_starts
+from hashmark.llm.batches import byte_view, ranges, run_starts
 
 # The constants of the SplitMix64 generator.
 _GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
-_MIX_STEPS = ((30, np.uint64(0xBF58476D1CE4E5B9)), (27, np.uint64(0x94D049BB133111EB)))
+_FIRST_FACTOR, _SECOND_FACTOR = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 class Words(NamedTuple):
@@ -24,19 +24,15 @@ class Words(NamedTuple):
     ends: np.ndarray
     bounds: np.ndarray
 
-    def dictionary(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of the distinct words, and each word's place among them."""
-        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
-        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-        encoded = words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64), encoded.indices.to_numpy()
-
     def hashes(self) -> np.ndarray:
-        """The hash of every word."""
-        distinct, places = self.dictionary()
-        return distinct[places]
+        """The hash of every word: the sum of those of its blocks of eight bytes, each with its distance to the end."""
+        n_blocks = (self.ends - self.starts + 7) // 8
+        places = np.repeat(self.starts, n_blocks) + 8 * ranges(0, n_blocks)
+        bytes_left = (np.repeat(self.ends, n_blocks) - places).astype(np.uint64)
+        eight_bytes = sliding_window_view(np.pad(self.data, (0, 8)), 8).view("<u8")[:, 0]
+        blocks = eight_bytes[places] << 64 - 8 * np.minimum(bytes_left, 8)
+        running = np.cumsum(sequence_hashes([bytes_left, blocks]))
+        return np.diff(running[np.cumsum(n_blocks) - 1], prepend=np.uint64(0))
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -56,10 +52,10 @@ def sequence_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
     hashes = np.zeros(1, np.uint64)
     for column in columns:
         hashes = hashes + _GOLDEN_GAMMA + column
-        for shift, factor in _MIX_STEPS:
-            hashes ^= hashes >> shift
-            hashes *= factor
-        hashes ^= hashes >> 31
+        hashes *= _FIRST_FACTOR
+        hashes ^= hashes >> 32
+    hashes *= _SECOND_FACTOR
+    hashes ^= hashes >> 31
     return hashes
 
 
