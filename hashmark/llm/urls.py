@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hashmark.llm.documents import Store, packed, unpacked, working_tables
 from hashmark.operators.joins import lookup_join
 from hashmark.scratch import materialize
+from hashmark.session import shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -48,7 +49,9 @@ def _containing(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
     The inverted index lists each rule under its ``rarest`` token only, so a common token brings up few rules.
     """
-    postings = rows.withColumn("rarest", F.explode("tokens"))
+    # Few bytes make much work here, so the number of tasks is not left to adaptive execution.
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns))
+    postings = spread.withColumn("rarest", F.explode("tokens"))
     return postings.join(rules, "rarest").where(F.size(F.array_except("pattern", "tokens")) == 0)
 
 
@@ -64,7 +67,8 @@ def _frequent_patterns(examples: DataFrame, min_blocked: int, basket_tokens: int
     blocked = occurrences.where("blocked").join(frequent, "token").groupBy("example")
     baskets = store(blocked.agg(F.slice(by_suspicion["item"], 1, basket_tokens).alias("items")).select("items"))
     n_baskets = baskets.count()
-    itemsets = FPGrowth(minSupport=(min_blocked - 0.5) / n_baskets).fit(baskets).freqItemsets if n_baskets else baskets
+    miner = FPGrowth(numPartitions=shuffle_partitions(examples.sparkSession))
+    itemsets = miner.setMinSupport((min_blocked - 0.5) / n_baskets).fit(baskets).freqItemsets if n_baskets else baskets
     tokens = F.transform(F.sort_array("items"), lambda marked: F.substr(marked, F.lit(21)))
     return store(itemsets.select(F.sort_array(tokens).alias("pattern"), tokens[0].alias("rarest")))
 
@@ -89,15 +93,15 @@ def mine_block_rules(
     """
     with working_tables(labelled.sparkSession) as store:
         distinct = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
-        examples = store(
-            distinct.select(F.monotonically_increasing_id().alias("example"), url_tokens("url").alias("tokens"), "blocked")
-        )
+        number = F.monotonically_increasing_id().alias("example")
+        examples = store(distinct.select(number, url_tokens("url").alias("tokens"), "blocked"))
         n_examples = examples.count()
         min_blocked = max(min_urls, math.ceil(min_support * n_examples), 1)
-        matched = _containing(examples, _frequent_patterns(examples, min_blocked, basket_tokens, store))
+        alike = examples.groupBy("tokens").agg(F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked"))
+        matched = _containing(alike, _frequent_patterns(examples, min_blocked, basket_tokens, store))
         measured = matched.groupBy("pattern", "rarest").agg(
-            (F.count_if("blocked") / max(n_examples, 1)).alias("support"),
-            (F.count_if("blocked") / F.count("*")).alias("confidence"),
+            (F.sum("n_blocked") / max(n_examples, 1)).alias("support"),
+            (F.sum("n_blocked") / F.sum("n_urls")).alias("confidence"),
         )
         confident = store(measured.where(F.col("confidence") >= min_confidence))
         covered = _containing(confident.select(F.col("pattern").alias("tokens")), confident)
