@@ -1,4 +1,4 @@
-"""Removing passages that have appeared before, in whole sentences."""
+"""Removing passages that have appeared before, by hashes of sliding spans of sentences."""
 
 from functools import partial
 from typing import NamedTuple
@@ -26,27 +26,38 @@ class SpanRule(NamedTuple):
     """A run of sentences is a span if it has ``sentences`` of them and ``words`` words, or else ``long_words`` words.
 
     The first bound on words keeps a few short sentences from matching by chance. The second lets long ones match.
+    A sentence of more than ``longest_sentence`` words counts as several.
     """
 
     sentences: int = 3
     words: int = 20
     long_words: int = 25
+    longest_sentence: int = 16
 
 
-def _sentence_cuts(words: Words) -> np.ndarray:
+def _sentence_cuts(words: Words, hashes: np.ndarray, longest: int) -> np.ndarray:
     """The number of each sentence's first word, followed by the number of words."""
     last, before_last = words.data[words.ends - 1], words.data[np.maximum(words.ends - 2, words.starts)]
     is_cut = np.ones(len(words.starts) + 1, bool)
     is_cut[1:] = _IS_FULL_STOP[last] | (_IS_CLOSING_MARK[last] & _IS_FULL_STOP[before_last])
     is_cut[np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))] = True
     is_cut[words.bounds] = True
+
+    # Every stretch without an end gets one after the word with its least hash. So a passage without punctuation, or
+    # one that is pasted into the middle of a sentence, is still cut alike wherever it stands.
+    n_cuts = np.cumsum(is_cut)
+    least = stretches = np.flatnonzero(n_cuts[longest:] == n_cuts[:-longest])
+    for shift in range(1, longest):
+        least = np.where(hashes[stretches + shift] < hashes[least], stretches + shift, least)
+    is_cut[least + 1] = True
     return np.flatnonzero(is_cut)
 
 
 def _hash_spans(rule: SpanRule, texts: pa.Array) -> pa.Array:
-    """For each sentence, the shortest span that begins with it and the shortest that ends with it, hashed to 128 bits."""
+    """128-bit hashes of the shortest span that begins with each sentence, and of the shortest that ends with it."""
     words = split_words(texts)
-    cuts = _sentence_cuts(words)
+    word_hashes = words.hashes()
+    cuts = _sentence_cuts(words, word_hashes, rule.longest_sentence)
     places, bounds = np.arange(len(cuts)), np.searchsorted(cuts, words.bounds)
     ahead, far_ahead = (np.searchsorted(cuts, cuts + n) for n in (rule.words, rule.long_words))
     back, far_back = (np.searchsorted(cuts, cuts - n, "right") - 1 for n in (rule.words, rule.long_words))
@@ -60,7 +71,7 @@ def _hash_spans(rule: SpanRule, texts: pa.Array) -> pa.Array:
     in_one_text = text_of[starts] == text_of[stops - 1]
     starts, stops = starts[in_one_text], stops[in_one_text]
 
-    content = memoryview(words.hashes())
+    content = memoryview(word_hashes)
     word_ranges = zip(cuts[starts].tolist(), cuts[stops].tolist(), strict=True)
     digests = b"".join([xxhash.xxh3_128_digest(content[start:stop]) for start, stop in word_ranges])
     hashes, checks = np.frombuffer(digests, np.int64).reshape(-1, 2).T
@@ -84,10 +95,10 @@ def _cut_text(data: bytes, starts: np.ndarray, ends: np.ndarray, is_gone: np.nda
     return b"".join([*kept, data[position:]]), removed
 
 
-def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut_spans(rule: SpanRule, texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Remove from each text the sentences that its list of (first, last) covers."""
     words = split_words(texts)
-    cuts = _sentence_cuts(words)
+    cuts = _sentence_cuts(words, words.hashes(), rule.longest_sentence)
     bounds = np.searchsorted(cuts, words.bounds)
     starts, ends = words.starts[cuts[:-1]], words.ends[cuts[1:] - 1]
 
@@ -137,6 +148,6 @@ def drop_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Data
     """
     if min(rule) < 1:
         raise ValueError("A span needs at least one sentence and one word.")
-    cut = map_slices(_cut_spans, _CUT_TEXT, F.coalesce("row.text", F.lit("")), "spans")
+    cut = map_slices(partial(_cut_spans, rule), _CUT_TEXT, F.coalesce("row.text", F.lit("")), "spans")
     rows = attach(docs, _later_spans(docs, rule)).select("row", cut.alias("cut"))
     return unpacked(rows, {name: F.col("cut")[name] for name in rows.schema["cut"].dataType.names})

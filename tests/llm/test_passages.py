@@ -1,13 +1,23 @@
 import random
 import re
+from itertools import pairwise
+
+import pyarrow as pa
 
 from hashmark.llm.passages import SpanRule, drop_repeated_passages
+from hashmark.llm.words import split_words
 from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order, prose, words_of
 
 
-def sentences_of(text):
+def split_if_long(words, longest):
+    hashes = split_words(pa.array(words)).hashes()
+    ends = {1 + min(range(first, first + longest), key=hashes.__getitem__) for first in range(len(words) - longest)}
+    return [words[start:end] for start, end in pairwise([0, *sorted(ends), len(words)])]
+
+
+def sentences_of(text, longest):
     lines = re.sub(r"""([.!?]["')\]]?)(?=[\x20\x09-\x0D])""", "\\1\n", text or "").split("\n")
-    return [words for words in map(words_of, lines) if words]
+    return [part for words in map(words_of, lines) if words for part in split_if_long(words, longest)]
 
 
 def remove_by_brute_force(rows, rule):
@@ -17,7 +27,7 @@ def remove_by_brute_force(rows, rule):
 
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
-        sentences, spans, gone = sentences_of(text), set(), set()
+        sentences, spans, gone = sentences_of(text, rule.longest_sentence), set(), set()
         for i in range(len(sentences)):
             spans.add(next(((i, j) for j in range(i + 1, len(sentences) + 1) if is_span(sentences[i:j])), None))
             spans.add(next(((j, i + 1) for j in range(i, -1, -1) if is_span(sentences[j : i + 1])), None))
@@ -65,3 +75,11 @@ def test_removed_sentences_are_those_of_a_brute_force_search(spark):
     for (_, original), (text, _, _, removed) in zip(rows, result, strict=True):
         edges = [0, *(edge for span in removed for edge in span), None]
         assert text == "".join((original or "")[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+
+def test_long_passages_are_found_in_mid_sentence_and_without_punctuation(spark):
+    dice = random.Random(7)
+    passages = [[word + "." * (dice.random() < rate) for word in prose(dice, 60)] for rate in (0, 0.03, 0.1) * 20]
+    rows = list(enumerate(" ".join([*prose(dice, 40), *passage, *prose(dice, 40)]) for passage in passages * 2))
+    counts = in_order(drop_repeated_passages(documents(spark, rows)), "n_removed")
+    assert [count > 0 for (count,) in counts] == [False] * 60 + [True] * 60
