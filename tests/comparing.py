@@ -8,17 +8,13 @@ import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
-from hashmark.sources.schemas import DECLARED_DATASETS
-
 
 def run_sql(sql: str, data_dir: str, **more_tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the datasets in ``data_dir``."""
     with duckdb.connect() as connection:
-        for dataset in DECLARED_DATASETS:
-            path = Path(data_dir, f"{dataset}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {dataset} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         for name, table in more_tables.items():
             connection.register(name, table)
         return connection.sql(sql).to_arrow_table()
