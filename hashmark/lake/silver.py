@@ -22,6 +22,8 @@ def build_extract(
     bronze: Table, silver: Table, seasons: Sequence[int], columns: Sequence[str], dry_run: bool = False
 ) -> str:
     """Copy some seasons and columns from bronze, unless the extract exists. A missing column is an error."""
+    if not dry_run:
+        silver.finish_load()
     if silver.exists():
         return SKIP_EXISTS
     extract = project(bronze.read(if_absent=schema_of("pbp")).where(F.col("season").isin(*seasons)), columns)
