@@ -13,6 +13,7 @@ Shingles are compared by 64-bit hashes, and whole sets by 128-bit hashes.
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -35,13 +36,13 @@ from hashmark.llm.documents import (
     whole_text,
     working_tables,
 )
-from hashmark.llm.rtree import count_vector, size_class
+from hashmark.llm.rtree import count_vector, reaches, size_class
 from hashmark.llm.tiles import BlockSearch
 from hashmark.llm.words import shingle_sets
 from hashmark.operators.joins import lookup_join
 from hashmark.scratch import materialize
 
-_OUTLINE = "set_hash binary, size long, keys array<long>"
+_OUTLINE = "set_hash binary, size long, keys array<array<long>>"
 _COUNTERS_PER_ROW = 1 << 13
 # A set posts one more key for every so many shingles, and must then share as many more. Chance rarely does that.
 _SHINGLES_PER_EXTRA_KEY = 25
@@ -95,30 +96,32 @@ def _counter_of(shingles: np.ndarray, counters: int) -> np.ndarray:
     return ((shingles >> 32) * counters >> 32).astype(np.intp)
 
 
-def _blocking_keys(shingles: np.ndarray, rarity: np.ndarray, threshold: Fraction) -> np.ndarray:
+def _blocking_keys(shingles: np.ndarray, rarity: np.ndarray, threshold: Fraction) -> list[np.ndarray]:
     """The set's rarest shingles, once for each size class that it or a smaller similar set can have.
 
     A similar set lacks at most ``size - smallest`` of this one's shingles, so their first common ones are here.
     """
     size = len(shingles)
     if not size:
-        return shingles
+        return []
     smallest = -(-size * threshold.numerator // threshold.denominator)
     order = np.argsort(rarity[_counter_of(shingles, len(rarity))], kind="stable")
     rarest = shingles[order[: size - smallest + 1 + size // _SHINGLES_PER_EXTRA_KEY]] & ~np.uint64(_CLASS_BITS)
-    return np.concatenate([rarest | level for level in range(size_class(smallest), size_class(size) + 1)])
+    return [rarest | level for level in range(size_class(smallest), size_class(size) + 1)]
 
 
 def _hash_lists(lists: list[np.ndarray]) -> pa.Array:
-    return list_array(bounds_of([len(hashes) for hashes in lists]), np.concatenate(lists).view(np.int64))
+    joined = np.concatenate([np.empty(0, np.uint64), *lists])
+    return list_array(bounds_of([len(hashes) for hashes in lists]), joined.view(np.int64))
 
 
 def _outline(width: int, threshold: Fraction, rarity: Broadcast, texts: pa.Array) -> pa.Array:
     sets = shingle_sets(texts, width)
+    keys = [_blocking_keys(shingles, rarity.value, threshold) for shingles in sets]
     return struct_array(
         set_hash=pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets]),
         size=pa.array([len(shingles) for shingles in sets]),
-        keys=_hash_lists([_blocking_keys(shingles, rarity.value, threshold) for shingles in sets]),
+        keys=list_array(bounds_of([len(classes) for classes in keys]), _hash_lists([*chain.from_iterable(keys)])),
     )
 
 
@@ -127,21 +130,35 @@ def _spell_out(width: int, texts: pa.Array) -> pa.Array:
     return struct_array(vector=pa.array([count_vector(shingles) for shingles in sets]), shingles=_hash_lists(sets))
 
 
+def _postings(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row per blocking key, with its ``rank`` in its set and how many keys that set ``needs`` to share."""
+    smallest = F.expr(f"(size * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}")
+    needs = (F.floor(smallest / _SHINGLES_PER_EXTRA_KEY) + 1).cast("int")
+    classes = nodes.select("node", "size", F.explode("keys").alias("keys"))
+    return classes.select("node", "size", F.posexplode("keys").alias("rank", "key")).withColumn("needs", needs)
+
+
 def _blocks(nodes: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     """Rows of (node, block) such that any two similar nodes have a block in common.
 
     All keys whose least node is the same form one block. Near copies share hundreds of keys, but few such leaders.
     """
-    smallest = F.expr(f"(size * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}")
-    needed = F.floor(smallest / _SHINGLES_PER_EXTRA_KEY) + 1
-    postings = nodes.select("node", needed.alias("needed"), F.explode("keys").alias("key"))
+    postings = _postings(nodes, threshold)
     holders = postings.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("n_nodes"))
     shared = store(holders.where(F.col("n_nodes") > 1).select("key", "leader"))
 
-    met = postings.join(shared, "key").groupBy("node", "needed", F.col("key").bitwiseAND(_CLASS_BITS).alias("level"))
-    leaders = met.agg(F.count("*").alias("n_shared"), F.collect_set("leader").alias("leaders"))
-    members = leaders.where(F.col("n_shared") >= F.col("needed")).withColumn("leader", F.explode("leaders"))
-    return store(members.select("node", F.xxhash64("leader", "level").alias("block")))
+    level = F.col("key").bitwiseAND(_CLASS_BITS).alias("level")
+    met = postings.join(shared, "key").groupBy("node", "size", "needs", level)
+    meetings = met.agg(F.sort_array(F.collect_list("rank")).alias("ranks"), F.collect_set("leader").alias("leaders"))
+    # Up to the last key that it needs, a set has in common with a similar one only keys that are shared.
+    max_overlap = F.col("size") - F.try_element_at("ranks", "needs") + F.col("needs") - 1
+    hopeful = meetings.withColumn("max_overlap", max_overlap).dropna().withColumn("leader", F.explode("leaders"))
+    members = store(hopeful.select("node", "size", "max_overlap", F.xxhash64("leader", "level").alias("block")))
+
+    # Pages of one template share their keys, but most have too much of their own for even the shortest of them.
+    sized = lookup_join(members, members.groupBy("block").agg(F.min("size").alias("least_size")), ["block"])
+    may_link = reaches(F.col("max_overlap"), F.col("size") + F.col("least_size"), threshold)
+    return store(sized.where(may_link).select("node", "block"))
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:

@@ -37,7 +37,7 @@ def as_points(vectors: Sequence[bytes], dimensions: int) -> np.ndarray:
     return points
 
 
-def reaches(overlap: np.ndarray, total_size: np.ndarray, threshold: Fraction) -> np.ndarray:
+def reaches[Numbers](overlap: Numbers, total_size: Numbers, threshold: Fraction) -> Numbers:
     """Whether two sets with this overlap and sum of sizes have at least the Jaccard similarity ``threshold``."""
     return overlap * threshold.denominator >= (total_size - overlap) * threshold.numerator
 

@@ -1,3 +1,4 @@
+import math
 import random
 from fractions import Fraction
 from itertools import combinations
@@ -5,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from hashmark.llm import tiles
+from hashmark.llm import jaccard, tiles
 from hashmark.llm.components import connected_components, unite
 from hashmark.llm.documents import working_tables
 from hashmark.llm.jaccard import JoinSettings, drop_near_duplicates, mark_near_duplicates
@@ -72,16 +73,18 @@ def test_no_link_is_lost_or_invented(spark, settings, count_links):
     assert in_order(marked, *columns) == [row[: len(columns)] for row in expected]
 
 
-def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+@pytest.mark.parametrize("n_own_words", [1, 25], ids=["near copies", "one template"])
+def test_a_flood_of_alike_documents_is_not_compared_pair_by_pair(spark, monkeypatch, n_own_words):
     def run_and_count(seats, *arguments):
         sent.append(seats.selectExpr("sum(last_partner - first_partner + 1)").first()[0] or 0)
         return run_units(seats, *arguments)
 
     sent, run_units, words = [], tiles._run_units, prose(random.Random(5), 150)
     monkeypatch.setattr(tiles, "_run_units", run_and_count)
-    rows = [(n, " ".join([*words[: n % 150], f"own{n}", *words[n % 150 + 1 :]])) for n in range(3000)]
+    own_words = ([f"own{doc_id}.{n}" for n in range(n_own_words)] for doc_id in range(3000))
+    rows = [(n, " ".join([*words[: n % 150], *own, *words[n % 150 :]])) for n, own in enumerate(own_words)]
     marked = mark_near_duplicates(documents(spark, rows), JoinSettings(tile_bytes=100_000))
-    assert set(in_order(marked, "component_id")) == {(0,)}
+    assert len(set(in_order(marked, "component_id"))) == (1 if n_own_words == 1 else len(rows))
     assert sum(sent) < 15 * len(rows)
 
 
@@ -92,6 +95,19 @@ def test_one_row_of_each_component_stays(spark):
     assert in_order(kept, "doc_id", "text") == [chain[2], (4, "other"), (4, "another"), (5, None), (6, "")]
 
 
+@pytest.mark.parametrize("threshold", [Fraction(17, 20), Fraction(4, 5), Fraction(1, 5), Fraction(1)])
+def test_barely_similar_sets_share_enough_keys_even_if_their_differences_are_rarest(threshold):
+    rarity = np.array([0, 1], np.uint16)
+    rare, common = np.arange(1, 4000, dtype=np.uint64) << 8, np.arange(1, 400, dtype=np.uint64) << 8 | 1 << 63
+    for overlap in range(1, 300):
+        n_differences = int(overlap / threshold) - overlap
+        for split in {0, n_differences // 3, n_differences // 2}:
+            sets = [np.concatenate([own, common[:overlap]]) for own in np.split(rare[:n_differences], [split])]
+            one, other = (jaccard._blocking_keys(each, rarity, threshold) for each in sets)
+            n_shared = max(len(np.intersect1d(a, b)) for a in one for b in other)
+            assert n_shared > math.ceil(threshold * len(sets[1])) // jaccard._SHINGLES_PER_EXTRA_KEY
+
+
 def test_the_tree_yields_exactly_the_pairs_that_meet_the_bound():
     dice = np.random.default_rng(3)
     tokens = dice.integers(1 << 62, size=600).astype(np.uint64)
