@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.llm.documents import Store
-from hashmark.operators.joins import lookup_join
 from hashmark.scratch import materialized
 
+_EDGES_PER_FILE = 1_000_000
+
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Add edges to a forest in which ``roots[i]`` is the least node connected to ``i``; return the new roots."""
@@ -27,27 +28,33 @@ def _downhill(edges: DataFrame, one: Column, other: Column, moved: Column) -> Da
     return edges.where(one != other).groupBy(*ends).agg(F.max(moved).alias("moved"))
 
 
-def _shorten(links: DataFrame) -> DataFrame:
-    """One round. A node's least target is its parent: that link skips a generation, the others move to the parents."""
-    parents = links.groupBy("node").agg(F.min("target").alias("parent"))
-    joined = lookup_join(lookup_join(links, parents, ["node"]), parents.toDF("target", "beyond"), ["target"])
+def _shorten(links: DataFrame, parents: DataFrame) -> DataFrame:
+    """One round: a node's link to its parent skips a generation, and its other links move to the parents."""
+    joined = links.join(parents, "node").join(parents.toDF("target", "beyond"), "target", "left")
     is_to_parent = F.col("target") == F.col("parent")
     source = F.when(is_to_parent, F.col("node")).otherwise(F.col("parent"))
     return _downhill(joined, source, F.coalesce("beyond", "target"), ~is_to_parent | F.col("beyond").isNotNull())
 
 
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
-    """(node, component) for each node with an edge to another; ``edges`` has two columns of node ids.
+    """(node, component) for each node with an edge to another. ``edges`` is a stored table of two node ids.
 
     A component is named after its least node. Rounds of hooking and pointer jumping run until every component is a
     star. They consist of aggregates and lookups, so a node with a third of the edges is spread like any other, and
     each is stored in the shared folder in place of the one before.
     """
+    # The session's partitions are sized for the corpus. The graph is far smaller, and no round adds an edge.
+    n_files = max(edges.sparkSession.sparkContext.defaultParallelism, edges.count() // _EDGES_PER_FILE)
     one, other = map(F.col, edges.columns)
     with ExitStack() as latest:
-        links = latest.enter_context(materialized(_downhill(edges, one, other, F.lit(True))))
-        while not links.where("moved").isEmpty():
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return latest.enter_context(materialized(rows.coalesce(n_files)))
+
+        links = keep(_downhill(edges, one, other, F.lit(True)))
+        while links.agg(F.max("moved")).first()[0]:
             with latest.pop_all():
-                links = latest.enter_context(materialized(_shorten(links)))
-        roots = links.select("target", F.col("target").alias("component")).distinct()
+                parents = keep(links.groupBy("node").agg(F.min("target").alias("parent")))
+                links = keep(_shorten(links, parents))
+        roots = links.select("target", F.col("target").alias("component")).distinct().coalesce(n_files)
         return store(links.select("node", F.col("target").alias("component")).union(roots))
