@@ -38,6 +38,8 @@ def map_slices(kernel: Callable[..., pa.Array | list], returns: str, *columns: C
             for part in slices(arguments[0]):
                 result = kernel(*(argument[part] for argument in arguments))
                 yield result.cast(arrow_type) if isinstance(result, pa.Array) else pa.array(result, arrow_type)
+        # Spark reuses this worker, perhaps for a step that needs the memory outside of Arrow.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, spark_type).asNondeterministic()(F.struct(*columns))
 

@@ -8,7 +8,7 @@ the time linear in the length of the text.
 
 import base64
 from collections.abc import Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain, pairwise
 
 import ahocorasick
@@ -42,6 +42,19 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return ranks
 
 
+def _survive_merging(ranks: Mapping[str, int], left: str, right: str) -> bool:
+    """Whether merging the bytes of two tokens by rank gives them back. ``left`` is empty at the start."""
+    parts = list(left + right)
+    while len(parts) > 1:
+        merges = [ranks.get(first + second, _NO_RANK) for first, second in pairwise(parts)]
+        best = min(merges)
+        if best == _NO_RANK:
+            break
+        at = merges.index(best)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts == ([left, right] if left else [right])
+
+
 class Encoder:
     """Turns texts into lists of ids. The automaton works on strings, so tokens are held as Latin-1."""
 
@@ -49,25 +62,13 @@ class Encoder:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._pattern = regex.compile(pattern)
         self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
-        self._compatible = lru_cache(_MEMO_PAIRS)(self._survive_merging)
+        self._compatible = lru_cache(_MEMO_PAIRS)(partial(_survive_merging, self._ranks))
         self._automaton = ahocorasick.Automaton()
         for token in self._ranks:
             prefixes = (token[:length] for length in range(len(token), 0, -1))
             self._automaton.add_word(token, tuple(prefix for prefix in prefixes if prefix in self._ranks))
         self._automaton.make_automaton()
 
-    def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of two tokens by rank gives them back. ``left`` is empty at the start."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            ranks = [self._ranks.get(first + second, _NO_RANK) for first, second in pairwise(parts)]
-            best = min(ranks)
-            if best == _NO_RANK:
-                break
-            at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
-
     def _backtrack(self, piece: str) -> list[str]:
         # Matches come by rising end, so each position is left with all its tokens, longest first.
         options = [()] * len(piece)

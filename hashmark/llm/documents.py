@@ -14,6 +14,11 @@ Store = Callable[[DataFrame], DataFrame]
 # The Bloom filter of ``among`` has one row per word, so this bounds what is broadcast.
 _FILTER_WORDS = 1 << 19
 
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as empty."""
@@ -87,6 +92,7 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
 
     A lost executor then costs only the step in progress. Each step's shuffle files go as soon as it is stored.
     """
-    cleanup = default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
-    with cleanup, ExitStack() as tables:
-        yield lambda rows: tables.enter_context(materialized(rows))
+    with ExitStack() as block:
+        for setting, value in _STEP_SETTINGS.items():
+            block.enter_context(default_setting(spark, setting, value))
+        yield lambda rows: block.enter_context(materialized(rows))
