@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.football.plays import feed_win_probabilities, standing_baseline
+from hashmark.football.swings import game_swings, home_chances
 from hashmark.functions.spread import COVER_CLASS_NAMES
 from hashmark.operators import metrics
 from hashmark.operators.splits import split_by_season
@@ -88,3 +89,12 @@ def eval_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def eval_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per cover class for the current-standing baseline."""
     return metrics.classification_report(eval_confusion_matrix(spark, data_dir), COVER_CLASS_NAMES)
+
+
+def game_probability_swings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the feed's chance of a home win through each game: its range, its moves and the play that moved it most.
+
+    A play's swing is the next play's chance less its own, so a game of one play has none. Of equally large swings the
+    earliest is named. A play that was delivered several times counts once.
+    """
+    return game_swings(home_chances(read_dataset(spark, data_dir, "pbp", having=["vegas_wp"])))

@@ -89,3 +89,16 @@ UNION ALL SELECT 'macro_avg', avg(p), avg(r), avg(f), sum(support)::BIGINT FROM
 UNION ALL SELECT 'weighted_avg', sum(p * support / n), sum(r * support / n), sum(f * support / n), sum(support)::BIGINT
 FROM classes
 """
+
+GAME_PROBABILITY_SWINGS = f"""
+WITH chances AS (
+    SELECT game_id, play_id, if(s = 1, vegas_wp::DOUBLE, 1 - vegas_wp::DOUBLE) AS h
+    FROM {SIDED_PLAYS} WHERE vegas_wp BETWEEN 0 AND 1
+    QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY landed_at DESC, h DESC) = 1
+)
+SELECT game_id, count(*) AS n_plays, arg_min(h, play_id) AS first_prob, arg_max(h, play_id) AS last_prob,
+    min(h) AS min_prob, max(h) AS max_prob, coalesce(sum(abs(swing)), 0) AS total_swing,
+    first(play_id ORDER BY abs(swing) DESC, play_id) FILTER (swing IS NOT NULL) AS top_play_id,
+    first(swing ORDER BY abs(swing) DESC, play_id) FILTER (swing IS NOT NULL) AS top_swing
+FROM (SELECT *, lead(h) OVER (PARTITION BY game_id ORDER BY play_id) - h AS swing FROM chances) GROUP BY game_id
+"""

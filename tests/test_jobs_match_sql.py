@@ -59,6 +59,7 @@ CASES = {
     evaluation.eval_confusion_matrix: evaluation_sql.EVAL_CONFUSION_MATRIX,
     evaluation.eval_classification_report: evaluation_sql.EVAL_CLASSIFICATION_REPORT,
     evaluation.eval_by_spread_size: evaluation_sql.EVAL_BY_SPREAD_SIZE,
+    evaluation.game_probability_swings: evaluation_sql.GAME_PROBABILITY_SWINGS,
     profiles.profile_weekly_stats: profiles_sql.PROFILE_WEEKLY_STATS,
     profiles.profile_plays: profiles_sql.PROFILE_PLAYS,
     profiles.wind_coverage: profiles_sql.WIND_COVERAGE,
