@@ -103,6 +103,14 @@ def load_seasons(
     return plan
 
 
+def replace_seasons(plays: DataFrame, table: Table) -> None:
+    """Store ``plays`` as Parquet in place of the seasons that they hold, past ones too. Other seasons stay."""
+    seasons = [season for (season,) in plays.select("season").distinct().collect()]
+    if None in seasons:
+        raise ValueError("Plays without a season cannot be stored by season.")
+    table.replace_partitions(plays.hint("rebalance", "season"), ["season"], [f"season={each}" for each in seasons])
+
+
 def load_snapshot(rows: DataFrame, table: Table, file_format: str = "parquet", dry_run: bool = False) -> str:
     """Replace the whole table and say what happened. An empty source is a failed delivery and changes nothing."""
     if rows.isEmpty():

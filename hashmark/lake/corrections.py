@@ -3,15 +3,22 @@
 It is stored by season and by a hash bucket of the game, so that a correction rewrites one bucket and not its season.
 """
 
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.lake.tables import Table
+from hashmark.operators.columns import quoted
 from hashmark.operators.ordering import greatest_per_key
 from hashmark.operators.unions import union_all
 from hashmark.scratch import materialized
 from hashmark.sources.schemas import PLAY_KEY
 
+# Named after the dataset, so that its parent folder can be a job's ``data_dir``.
+LATEST_PLAYS = "latest/pbp"
+
 # The later delivery wins. The other columns settle ties, so the outcome does not depend on the order of batches.
 VERSION_ORDER = ("landed_at", "yards_gained", "ydstogo", "yardline_100", "posteam_type")
 BUCKETS_PER_SEASON = 4
@@ -25,41 +32,72 @@ def latest_versions(plays: DataFrame) -> DataFrame:
     return greatest_per_key(plays, PLAY_KEY, VERSION_ORDER)
 
 
-def _all_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return union_all([stored.withColumn("is_stored", F.lit(True)), batch.withColumn("is_stored", F.lit(False))])
+def whole_row_order(plays: DataFrame) -> list[str]:
+    """The order by which ``latest_versions`` picks: ``VERSION_ORDER`` and then every other column."""
+    return [*VERSION_ORDER, *(quoted(name) for name in plays.columns if name not in (*PLAY_KEY, *VERSION_ORDER))]
+
+
+def bucket_column(rows: DataFrame, buckets_per_season: int = BUCKETS_PER_SEASON) -> str:
+    """The name of the bucket column of stored rows, or else that for a new table."""
+    stored = (name for name in rows.columns if name.startswith(_BUCKET_PREFIX))
+    return next(stored, f"{_BUCKET_PREFIX}{buckets_per_season}")
+
+
+def _with_bucket(rows: DataFrame, bucket: str) -> DataFrame:
+    return rows.withColumn(bucket, F.pmod(F.xxhash64("game_id"), F.lit(int(bucket.removeprefix(_BUCKET_PREFIX)))))
+
 
+@contextmanager
+def touched_games(batch: DataFrame, bucket: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that narrows a stored table to the games of ``batch``, and reads no other bucket."""
+    with materialized(_with_bucket(batch.select("game_id").distinct(), bucket)) as games:
+        buckets = [number for (number,) in games.select(bucket).distinct().collect()]
+        yield lambda rows: rows.where(F.col(bucket).isin(buckets)).join(games.drop(bucket), "game_id", "left_semi")
 
-def _changes(versions: DataFrame, bucket: str) -> DataFrame:
+
+def rewrite_buckets(table: Table, changes: DataFrame, new_rows: DataFrame) -> list[int]:
+    """Put ``new_rows`` in place of the plays in ``changes``, and return the seasons that this touches.
+
+    ``changes`` holds each play's key, bucket, ``season`` and ``old_season``. Only those buckets are read and written.
+    """
+    bucket = bucket_column(changes)
+    places = changes.select(F.explode(F.array("season", "old_season")), bucket).dropna().distinct().collect()
+    if places:
+        layout, partitions = ("season", bucket), [f"season={season}/{bucket}={number}" for season, number in places]
+        unchanged = table.read(partitions=partitions).join(changes, list(PLAY_KEY), "left_anti")
+        table.replace_partitions(union_all([unchanged, new_rows.hint("rebalance", *layout)]), layout, partitions)
+    return sorted({season for season, _ in places})
+
+
+def _changes(stored: DataFrame, batch: DataFrame, order: Sequence[str]) -> DataFrame:
     """The plays whose offered version wins, with its ``season`` and the ``old_season`` of the stored one."""
-    winner = F.max(F.struct(*VERSION_ORDER, "is_stored", "season")).alias("winner")
+    versions = union_all([stored.withColumn("is_stored", F.lit(True)), batch.withColumn("is_stored", F.lit(False))])
+    winner = F.max(F.struct(F.struct(*order), "is_stored", "season")).alias("winner")
     old_season = F.max(F.when(F.col("is_stored"), F.col("season"))).alias("old_season")
-    contests = versions.groupBy(*PLAY_KEY, bucket).agg(winner, old_season)
-    return contests.where("NOT winner.is_stored").select(*PLAY_KEY, bucket, "winner.season", "old_season")
+    keys = (*PLAY_KEY, bucket_column(batch))
+    contests = versions.groupBy(*keys).agg(winner, old_season)
+    return contests.where("NOT winner.is_stored").select(*keys, "winner.season", "old_season")
 
 
-def merge_plays(table: Table, batch: DataFrame, buckets_per_season: int = BUCKETS_PER_SEASON) -> list[int]:
+def merge_plays(
+    table: Table, batch: DataFrame, buckets_per_season: int = BUCKETS_PER_SEASON, order: Sequence[str] = VERSION_ORDER
+) -> list[int]:
     """Insert new plays, update corrected ones, and return the seasons that changed.
 
-    Versions are compared on their keys and version columns alone, and only buckets with a change are rewritten, so a
-    replayed batch writes nothing. A correction may move a play to another season. ``buckets_per_season`` counts only
-    when the table is begun; a bucket should be a few gigabytes at most.
+    An offered version must beat the stored one on the columns ``order``, and only buckets with a change are
+    rewritten, so a replayed batch writes nothing. A correction may move a play to another season.
+    ``buckets_per_season`` counts only when the table is begun; a bucket should be a few gigabytes at most.
     """
     table.finish_load()
     stored = table.read(if_absent=batch.schema)
-    buckets = (name for name in stored.columns if name.startswith(_BUCKET_PREFIX))
-    bucket = next(buckets, f"{_BUCKET_PREFIX}{buckets_per_season}")
-    n_buckets, layout = int(bucket.removeprefix(_BUCKET_PREFIX)), ("season", bucket)
-    batch = batch.withColumn(bucket, F.pmod(F.xxhash64("game_id"), F.lit(n_buckets)))
+    bucket = bucket_column(stored, buckets_per_season)
+    batch, layout = _with_bucket(batch, bucket), ("season", bucket)
     if not table.exists():
         table.replace(latest_versions(batch).hint("rebalance", *layout), partition_by=layout)
         return sorted(table.seasons())
 
-    touched = [number for (number,) in batch.select(bucket).distinct().collect()]
-    with materialized(_changes(_all_versions(stored.where(F.col(bucket).isin(touched)), batch), bucket)) as changes:
-        places = changes.select(F.explode(F.array("season", "old_season")), bucket).dropna().distinct().collect()
-        if places:
-            partitions = [f"season={season}/{bucket}={number}" for season, number in places]
-            unchanged = table.read(partitions=partitions).join(changes, list(PLAY_KEY), "left_anti")
-            winners = latest_versions(batch.join(changes, [*PLAY_KEY, "season"], "left_semi"))
-            table.replace_partitions(union_all([unchanged, winners.hint("rebalance", *layout)]), layout, partitions)
-    return sorted({season for season, _ in places})
+    with (
+        touched_games(batch, bucket) as of_touched,
+        materialized(_changes(of_touched(stored), batch, order)) as changes,
+    ):
+        return rewrite_buckets(table, changes, latest_versions(batch.join(changes, [*PLAY_KEY, "season"], "left_semi")))

@@ -9,6 +9,9 @@ from hashmark.lake.tables import Table
 from hashmark.operators.columns import project
 from hashmark.sources.schemas import schema_of
 
+# Named after the dataset, so that the silver layer can be a job's ``data_dir``.
+MODELLING_PLAYS = "pbp"
+
 # Free text, delivery details and what is only known after the snap.
 _NOT_FOR_MODELLING = ("game_date", "yards_gained", "vegas_wp", "play_desc", "landed_at")
 
@@ -31,3 +34,8 @@ def build_extract(
         return DRY_RUN
     silver.replace(extract, partition_by=["season"] if "season" in columns else [])
     return LOADED
+
+
+def refresh_extract(bronze: Table, silver: Table) -> None:
+    """Make the extract the modelling columns of every season that bronze now holds."""
+    silver.replace(project(bronze.read(), modelling_columns()), partition_by=["season"])

@@ -45,6 +45,10 @@ class Table:
         """Whether anything is stored."""
         return any(not name.startswith("_") for name in self._names())
 
+    def partitions(self) -> list[str]:
+        """The folders of the first partition column, such as ``season=2022``."""
+        return [name for name in self._names() if "=" in name]
+
     def seasons(self) -> set[int]:
         """The seasons that have rows, in a table that is stored by season."""
         folders = (name for name in self._names() if name.startswith(_SEASON_PREFIX) and self._names(name))

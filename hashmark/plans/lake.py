@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from hashmark.lake import audit, bronze, silver, warehouse
-from hashmark.lake.corrections import BUCKETS_PER_SEASON, merge_plays
+from hashmark.lake.corrections import BUCKETS_PER_SEASON, LATEST_PLAYS, merge_plays
+from hashmark.lake.cover_frame import StoredCoverFrame
+from hashmark.lake.deliveries import load_deliveries
+from hashmark.lake.silver import MODELLING_PLAYS
 from hashmark.lake.tables import Lake
 from hashmark.operators.columns import columns_of_type, small_table
 from hashmark.operators.grain import audit_grain
 from hashmark.operators.unions import union_tagged
 from hashmark.seasons import ALL_SEASONS
 from hashmark.session import run_together
+from hashmark.sources import filesystem
 from hashmark.sources.landing import read_delivery
 from hashmark.sources.schemas import GRAINS, schema_of
 
 CURRENT_SEASON = ALL_SEASONS[-1]
 
-# The silver tables of plays. Both are named after the dataset, so that their folders can be a job's ``data_dir``.
-MODELLING_PLAYS, LATEST_PLAYS = "pbp", "latest/pbp"
-
 
 def _load_all_plays(lake: Lake, data_dir: str) -> None:
     bronze.load_dataset(lake, data_dir, "pbp", "all", "parquet", current_season=CURRENT_SEASON)
@@ -82,6 +83,29 @@ def merge_play_corrections(
     return table.read()
 
 
+def propagate_play_corrections(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
+    """Carry late and corrected plays into the stored plays and model features, and log the feature rows that change.
+
+    A row's ``change`` is ``insert``, ``update`` or ``delete``; a deleted one shows its old values. A new first kickoff
+    also changes plays that were not delivered. Both tables end as if rebuilt, and a replay changes and logs nothing.
+    """
+    return StoredCoverFrame.in_lake(Lake.at(spark, lake_root)).apply(read_delivery(spark, data_dir, "pbp"))
+
+
+def load_mixed_deliveries(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
+    """Load a folder of play deliveries in Parquet, CSV and JSON into one bronze table, and log what became of each.
+
+    Every entry of the folder is a delivery, and together they replace the seasons that they hold. Columns that only
+    some have are kept. A delivery without ``game_id``, ``play_id`` or ``season`` is rejected.
+    """
+    lake, names = Lake.at(spark, lake_root), filesystem.list_names(spark, data_dir)
+    paths = [f"{data_dir}/{name}" for name in names if not name.startswith(("_", "."))]
+    if not paths:
+        raise FileNotFoundError(f"{data_dir} holds no deliveries.")
+    audit.record(lake.audit("deliveries"), load_deliveries(lake.bronze("pbp"), paths))
+    return lake.bronze("pbp").read()
+
+
 def load_player_seasonal(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Roll weekly player stats up to seasons and replace their bronze snapshot.
 

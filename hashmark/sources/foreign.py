@@ -12,6 +12,8 @@ from hashmark.operators.ordering import number_rows
 from hashmark.sources.formats import CSV_DIALECT
 from hashmark.sources.schemas import schema_of
 
+Paths = str | list[str]
+
 # The headings of a projection sheet, and the columns they become.
 SHEET_HEADINGS = {
     "Line": "input_order",
@@ -30,7 +32,7 @@ _WHOLE_FILES = {"multiLine": True, "mode": "FAILFAST", "recursiveFileLookup": Tr
 _WIDER_TYPES = {IntegerType(): DoubleType(), LongType(): DecimalType(38, 9)}
 
 
-def read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, path: Paths, schema: StructType) -> DataFrame:
     """Read the columns of ``schema`` wherever the header has them, and skip the others.
 
     A missing column is an error, and so are files whose headers differ.
@@ -86,13 +88,18 @@ def _narrowed(rows: DataFrame, schema: StructType) -> DataFrame:
     return nan_to_null(rows).withColumns(whole)
 
 
-def csv_columns(spark: SparkSession, path: str) -> StructType:
+def csv_header(spark: SparkSession, path: Paths) -> list[str]:
+    """The headings of CSV files, blank ones included."""
+    header = spark.read.load(path, "csv", **CSV_DIALECT, **_WHOLE_FILES).columns
+    return ["" if name == f"_c{place}" else name for place, name in enumerate(header)]
+
+
+def csv_columns(spark: SparkSession, path: Paths) -> StructType:
     """The named columns of CSV files, all as text."""
-    header = spark.read.load(path, "csv", **CSV_DIALECT, **_WHOLE_FILES).schema
-    return StructType([field for place, field in enumerate(header) if field.name != f"_c{place}"])
+    return StructType([StructField(name, StringType()) for name in csv_header(spark, path) if name])
 
 
-def read_indexed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_indexed_csv(spark: SparkSession, path: Paths, schema: StructType) -> DataFrame:
     """Read CSV files that may start with an unnamed row number and may write whole numbers as ``68.0``."""
     return _narrowed(read_csv_by_header(spark, path, _widened(schema)), schema)
 
@@ -108,6 +115,6 @@ def json_columns(spark: SparkSession, path: str, in_arrays: bool) -> StructType:
     return spark.read.options(**_WHOLE_FILES | {"multiLine": in_arrays}).json(path).schema
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType, in_arrays: bool = True) -> DataFrame:
+def read_json(spark: SparkSession, path: Paths, schema: StructType, in_arrays: bool = True) -> DataFrame:
     """Read JSON files that may write whole numbers as ``68.0``."""
     return _narrowed(spark.read.options(**_WHOLE_FILES | {"multiLine": in_arrays}).json(path, _widened(schema)), schema)
