@@ -69,6 +69,15 @@ def test_scores_are_those_of_the_textbook_model(spark, tmp_path, order, tokens_p
     np.testing.assert_allclose(scored, [textbook.scores(text) for _, text in rows], rtol=1e-9)
 
 
+def test_a_model_in_a_store_that_workers_cannot_map_is_copied_to_them(spark, tmp_path):
+    docs = documents(spark, TRAINING)
+    local = fit_ngram_model(docs, model_dir=str(tmp_path / "model"))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./all", tmp_path.as_uri())
+    remote = load_ngram_model(spark, "viewfs://models/all/model")
+    assert remote.tables.startswith("viewfs:")
+    assert in_order(with_ngram_scores(docs, remote), "score") == in_order(with_ngram_scores(docs, local), "score")
+
+
 def test_the_textbook_model_is_a_distribution_after_any_context():
     model = TextbookModel([text for _, text in TRAINING], 3)
     for context in [(START, START), ("w1", "w1"), ("unseen", "w2"), ("w1", "unseen")]:
