@@ -27,12 +27,15 @@ class SpanRule(NamedTuple):
 
     The first bound on words keeps a few short sentences from matching by chance. The second lets long ones match.
     A sentence of more than ``longest_sentence`` words counts as several.
+
+    The text around a passage can move only the cuts within ``longest_sentence`` words of its ends. So a repeated
+    passage of ``long_words + 2 * longest_sentence`` words, 51 by default, always holds a repeated span.
     """
 
     sentences: int = 3
     words: int = 20
     long_words: int = 25
-    longest_sentence: int = 16
+    longest_sentence: int = 13
 
 
 def _sentence_cuts(words: Words, hashes: np.ndarray, longest: int) -> np.ndarray:

@@ -83,3 +83,12 @@ def test_long_passages_are_found_in_mid_sentence_and_without_punctuation(spark):
     rows = list(enumerate(" ".join([*prose(dice, 40), *passage, *prose(dice, 40)]) for passage in passages * 2))
     counts = in_order(drop_repeated_passages(documents(spark, rows)), "n_removed")
     assert [count > 0 for (count,) in counts] == [False] * 60 + [True] * 60
+
+
+def test_no_repeated_passage_of_over_fifty_words_is_missed(spark):
+    dice = random.Random(8)
+    passages = [[word + "." * (dice.random() < rate) for word in prose(dice, 51)] for rate in (0, 0.03, 0.1) * 2000]
+    ends = ("", "\nnext", *(" " + " ".join(prose(dice, 12)) for _ in range(30)))
+    rows = list(enumerate(" ".join([*prose(dice, 20), *passage]) + dice.choice(ends) for passage in passages * 2))
+    counts = in_order(drop_repeated_passages(documents(spark, rows)), "n_removed")
+    assert [number for number, (count,) in enumerate(counts) if (count > 0) != (number >= len(passages))] == []
