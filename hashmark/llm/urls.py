@@ -5,9 +5,12 @@ Only built-in SQL functions and MLlib's FP-growth are used.
 
 import math
 import string
+from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.llm.documents import Store, packed, unpacked, working_tables
@@ -44,33 +47,112 @@ def url_tokens(url: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.concat(words(1, "host"), words(2, "path"), words(3, "query"))))
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal out rows whose few bytes make much work, so that the number of tasks is not left to adaptive execution."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns))
+
+
 def _containing(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair rows with the rules whose whole ``pattern`` is among their ``tokens``.
 
     The inverted index lists each rule under its ``rarest`` token only, so a common token brings up few rules.
     """
-    # Few bytes make much work here, so the number of tasks is not left to adaptive execution.
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns))
-    postings = spread.withColumn("rarest", F.explode("tokens"))
+    postings = _spread(rows).withColumn("rarest", F.explode("tokens"))
     return postings.join(rules, "rarest").where(F.size(F.array_except("pattern", "tokens")) == 0)
 
 
-def _frequent_patterns(examples: DataFrame, min_blocked: int, basket_tokens: int, store: Store) -> DataFrame:
-    """(pattern, rarest) of the token combinations that at least ``min_blocked`` blocked examples have."""
-    occurrences = examples.select("example", "blocked", F.explode("tokens").alias("token"))
-    counts = occurrences.groupBy("token").agg(F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked"))
-    frequent = store(counts.where(F.col("n_blocked") >= min_blocked))
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n_urls", "n_blocked")]
+
+
+def _block_rate() -> Column:
+    return F.col("n_blocked") / F.col("n_urls")
+
+
+def _frequent_tokens(occurrences: DataFrame, min_blocked: int) -> DataFrame:
+    """The tokens of at least ``min_blocked`` blocked URLs. Those that always occur together share one ``item``.
 
-    # An item begins with its token's count, so that the least item of a pattern is the rarest.
-    item = F.format_string("%020d%s", "n_urls", "token").alias("item")
-    by_suspicion = F.sort_array(F.collect_list(F.struct(F.col("n_blocked") / F.col("n_urls"), item)), asc=False)
-    blocked = occurrences.where("blocked").join(frequent, "token").groupBy("example")
-    baskets = store(blocked.agg(F.slice(by_suspicion["item"], 1, basket_tokens).alias("items")).select("items"))
-    n_baskets = baskets.count()
-    miner = FPGrowth(numPartitions=shuffle_partitions(examples.sparkSession))
-    itemsets = miner.setMinSupport((min_blocked - 0.5) / n_baskets).fit(baskets).freqItemsets if n_baskets else baskets
-    tokens = F.transform(F.sort_array("items"), lambda marked: F.substr(marked, F.lit(21)))
-    return store(itemsets.select(F.sort_array(tokens).alias("pattern"), tokens[0].alias("rarest")))
+    The sets of URLs that hold a token are compared by 128-bit hashes.
+    """
+    holders = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (0, 1))).alias("holders")
+    frequent = occurrences.groupBy("token").agg(*_totals(), holders).where(F.col("n_blocked") >= min_blocked)
+    # A marked token begins with its count, so that the least of a pattern is the rarest.
+    marked = frequent.withColumn("marked", F.format_string("%020d%s", "n_urls", "token"))
+    return marked.withColumn("item", F.min("marked").over(Window.partitionBy("n_urls", "holders"))).drop("holders")
+
+
+def _rules_of_short_baskets(baskets: DataFrame, min_blocked: int, is_confident: Column, store: Store) -> DataFrame:
+    """The shortest confident patterns that have enough blocked URLs in the short baskets alone, by FP-growth."""
+    # FP-growth takes no weights. Copies beyond ``min_blocked`` make no further pattern frequent.
+    copies = F.explode(F.sequence(F.lit(1), F.least("n_blocked", F.lit(min_blocked))))
+    short = baskets.where(~F.col("is_long") & (F.col("n_blocked") > 0))
+    blocked = store(short.select(F.col("tokens").alias("items"), copies).select("items"))
+    n_blocked = blocked.count()
+    if n_blocked < min_blocked:
+        return baskets.select(F.col("tokens").alias("pattern"), "n_urls", "n_blocked").where(F.lit(False))
+    miner = FPGrowth(minSupport=(min_blocked - 0.5) / n_blocked, numPartitions=shuffle_partitions(baskets.sparkSession))
+    itemsets = miner.fit(blocked).freqItemsets
+    patterns = store(itemsets.select(F.sort_array("items").alias("pattern"), F.array_min("items").alias("rarest")))
+
+    confident = store(_containing(baskets, patterns).groupBy("pattern", "rarest").agg(*_totals()).where(is_confident))
+    covered = _containing(confident.select(F.col("pattern").alias("tokens")), confident)
+    extensions = covered.where(F.col("tokens") != F.col("pattern")).select(F.col("tokens").alias("pattern"))
+    return confident.join(extensions, "pattern", "left_anti").drop("rarest")
+
+
+def _narrower_than_all_parents(patterns: DataFrame, parents: DataFrame) -> DataFrame:
+    """The patterns that, without any one of their items, are among ``parents`` and match more allowed URLs.
+
+    An item that rules out no allowed URL cannot raise the confidence of this pattern or of any that extends it.
+    """
+    n_allowed = F.col("n_urls") - F.col("n_blocked")
+    known = parents.select(F.col("pattern").alias("parent"), n_allowed.alias("parent_allowed"))
+    shorter = F.transform("pattern", lambda item: F.array_remove("pattern", item))
+    pairs = patterns.withColumn("parent", F.explode(shorter)).join(known, "parent")
+    narrower = pairs.where(n_allowed < F.col("parent_allowed")).groupBy(*patterns.columns).count()
+    return narrower.where(F.col("count") == F.size("pattern")).drop("count")
+
+
+def _rules_of_long_baskets(
+    baskets: DataFrame, min_blocked: int, is_confident: Column, store: Store
+) -> Iterator[DataFrame]:
+    """The shortest confident patterns that some long blocked basket holds, one table for each length.
+
+    Patterns grow by one item at a time and are counted in all baskets, until none is left that can become a rule.
+    """
+    is_wanted = F.col("is_long") & (F.col("n_blocked") > 0)
+    holders = _spread(baskets).withColumn("pattern", F.array().cast("array<string>"))
+    parents = baskets.where(is_wanted)
+    for length in count(1):
+        if parents.isEmpty():
+            return
+        if length > 1:
+            holders = store(holders.where(F.size("tokens") > 0).join(parents.select("pattern"), "pattern", "left_semi"))
+        # A holder keeps the items that follow its pattern, so each pattern arises once per basket.
+        steps = holders.select("*", F.posexplode("tokens").alias("place", "item"))
+        following = F.slice("tokens", F.col("place") + 2, F.size("tokens"))
+        grown = {"pattern": F.concat("pattern", F.array("item")), "tokens": following}
+        holders = steps.withColumns(grown).drop("place", "item")
+
+        # No pattern is more confident than the most confident basket that holds it.
+        is_hopeful = (F.bool_or(is_wanted) & F.bool_or(is_confident)).alias("is_hopeful")
+        counted = holders.groupBy("pattern").agg(is_hopeful, *_totals())
+        frequent = counted.where(F.col("is_hopeful") & (F.col("n_blocked") >= min_blocked)).drop("is_hopeful")
+        level = store(_narrower_than_all_parents(frequent, parents) if length > 1 else frequent)
+        yield level.where(is_confident)
+        parents = level.where(~is_confident)
+
+
+def _spelled_out(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Turn each pattern of items into a ``pattern`` and its ``rarest`` for every choice of one token per item."""
+    choices = frequent.groupBy("item").agg(F.collect_list("marked").alias("choice"))
+    items = rules.withColumn("item", F.explode("pattern")).join(choices, "item")
+    chosen = items.groupBy(*rules.columns).agg(F.collect_list("choice").alias("choices"))
+    names = [f"token_{place}" for place in range(rules.agg(F.max(F.size("pattern"))).first()[0] or 1)]
+    for place, name in enumerate(names):
+        chosen = chosen.withColumn(name, F.explode_outer(F.get("choices", place)))
+    tokens = F.transform(F.sort_array(F.array_compact(F.array(*names))), lambda marked: F.substr(marked, F.lit(21)))
+    return chosen.select(F.sort_array(tokens).alias("pattern"), tokens[0].alias("rarest"), "n_urls", "n_blocked")
 
 
 def mine_block_rules(
@@ -86,27 +168,36 @@ def mine_block_rules(
     least ``min_confidence`` of those that it matches. A rule that only extends another is left out. Rows with a
     null teach nothing, repeated rows count once, and a URL with both labels counts on both sides.
 
-    FP-growth lists every subset of a frequent basket. So each URL proposes patterns from its ``basket_tokens`` most
-    telling tokens, and support and confidence are then counted over all tokens of all labelled URLs.
+    Every such rule is found. A URL's basket holds its frequent tokens that are not rules on their own, with one item
+    for tokens that always occur together. FP-growth lists every subset of a frequent basket, so those with more than
+    ``basket_tokens`` items are searched length by length instead. That number does not change the result.
 
     Returns a stored table of (pattern, rarest, support, confidence).
     """
     with working_tables(labelled.sparkSession) as store:
         distinct = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
-        number = F.monotonically_increasing_id().alias("example")
-        examples = store(distinct.select(number, url_tokens("url").alias("tokens"), "blocked"))
-        n_examples = examples.count()
+        by_tokens = distinct.groupBy(url_tokens("url").alias("tokens"))
+        counted = by_tokens.agg(F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked"))
+        alike = store(counted.withColumn("basket", F.monotonically_increasing_id()))
+        n_examples = alike.agg(F.sum("n_urls")).first()[0] or 1
         min_blocked = max(min_urls, math.ceil(min_support * n_examples), 1)
-        alike = examples.groupBy("tokens").agg(F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked"))
-        matched = _containing(alike, _frequent_patterns(examples, min_blocked, basket_tokens, store))
-        measured = matched.groupBy("pattern", "rarest").agg(
-            (F.sum("n_blocked") / max(n_examples, 1)).alias("support"),
-            (F.sum("n_blocked") / F.sum("n_urls")).alias("confidence"),
-        )
-        confident = store(measured.where(F.col("confidence") >= min_confidence))
-        covered = _containing(confident.select(F.col("pattern").alias("tokens")), confident)
-        extensions = covered.where(F.col("tokens") != F.col("pattern")).select(F.col("tokens").alias("pattern"))
-        return materialize(confident.join(extensions, "pattern", "left_anti"))
+        is_confident = _block_rate() >= min_confidence
+
+        occurrences = alike.select("basket", "n_urls", "n_blocked", F.explode("tokens").alias("token"))
+        frequent = store(_frequent_tokens(occurrences, min_blocked))
+        undecided = occurrences.join(frequent.where(~is_confident).select("token", "item"), "token")
+        items = F.sort_array(F.collect_set("item")).alias("tokens")
+        reduced = undecided.groupBy("basket", "n_urls", "n_blocked").agg(items).groupBy("tokens").agg(*_totals())
+        baskets = store(reduced.withColumn("is_long", F.size("tokens") > basket_tokens))
+
+        found = [
+            frequent.where(is_confident).select(F.array("item").alias("pattern"), "n_urls", "n_blocked"),
+            _rules_of_short_baskets(baskets, min_blocked, is_confident, store),
+            *_rules_of_long_baskets(baskets, min_blocked, is_confident, store),
+        ]
+        rules = _spelled_out(store(reduce(DataFrame.unionByName, found).distinct()), frequent)
+        support = (F.col("n_blocked") / n_examples).alias("support")
+        return materialize(rules.select("pattern", "rarest", support, _block_rate().alias("confidence")))
 
 
 def _list_decisions(urls: DataFrame, listed: DataFrame) -> DataFrame:

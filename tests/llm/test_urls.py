@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,3 +76,64 @@ def test_long_blocked_urls_do_not_make_the_search_explode(spark):
     rows += [(f"http://ok.test/{n}", False) for n in range(30)]
     rules = urls.mine_block_rules(small_table(spark, rows, "url string, blocked boolean")).collect()
     assert rules and all(len(rule.pattern) == 1 and rule.confidence == 1 for rule in rules)
+
+
+def query_words(prefix, count):
+    return [prefix + "".join(letters) for letters in combinations("abcdefghijklmnop", 2)][:count]
+
+
+def labelled_queries(spark, baskets):
+    rows = [(f"http://{n}/?{'&'.join(words)}", label) for n, (words, label) in enumerate(baskets)]
+    return small_table(spark, rows, "url string, blocked boolean")
+
+
+def rules_by_brute_force(baskets):
+    seen, blocked = Counter(), Counter()
+    for words, label in baskets:
+        tokens = sorted(f"query:{word}" for word in words)
+        patterns = [pattern for size in range(len(tokens)) for pattern in combinations(tokens, size + 1)]
+        seen.update(patterns)
+        blocked.update(patterns * label)
+    good = {pattern for pattern, count in blocked.items() if count >= 5 and count / seen[pattern] >= 0.6}
+    for each in sorted(good):
+        if not any(part in good for size in range(1, len(each)) for part in combinations(each, size)):
+            rarest = min(each, key=lambda token: seen[token,])
+            yield list(each), rarest, blocked[each] / len(baskets), blocked[each] / seen[each]
+
+
+def test_tokens_that_are_only_bad_together_are_found_among_many_others(spark):
+    query = "&".join(query_words("q", 10))
+    rows = [(f"http://free.test/pills/{n}?{query}", True) for n in range(50)]
+    rows += [(f"http://news.test/x/{n}?{query}", False) for n in range(50)]
+    rows += [(f"http://{place}/{n}", False) for place in ("free.test/x", "news.test/pills") for n in range(200)]
+    rules = urls.mine_block_rules(small_table(spark, rows, "url string, blocked boolean"))
+    addresses = ["http://free.test/pills/", "http://free.test/x/", "http://news.test/pills/"]
+    assert judged(spark, addresses, rules, "verdict") == [("block",), ("allow",), ("allow",)]
+
+
+@pytest.mark.parametrize("basket_tokens", [0, 10, 99])
+def test_rules_of_long_and_short_urls_match_brute_force(spark, basket_tokens):
+    dice, baskets = random.Random(14), []
+    for _ in range(300):
+        share = dice.choice([0.4, 0.85])
+        words = [word for word in "abcdefghijklm" if dice.random() < share]
+        words += ["twin"] * ("a" in words) + ["echo"] * ("b" in words) + ["casino"] * (dice.random() < 0.05)
+        is_bad = "casino" in words or set("abcde") <= set(words)
+        baskets.append((words, is_bad != (dice.random() < 0.1)))
+    expected = list(rules_by_brute_force(baskets))
+    assert {1, 3, 4} <= {len(pattern) for pattern, *_ in expected}
+    rules = urls.mine_block_rules(labelled_queries(spark, baskets), basket_tokens=basket_tokens)
+    assert sorted(map(tuple, rules.collect())) == expected
+
+
+def test_a_rule_may_need_more_than_ten_tokens(spark):
+    words = query_words("q", 11)
+    baskets = [(words, True), *((fewer, False) for fewer in combinations(words, 10))] * 5
+    rules = urls.mine_block_rules(labelled_queries(spark, baskets)).collect()
+    assert [(rule.pattern, rule.confidence) for rule in rules] == [([f"query:{word}" for word in words], 1)]
+
+
+def test_long_urls_of_harmless_tokens_do_not_make_the_search_explode(spark):
+    words = query_words("q", 60)
+    baskets = [(words[:length], length % 2 == 1) for length in range(1, 61)] * 5
+    assert urls.mine_block_rules(labelled_queries(spark, baskets)).collect() == []
