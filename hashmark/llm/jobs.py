@@ -67,15 +67,14 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose four-word shingles have a Jaccard similarity of 0.85 or more."""
-    marked = mark_near_duplicates(read_documents(spark, data_dir), CLOSE_COPIES)
-    return marked.select("doc_id", "n_shingles", "component_id")
+    """Group the documents whose four-word shingles have a Jaccard similarity of 0.85 or more; count their links."""
+    marked = mark_near_duplicates(read_documents(spark, data_dir), CLOSE_COPIES, count_links=True)
+    return marked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def jaccard_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of ``jaccard_join``, with the number of documents that each one is similar to."""
-    marked = mark_near_duplicates(read_documents(spark, data_dir), CLOSE_COPIES, count_links=True)
-    return marked.select("doc_id", "n_shingles", "component_id", "n_links")
+    """Another name for ``jaccard_join``, which gives the number of documents that each one is similar to."""
+    return jaccard_join(spark, data_dir)
 
 
 def lm_scoring(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
