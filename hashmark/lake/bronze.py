@@ -97,7 +97,7 @@ def load_seasons(
     due = [entry.season for entry in plan if entry.action in (WRITE, REPLACE)]
     while due:
         step = due[:seasons_per_step]
-        rows = source.where(F.col("season").isin(step)).hint("rebalance", "season")
+        rows = use_all_cores(source.where(F.col("season").isin(step)), "season")
         table.replace_partitions(rows, ["season"], [f"season={season}" for season in step], file_format)
         due = due[len(step) :]
     return plan

@@ -8,7 +8,7 @@ written beside the table and then renamed into place. What it replaces is kept t
     bronze/_pbp/loading/new/season=2022/part-...     a load in progress
     bronze/_pbp/<time>/old/season=2022/part-...      what an earlier load replaced
 
-A table has one writer at a time.
+A table has one writer at a time. JSON repeats every column's name in every row, so its files are gzipped.
 """
 
 import json
@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from hashmark.operators.columns import small_table
 from hashmark.scratch import scratch_folder
+from hashmark.session import unsorted_writes
 from hashmark.sources import filesystem
 from hashmark.sources.formats import DESCRIPTION_FILE, Description, read_description, read_table, write_files
 
@@ -83,7 +84,8 @@ class Table:
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows``, as Parquet."""
         self.declare(rows.schema)
-        rows.write.parquet(self.path, mode="append", partitionBy=list(partition_by))
+        with unsorted_writes(rows.sparkSession):
+            rows.write.parquet(self.path, mode="append", partitionBy=list(partition_by))
 
     def append_batch(self, rows: DataFrame, batch: str, partition_by: Sequence[str] = ()) -> None:
         """Add all of ``rows`` and remember them as ``batch``, or do neither."""
@@ -127,7 +129,7 @@ class Table:
         self.finish_load()
         new = f"{self.loading_folder}/new"
         if rows is not None:
-            write_files(rows, new, description.file_format, *partition_by)
+            write_files(rows, new, description.file_format, *partition_by, gzip=description.file_format == "json")
         filesystem.write_text(self.spark, f"{new}/{DESCRIPTION_FILE}", json.dumps(description._asdict()))
         outgoing = self._names() if replaced is None else self._existing([*replaced, DESCRIPTION_FILE])
         renames = json.dumps([outgoing, list(self._incoming("", set(outgoing)))])

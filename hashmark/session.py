@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 12
 _MAX_FUSED_METHOD_BYTES = 2500
+_MAX_OPEN_FILES = 100
 
 _defaults_lock = threading.Lock()
 _blocks_using: Counter[tuple[SparkSession, str]] = Counter()
@@ -64,19 +65,29 @@ def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
     return default_setting(spark, "spark.sql.codegen.hugeMethodLimit", _MAX_FUSED_METHOD_BYTES)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, a task keeps a file open in each partition folder instead of sorting its rows by folder.
+
+    That sort spills all rows of a large task to disk. Spark returns to it when a task meets too many folders.
+    """
+    return default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _MAX_OPEN_FILES)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan over the cores ahead of expensive per-row work.
+def use_all_cores(scan: DataFrame, *by: str) -> DataFrame:
+    """Spread a file scan over the cores ahead of expensive per-row work, evenly or ``by`` some columns.
 
     A scan that already has a split for at least every second core is left alone, so large inputs are never
     shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.hint("rebalance", *by) if by else scan.repartition(cores)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

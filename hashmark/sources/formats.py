@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hashmark.operators.columns import small_table
-from hashmark.session import wide_rows
+from hashmark.session import unsorted_writes, wide_rows
 from hashmark.sources import filesystem
 from hashmark.sources.zip_csv import read_zip, write_zip
 
@@ -30,6 +30,11 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
+# Every open Parquet file buffers a page per column, and a task that writes into many folders has many of them.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 4000, "parquet.page.size": 256 << 10}
+
 _WRITE_OPTIONS = {
     "csv": {**CSV_DIALECT, **_MICROSECONDS, "lineSep": "\n", "emptyValue": ""},
     "json": {**_MICROSECONDS, "ignoreNullFields": False},
@@ -52,18 +57,23 @@ def check_format(file_format: str) -> None:
         raise UnsupportedFormatError(f"Unsupported file format {file_format!r}; use one of {', '.join(FILE_FORMATS)}.")
 
 
-def write_files(rows: DataFrame, path: str, file_format: str, *partition_by: str) -> None:
+def write_files(rows: DataFrame, path: str, file_format: str, *partition_by: str, gzip: bool = False) -> None:
     """Write ``rows`` into a new folder, with subfolders for the values of the columns ``partition_by``.
 
     JSON has one object per line and explicit nulls. CSV has a header, no index, and empty cells for null and
-    for empty text.
+    for empty text. With ``gzip``, files of these two formats are compressed.
     """
     check_format(file_format)
-    with wide_rows(rows.sparkSession):
+    options = _WRITE_OPTIONS.get(file_format, {})
+    if file_format == "parquet" and partition_by:
+        options = options | _SMALL_PAGES
+    if file_format != "parquet" and gzip:
+        options = options | FAST_GZIP
+    with wide_rows(rows.sparkSession), unsorted_writes(rows.sparkSession):
         if file_format == "zip":
             write_zip(rows, path, *partition_by)
         else:
-            rows.write.save(path, file_format, partitionBy=list(partition_by), **_WRITE_OPTIONS[file_format])
+            rows.write.save(path, file_format, partitionBy=list(partition_by), **options)
 
 
 def read_files(
