@@ -5,15 +5,18 @@ It is stored by season and by a hash bucket of the game, so that a correction re
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.lake.tables import Table
 from hashmark.operators.columns import quoted
+from hashmark.operators.joins import key_hash, key_sieve
 from hashmark.operators.ordering import greatest_per_key
 from hashmark.operators.unions import union_all
 from hashmark.scratch import materialized
+from hashmark.session import use_all_cores
 from hashmark.sources.schemas import PLAY_KEY
 
 # Named after the dataset, so that its parent folder can be a job's ``data_dir``.
@@ -47,12 +50,30 @@ def _with_bucket(rows: DataFrame, bucket: str) -> DataFrame:
     return rows.withColumn(bucket, F.pmod(F.xxhash64("game_id"), F.lit(int(bucket.removeprefix(_BUCKET_PREFIX)))))
 
 
+def _key_hashes(plays: DataFrame) -> DataFrame:
+    return plays.select(key_hash(PLAY_KEY).alias("key_hash"))
+
+
+class TouchedGames(NamedTuple):
+    """Narrows a stored table to some games: ``roughly``, with no shuffle but a few other games, or ``exactly``."""
+
+    roughly: Callable[[DataFrame], DataFrame]
+    exactly: Callable[[DataFrame], DataFrame]
+
+
 @contextmanager
-def touched_games(batch: DataFrame, bucket: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a function that narrows a stored table to the games of ``batch``, and reads no other bucket."""
-    with materialized(_with_bucket(batch.select("game_id").distinct(), bucket)) as games:
+def touched_games(batch: DataFrame, bucket: str) -> Iterator[TouchedGames]:
+    """Give the functions that narrow a stored table to the games of ``batch``. They read no other bucket."""
+    with (
+        materialized(_with_bucket(batch.select("game_id").distinct(), bucket)) as games,
+        key_sieve(games.select(key_hash(["game_id"])), ["game_id"]) as part,
+    ):
         buckets = [number for (number,) in games.select(bucket).distinct().collect()]
-        yield lambda rows: rows.where(F.col(bucket).isin(buckets)).join(games.drop(bucket), "game_id", "left_semi")
+
+        def roughly(rows: DataFrame) -> DataFrame:
+            return part(rows.where(F.col(bucket).isin(buckets)))[0]
+
+        yield TouchedGames(roughly, lambda rows: roughly(rows).join(games.drop(bucket), "game_id", "left_semi"))
 
 
 def rewrite_buckets(table: Table, changes: DataFrame, new_rows: DataFrame) -> list[int]:
@@ -64,21 +85,52 @@ def rewrite_buckets(table: Table, changes: DataFrame, new_rows: DataFrame) -> li
     places = changes.select(F.explode(F.array("season", "old_season")), bucket).dropna().distinct().collect()
     if places:
         layout, partitions = ("season", bucket), [f"season={season}/{bucket}={number}" for season, number in places]
-        unchanged = table.read(partitions=partitions).join(changes, list(PLAY_KEY), "left_anti")
-        table.replace_partitions(union_all([unchanged, new_rows.hint("rebalance", *layout)]), layout, partitions)
+        replaced = changes.where(F.isnotnull("old_season"))
+        with key_sieve(_key_hashes(replaced), PLAY_KEY) as part:
+            doubtful, unchanged = part(table.read(partitions=partitions))
+            moved = union_all([doubtful.join(replaced, list(PLAY_KEY), "left_anti"), new_rows])
+            table.replace_partitions(union_all([unchanged, moved.hint("rebalance", *layout)]), layout, partitions)
     return sorted({season for season, _ in places})
 
 
-def _changes(stored: DataFrame, batch: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The plays whose offered version wins, with its ``season`` and the ``old_season`` of the stored one."""
-    versions = union_all([stored.withColumn("is_stored", F.lit(True)), batch.withColumn("is_stored", F.lit(False))])
+def _winners(versions: DataFrame, order: Sequence[str]) -> DataFrame:
     winner = F.max(F.struct(F.struct(*order), "is_stored", "season")).alias("winner")
     old_season = F.max(F.when(F.col("is_stored"), F.col("season"))).alias("old_season")
-    keys = (*PLAY_KEY, bucket_column(batch))
+    keys = (*PLAY_KEY, bucket_column(versions))
     contests = versions.groupBy(*keys).agg(winner, old_season)
     return contests.where("NOT winner.is_stored").select(*keys, "winner.season", "old_season")
 
 
+def _news(versions: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The plays that are offered in another version than the stored one, and whether each has more than one.
+
+    Versions are told apart by a 64-bit hash of the columns ``order``, so that those need not be shuffled.
+    """
+    bucket, digest = bucket_column(versions), F.xxhash64(*order, *map(F.isnull, order))
+    offered = versions.where("NOT is_stored").select(*PLAY_KEY, bucket, "season", digest.alias("digest"))
+    stored = versions.where("is_stored").select(*PLAY_KEY, "season", digest.alias("digest"))
+    same_play = [F.col(name).eqNullSafe(F.col(f"old_{name}")) for name in PLAY_KEY]
+    pairs = offered.join(stored.toDF(*(f"old_{name}" for name in stored.columns)), same_play, "left")
+    is_contested = (F.count("old_digest") > 0) | (F.min("digest") < F.max("digest"))
+    return (
+        pairs.where("NOT digest <=> old_digest")
+        .groupBy(*PLAY_KEY, bucket)
+        .agg(*(F.max(name).alias(name) for name in ("season", "old_season")), is_contested.alias("is_contested"))
+    )
+
+
+@contextmanager
+def _changes(stored: DataFrame, batch: DataFrame, order: Sequence[str]) -> Iterator[DataFrame]:
+    """The plays whose offered version wins, with its ``season`` and the ``old_season`` of the stored one."""
+    versions = union_all([stored.withColumn("is_stored", F.lit(True)), batch.withColumn("is_stored", F.lit(False))])
+    with materialized(_news(versions, order)) as news:
+        contested, unopposed = news.where("is_contested"), news.where("NOT is_contested").drop("is_contested")
+        with key_sieve(_key_hashes(contested), PLAY_KEY) as part:
+            rivals = part(versions)[0].join(contested, list(PLAY_KEY), "left_semi")
+            with materialized(_winners(rivals, order)) as winners:
+                yield union_all([unopposed, winners])
+
+
 def merge_plays(
     table: Table, batch: DataFrame, buckets_per_season: int = BUCKETS_PER_SEASON, order: Sequence[str] = VERSION_ORDER
 ) -> list[int]:
@@ -93,11 +145,13 @@ def merge_plays(
     bucket = bucket_column(stored, buckets_per_season)
     batch, layout = _with_bucket(batch, bucket), ("season", bucket)
     if not table.exists():
-        table.replace(latest_versions(batch).hint("rebalance", *layout), partition_by=layout)
+        n_versions = _key_hashes(batch).groupBy("key_hash").count()
+        with key_sieve(n_versions.where("count > 1").drop("count"), PLAY_KEY) as part:
+            repeated, single = part(batch)[0], part(use_all_cores(batch, *layout))[1]
+            table.replace(union_all([single, latest_versions(repeated).hint("rebalance", *layout)]), "parquet", layout)
         return sorted(table.seasons())
 
-    with (
-        touched_games(batch, bucket) as of_touched,
-        materialized(_changes(of_touched(stored), batch, order)) as changes,
-    ):
-        return rewrite_buckets(table, changes, latest_versions(batch.join(changes, [*PLAY_KEY, "season"], "left_semi")))
+    with touched_games(batch, bucket) as touched, _changes(touched.roughly(stored), batch, order) as changes:
+        place = [*PLAY_KEY, "season"]
+        new_rows = greatest_per_key(batch.join(changes, place, "left_semi"), place, VERSION_ORDER)
+        return rewrite_buckets(table, changes, new_rows)

@@ -77,7 +77,7 @@ class StoredCoverFrame:
         merge_plays(self.plays, delivery, order=whole_row_order(delivery))
         plays, stored = self.plays.read(), self.frame.read()
         with (
-            touched_games(delivery, bucket_column(plays)) as of_touched,
+            touched_games(delivery, bucket_column(plays)) as (_, of_touched),
             materialized(_differences(of_touched(stored), _frame(of_touched(plays)), delivery)) as changes,
         ):
             logged = self._log_once(changes.select(*CHANGE_COLUMNS))

@@ -1,19 +1,23 @@
 """Joins that stay balanced when one key holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.basic import all_present
 from hashmark.operators.columns import small_table
-from hashmark.scratch import materialize
+from hashmark.scratch import materialize, materialized
 from hashmark.session import shuffle_partitions
 
 # A key is hot if it holds more than a thousandth of the rows, so there are fewer than a thousand hot keys.
 _HOT_SHARE = 0.001
 _MIN_HOT_ROWS = 1000
 
+# A sieve has at most 2 ** 19 words of 64 bits. With two million keys, about one other row in a hundred passes it.
+_SIEVE_ADDRESS_BITS = 19
+
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``lookup``, which has at most one row per key, onto ``facts``.
@@ -26,6 +30,37 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.join(lookup.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """A 64-bit hash of keys that are text or whole numbers, whatever the width of those."""
+    return F.xxhash64(*(F.col(name).cast("string") for name in keys))
+
+
+@contextmanager
+def key_sieve(hashes: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], tuple[DataFrame, DataFrame]]]:
+    """Give a function that parts a table, unshuffled, into the rows that may have one of some keys and all others.
+
+    ``hashes`` has one column, the ``key_hash`` of those keys. They become a Bloom filter of bounded size, so with
+    more keys more rows are left to the exact join or grouping that must follow; none is ever missed.
+    """
+
+    def word_and_bits(code: Column) -> tuple[Column, Column]:
+        first, second, third = (
+            F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(code, shift).bitwiseAND(63).cast("int"))
+            for shift in (0, 6, 12)
+        )
+        return F.shiftrightunsigned(code, 64 - _SIEVE_ADDRESS_BITS), first.bitwiseOR(second).bitwiseOR(third)
+
+    def part(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        word, bits = word_and_bits(key_hash(keys))
+        probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+        passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+        return probed.where(passes).drop("_word", "_bits"), probed.where(~passes).drop("_word", "_bits")
+
+    address, set_bits = word_and_bits(hashes[0])
+    with materialized(hashes.groupBy(address.alias("_word")).agg(F.bit_or(set_bits).alias("_bits"))) as words:
+        yield part
+
+
 def hot_keys(keys: Sequence[str], count: str, n_rows: int) -> Column:
     """Aggregate over a ``count`` per key of a table with ``n_rows``: the short list of its hot keys."""
     return F.collect_list(F.when(F.col(count) > max(_HOT_SHARE * n_rows, _MIN_HOT_ROWS), F.struct(*keys)))

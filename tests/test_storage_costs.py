@@ -35,3 +35,16 @@ def test_json_seasons_are_stored_compressed_and_without_a_shuffle(spark, landed,
     records = [json.loads(line) for text in texts for line in text.splitlines()]
     assert len(records) == read_dataset(spark, folder, "pbp").count()
     assert costs["wrote"] < sum(map(len, texts)) / 5 and costs["shuffled"] < one_shuffle / 10
+
+
+def test_merging_and_replaying_do_not_shuffle_whole_plays(spark, landed, lake):
+    folder, one_shuffle = landed
+    with measured(spark) as costs:
+        changed = [merge_plays(lake.silver("plays"), read_dataset(spark, folder, "pbp")) for _ in range(2)]
+    assert changed[0] and not changed[1] and costs["shuffled"] < one_shuffle
+
+
+def test_a_sieve_passes_all_its_keys_and_few_others(spark):
+    with key_sieve(spark.range(0, 9000, 3).select(key_hash(["id"])), ["id"]) as part:
+        passed, others = ({row.id for row in rows.collect()} for rows in part(spark.range(9000).selectExpr("int(id)")))
+    assert set(range(0, 9000, 3)) <= passed and len(passed) < 3050 and others == set(range(9000)) - passed
