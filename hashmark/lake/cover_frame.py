@@ -76,12 +76,11 @@ class StoredCoverFrame:
             self.rebuild(delivery.limit(0))
         merge_plays(self.plays, delivery, order=whole_row_order(delivery))
         plays, stored = self.plays.read(), self.frame.read()
-        with (
-            touched_games(delivery, bucket_column(plays)) as (_, of_touched),
-            materialized(_differences(of_touched(stored), _frame(of_touched(plays)), delivery)) as changes,
-        ):
-            logged = self._log_once(changes.select(*CHANGE_COLUMNS))
-            rewrite_buckets(self.frame, changes, changes.where("change != 'delete'").select(*stored.columns))
+        with touched_games(delivery, bucket_column(plays)) as touched:
+            differences = _differences(touched.roughly(stored), _frame(touched.roughly(plays)), delivery)
+            with materialized(touched.exactly(differences)) as changes:
+                logged = self._log_once(changes.select(*CHANGE_COLUMNS))
+                rewrite_buckets(self.frame, changes, changes.where("change != 'delete'").select(*stored.columns))
         return logged
 
     def _log_once(self, changes: DataFrame) -> DataFrame:

@@ -48,3 +48,13 @@ def test_a_sieve_passes_all_its_keys_and_few_others(spark):
     with key_sieve(spark.range(0, 9000, 3).select(key_hash(["id"])), ["id"]) as part:
         passed, others = ({row.id for row in rows.collect()} for rows in part(spark.range(9000).selectExpr("int(id)")))
     assert set(range(0, 9000, 3)) <= passed and len(passed) < 3050 and others == set(range(9000)) - passed
+
+
+def test_a_delivery_shuffles_only_its_games_even_if_they_are_not_broadcast(spark, landed, lake):
+    (folder, one_shuffle), tables = landed, StoredCoverFrame.in_lake(lake)
+    plays = read_dataset(spark, folder, "pbp")
+    tables.rebuild(plays)
+    one_game = plays.where(plays.game_id == plays.first().game_id)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as costs:
+        assert tables.apply(one_game).isEmpty()
+    assert costs["shuffled"] < one_shuffle / 10
