@@ -108,7 +108,7 @@ def replace_seasons(plays: DataFrame, table: Table) -> None:
     seasons = [season for (season,) in plays.select("season").distinct().collect()]
     if None in seasons:
         raise ValueError("Plays without a season cannot be stored by season.")
-    table.replace_partitions(plays.hint("rebalance", "season"), ["season"], [f"season={each}" for each in seasons])
+    table.replace_partitions(use_all_cores(plays, "season"), ["season"], [f"season={each}" for each in seasons])
 
 
 def load_snapshot(rows: DataFrame, table: Table, file_format: str = "parquet", dry_run: bool = False) -> str:

@@ -58,3 +58,10 @@ def test_a_delivery_shuffles_only_its_games_even_if_they_are_not_broadcast(spark
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as costs:
         assert tables.apply(one_game).isEmpty()
     assert costs["shuffled"] < one_shuffle / 10
+
+
+def test_large_deliveries_reach_bronze_without_a_shuffle(spark, landed):
+    folder, one_shuffle = landed
+    with measured(spark) as costs:
+        stored = load_mixed_deliveries(spark, folder)
+    assert stored.count() == read_dataset(spark, folder, "pbp").count() and costs["shuffled"] < one_shuffle / 10
