@@ -25,7 +25,9 @@ ship_with_tasks(__name__)
 ship_with_tasks(filesystem.__name__)
 
 _COMPRESSION_LEVEL = 3
-_READ_BLOCK_BYTES = 16 << 20
+
+# Arrow reads dozens of blocks ahead, so their size decides a task's memory.
+_READ_BLOCK_BYTES = 1 << 20
 
 
 @contextmanager
@@ -76,27 +78,39 @@ def write_zip(rows: DataFrame, path: str, *partition_by: str) -> None:
     rows.mapInArrow(write_partition, "archives bigint").write.format("noop").mode("append").save()
 
 
+def _read_member(archive: zipfile.ZipFile, name: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Read in small blocks. At a row that is too long for them, start over with larger ones and go on from there."""
+    parsing = pa.csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=len(schema) > 1)
+    converting = pa.csv.ConvertOptions(
+        column_types=schema, include_columns=schema.names, null_values=[""], strings_can_be_null=True
+    )
+    block_bytes, n_returned = _READ_BLOCK_BYTES, 0
+    while True:
+        reading, n_read = pa.csv.ReadOptions(block_size=block_bytes, use_threads=False), 0
+        try:
+            with archive.open(name) as member:
+                for batch in pa.csv.open_csv(member, reading, parsing, converting):
+                    n_read += len(batch)
+                    if n_read > n_returned:
+                        yield batch[n_returned - n_read :]
+                        n_returned = n_read
+            return
+        except pa.ArrowInvalid as error:
+            if "straddl" not in str(error):
+                raise
+            block_bytes *= 4
+
+
 def read_zip(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """Read every CSV member of the archives under ``paths``. Columns are found by header; empty cells are null."""
     arrow_schema = to_arrow_schema(schema.toNullable())
 
     def read_archive(path: str) -> Iterator[pa.RecordBatch]:
-        options = (
-            pa.csv.ReadOptions(block_size=_READ_BLOCK_BYTES, use_threads=False),
-            pa.csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=len(arrow_schema) > 1),
-            pa.csv.ConvertOptions(
-                column_types=arrow_schema,
-                include_columns=arrow_schema.names,
-                null_values=[""],
-                strings_can_be_null=True,
-            ),
-        )
         store, location = arrow_location(path)
         with store.open_input_file(location) as stream, zipfile.ZipFile(stream) as archive:
             for name in archive.namelist():
                 if name.endswith(".csv"):
-                    with archive.open(name) as member:
-                        yield from pa.csv.open_csv(member, *options)
+                    yield from _read_member(archive, name, arrow_schema)
 
     def read_partition(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listing in listings:
