@@ -65,3 +65,11 @@ def test_large_deliveries_reach_bronze_without_a_shuffle(spark, landed):
     with measured(spark) as costs:
         stored = load_mixed_deliveries(spark, folder)
     assert stored.count() == read_dataset(spark, folder, "pbp").count() and costs["shuffled"] < one_shuffle / 10
+
+
+def test_the_warehouse_is_loaded_without_shuffling_whole_plays(spark, medium_dir, tmp_path):
+    land(spark, tmp_path, player_weekly=[], rosters=[], sc_lines=[], win_totals=[])
+    folder, one_shuffle = land_in_many_files(spark, medium_dir, tmp_path)
+    with measured(spark) as costs:
+        load_to_warehouse(spark, folder, database="lean")
+    assert costs["shuffled"] < one_shuffle / 2
