@@ -73,3 +73,10 @@ def test_the_warehouse_is_loaded_without_shuffling_whole_plays(spark, medium_dir
     with measured(spark) as costs:
         load_to_warehouse(spark, folder, database="lean")
     assert costs["shuffled"] < one_shuffle / 2
+
+
+def test_large_csv_exports_are_written_without_a_shuffle(spark, landed):
+    folder, _ = landed
+    with measured(spark) as costs:
+        exported = export_plays_csv(spark, folder)
+    assert exported.count() == read_dataset(spark, folder, "pbp").count() and costs["shuffled"] == 0
