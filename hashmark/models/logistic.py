@@ -128,4 +128,6 @@ def fit_logistic(rows: DataFrame, settings: LogisticSettings) -> LogisticModel:
     named = _named(settings.categories)
     vocabulary = Vocabulary.fit(examples.withColumns(named), [*named]) if named else None
     stages = _estimator(settings, n_rows).fit(_with_inputs(filled, scales, settings.categories, vocabulary))
+    # The training summary holds the session, which cannot be sent to tasks once it has run an ``Observation``.
+    stages.stages[-1]._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
     return LogisticModel(settings, medians, scales, vocabulary, stages, both_labels)
