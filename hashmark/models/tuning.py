@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.basic import uniform_draw
-from hashmark.models.boosting import BoostingSettings, fit_boosted
+from hashmark.models.boosting import BoostedClassifier, BoostingSettings, fit_boosted, fit_variants
 from hashmark.operators.metrics import roc_auc
 from hashmark.operators.splits import SEED, fold_of
 from hashmark.session import run_together
@@ -25,29 +25,39 @@ def cross_validate(
 ) -> dict[BoostingSettings, float | None]:
     """The mean held-out ROC-AUC of each setting for a 0/1 label. No game is in two folds.
 
-    Fits run side by side. Settings that differ only in ``max_trees`` share a fit that stopped within both limits,
-    as it is the model that each would give. Folds with a single label have no AUC and are left out of the mean.
+    Fits run side by side, and those of a fold share its prepared rows and their common trees. Settings that differ
+    only in ``max_trees`` share a fit that stopped within both limits, as it is the model that each would give. Folds
+    with a single label have no AUC and are left out of the mean.
     """
     fold = fold_of(["game_id"], n_folds, _FOLD_SEED)
     draw = uniform_draw(_WATCH_SEED, "game_id")
     families: dict[BoostingSettings, list[BoostingSettings]] = {}
-    for settings in sorted(grid, key=lambda each: -each.max_trees):
+    for settings in sorted(grid, key=lambda each: (each.leaf_penalty, -each.max_trees)):
         families.setdefault(replace(settings, max_trees=0), []).append(settings)
 
-    def evaluate(family: Sequence[BoostingSettings], held_out: int) -> dict[BoostingSettings, float | None]:
-        areas, model, area, fitted = {}, None, None, rows.where(fold != held_out)
+    def evaluate_fold(held_out: int) -> list[dict[BoostingSettings, float | None]]:
+        fitted = rows.where(fold != held_out)
         watched = draw <= max(_WATCHED_SHARE, fitted.agg(F.min(draw)).first()[0] or 0)
-        for settings in family:
-            if model is None or model.n_trees > settings.max_trees:
-                model = fit_boosted(fitted, label, (0, 1), features, settings, watched)
-                scored = model.score(rows.where(fold == held_out))
-                outcomes = scored.select(F.col(label).alias("label"), model.probability_of(1).alias("probability"))
-                area = roc_auc(outcomes, []).first()["roc_auc"]
-            areas[settings] = area
-        return areas
-
-    trials = (partial(evaluate, family, held_out) for family in families.values() for held_out in range(n_folds))
-    results = run_together(rows.sparkSession, trials)
+
+        def area_of(model: BoostedClassifier) -> float | None:
+            scored = model.score(rows.where(fold == held_out))
+            outcomes = scored.select(F.col(label).alias("label"), model.probability_of(1).alias("probability"))
+            return roc_auc(outcomes, []).first()["roc_auc"]
+
+        def evaluate(family: list[BoostingSettings], model: BoostedClassifier) -> dict[BoostingSettings, float | None]:
+            areas, area = {}, area_of(model)
+            for settings in family:
+                if model.n_trees > settings.max_trees:
+                    model = fit_boosted(fitted, label, (0, 1), features, settings, watched)
+                    area = area_of(model)
+                areas[settings] = area
+            return areas
+
+        longest = fit_variants(fitted, label, (0, 1), features, [family[0] for family in families.values()], watched)
+        return run_together(rows.sparkSession, (partial(evaluate, *trial) for trial in zip(families.values(), longest)))
+
+    by_fold = run_together(rows.sparkSession, (partial(evaluate_fold, held_out) for held_out in range(n_folds)))
+    results = [result for of_fold in by_fold for result in of_fold]
     means = {}
     for settings in grid:
         areas = [result[settings] for result in results if result.get(settings) is not None]
