@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hashmark.operators.unions import union_tagged
 from hashmark.sources.foreign import read_indexed_csv, read_json
-from hashmark.sources.schemas import PLAY_KEY, schema_of
+from hashmark.sources.schemas import schema_of
 
 _READERS = {"csv": read_indexed_csv, "json": read_json}
 
@@ -19,11 +19,22 @@ def read_legacy_plays(spark: SparkSession, folders: Mapping[str, str]) -> DataFr
 
 
 def legacy_totals(plays: DataFrame) -> DataFrame:
-    """Per format and season, figures that would show lost rows, numbers or text before the files are migrated."""
-    return plays.groupBy("file_format", "season").agg(
-        F.count("*").alias("n_rows"),
-        F.countDistinct(F.struct(*PLAY_KEY)).alias("n_plays"),
-        F.count("down").alias("n_downs"),
-        F.zeroifnull(F.sum("yards_gained")).alias("yards"),
-        F.zeroifnull(F.sum(F.length("play_desc"))).alias("desc_chars"),
+    """Per format and season, figures that would show lost rows, numbers or text before the files are migrated.
+
+    Plays are counted exactly, as bits: up to 64 neighbouring ids of a game are one word, and one row of the shuffle.
+    """
+    play_id = F.col("play_id")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.zeroifnull(play_id.bitwiseAND(63)).cast("int"))
+    figures = {
+        "n_rows": F.count("*"),
+        "n_plays": F.bit_count(F.bit_or(bit)),
+        "n_downs": F.count("down"),
+        "yards": F.sum("yards_gained"),
+        "desc_chars": F.sum(F.length("play_desc")),
+    }
+    return (
+        plays.groupBy("file_format", "season", "game_id", F.shiftright(play_id, 6))
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .groupBy("file_format", "season")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
     )

@@ -8,6 +8,7 @@ import pytest
 from hashmark.lake import bronze
 from hashmark.lake.corrections import merge_plays
 from hashmark.lake.cover_frame import StoredCoverFrame
+from hashmark.lake.legacy import legacy_totals
 from hashmark.lake.tables import Lake
 from hashmark.operators.joins import key_hash, key_sieve
 from hashmark.plans.exports import export_plays_csv
@@ -75,6 +76,19 @@ def test_the_warehouse_is_loaded_without_shuffling_whole_plays(spark, medium_dir
     assert costs["shuffled"] < one_shuffle / 2
 
 
+def test_legacy_totals_count_plays_exactly_without_shuffling_each(spark):
+    play_id = "if(id % 1000 = 0, NULL, (id DIV 2 - 20000) + (id DIV 90000) * 4000000000000) AS play_id"
+    context = "'csv' AS file_format", "2020 AS season", "nullif(string(id DIV 30000), '1') AS game_id", "1 AS down"
+    plays = spark.range(0, 100_000, 1, 2).selectExpr(play_id, *context, "hash(id) AS yards_gained", "'ab' AS play_desc")
+    with measured(spark) as each_play:
+        n_plays = plays.select("game_id", "play_id").distinct().count()
+    with measured(spark) as costs:
+        (totals,) = legacy_totals(plays).collect()
+    yards = plays.groupBy().sum("yards_gained").first()[0]
+    assert totals == ("csv", 2020, 100_000, n_plays, 100_000, yards, 200_000)
+    assert costs["shuffled"] < each_play["shuffled"] / 5
+
+
 def test_large_csv_exports_are_written_without_a_shuffle(spark, landed):
     folder, _ = landed
     with measured(spark) as costs:
